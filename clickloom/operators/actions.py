@@ -13,7 +13,7 @@ from clickloom.functions.actions import (
     is_search,
     normal_keyword,
 )
-from clickloom.functions.times import parse_date, parse_time, wall_seconds
+from clickloom.functions.times import SECOND_MS, parse_date, parse_time, wall_seconds
 
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
@@ -50,6 +50,13 @@ def searches(actions: DataFrame) -> DataFrame:
     return found.withColumn("keyword", normal_keyword("search_keyword"))
 
 
+def buyer_orders(actions: DataFrame) -> DataFrame:
+    """Timed orders in the terms of the ad-click log: ``user_id`` as text and epoch ``millis``."""
+    return timed(actions.where(is_order())).select(
+        F.col("user_id").cast("string"), (F.col("second") * SECOND_MS).alias("millis")
+    )
+
+
 def basket_events(actions: DataFrame) -> DataFrame:
     """Distinct timed orders and payments as ``(user_id, basket, second, is_payment)``.
 

@@ -101,7 +101,7 @@ class VersionedTable:
         else:
             self._fold_old_versions()
             self._swap([], self._store(rows, version, folds=0))
-        written = self._combined(self._parts()[-1:])
+        written = self.latest_rows()
         for listener in self._listeners:
             listener(written)
         return written
@@ -115,6 +115,10 @@ class VersionedTable:
         """The table as it stands, or as it stood before the version ``before``."""
         return self._combined(self._parts(before))
 
+    def latest_rows(self) -> DataFrame:
+        """The rows of the latest version; after ``compact``, that is the whole table."""
+        return self._combined(self._parts()[-1:])
+
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with a row of ``keys``, which holds some or all key columns.
 
