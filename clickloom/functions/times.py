@@ -67,11 +67,6 @@ def day_of(instant: Column | str, zone: str = "UTC") -> Column:
     return day_of_second(F.unix_seconds(local))
 
 
-def start_of_day(day: Column | str) -> Column:
-    """The instant at which a UTC day begins."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY)
-
-
 def hour_label(instant: Column | str) -> Column:
     """The UTC hour of ``instant``, written ``yyyy-MM-dd HH``."""
     hour = F.pmod(slot(F.unix_seconds(instant), HOUR), F.lit(24)).cast("string")

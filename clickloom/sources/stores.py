@@ -11,6 +11,8 @@ longer read.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,11 +41,12 @@ def keep_latest(*keys: str) -> Transform:
 
 
 def add_up(*keys: str) -> Transform:
-    """Increment: a key has the sums of the values that were written for it."""
+    """Increment: a key has the sums of the values written for it, and is gone if all are 0."""
 
     def combine(rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*keys, _VERSION)]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+        sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+        return sums.where(reduce(or_, (F.col(name) != 0 for name in values)))
 
     return combine
 

@@ -6,12 +6,17 @@ its running tasks, and Spark plans the next step from the table's real size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets a temporary one."""
@@ -30,11 +35,31 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/clickloom/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release what ``materialize`` and ``cached`` make inside the block when the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def cached(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` on the executors for reuse. Their lineage stays, so a lost part is redone."""
+    if cleanup := _cleanup.get():
+        cleanup.callback(rows.unpersist)
+    return rows.persist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch/table")
-    rows.write.parquet(path)
+    # The write fails if the folder exists, so the folder that is removed later is always its own.
+    rows.write.parquet(path, mode="errorifexists")
+    if cleanup := _cleanup.get():
+        own_folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = own_folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        cleanup.callback(files.delete, own_folder, True)
     return spark.read.schema(rows.schema).parquet(path)
 
 
