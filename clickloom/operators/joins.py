@@ -29,7 +29,7 @@ def salted_join(
     how: str = "inner",
     hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """An inner or left join that deals the ``rows`` of each hot key out over all tasks.
+    """An inner, left or anti join that deals the ``rows`` of each hot key out over all tasks.
 
     The matching rows of ``table`` are copied once per salt; other keys cost nothing extra. ``hot``
     is measured on ``rows`` unless given. The salt is a hash of the row, so a retried task deals the

@@ -1,13 +1,14 @@
-"""The health of the ad-click feed: lines that can't be read and lines that come late."""
+"""The health of the ad-click feed: lines that are unreadable, late or from banned users."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import HOUR_MS, SECOND_MS, day_of
 from clickloom.operators.ad_clicks import rejected_lines
+from clickloom.operators.joins import salted_join
 from clickloom.operators.quantiles import percentile_rank, values_at_ranks
 from clickloom.plans.ads import read_clicks
-from clickloom.sources.schemas import CLICK_LOG
+from clickloom.sources.schemas import BLACKLIST, CLICK_LOG
 from clickloom.sources.tables import read_table, replace_table
 from clickloom.workspace import fresh_folder, materialize
 
@@ -30,6 +31,13 @@ def ad_line_rejects(
     return rejects
 
 
+def ad_clicks_unlisted(spark: SparkSession, source: str, *, zone: str = "UTC") -> DataFrame:
+    """List the clicks of all users who aren't on the blacklist, as a clean feed for advertisers."""
+    clicks = read_clicks(spark, source, zone).drop("millis")
+    blacklist = read_table(spark, source, BLACKLIST)
+    return salted_join(clicks, blacklist, ["user_id"], "left_anti").select(*clicks.columns)
+
+
 def ad_arrival_lateness(spark: SparkSession, source: str) -> DataFrame:
     """Measure per day of arrival how late clicks come, to decide when a day's totals can close."""
     received_day = day_of("received_at")

@@ -72,6 +72,13 @@ def category_totals(
     return category_counts(in_period(read_table(spark, source, ACTIONS), start, end))
 
 
+def session_category_clicks(
+    spark: SparkSession, source: str, *, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Count the clicks of every session in every category, to look up one that no top ten shows."""
+    return session_clicks(category_clicks(in_period(read_table(spark, source, ACTIONS), start, end)))
+
+
 def _hottest_by_condition(located: DataFrame, coverage: DataFrame, limit: int) -> DataFrame:
     counts = roll_up(category_counts(located, "span").join(coverage, "span"), "condition_id")
     return hottest_per_group(counts, ["condition_id"], limit)

@@ -44,6 +44,20 @@ def page_flow_conversion(
     return append_report(report, table, destination, task_id, jdbc_options)
 
 
+def funnel_page_visits(
+    spark: SparkSession,
+    source: str,
+    *,
+    start: str | None = REPORT_START,
+    end: str | None = REPORT_END,
+    funnel: Sequence[int] = MAIN_FUNNEL,
+) -> DataFrame:
+    """Count a period's actions on each funnel page: the traffic behind the conversion rates."""
+    actions = in_period(read_table(spark, source, ACTIONS), start, end)
+    on_funnel = actions.where(F.col("page_id").isin(list(funnel)))
+    return on_funnel.groupBy("page_id").agg(F.count("*").alias("visit_count"))
+
+
 def page_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Count every hop on the site with its conversion rate, so that any funnel can be read off."""
     actions = read_table(spark, source, ACTIONS).where(F.col("action_time").isNotNull())
