@@ -22,6 +22,11 @@ def _views(name: str) -> list[str]:
     return list(dict.fromkeys(view for used in direct for view in (*_views(used), used)))
 
 
+def has_specification(name: str) -> bool:
+    """Whether SQL states the result of the job called ``name``."""
+    return name in _FILES
+
+
 def specification(name: str) -> str:
     """One self-contained statement over the input tables for the job called ``name``."""
     views = ",\n".join(f"{view} AS (\n{_text(view)})" for view in _views(name))
