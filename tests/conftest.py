@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from clickloom.workspace import scratch_scope
 from tests.awkward_shop import awkward_tables
 from tests.support import write_source
 
@@ -47,3 +48,15 @@ def sample() -> str:
 def awkward(tmp_path_factory) -> str:
     """Small tables that are dense in ties, copies, boundary cases and malformed rows."""
     return write_source(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["awkward", "sample"])
+def source(request) -> str:
+    """Both sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(autouse=True)
+def release_scratch_tables():
+    with scratch_scope():
+        yield

@@ -87,9 +87,10 @@ def add_file(source: Path, table: str, rows: Iterable[dict]) -> None:
     folder = source / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number:04}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    hidden = folder / "_unfinished"
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(folder / f"{number:04}.parquet")
 
 
 def write_source(source: Path, **tables: Iterable[dict]) -> str:

@@ -1,0 +1,23 @@
+"""A shop without any data yet is no error."""
+
+import pytest
+
+from clickloom.jobs import all_jobs
+from clickloom.specs import has_specification
+from tests.support import assert_as_specified, assert_rows, write_source
+
+JOBS = all_jobs()
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_tables(spark, empty, name):
+    result = JOBS[name](spark, empty).drop("task_id")
+    if has_specification(name):
+        assert_as_specified(result, empty, name)
+    else:
+        assert_rows(result, [])

@@ -4,15 +4,11 @@ import pytest
 
 from clickloom.jobs import all_jobs
 from clickloom.specs import has_specification
-from clickloom.workspace import scratch_scope
 from tests.support import assert_as_specified
 
 JOBS = {name: job for name, job in all_jobs().items() if has_specification(name)}
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_returns_what_its_sql_states(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
-    with scratch_scope():
-        assert_as_specified(JOBS[name](spark, source).drop("task_id"), source, name)
+def test_job_returns_what_its_sql_states(spark, source, name):
+    assert_as_specified(JOBS[name](spark, source).drop("task_id"), source, name)
