@@ -63,27 +63,32 @@ def _add_options(command: argparse.ArgumentParser, function: Job | type[Pace]) -
 
 
 def _values(function: Job | type[Pace], given: argparse.Namespace) -> dict[str, Any]:
-    return {
-        option.name: (
-            Pace(**_values(Pace, given)) if option.annotation is Pace else getattr(given, option.name)
-        )
-        for option in _options(function)
-    }
+    values = {}
+    for option in _options(function):
+        if option.annotation is Pace:
+            values[option.name] = Pace(**_values(Pace, given))
+        else:
+            values[option.name] = getattr(given, option.name)
+    return values
 
 
 def build_parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument(
+        "--source", required=True, help="a folder, catalog:<database> or kafka://<brokers>/<topic>"
+    )
+    common.add_argument("--output", help="a new folder for the result, instead of showing it")
+    common.add_argument("--show", type=int, default=20, metavar="N", help="rows to show")
+    common.add_argument("--hive", action="store_true", help="use the Hive metastore as catalog")
+
     parser = argparse.ArgumentParser(prog="clickloom", description="Run an analytics job.")
     commands = parser.add_subparsers(title="jobs", metavar="<job>", required=True)
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
-        command.add_argument(
-            "--source", required=True, help="a folder, catalog:<database> or kafka://<brokers>/<topic>"
+        command = commands.add_parser(
+            name, parents=[common], help=description.splitlines()[0], description=description
         )
-        command.add_argument("--output", help="a new folder for the result, instead of showing it")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to show")
-        command.add_argument("--hive", action="store_true", help="use the Hive metastore as catalog")
+        command.set_defaults(job=job)
         _add_options(command, job)
     return parser
 

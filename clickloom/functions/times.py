@@ -41,6 +41,11 @@ def parse_date(text: Column | str) -> Column:
     return F.when(text.rlike(rf"^{_DATE_PATTERN}\z"), text.try_cast("date"))
 
 
+def leading_date(text: Column | str) -> Column:
+    """The real ``yyyy-MM-dd`` date that ``text`` starts with, else null."""
+    return parse_date(F.substring(text, 1, len("yyyy-MM-dd")))
+
+
 def wall_seconds(time: Column | str) -> Column:
     """Seconds from the epoch to a wall-clock time."""
     return (_column(time) - _wall_epoch()).cast("long")

@@ -35,12 +35,13 @@ def success_chances(transitions: DataFrame, tolerance: float = 1e-10) -> DataFra
             np.bincount(rows, shares * ~inside * moves[end].to_numpy())
             for end in ("success", "failure")
         ]
-        success, failure = np.linalg.solve(system, np.column_stack(known)).clip(0, 1).T
-        return pd.DataFrame(
-            {"state": states, "weight": weights.astype("int64"), "success": success, "failure": failure}
-        )
+        chances = np.linalg.solve(system, np.column_stack(known)).clip(0, 1)
+        solved = pd.DataFrame(chances, columns=["success", "failure"])
+        return solved.assign(state=states, weight=weights.astype("int64"))
 
-    transitions, measured = materialize_measured(transitions, states=F.approx_count_distinct("state"))
+    transitions, measured = materialize_measured(
+        transitions, states=F.approx_count_distinct("state")
+    )
     blocks = measured["states"] // BLOCK_STATES + 1
     block_of = {name: F.pmod(F.xxhash64(name), F.lit(blocks)) for name in ("state", "target")}
     ends = F.col("target").isNull()

@@ -33,7 +33,8 @@ def in_period(actions: DataFrame, start: str | None = None, end: str | None = No
 
 def timed(actions: DataFrame) -> DataFrame:
     """Actions with a usable time, given as ``acted_at``, as epoch ``second`` and as ``day``."""
-    parsed = actions.withColumn("acted_at", parse_time("action_time"))
+    # Spark would copy a plain expression into every filter on it; a generator is evaluated once.
+    parsed = actions.withColumn("acted_at", F.explode(F.array(parse_time("action_time"))))
     return parsed.where(F.col("acted_at").isNotNull()).withColumns(
         {"second": wall_seconds("acted_at"), "day": F.col("acted_at").cast("date")}
     )

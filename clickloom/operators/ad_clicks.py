@@ -32,11 +32,13 @@ def parse_clicks(records: DataFrame, zone: str = "UTC") -> DataFrame:
     stamp = F.get("fields", 0)
     # Spark may evaluate a later filter first, so no expression may fail on an unreadable line.
     millis = F.when(F.octet_length(stamp) <= _MAX_TIME_DIGITS, stamp.try_cast("long"))
+    # No field is null here. Saying so spares every join a filter that would split the line again.
+    texts = (F.coalesce(F.get("fields", at), F.lit("")) for at in range(1, len(_TEXT_FIELDS) + 1))
     clicks = lines.select(
         "record_id",
         "received_at",
-        millis.alias("millis"),
-        *(F.get("fields", at).alias(name) for at, name in enumerate(_TEXT_FIELDS, start=1)),
+        F.coalesce(millis, F.lit(0)).alias("millis"),
+        *(text.alias(name) for text, name in zip(texts, _TEXT_FIELDS)),
     )
     click_time = F.timestamp_millis("millis")
     return clicks.withColumns({"click_time": click_time, "day": day_of(click_time, zone)})

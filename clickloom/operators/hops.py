@@ -35,7 +35,7 @@ def departures(steps: DataFrame, *keys: str) -> DataFrame:
     linked = with_neighbours(
         steps,
         [*keys, "session_id"],
-        ["action_time", "page_id"],
+        ["action_time", "page_id", "copies"],
         [hour_of_text()],
         next_page=("page_id", 1),
         next_time=("action_time", 1),

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import HOUR, slot
-from clickloom.workspace import materialize, materialize_measured
+from clickloom.workspace import materialize
 
 _ORDER = ("second", "page_id")
 
@@ -68,7 +69,8 @@ def _thin(rows: DataFrame, group: Sequence[Column | str], length: int) -> DataFr
     )
     for _ in range(length - 1):
         last_needed = F.max(F.when(F.col("_needed"), F.col("_position"))).over(earlier)
-        marked = marked.withColumn("_needed", F.col("_needed") | (last_needed >= F.col("_previous")))
+        reachable = last_needed >= F.col("_previous")
+        marked = marked.withColumn("_needed", F.col("_needed") | reachable)
     return marked.where("_needed").select(*rows.columns)
 
 
@@ -79,9 +81,8 @@ def session_outlines(visits: DataFrame, length: int) -> DataFrame:
     Sessions are thinned hour by hour first, so that a huge one is spread over many tasks.
     """
     repeats = F.array_repeat("page_id", F.least("copies", F.lit(length)).cast("int"))
-    rows = visits.select(
-        "session_id", slot("second", HOUR).alias("hour"), "second", F.explode(repeats).alias("page_id")
-    )
+    hour = slot("second", HOUR).alias("hour")
+    rows = visits.select("session_id", hour, "second", F.explode(repeats).alias("page_id"))
     thinned = _thin(_thin(rows, ["session_id", "hour"], length), ["session_id"], length)
     path = F.sort_array(F.collect_list(F.struct(*_ORDER)))["page_id"]
     return thinned.groupBy("session_id").agg(path.alias("items"))
@@ -99,22 +100,25 @@ def frequent_subsequences(lists: DataFrame, least: int, max_length: int) -> Data
     in PrefixSpan (Pei et al., 2001): only a frequent pattern is extended, and only by the items
     that follow its first occurrence. For sorted sets, the patterns are their frequent subsets.
     """
-    tails = lists.groupBy(F.col("items").alias("tail")).agg(F.count("*").alias("weight"))
-    tails = materialize(tails).withColumn("pattern", F.slice("tail", 1, 0))
-    found = None
+    alike = lists.groupBy(F.col("items").alias("tail")).agg(F.count("*").alias("weight"))
+    # A list is small to store but much work to extend, so every core gets its share of them.
+    cores = lists.sparkSession.sparkContext.defaultParallelism
+    tails = materialize(alike.repartition(cores, "tail")).withColumn("prefix", F.lit(0))
+    levels: list[DataFrame] = []
     for _ in range(max_length):
-        extended = tails.withColumn("item", F.explode(F.array_distinct("tail"))).withColumn(
-            "pattern", F.concat("pattern", F.array("item"))
-        )
-        counts = extended.groupBy("pattern").agg(F.sum("weight").alias("frequency"))
-        frequent, measured = materialize_measured(
-            counts.where(F.col("frequency") >= least), patterns=F.count("*")
-        )
-        found = frequent if found is None else found.unionByName(frequent)
-        if not measured["patterns"]:
-            break
-        after_item = F.array_position("tail", F.col("item")).cast("int") + 1
-        tails = extended.join(frequent, "pattern", "left_semi").select(
-            "pattern", F.slice("tail", after_item, F.size("tail")).alias("tail"), "weight"
+        extended = tails.withColumn("item", F.explode(F.array_distinct("tail")))
+        counts = extended.groupBy("prefix", "item").agg(F.sum("weight").alias("frequency"))
+        frequent = counts.where(F.col("frequency") >= least).withColumn("pattern", F.array("item"))
+        if levels:
+            heads = levels[-1].select(F.col("id").alias("prefix"), F.col("pattern").alias("head"))
+            grown = frequent.join(heads, "prefix")
+            frequent = grown.withColumn("pattern", F.concat("head", "pattern")).drop("head")
+        levels.append(materialize(frequent.withColumn("id", F.monotonically_increasing_id())))
+
+        past_item = F.array_position("tail", F.col("item")).cast("int") + 1
+        tails = extended.join(levels[-1], ["prefix", "item"]).select(
+            F.col("id").alias("prefix"),
+            F.slice("tail", past_item, F.size("tail")).alias("tail"),
+            "weight",
         )
-    return found
+    return reduce(DataFrame.unionByName, levels).select("pattern", "frequency")

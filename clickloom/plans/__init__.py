@@ -1,6 +1,6 @@
 """The batch jobs, by subject.
 
 A job is a function of a Spark session and a ``source`` (see ``clickloom.sources.tables``) that
-returns its result as a DataFrame. Jobs that store something take a ``destination``, and write to a
-new folder in the shared workspace if they are given none.
+returns its result as a DataFrame. Jobs that store something keep it under its own name in the
+folder ``destination``, or in a new folder of the shared workspace if they are given none.
 """

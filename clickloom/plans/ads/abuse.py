@@ -10,6 +10,7 @@ from clickloom.functions.actions import is_payment
 from clickloom.functions.times import DAY_MS, HOUR_MS, SECOND_MS, day_of, slot
 from clickloom.operators.ad_clicks import COUNTER_KEYS, count_clicks, with_listed
 from clickloom.operators.components import connected_components
+from clickloom.operators.joins import salted_join
 from clickloom.operators.ordered import salt, with_group_aggregate, with_neighbours, with_preceding
 from clickloom.operators.overlap import overlapping_pairs
 from clickloom.plans.ads import read_clicks
@@ -162,8 +163,11 @@ def ad_click_rings(
         F.col("ad_id").alias("topic"),
         slot("millis", SECOND_MS).alias("second"),
         F.lit(1).alias("weight"),
-    ).distinct()
-    links = materialize(overlapping_pairs(moments, lambda ads: F.lit(min_ads), at=["second"]))
+    )
+    moments = materialize(moments.distinct())
+    shared = moments.groupBy("topic", "second").count().where(F.col("count") > 1).drop("count")
+    in_company = salted_join(moments, shared, ["topic", "second"])
+    links = materialize(overlapping_pairs(in_company, lambda ads: F.lit(min_ads), at=["second"]))
     linked = links.select(F.explode(F.array("item_a", "item_b")).alias("user_id"))
     members = with_group_aggregate(
         connected_components(links, "item_a", "item_b").toDF("user_id", "ring_id"),

@@ -8,7 +8,7 @@ from clickloom.operators.sketches import merged_users, user_sketches
 from clickloom.plans.ads import read_clicks
 from clickloom.sources.schemas import USERS
 from clickloom.sources.tables import read_table, replace_partitions
-from clickloom.workspace import fresh_folder, materialize
+from clickloom.workspace import materialize, output_path
 
 
 def ad_audience_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -53,12 +53,12 @@ def ad_reach_approx(
 ) -> DataFrame:
     """Estimate the distinct users that each ad reaches per day and overall.
 
-    The log's days replace theirs in the table of sketches at ``destination``. The answer comes from
-    that table alone, so it covers days whose log is long gone.
+    The log's days replace theirs in the stored table of sketches. The answer comes from that table
+    alone, so it covers days whose log is long gone.
     """
     sketches = replace_partitions(
         user_sketches(read_clicks(spark, source), "ad_id", "day"),
-        destination or fresh_folder(spark, "ad_reach"),
+        output_path(spark, destination, "ad_reach"),
         "day",
     )
     daily = sketches.select(

@@ -10,7 +10,7 @@ from clickloom.operators.quantiles import percentile_rank, values_at_ranks
 from clickloom.plans.ads import read_clicks
 from clickloom.sources.schemas import BLACKLIST, CLICK_LOG
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import fresh_folder, materialize
+from clickloom.workspace import materialize, output_path
 
 
 class UnreadableLines(ValueError):
@@ -24,7 +24,7 @@ def ad_line_rejects(
 
     With ``strict`` the job fails if there are any, after it has stored them for inspection.
     """
-    destination = destination or fresh_folder(spark, "ad_line_rejects")
+    destination = output_path(spark, destination, "ad_line_rejects")
     rejects = replace_table(rejected_lines(read_table(spark, source, CLICK_LOG)), destination)
     if strict and (count := rejects.count()):
         raise UnreadableLines(f"{count} lines can't be parsed; they are in {destination}.")

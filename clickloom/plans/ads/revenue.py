@@ -47,7 +47,8 @@ def ad_order_attribution(spark: SparkSession, source: str, *, hours: int = 24) -
 
     Of clicks in the same millisecond, the later record wins. A click may earn several orders.
     """
-    clicks = materialize(read_clicks(spark, source).select("user_id", "millis", "record_id", "ad_id"))
+    parsed = read_clicks(spark, source)
+    clicks = materialize(parsed.select("user_id", "millis", "record_id", "ad_id"))
     orders = buyer_orders(read_table(spark, source, ACTIONS)).groupBy("user_id", "millis").count()
     credits = (
         as_of_join(orders, clicks, ["user_id"], "millis", hours * HOUR_MS, chunk_width=HOUR_MS)

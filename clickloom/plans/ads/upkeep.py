@@ -9,7 +9,7 @@ from clickloom.plans.ads import read_clicks
 from clickloom.sources.schemas import CLICK_COUNTERS
 from clickloom.sources.stores import VersionedTable, keep_latest
 from clickloom.sources.tables import read_table, replace_partitions
-from clickloom.workspace import fresh_folder
+from clickloom.workspace import output_path
 
 
 def ad_counter_merge(
@@ -17,16 +17,16 @@ def ad_counter_merge(
 ) -> DataFrame:
     """Catch the per-user click counters up with a backlog of clicks.
 
-    The table at ``destination`` starts as a copy of the source's counters. A ledger beside it names
-    the records that were counted, so backlogs that repeat or overlap count each record once.
+    The stored table starts as a copy of the source's counters. A ledger beside it names the records
+    that were counted, so backlogs that repeat or overlap count each record once.
     ``merge_action`` says what the last merge to touch a counter did: ``inserted``, ``updated``, or
     ``unchanged`` if none has.
     """
-    destination = destination or fresh_folder(spark, "ad_counters")
-    ledger = VersionedTable(spark, f"{destination}/ledger", "record_id long, counter_key string")
+    folder = output_path(spark, destination, "ad_counters")
+    ledger = VersionedTable(spark, f"{folder}/ledger", "record_id long, counter_key string")
     counters = VersionedTable(
         spark,
-        f"{destination}/counters",
+        f"{folder}/counters",
         "counter_key string, click_count long, merge_action string",
         keep_latest("counter_key"),
     )
@@ -58,7 +58,7 @@ def ad_totals_backfill_local_day(
 ) -> DataFrame:
     """Rebuild the daily ad totals per area and city from the stored log, by the days of ``zone``.
 
-    Days that occur in the log are replaced in the table at ``destination``; all others are kept.
+    Days that occur in the log are replaced in the stored table; all others are kept.
     """
     totals = count_clicks(read_clicks(spark, source, zone), *CITY_KEYS)
-    return replace_partitions(totals, destination or fresh_folder(spark, "ad_totals"), "day")
+    return replace_partitions(totals, output_path(spark, destination, "ad_totals"), "day")

@@ -11,7 +11,7 @@ from clickloom.operators.categories import category_counts
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.stores import VersionedTable, add_up
 from clickloom.sources.tables import read_table
-from clickloom.workspace import fresh_folder
+from clickloom.workspace import output_path
 
 
 class DailyCategoryCounts:
@@ -61,7 +61,7 @@ def category_daily_incremental(
 
     Finished loads are skipped, so a stopped job resumes where it was and a rerun changes nothing.
     """
-    counts = DailyCategoryCounts(spark, destination or fresh_folder(spark, "category_daily"))
+    counts = DailyCategoryCounts(spark, output_path(spark, destination, "category_daily"))
     loads = split_into_loads(read_table(spark, source, ACTIONS), load_starts)
     for number, load in enumerate(loads):
         counts.apply(number, load)

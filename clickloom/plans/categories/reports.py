@@ -76,7 +76,8 @@ def session_category_clicks(
     spark: SparkSession, source: str, *, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """Count the clicks of every session in every category, to look up one that no top ten shows."""
-    return session_clicks(category_clicks(in_period(read_table(spark, source, ACTIONS), start, end)))
+    actions = in_period(read_table(spark, source, ACTIONS), start, end)
+    return session_clicks(category_clicks(actions))
 
 
 def _hottest_by_condition(located: DataFrame, coverage: DataFrame, limit: int) -> DataFrame:
@@ -85,13 +86,13 @@ def _hottest_by_condition(located: DataFrame, coverage: DataFrame, limit: int) -
 
 
 def top_categories_by_condition(
-    spark: SparkSession, source: str, *, limit: int = 10, skipped: str | None = None
+    spark: SparkSession, source: str, *, limit: int = 10, destination: str | None = None
 ) -> DataFrame:
     """Rank the hottest categories for the period of every saved condition, in one pass.
 
-    Conditions that can't be read are listed in the table ``skipped`` instead of failing the job.
+    Conditions that can't be read are listed in ``<destination>/skipped_conditions``.
     """
-    spans = Spans(read_conditions(spark, source, skipped))
+    spans = Spans(read_conditions(spark, source, destination))
     located = spans.locate(read_table(spark, source, ACTIONS))
     return _hottest_by_condition(located, spans.coverage(), limit)
 
@@ -102,13 +103,13 @@ def top_sessions_by_condition(
     *,
     category_limit: int = 10,
     session_limit: int = 10,
-    skipped: str | None = None,
+    destination: str | None = None,
 ) -> DataFrame:
     """Find the busiest sessions of the hottest categories for every saved condition at once.
 
-    Conditions that can't be read are listed in the table ``skipped`` instead of failing the job.
+    Conditions that can't be read are listed in ``<destination>/skipped_conditions``.
     """
-    spans = Spans(read_conditions(spark, source, skipped))
+    spans = Spans(read_conditions(spark, source, destination))
     located = spans.locate(read_table(spark, source, ACTIONS))
     coverage = spans.coverage()
     hot = _hottest_by_condition(located, coverage, category_limit)

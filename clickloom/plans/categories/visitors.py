@@ -8,7 +8,7 @@ from clickloom.operators.actions import timed
 from clickloom.operators.sketches import merged_users, user_sketches
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_partitions
-from clickloom.workspace import fresh_folder
+from clickloom.workspace import output_path
 
 
 def category_visitors_7d_approx(
@@ -16,13 +16,13 @@ def category_visitors_7d_approx(
 ) -> DataFrame:
     """Estimate, for every day, each category's distinct visitors over the trailing ``days``.
 
-    The log's days replace theirs in the table of daily sketches at ``destination``. The answer is
-    merged from that table, so a new day needs none of the earlier actions.
+    The log's days replace theirs in the stored table of daily sketches. The answer is merged from
+    that table, so a new day needs none of the earlier actions.
     """
     clicks = timed(read_table(spark, source, ACTIONS).where(is_click()))
     sketches = replace_partitions(
         user_sketches(clicks, F.col("click_category_id").alias("category_id"), "day"),
-        destination or fresh_folder(spark, "category_visitors"),
+        output_path(spark, destination, "category_visitors"),
         "day",
     )
     return (

@@ -65,15 +65,15 @@ def page_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def page_flow_by_condition(
-    spark: SparkSession, source: str, *, skipped: str | None = None
+    spark: SparkSession, source: str, *, destination: str | None = None
 ) -> DataFrame:
     """Measure page conversion for the period and funnel of every saved condition at once.
 
     A period keeps an unbroken part of each session, so its hops are those hops of the whole log
     that have both ends inside it, and sessions are sorted only once. Conditions whose parameters or
-    funnel can't be read are listed in the table ``skipped``.
+    funnel can't be read are listed in ``<destination>/skipped_conditions``.
     """
-    spans = Spans(read_conditions(spark, source, skipped, needs_funnel=True))
+    spans = Spans(read_conditions(spark, source, destination, needs_funnel=True))
     departed = departures(session_steps(read_table(spark, source, ACTIONS)))
     located = spans.locate(spans.locate(departed, "from_time", "from_span"), "to_time", "to_span")
     counts = located.groupBy("from_page", "from_span", "to_page", "to_span").agg(

@@ -64,7 +64,8 @@ def page_engagement(spark: SparkSession, source: str) -> DataFrame:
             dwell.alias("dwell"), rows.alias("rows"), entry.alias("entry"), bounce.alias("bounce")
         )
 
-    last_copy = stay(F.col("after") - F.col("second"), F.lit(1), enters, enters & leaves & (copies == 1))
+    bounces = enters & leaves & (copies == 1)
+    last_copy = stay(F.col("after") - F.col("second"), F.lit(1), enters, bounces)
     other_copies = stay(F.lit(0), copies - 1, F.lit(False), F.lit(False))
     dwells = materialize(
         linked.select("page_id", F.inline(F.array(last_copy, other_copies)))

@@ -40,12 +40,10 @@ def paths_to_order(
     )
     earlier = F.flatten(F.array_compact(F.array(*(f"back_{back}" for back in backs))))
     pages = F.concat(earlier, F.array("page_id"))
-    path = F.slice(pages, -F.least(F.size(pages), F.lit(lead_pages + 1)), lead_pages + 1)
-    first_orders = (
-        linked.where("is_order")
-        .groupBy("session_id")
-        .agg(F.min_by(F.array_join(path.cast("array<string>"), "-"), F.struct(*_ORDER)).alias("path"))
-    )
+    latest = F.slice(pages, -F.least(F.size(pages), F.lit(lead_pages + 1)), lead_pages + 1)
+    path = F.array_join(latest.cast("array<string>"), "-")
+    orders = linked.where("is_order")
+    first_orders = orders.groupBy("session_id").agg(F.min_by(path, F.struct(*_ORDER)).alias("path"))
     paths, measured = materialize_measured(
         first_orders.groupBy("path").agg(F.count("*").alias("session_count")),
         sessions=F.sum("session_count"),

@@ -1,6 +1,8 @@
 -- March's conversion rates along pages 1 to 7, without the task id.
 WITH hops AS (
-    SELECT page_id, lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS next
+    SELECT
+        page_id,
+        lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS next
     FROM user_visit_action
     WHERE action_time BETWEEN '2019-03-01' AND '2019-03-31'
 )

@@ -1,6 +1,6 @@
 """Predictions learned from the logs.
 
 Jobs with a ``cutoff`` learn only from the days before it, and return their predictions for the time
-from then on beside what really happened. A job saves its model in the folder ``model`` and scores
-with the saved copy, so that what was judged is what gets used.
+from then on beside what really happened. A job saves its model under its own name in the folder
+``model`` and scores with the saved copy, so that what was judged is what gets used.
 """

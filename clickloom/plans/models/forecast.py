@@ -1,6 +1,5 @@
 """Each category's clicks in the coming days."""
 
-from datetime import date, timedelta
 from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,26 +42,24 @@ def category_click_forecast(
     forecast, and is split by each category's share of the clicks, recent ones weighing more.
     """
     clicks = timed(read_table(spark, source, ACTIONS).where(is_click()))
-    daily = materialize(clicks.groupBy(F.col("click_category_id").alias("category_id"), "day").count())
+    category = F.col("click_category_id").alias("category_id")
+    daily = materialize(clicks.groupBy(category, "day").count())
     past = daily.withColumn("age", F.datediff(F.lit(cutoff), "day")).where(F.col("age") > 0)
     totals = past.where(F.col("age") <= _HISTORY_DAYS).groupBy("age").sum("count").collect()
 
-    first_day = date.fromisoformat(cutoff)
-    site = (
-        F.struct(F.lit(first_day + timedelta(ahead)).alias("day"), F.lit(total).alias("site_clicks"))
-        for ahead, total in enumerate(site_forecast(dict(totals), days))
-    )
+    site = F.lit(site_forecast(dict(totals), days))
     weight = F.sum(F.col("count") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE))
     share = F.coalesce(F.try_divide("weight", past.agg(weight).scalar()), F.lit(0.0))
     return (
         past.groupBy("category_id")
         .agg(weight.alias("weight"))
-        .select("category_id", share.alias("share"), F.inline(F.array(*site)))
+        .select("category_id", share.alias("share"), F.posexplode(site).alias("ahead", "site"))
+        .withColumn("day", F.date_add(F.lit(cutoff), F.col("ahead")))
         .join(daily, ["category_id", "day"], "left")
         .select(
             "category_id",
             "day",
             F.coalesce("count", F.lit(0)).alias("actual_clicks"),
-            (F.col("share") * F.col("site_clicks")).alias("forecast_clicks"),
+            (F.col("share") * F.col("site")).alias("forecast_clicks"),
         )
     )

@@ -1,5 +1,8 @@
 """How much an ad clicker behaves like the users who are banned already."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +13,9 @@ from clickloom.plans.ads import read_clicks
 from clickloom.plans.models.classifier import probability, saved, train
 from clickloom.sources.schemas import BLACKLIST
 from clickloom.sources.tables import read_table
-from clickloom.workspace import fresh_folder, materialize
+from clickloom.workspace import materialize, output_path
 
+_MODEL_NAME = "ad_fraud"
 _FOLDS = 3
 _NIGHT_MINUTES = 6 * 60
 
@@ -50,7 +54,7 @@ def click_behaviour(clicks: DataFrame) -> DataFrame:
 
 def score_new_users(clicks: DataFrame, model: str) -> DataFrame:
     """The ``fraud_score`` of every user of ``clicks``, by the model that was saved in ``model``."""
-    score = probability(LogisticRegressionModel.load(model), _features())
+    score = probability(LogisticRegressionModel.load(f"{model}/{_MODEL_NAME}"), _features())
     return click_behaviour(clicks).select("user_id", "click_count", score.alias("fraud_score"))
 
 
@@ -62,11 +66,15 @@ def ad_fraud_scores(spark: SparkSession, source: str, *, model: str | None = Non
     """
     behaviour = click_behaviour(read_clicks(spark, source))
     users = materialize(with_listed(behaviour, read_table(spark, source, BLACKLIST)))
-    saved(train(users, _features(), "listed"), model or fresh_folder(spark, "ad_fraud"))
     fold = F.pmod(F.xxhash64("user_id"), F.lit(_FOLDS)).cast("int")
-    scores = (
-        probability(train(users.where(fold != held_out), _features(), "listed"), _features())
-        for held_out in range(_FOLDS)
-    )
-    score = F.get(F.array(*scores), fold).alias("fraud_score")
+    lessons = [users, *(users.where(fold != held_out) for held_out in range(_FOLDS))]
+    with ThreadPoolExecutor() as pool:
+        fits = [
+            pool.submit(inheritable_thread_target(spark)(train), lesson, _features(), "listed")
+            for lesson in lessons
+        ]
+    of_everyone, *of_other_folds = (fit.result() for fit in fits)
+    saved(of_everyone, output_path(spark, model, _MODEL_NAME))
+    scores = F.array(*(probability(fitted, _features()) for fitted in of_other_folds))
+    score = F.get(scores, fold).alias("fraud_score")
     return users.select("user_id", "click_count", "listed", score)

@@ -11,7 +11,7 @@ from clickloom.operators.ranking import top_per_group
 from clickloom.operators.sessions import page_visits, session_hour
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import fresh_folder, materialize
+from clickloom.workspace import materialize, output_path
 
 # The previous page of a session's first row.
 NO_PAGE = -1
@@ -100,7 +100,7 @@ def next_page_prediction(
     Returns each pair of pages that was left from the cutoff on, and how often the model was right.
     """
     cases = materialize(_count_cases(in_sessions(read_table(spark, source, ACTIONS)), cutoff))
-    trained = replace_table(_train(cases.where("is_known")), model or fresh_folder(spark, "next_page"))
+    trained = replace_table(_train(cases.where("is_known")), output_path(spark, model, "next_page"))
     is_right = F.col("answer") == F.col("predicted_page")
     return (
         predict_next_page(cases.where(~F.col("is_known")), trained)

@@ -12,7 +12,7 @@ from clickloom.operators.sessions import session_hour
 from clickloom.plans.models.classifier import probability, saved, train
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table
-from clickloom.workspace import fresh_folder, materialize_measured
+from clickloom.workspace import materialize_measured, output_path
 
 # What earlier sessions are compared by, and how many of them it takes to be half believed.
 _TRACK_RECORDS = {"user_id": 10, "entry_page": 30, "last_page": 30}
@@ -54,13 +54,15 @@ def _openings(actions: DataFrame, cutoff: str, opening_seconds: int) -> DataFram
 
 def _track_record(sessions: DataFrame, key: str, is_known: Column, usual_rate: float) -> DataFrame:
     """Per ``key`` and day, by how much its sessions of earlier days beat the usual order rate."""
-    earlier = Window.partitionBy(key).orderBy("start_day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(key).orderBy("start_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     seen, orders = F.sum("seen").over(earlier), F.sum("orders").over(earlier)
     record = F.coalesce((orders - usual_rate * seen) / (seen + _TRACK_RECORDS[key]), F.lit(0.0))
     return (
         sessions.groupBy(key, "start_day")
         .agg(
-            F.count_if(is_known).alias("seen"), F.count_if(is_known & F.col("ordered")).alias("orders")
+            F.count_if(is_known).alias("seen"),
+            F.count_if(is_known & F.col("ordered")).alias("orders"),
         )
         .select(key, "start_day", record.alias(f"{key}_record"))
     )
@@ -86,6 +88,6 @@ def session_order_propensity(
         record = _track_record(sessions, key, is_known, measured["usual_rate"])
         examples = examples.join(record, [key, "start_day"])
     fitted = train(examples.where(is_known), _features(), "ordered")
-    fitted = saved(fitted, model or fresh_folder(spark, "order_propensity"))
+    fitted = saved(fitted, output_path(spark, model, "order_propensity"))
     chance = probability(fitted, _features()).alias("order_probability")
     return examples.where(~is_known).select("session_id", "ordered", chance)

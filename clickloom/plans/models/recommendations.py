@@ -19,7 +19,7 @@ from clickloom.operators.products import product_clicks
 from clickloom.operators.ranking import top_per_group
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import fresh_folder, materialize_measured
+from clickloom.workspace import materialize_measured, output_path
 
 # Every user starts with the taste of the crowd, as if they had made so many typical views.
 _CROWD_VIEWS = 40
@@ -71,7 +71,8 @@ def recommend(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, limit: int
         .agg(F.max(F.col("weight") * F.col("views")).alias("score"))
         .join(seen, ["user_id", "product_id"], "left_anti")
     )
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], limit, "product_rank")
+    best_first = [F.desc("score"), "product_id"]
+    best = top_per_group(scores, ["user_id"], best_first, limit, "product_rank")
     return best.select("user_id", "product_rank", "product_id", "score")
 
 
@@ -84,7 +85,7 @@ def product_recommendations(
     model: str | None = None,
     destination: str | None = None,
 ) -> DataFrame:
-    """Recommend new products to each user, and replace the table at ``destination`` with them.
+    """Recommend new products to each user, and replace the stored recommendations with them.
 
     A view is a day on which a user clicked a product, so that repeated clicking doesn't count.
     """
@@ -93,8 +94,8 @@ def product_recommendations(
     views, measured = materialize_measured(
         clicks.groupBy(*keys).agg(F.count_distinct("day").alias("views")), views=F.sum("views")
     )
-    model = model or fresh_folder(spark, "recommender")
+    model = output_path(spark, model, "recommender")
     shelves = replace_table(_shelves(views), f"{model}/shelves")
     tastes = replace_table(_tastes(views, measured["views"]), f"{model}/tastes")
-    destination = destination or fresh_folder(spark, "recommendations")
+    destination = output_path(spark, destination, "recommendations")
     return replace_table(recommend(tastes, shelves, views, limit), destination)

@@ -8,7 +8,7 @@ from clickloom.operators.actions import timed
 from clickloom.plans.models.classifier import probability, saved, train
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table
-from clickloom.workspace import fresh_folder, materialize
+from clickloom.workspace import materialize, output_path
 
 # Active days are summed with weights that halve after so many days.
 _HALF_LIVES = (2, 7, 21)
@@ -51,8 +51,9 @@ def user_return_prediction(
     model: str | None = None,
 ) -> DataFrame:
     """Predict which known users come back within ``days``, to target those about to leave."""
-    histories = materialize(_user_histories(timed(read_table(spark, source, ACTIONS)), cutoff, days))
+    actions = timed(read_table(spark, source, ACTIONS))
+    histories = materialize(_user_histories(actions, cutoff, days))
     fitted = train(histories.where(F.col("periods_back") > 0), _features(), "returned")
-    fitted = saved(fitted, model or fresh_folder(spark, "user_return"))
+    fitted = saved(fitted, output_path(spark, model, "user_return"))
     chance = probability(fitted, _features()).alias("return_probability")
     return histories.where(F.col("periods_back") == 0).select("user_id", "returned", chance)

@@ -11,7 +11,7 @@ from clickloom.operators.joins import as_of_join, salted_join
 from clickloom.operators.ranking import top_per_group
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import fresh_folder, materialize
+from clickloom.workspace import materialize, output_path
 
 # A word that has always led to one category counts as so many searches for the keyword itself.
 _WORD_WEIGHT = 4
@@ -65,7 +65,8 @@ def predict_category(keywords: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("keyword", "category_id")
         .agg(F.round(F.sum("vote"), 9).alias("vote"))
     )
-    commonest = model.where(F.col("term").isNull()).orderBy(*strongest).limit(1).select("category_id")
+    overall = model.where(F.col("term").isNull())
+    commonest = overall.orderBy(*strongest).limit(1).select("category_id")
     prediction = F.coalesce("category_id", commonest.scalar()).alias("predicted_category_id")
     winners = top_per_group(votes, ["keyword"], strongest, 1)
     return keywords.join(winners, "keyword", "left").select("keyword", prediction)
@@ -86,7 +87,7 @@ def search_category_prediction(
     """
     actions = in_sessions(read_table(spark, source, ACTIONS))
     labelled = materialize(_labelled_searches(actions, cutoff, within_seconds))
-    model = model or fresh_folder(spark, "search_intent")
+    model = output_path(spark, model, "search_intent")
     trained = replace_table(_train(labelled.where("is_known")), model)
     tests = labelled.where(~F.col("is_known"))
     is_right = F.col("category_id") == F.col("predicted_category_id")

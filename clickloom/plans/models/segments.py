@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import is_click
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import fresh_folder, materialize, materialize_measured
+from clickloom.workspace import materialize, materialize_measured, output_path
 
 # In a larger catalog, categories share dimensions while clustering. Distances stay exact.
 _MAX_DIMENSIONS = 1_024
@@ -64,7 +64,7 @@ def user_interest_segments(
     sums = members.groupBy("segment", "category_id").agg(F.sum("share").alias("share"))
     centres = replace_table(
         sums.select("segment", "category_id", centre.alias("centre")),
-        model or fresh_folder(spark, "interest_segments"),
+        output_path(spark, model, "interest_segments"),
     ).withColumn("length", F.sum(F.col("centre") ** 2).over(segment))
 
     # The squared distance is the centre's squared length, corrected where the user has a share.

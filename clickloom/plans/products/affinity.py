@@ -46,7 +46,9 @@ def similar_products_approx(
     """
     clicks = product_clicks(read_table(spark, source, ACTIONS)).where(has_session())
     members = clicks.select(
-        F.col("product_id").alias("item"), F.col("session_id").alias("topic"), F.lit(1).alias("weight")
+        F.col("product_id").alias("item"),
+        F.col("session_id").alias("topic"),
+        F.lit(1).alias("weight"),
     ).distinct()
     # Slightly low, so that rounding never prunes a pair that lies exactly on the threshold.
     share = min_similarity * (1 - 1e-9)

@@ -7,7 +7,9 @@ WITH per_city AS (
 SELECT
     area,
     product_id,
-    row_number() OVER (PARTITION BY area ORDER BY sum(clicks) DESC, product_id)::INT AS product_rank,
+    row_number() OVER (
+        PARTITION BY area ORDER BY sum(clicks) DESC, product_id
+    )::INT AS product_rank,
     product_name,
     sum(clicks)::BIGINT AS click_count,
     first(city_id ORDER BY clicks DESC, city_id) AS top_city_id,

@@ -12,7 +12,7 @@ from clickloom.operators.ordered import number_stretches
 from clickloom.operators.sessions import session_spans
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import fresh_folder, materialize
+from clickloom.workspace import materialize, output_path
 
 # Where the bands of a session's duration and of its number of actions start.
 SECOND_BANDS = (0, 10, 30, 60, 180, 600, 1800)
@@ -50,7 +50,7 @@ def session_summary(
             "exit_page",
         )
     )
-    return replace_table(sessions, destination or fresh_folder(spark, "sessions"))
+    return replace_table(sessions, output_path(spark, destination, "sessions"))
 
 
 def _band(measure: str, value: str, starts: Sequence[int]) -> Column:
@@ -74,7 +74,11 @@ def session_length_mix(spark: SparkSession, source: str) -> DataFrame:
             F.count_if(F.col("orders") > 0).alias("ordering_sessions"),
         )
         .select(
-            "measure", "band_start", "session_count", share.alias("session_share"), "ordering_sessions"
+            "measure",
+            "band_start",
+            "session_count",
+            share.alias("session_share"),
+            "ordering_sessions",
         )
     )
 

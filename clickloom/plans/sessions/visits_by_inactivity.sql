@@ -1,6 +1,6 @@
 -- uses: timed_actions
 WITH marked AS (
-    SELECT *, epoch(acted_at) - epoch(lag(acted_at) OVER (PARTITION BY user_id ORDER BY acted_at)) AS gap
+    SELECT *, epoch(acted_at - lag(acted_at) OVER (PARTITION BY user_id ORDER BY acted_at)) AS gap
     FROM timed_actions
 ),
 numbered AS (

@@ -10,7 +10,7 @@ from clickloom.operators.ordered import with_preceding
 from clickloom.operators.ranking import top_per_group
 from clickloom.sources.schemas import ACTIONS, CITIES, USERS
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import fresh_folder, materialize, materialize_measured
+from clickloom.workspace import materialize, materialize_measured, output_path
 
 
 def _favourite_categories(actions: DataFrame) -> DataFrame:
@@ -54,10 +54,11 @@ def user_activity_profile(
         less_active=(F.sum, F.col("count")),
     )
     percentile = F.coalesce("less_active", F.lit(0)) / measured["users"]
+    percentiles = levels.select("action_count", percentile.alias("activity_percentile"))
     # n actions allow for at most sqrt(2n) different counts: 1.4 million for a trillion actions.
-    percentiles = F.broadcast(levels.select("action_count", percentile.alias("activity_percentile")))
-    profiles = users.join(percentiles, "action_count").select(*users.columns, "activity_percentile")
-    return replace_table(profiles, destination or fresh_folder(spark, "user_profiles"))
+    ranked = users.join(F.broadcast(percentiles), "action_count")
+    profiles = ranked.select(*users.columns, "activity_percentile")
+    return replace_table(profiles, output_path(spark, destination, "user_profiles"))
 
 
 def weekly_retention(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from clickloom.operators.actions import basket_events
 from clickloom.operators.ordered import with_preceding
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import fresh_folder, materialize
+from clickloom.workspace import materialize, output_path
 
 _KEYS = ["user_id", "basket"]
 _ORDER = ["second", "is_payment"]
@@ -59,14 +59,14 @@ def _stray_payments(settled: DataFrame) -> DataFrame:
 
 
 def order_payment_match(
-    spark: SparkSession, source: str, *, stray_payments: str | None = None
+    spark: SparkSession, source: str, *, destination: str | None = None
 ) -> DataFrame:
     """Match orders to payments one to one, showing which orders were paid and after how long.
 
-    Payments that settle no order are listed in the table ``stray_payments``.
+    Payments that settle no order are listed in ``<destination>/stray_payments``.
     """
     settled = materialize(settle_in_order(basket_events(read_table(spark, source, ACTIONS))))
-    replace_table(_stray_payments(settled), stray_payments or fresh_folder(spark, "stray_payments"))
+    replace_table(_stray_payments(settled), output_path(spark, destination, "stray_payments"))
     return settled.where(F.col("ordered").isNotNull()).select(
         *_KEYS,
         wall_time("ordered").alias("ordered_at"),
@@ -76,5 +76,5 @@ def order_payment_match(
 
 
 def payments_without_order(spark: SparkSession, source: str) -> DataFrame:
-    """List the payments that found no open order: double charges, or orders missing from the log."""
+    """List the payments that found no open order: double charges, or gaps in the log."""
     return _stray_payments(settle_in_order(basket_events(read_table(spark, source, ACTIONS))))

@@ -10,7 +10,7 @@ from clickloom.functions.times import parse_time
 from clickloom.operators.actions import typed
 from clickloom.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS
 from clickloom.sources.tables import qualified_name, read_table, replace_table
-from clickloom.workspace import fresh_folder
+from clickloom.workspace import fresh_folder, output_path
 
 SHOP_TABLES = (ACTIONS, USERS, PRODUCTS, CITIES)
 PREVIEW_ROWS = 100
@@ -65,10 +65,10 @@ def warehouse_load(
 def actions_typed(spark: SparkSession, source: str, *, destination: str | None = None) -> DataFrame:
     """Turn the raw action log into a typed, classified table, partitioned by day.
 
-    The table goes to ``<destination>/typed``. Rows with an unusable time go, unchanged, to
-    ``<destination>/quarantine``, so that the two together hold every input row once.
+    The table goes to ``<destination>/actions/typed``. Rows with an unusable time go, unchanged, to
+    ``quarantine`` beside it, so that the two together hold every input row once.
     """
     actions = read_table(spark, source, ACTIONS)
-    destination = destination or fresh_folder(spark, "actions")
-    replace_table(actions.where(parse_time("action_time").isNull()), f"{destination}/quarantine")
-    return replace_table(typed(actions), f"{destination}/typed", "action_day")
+    folder = output_path(spark, destination, "actions")
+    replace_table(actions.where(parse_time("action_time").isNull()), f"{folder}/quarantine")
+    return replace_table(typed(actions), f"{folder}/typed", "action_day")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.sources.schemas import CONDITIONS
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import fresh_folder
+from clickloom.workspace import output_path
 
 # The members that the reports use. Others are ignored.
 _MEMBERS = "startDate string, endDate string, targetPageFlow string"
@@ -16,9 +16,10 @@ def _bound(text: Column) -> Column:
 
 
 def _funnel(text: Column) -> Column:
-    pages = F.transform(
-        F.split(text, ","), lambda item: F.when(item.rlike(r"^ *-?[0-9]+ *\z"), item.try_cast("long"))
-    )
+    def as_page(item: Column) -> Column:
+        return F.when(item.rlike(r"^ *-?[0-9]+ *\z"), item.try_cast("long"))
+
+    pages = F.transform(F.split(text, ","), as_page)
     return F.when(F.forall(pages, lambda page: page.isNotNull()), pages)
 
 
@@ -41,14 +42,14 @@ def parse_conditions(saved: DataFrame, needs_funnel: bool = False) -> DataFrame:
 
 
 def read_conditions(
-    spark: SparkSession, source: str, skipped: str | None = None, needs_funnel: bool = False
+    spark: SparkSession, source: str, destination: str | None = None, needs_funnel: bool = False
 ) -> DataFrame:
-    """The usable conditions. The others are listed, with their problem, in the table ``skipped``."""
+    """The usable conditions. The others are listed in ``<destination>/skipped_conditions``."""
     conditions = parse_conditions(read_table(spark, source, CONDITIONS), needs_funnel)
     unusable = conditions.where(F.col("problem").isNotNull())
     replace_table(
         unusable.select("condition_id", "params", "problem"),
-        skipped or fresh_folder(spark, "skipped_conditions"),
+        output_path(spark, destination, "skipped_conditions"),
     )
     usable = conditions.where(F.col("problem").isNull())
     return usable.select("condition_id", "start", "end", "funnel")

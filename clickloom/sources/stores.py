@@ -11,6 +11,7 @@ longer read.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -61,6 +62,11 @@ def replace_groups(*keys: str) -> Transform:
     return combine
 
 
+def days_of(rows: DataFrame) -> list[date]:
+    """The different values of ``day``, as literals by which Spark can skip partitions."""
+    return rows.agg(F.collect_set("day")).first()[0]
+
+
 class _Part(NamedTuple):
     version: int
     folds: int
@@ -129,9 +135,8 @@ class VersionedTable:
         """
 
         def narrow(rows: DataFrame) -> DataFrame:
-            for day in set(self._partition_by) & set(keys.columns):
-                days = keys.agg(F.collect_set(day)).first()[0]
-                rows = rows.where(F.col(day).isin(days))
+            if "day" in self._partition_by and "day" in keys.columns:
+                rows = rows.where(F.col("day").isin(days_of(keys)))
             return rows.join(keys.distinct(), keys.columns, "left_semi")
 
         return self._combined(self._parts(before), narrow)

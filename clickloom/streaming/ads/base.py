@@ -51,8 +51,8 @@ def opening_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return read_table(spark, source, table)
 
 
-def expiring(clicks: DataFrame, expires_at: Column) -> DataFrame:
-    """Add ``expires_at``; state that is grouped by it is released once arrivals have passed it.
+def expiring(clicks: DataFrame, keep: Column, expires_at: Column) -> DataFrame:
+    """The clicks to ``keep``, with ``expires_at``: state grouped by it goes once arrivals pass it.
 
     Click times can't drive a watermark, because a single one stamped in the future would expire
     everything. Of several watermarks Spark follows the lowest, so a second one on the arrival time,
@@ -63,5 +63,6 @@ def expiring(clicks: DataFrame, expires_at: Column) -> DataFrame:
         .withWatermark("expires_at", ARRIVAL_DISORDER)
         .where(F.col("expires_at").isNull())
     )
-    stamped = clicks.withColumn("expires_at", expires_at).withWatermark("expires_at", "0 seconds")
-    return stamped.unionByName(arrivals, allowMissingColumns=True)
+    stamped = clicks.where(keep).withColumn("expires_at", expires_at)
+    watermarked = stamped.withWatermark("expires_at", "0 seconds")
+    return watermarked.unionByName(arrivals, allowMissingColumns=True)

@@ -6,7 +6,7 @@ that counter is then at the threshold. Counters never reset.
 
 When a user's next ban starts depends on when the last one ended. Instead of walking through each
 user's clicks in one task, a batch makes passes that each find the next ban of all users at once. A
-live batch is shorter than a ban and needs one such pass; a backlog needs at most one per ban length.
+live batch is shorter than a ban and needs one pass; a backlog needs at most one per ban length.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +31,8 @@ _MICROS = 1_000_000
 def _with_blocking_ban(clicks: DataFrame, bans: DataFrame) -> DataFrame:
     """Add the ``ban`` that blocks each click, if any. They meet on user and hour of arrival."""
     first, last = (slot(F.unix_seconds(time), HOUR) for time in ("banned_at", "expires_at"))
-    hours = bans.select(F.struct(*_BAN).alias("ban"), F.explode(F.sequence(first, last)).alias("hour"))
+    hour = F.explode(F.sequence(first, last)).alias("hour")
+    hours = bans.select(F.struct(*_BAN).alias("ban"), hour)
     start = F.struct(F.col("ban.banned_at").alias("received_at"), "ban.record_id")
     blocks = (
         (F.col("user_id") == F.col("ban.user_id"))
@@ -96,7 +97,7 @@ class ExpiringBans(ClickJob):
         self.counters.write(version, count_clicks(admitted, *COUNTER_KEYS))
 
     def _new_bans(self, version: int, clicks: DataFrame) -> list[DataFrame]:
-        """The bans that ``clicks`` bring about: every user's first, then their second, and so on."""
+        """The bans that ``clicks`` bring about: every user's first, their second, and so on."""
         keys = list(COUNTER_KEYS)
         stored = self.counters.lookup(clicks.select(*keys), before=version)
         short_of = F.greatest(self.threshold - F.coalesce("click_count", F.lit(0)), F.lit(1))
@@ -118,7 +119,7 @@ class ExpiringBans(ClickJob):
             counters, measured = materialize_measured(after_ban, left=F.count("*"))
             if not measured["left"]:
                 return bans
-            bans.append(counters.where(F.col("ad_id") == F.col("ban.ad_id")).select("ban.*").distinct())
+            bans.append(counters.select("ban.*").distinct())
 
     def _advance(self, clicks: DataFrame) -> DataFrame:
         """Move on to each user's next ``ban``; returns the counters that might cause another."""

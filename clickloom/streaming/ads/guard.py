@@ -16,11 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.defaults import BAN_THRESHOLD, BATCH_SECONDS
 from clickloom.functions.labels import counter_key
-from clickloom.functions.times import slot
+from clickloom.functions.times import leading_date, slot
 from clickloom.operators.ad_clicks import CITY_KEYS, COUNTER_KEYS, count_clicks
 from clickloom.operators.joins import hot_keys, salted_join
 from clickloom.sources.schemas import BLACKLIST, CLICK_COUNTERS
-from clickloom.sources.stores import VersionedTable, add_up, keep_latest
+from clickloom.sources.stores import VersionedTable, add_up, days_of, keep_latest
 from clickloom.streaming.ads.base import ClickJob, opening_table
 from clickloom.streaming.ads.totals import CITY_TOTAL_SCHEMA
 from clickloom.streaming.job import CATCH_UP, Pace, each_batch
@@ -45,7 +45,11 @@ class ClickGuard(ClickJob):
         self.threshold = threshold
         self.tick_seconds = tick_seconds
         self.blacklist = self.table("blacklist", "user_id string, listed_at timestamp")
-        self.opening_counters = self.table("opening_counters", "counter_key string, click_count long")
+        self.opening_counters = self.table(
+            "opening_counters",
+            "day date, counter_key string, click_count long",
+            partition_by=["day"],
+        )
         self.counters = self.table(
             "counters",
             "day date, user_id string, ad_id string, click_count long",
@@ -57,12 +61,14 @@ class ClickGuard(ClickJob):
         """Start a new store from the blacklist and counters of ``source``."""
         listed = opening_table(self.spark, source, BLACKLIST)
         self.blacklist.seed(listed.withColumn("listed_at", F.lit(None)))
-        self.opening_counters.seed(opening_table(self.spark, source, CLICK_COUNTERS))
+        counters = opening_table(self.spark, source, CLICK_COUNTERS)
+        self.opening_counters.seed(counters.withColumn("day", leading_date("counter_key")))
         return self
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        tick = slot(F.unix_seconds("received_at"), self.tick_seconds) * self.tick_seconds
-        ticked = clicks.select(*COUNTER_KEYS, *self.details, F.timestamp_seconds(tick).alias("tick"))
+        beat = slot(F.unix_seconds("received_at"), self.tick_seconds)
+        tick = F.timestamp_seconds(beat * self.tick_seconds).alias("tick")
+        ticked = clicks.select(*COUNTER_KEYS, *self.details, tick)
         return {"guard": each_batch(ticked, self._guard)}
 
     def result(self) -> DataFrame:
@@ -77,7 +83,8 @@ class ClickGuard(ClickJob):
     def all_counters(self) -> DataFrame:
         """Every counter by its key, also the opening ones that no click has touched."""
         grown = self.grown_counters().select("counter_key", "click_count")
-        return self.opening_counters.read().join(grown, "counter_key", "left_anti").unionByName(grown)
+        untouched = self.opening_counters.read().join(grown, "counter_key", "left_anti")
+        return grown.unionByName(untouched.drop("day"))
 
     def settled(self, table: VersionedTable) -> DataFrame:
         """``table`` as of the last batch that reached all tables; the counters are written last."""
@@ -103,10 +110,11 @@ class ClickGuard(ClickJob):
     def _with_counted(self, version: int, ticks: DataFrame) -> DataFrame:
         """Add what each row's counter had ``counted`` before this batch."""
         stored = self.counters.lookup(ticks.select(*COUNTER_KEYS), before=version)
-        opening = self.opening_counters.read()
+        opening = self.opening_counters.read().where(F.col("day").isin(days_of(ticks)))
+        opening = opening.select("counter_key", F.col("click_count").alias("opening"))
         return (
             ticks.withColumn("counter_key", counter_key())
-            .join(opening.withColumnRenamed("click_count", "opening"), "counter_key", "left")
+            .join(opening, "counter_key", "left")
             .join(stored.withColumnRenamed("click_count", "stored"), list(COUNTER_KEYS), "left")
             .select(*ticks.columns, F.coalesce("stored", "opening", F.lit(0)).alias("counted"))
         )

@@ -47,7 +47,7 @@ class ClickDeduplication(ClickJob):
         # before the shuffle. It reports a click with every further copy, but only the first time
         # do all copies so far share one batch time.
         firsts = (
-            expiring(clicks.where(in_time), deadline)
+            expiring(clicks, in_time, deadline)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("expires_at", "click_time", "day", "area", "city", "user_id", "ad_id")
             .agg(

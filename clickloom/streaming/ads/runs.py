@@ -62,7 +62,11 @@ class ClickRuns(ClickJob):
         whole_slot = Window.partitionBy("user_id", "slot")
         fresh = cached(
             clicks.groupBy("user_id", slot("millis", self.gap).alias("slot"), "ad_id")
-            .agg(F.min("millis").alias("first"), F.max("millis").alias("last"), F.count("*").alias("clicks"))
+            .agg(
+                F.min("millis").alias("first"),
+                F.max("millis").alias("last"),
+                F.count("*").alias("clicks"),
+            )
             .withColumns(
                 {"first": F.min("first").over(whole_slot), "last": F.max("last").over(whole_slot)}
             )

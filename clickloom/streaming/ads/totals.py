@@ -48,7 +48,7 @@ class ClosedDayTotals(ClickJob):
         day_ends = (F.unix_date("day").cast("long") + 1) * DAY
         closes_at = F.timestamp_seconds(day_ends + self.grace_hours * HOUR)
         on_time = F.col("received_at") < closes_at
-        counts = count_clicks(expiring(clicks.where(on_time), closes_at), "expires_at", *CITY_KEYS)
+        counts = count_clicks(expiring(clicks, on_time, closes_at), "expires_at", *CITY_KEYS)
         return {
             "totals": each_batch(counts, self.totals.write),
             "late_clicks": self.late_clicks.writer(clicks.where(~on_time)),

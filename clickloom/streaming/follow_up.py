@@ -34,9 +34,8 @@ class FollowUpMatcher:
             return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
         self._followers = job.table("followers", schema(located), partition_by=["day"])
-        self._waiting = job.table(
-            "waiting", schema(located | details | {"count": "long"}), add_up(*self._identity), ["day"]
-        )
+        waiting = schema(located | details | {"count": "long"})
+        self._waiting = job.table("waiting", waiting, add_up(*self._identity), ["day"])
 
     def match(self, version: int, events: DataFrame, followers: DataFrame) -> DataFrame:
         """Take in a batch of distinct ``events``, each with its ``count``, and of ``followers``.

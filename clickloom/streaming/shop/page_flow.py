@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.defaults import MAIN_FUNNEL
-from clickloom.functions.times import parse_date
+from clickloom.functions.times import leading_date
 from clickloom.operators.hops import (
     STEP_KEYS,
     along_funnel,
@@ -21,7 +21,6 @@ from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.stores import add_up, keep_latest
 from clickloom.sources.tables import stream_table
 from clickloom.streaming.job import CATCH_UP, Pace, StreamJob, each_batch
-from clickloom.workspace import cached
 
 _SESSION_HOUR = ["session_id", "hour"]
 _STEP = [*STEP_KEYS, "copies"]
@@ -50,7 +49,7 @@ class LivePageFlow(StreamJob):
         )
         self._hours = self.table(
             "hours",
-            "session_id string, hour string, ends array<struct<action_time: string, page_id: long>>",
+            "session_id string, hour string, ends array<struct<action_time:string, page_id:long>>",
             keep_latest(*_SESSION_HOUR),
         )
         self.hops = self.table(
@@ -67,9 +66,9 @@ class LivePageFlow(StreamJob):
         return along_funnel(conversion_rates(self.hops.read()), self.funnel)
 
     def _update(self, version: int, actions: DataFrame) -> None:
-        written_day = parse_date(F.substring("action_time", 1, len("yyyy-MM-dd")))
-        day = F.coalesce(written_day, F.date_from_unix_date(F.lit(0)))
-        fresh = cached(session_steps(actions).withColumns({"hour": hour_of_text(), "day": day}))
+        day = F.coalesce(leading_date("action_time"), F.date_from_unix_date(F.lit(0)))
+        steps = session_steps(actions).withColumns({"hour": hour_of_text(), "day": day})
+        fresh = self._steps.write(version, steps)
         known = self._steps.lookup(fresh.select("day", *_SESSION_HOUR), before=version)
         borders = (
             self._hours.lookup(fresh.select("session_id"), before=version)
@@ -78,15 +77,15 @@ class LivePageFlow(StreamJob):
         )
 
         before = known.select(*_STEP).unionByName(borders)
-        after = add_up(*STEP_KEYS)(before.unionByName(fresh.select(*_STEP)))
+        after = before.unionByName(fresh.select(*_STEP))
         both = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        signed = departures(both, "sign").withColumn("hop_count", F.col("hop_count") * F.col("sign"))
+        change = F.col("hop_count") * F.col("sign")
+        signed = departures(both, "sign").withColumn("hop_count", change)
         self.hops.write(version, count_departures(signed).where(F.col("hop_count") != 0))
 
         step = F.struct("action_time", "page_id")
         ends = F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends")
         self._hours.write(version, known.unionByName(fresh).groupBy(*_SESSION_HOUR).agg(ends))
-        self._steps.write(version, fresh)
 
 
 def page_flow_stream(

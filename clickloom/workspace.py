@@ -35,6 +35,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/clickloom/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where a job keeps its output called ``name``: in ``folder``, or else in a fresh one.
+
+    A job only ever writes below that path, so many can share a folder with other content.
+    """
+    return f"{folder or fresh_folder(spark, 'output')}/{name}"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release what ``materialize`` and ``cached`` make inside the block when the block ends."""

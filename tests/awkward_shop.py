@@ -64,8 +64,8 @@ ODD_LINES = (
 
 def action(**fields) -> dict:
     """A page view, with ``fields`` changed."""
-    view = {"user_id": 1, "page_id": 1, "click_category_id": -1, "click_product_id": -1, "city_id": 1}
-    return view | fields
+    no_click = {"click_category_id": -1, "click_product_id": -1}
+    return {"user_id": 1, "page_id": 1, "city_id": 1, **no_click, **fields}
 
 
 def instant(millis: int) -> datetime:
@@ -89,11 +89,13 @@ def _kind_fields(rng: random.Random) -> dict:
 
 
 def _session(rng: random.Random, session_id: str | None, user: int, length: int) -> list[dict]:
-    time = datetime.fromisoformat(f"2019-{rng.choice(DAYS)} {rng.choice(('00:00', '02:00', '23:30'))}")
+    day, clock = rng.choice(DAYS), rng.choice(("00:00", "02:00", "23:30"))
+    time = datetime.fromisoformat(f"2019-{day} {clock}")
     rows, page = [], 0
     for _ in range(length):
         page = page % 7 + 1 if rng.random() < 0.6 else rng.randint(1, 10)
-        logged = rng.choices((f"{time:%Y-%m-%d}", "2019-04-02", None, "2019-13-01"), (30, 2, 1, 1))[0]
+        dates = (f"{time:%Y-%m-%d}", "2019-04-02", None, "2019-13-01")
+        logged = rng.choices(dates, (30, 2, 1, 1))[0]
         row = action(
             date=logged,
             user_id=user if rng.random() < 0.99 else rng.randint(2, 60),
@@ -139,7 +141,8 @@ def _click_log(rng: random.Random) -> list[dict]:
     for _ in range(700):
         offset = rng.choice((0, 2 * hour, 23 * hour)) + 60_000 * rng.choice((0, 1, 5, 10, 30))
         user = rng.choice((1, rng.randint(1, 60), rng.randint(1, 9)))
-        click(midnight(rng.choice(DAYS[4:])) + offset + rng.randint(-1, 1), user, rng.randint(1, 12))
+        millis = midnight(rng.choice(DAYS[4:])) + offset + rng.randint(-1, 1)
+        click(millis, user, rng.randint(1, 12))
     bots = (
         (7, 1, "03-19", hour, 150),
         (7, 2, "03-19", 20 * hour, 130),

@@ -40,9 +40,8 @@ def order_probabilities(source: str) -> list[tuple[int, int, float]]:
             if is_order:
                 break
     pages = sorted(outcomes)
-    shares = np.array(
-        [[outcomes[page][to] / outcomes[page].total() for to in (*pages, "order")] for page in pages]
-    )
+    counts = np.array([[outcomes[page][to] for to in (*pages, "order")] for page in pages])
+    shares = counts / [[outcomes[page].total()] for page in pages]
     chances = np.linalg.solve(np.eye(len(pages)) - shares[:, :-1], shares[:, -1])
     return [(page, outcomes[page].total(), float(chance)) for page, chance in zip(pages, chances)]
 

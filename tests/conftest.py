@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.enabled": "false",

@@ -28,14 +28,14 @@ def assert_close_counts(estimates: dict, exact: dict) -> None:
 
 def test_ad_reach(spark, source, tmp_path):
     clicks = rows_of(specified(source, "ad_clicks"), "ad_id", "day", "user_id")
-    users = grouped(((ad, period), user) for ad, day, user in clicks for period in (str(day), "all"))
+    users = grouped(((ad, when), user) for ad, day, user in clicks for when in (str(day), "all"))
     rows = rows_of(ad_reach_approx(spark, source, destination=str(tmp_path)))
     assert all(count == len(users[ad, period]) for ad, period, count, _ in rows)
     exact = {key: len(set(own)) for key, own in users.items()}
     assert_close_counts({row[:2]: row[3] for row in rows}, exact)
 
     march = grouped((ad, user) for ad, day, user in clicks if "2019-03-19" <= str(day) < "2019-04")
-    stored = reach_between(spark.read.parquet(str(tmp_path)), "2019-03-19", "2019-03-31")
+    stored = reach_between(spark.read.parquet(f"{tmp_path}/ad_reach"), "2019-03-19", "2019-03-31")
     exact = {ad: len(set(own)) for ad, own in march.items()}
     assert_close_counts(dict(rows_of(stored, "ad_id", "user_estimate")), exact)
 
@@ -53,7 +53,8 @@ def test_audience_overlap(spark, source):
 
 def test_category_visitors(spark, source):
     select = "SELECT click_category_id, day, user_id FROM rows WHERE kind = 'click'"
-    users = grouped((row[:2], row[2]) for row in rows_of(specified(source, "timed_actions", select)))
+    clicks = rows_of(specified(source, "timed_actions", select))
+    users = grouped((click[:2], click[2]) for click in clicks)
     exact = {
         (category, day): len(
             {user for age in range(7) for user in users.get((category, day - timedelta(age)), ())}
@@ -75,7 +76,8 @@ def test_a_new_day_of_visitors_needs_only_the_stored_sketches(spark, tmp_path):
 
 
 def test_session_duration_quantiles(spark, source):
-    durations = grouped(rows_of(specified(source, "session_summary"), "entry_page", "duration_seconds"))
+    sessions = specified(source, "session_summary")
+    durations = grouped(rows_of(sessions, "entry_page", "duration_seconds"))
     rows = rows_of(session_duration_quantiles_approx(spark, source))
     assert {row[0]: row[1] for row in rows} == {page: len(own) for page, own in durations.items()}
     for page, sessions, *quantiles in rows:

@@ -64,10 +64,10 @@ def test_typed_and_quarantined_rows_add_up_to_the_log_also_after_a_rerun(spark,
     for _ in range(2):
         typed = actions_typed(spark, awkward, destination=str(tmp_path))
     log = read_table(spark, awkward, ACTIONS)
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = spark.read.parquet(f"{tmp_path}/actions/quarantine")
     assert typed.count() + quarantine.count() == log.count()
     assert quarantine.exceptAll(log).isEmpty()
-    one_day = spark.read.parquet(str(tmp_path / "typed" / "action_day=2019-03-10"))
+    one_day = spark.read.parquet(f"{tmp_path}/actions/typed/action_day=2019-03-10")
     assert one_day.count() == typed.where("action_day = '2019-03-10'").count()
 
 

@@ -36,7 +36,7 @@ def commonest_answer_hits(cases: list[tuple]) -> int:
     for question, answer, is_known in cases:
         if is_known:
             answers[question][answer] += 1
-    best = {key: min(own, key=lambda answer: (-own[answer], answer)) for key, own in answers.items()}
+    best = {question: max(sorted(own), key=own.get) for question, own in answers.items()}
     return sum(best.get(question) == answer for question, answer, known in cases if not known)
 
 
@@ -63,7 +63,8 @@ def test_user_return_prediction(spark, sample):
         SELECT user_id, bool_or(day BETWEEN '{CUTOFF}' AND '2019-04-07') FROM rows
         GROUP BY user_id HAVING min(day) < '{CUTOFF}'"""
     result = user_return_prediction(spark, sample).toArrow()
-    assert rows_of(result, "user_id", "returned") == rows_of(specified(sample, "timed_actions", select))
+    expected = rows_of(specified(sample, "timed_actions", select))
+    assert rows_of(result, "user_id", "returned") == expected
     assert area_under_curve(rows_of(result, "returned", "return_probability")) >= 0.7
 
 
@@ -91,7 +92,8 @@ def test_next_page_prediction(spark, source):
     cases = rows_of(specified(source, "session_actions", select))
     rows = rows_of(next_page_prediction(spark, source))
     assert_scored_cases(rows, [case[:3] for case in cases if not case[3]])
-    assert sum(row[-1] for row in rows) >= 0.95 * commonest_answer_hits([case[1:] for case in cases])
+    by_page_alone = commonest_answer_hits([case[1:] for case in cases])
+    assert sum(row[-1] for row in rows) >= 0.95 * by_page_alone
 
 
 def test_search_category_prediction(spark, sample):
@@ -120,7 +122,8 @@ def test_an_unseen_keyword_is_judged_by_its_words(spark, tmp_path):
     model = str(tmp_path / "model")
     search_category_prediction(spark, write_source(tmp_path, user_visit_action=rows), model=model)
     keywords = frame(spark, "keyword string", [("black tea",), ("spoon",)])
-    assert_rows(predict_category(keywords, spark.read.parquet(model)), [("black tea", 1), ("spoon", 2)])
+    predicted = predict_category(keywords, spark.read.parquet(f"{model}/search_intent"))
+    assert_rows(predicted, [("black tea", 1), ("spoon", 2)])
 
 
 def test_product_recommendations(spark, source):

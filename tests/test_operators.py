@@ -89,7 +89,8 @@ def test_percentiles_are_exact_across_bands_of_values(spark):
         for size in (1, 2, 100, 101, 700)
     }
     counts = Counter((size, value) for size, own in values.items() for value in own)
-    histogram = frame(spark, "key long, value long, n long", [(*key, n) for key, n in counts.items()])
+    rows = [(*key, count) for key, count in counts.items()]
+    histogram = frame(spark, "key long, value long, n long", rows)
     ranks = {"p50": percentile_rank(50), "p99": percentile_rank(99)}
     expected = [
         (size, *(own[-(-size * percent // 100) - 1] for percent in (50, 99)))

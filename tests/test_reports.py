@@ -114,10 +114,10 @@ def test_a_report_database_keeps_earlier_runs(spark, shop):
 
 
 def test_unusable_conditions_are_listed_with_their_problem(spark, awkward, tmp_path):
-    page_flow_by_condition(spark, awkward, skipped=str(tmp_path))
+    page_flow_by_condition(spark, awkward, destination=str(tmp_path))
     expected = [(number, "unreadable_funnel") for number in (5, 7)]
     expected += [(number, "unreadable_parameters") for number in range(9, 14)]
-    assert_rows(spark.read.parquet(str(tmp_path)).drop("params"), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/skipped_conditions").drop("params"), expected)
 
 
 @pytest.mark.parametrize("job", [top_categories_by_condition, page_flow_by_condition])

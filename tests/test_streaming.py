@@ -140,7 +140,7 @@ def test_the_watch_list_takes_fifty_one_clicks_on_one_ad_in_one_local_day(spark,
 
 
 @pytest.mark.parametrize(("tables", "threshold"), [("sample", 100), ("awkward", 3)])
-def test_expiring_bans_match_a_click_by_click_replay(spark, request, monkeypatch, tables, threshold):
+def test_expiring_bans_match_a_click_by_click_run(spark, request, monkeypatch, tables, threshold):
     monkeypatch.setattr(joins, "HOT_ROWS", 200)
     source = request.getfixturevalue(tables)
     expected = brute_force.expiring_bans(source, threshold)
@@ -152,7 +152,8 @@ def catch_up(spark, job, source: str) -> int:
     """Run ``job`` on the click log, and return the number of rows left in its state."""
     queries = list(job.start(stream_table(spark, source, CLICK_LOG)))
     run_together(queries)
-    return sum(state.numRowsTotal for query in queries for state in query.lastProgress.stateOperators)
+    states = (state for query in queries for state in query.lastProgress.stateOperators)
+    return sum(state.numRowsTotal for state in states)
 
 
 def test_a_day_closes_by_arrival_and_not_by_a_click_from_the_future(spark, tmp_path):
@@ -271,4 +272,5 @@ def test_the_service_publishes_every_batch_to_the_key_value_store(spark, tmp_pat
         run_together(service.start(stream_table(spark, source, CLICK_LOG)))
     commands = (line.split("\t") for line in Path(journal).read_text("utf-8").splitlines())
     published = {(key, field): value for key, field, value in commands}
-    assert published == {(key, field): str(value) for key, field, value in rows_of(service.entries())}
+    entries = rows_of(service.entries())
+    assert published == {(key, field): str(value) for key, field, value in entries}

@@ -77,7 +77,8 @@ def test_page_order_probability(spark, source):
 def test_success_chances_agree_when_the_states_fill_several_blocks(spark, monkeypatch):
     moves = [(state, (state + 1) % 6, False, 1) for state in range(6)]
     ends = [(state, None, won, 30 + 9 * state * won) for state in range(6) for won in (True, False)]
-    transitions = frame(spark, "state long, target long, succeeds boolean, weight long", moves + ends)
+    schema = "state long, target long, succeeds boolean, weight long"
+    transitions = frame(spark, schema, moves + ends)
     in_one_block = rows_of(absorption.success_chances(transitions))
     monkeypatch.setattr(absorption, "BLOCK_STATES", 3)
     assert_rows(absorption.success_chances(transitions), in_one_block)
@@ -92,14 +93,16 @@ def test_product_rank_scores(spark, source):
 
 def test_page_rank_with_dead_ends_a_trap_and_a_salted_hub(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_ROWS", 3)
-    edges = [(0, leaf, leaf) for leaf in range(1, 9)] + [(1, 0, 1), (20, 21, 1), (21, 20, 1), (2, 20, 1)]
+    edges = [(0, leaf, leaf) for leaf in range(1, 9)]
+    edges += [(1, 0, 1), (2, 20, 1), (20, 21, 1), (21, 20, 1)]
     scores = dict(rows_of(page_rank(frame(spark, EDGES, edges))))
     assert scores == pytest.approx(brute_force.page_rank(edges), rel=1e-3)
 
 
 def test_product_click_distance(spark, source):
     select = f"SELECT -count(*), click_product_id {PRODUCT_CLICKS} GROUP BY click_product_id"
-    products = [product for _, product in sorted(rows_of(specified(source, "session_actions", select)))]
+    counts = rows_of(specified(source, "session_actions", select))
+    products = [product for _, product in sorted(counts)]
     reached = brute_force.shortest_paths(rows_of(specified(source, "product_moves")), products[0])
     expected = [(product, *reached.get(product, (None, None))) for product in products]
     assert_rows(product_click_distance(spark, source), expected)
@@ -129,13 +132,15 @@ def test_communities_recover_loosely_joined_cliques(spark):
     assert len(set(found.values())) == 4
 
 
-def test_product_communities_are_about_as_close_knit_as_the_categories(spark, sample):
+def test_product_communities_are_closer_knit_than_the_categories(spark, sample):
     rows = rows_of(product_communities(spark, sample))
     community = {product: name for product, name, _ in rows}
     sizes = Counter(community.values())
-    assert all(size == sizes[name] and community[name] == name <= product for product, name, size in rows)
+    for product, name, size in rows:
+        assert size == sizes[name] and community[name] == name <= product
 
     edges = rows_of(specified(sample, "product_moves"))
     select = f"SELECT click_product_id, mode(click_category_id) {PRODUCT_CLICKS} GROUP BY 1"
     category = dict(rows_of(specified(sample, "actions", select)))
-    assert brute_force.modularity(edges, community) >= 0.98 * brute_force.modularity(edges, category)
+    by_category = brute_force.modularity(edges, category)
+    assert brute_force.modularity(edges, community) > by_category
