@@ -81,5 +81,6 @@ def busiest_sessions(counts: DataFrame, keys: Sequence[str], limit: int) -> Data
 def top_sessions(actions: DataFrame, category_limit: int, session_limit: int) -> DataFrame:
     """The sessions that clicked most in each of the hottest categories."""
     hot = hottest(category_counts(actions), category_limit).select("category_id")
-    clicks = category_clicks(actions).join(hot, "category_id", "left_semi")
+    # The limit bounds the broadcast.
+    clicks = category_clicks(actions).join(F.broadcast(hot), "category_id", "left_semi")
     return busiest_sessions(session_clicks(clicks), ["category_id"], session_limit)

@@ -23,6 +23,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     dead end, it jumps to any node. If a step changes no score by more than a fraction e of what a
     node gets from jumps, then every score is within e of its limit; that is the test for stopping.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The scores have a limit only for a damping from 0 to below 1.")
     edges = materialize(edges)
     hot = hot_keys(edges, ["source"])
     ends = F.array(

@@ -20,6 +20,7 @@ from clickloom.sources.conditions import read_conditions
 from clickloom.sources.reports import append_report
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table
+from clickloom.workspace import materialize
 
 
 def top_categories(
@@ -113,9 +114,10 @@ def top_sessions_by_condition(
     located = spans.locate(read_table(spark, source, ACTIONS))
     coverage = spans.coverage()
     hot = _hottest_by_condition(located, coverage, category_limit)
-    wanted = hot.select("condition_id", "category_id").join(coverage, "condition_id")
+    wanted = materialize(hot.select("condition_id", "category_id").join(coverage, "condition_id"))
+    clicks = category_clicks(located).join(wanted, ["span", "category_id"], "left_semi")
     counts = (
-        session_clicks(category_clicks(located), "span")
+        session_clicks(clicks, "span")
         .join(wanted, ["span", "category_id"])
         .groupBy("condition_id", "category_id", "session_id")
         .agg(F.sum("click_count").alias("click_count"))

@@ -17,7 +17,7 @@ from clickloom.workspace import materialize, output_path
 NO_PAGE = -1
 
 # A context needs about so many cases to outweigh what is usual for its page.
-_SMOOTHING = 10
+_SMOOTHING = 30
 
 _CONTEXT = ["previous_page", "page_id"]
 

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.defaults import HOLDOUT_START
-from clickloom.functions.actions import is_click, is_order, is_payment, is_search
+from clickloom.functions.actions import action_kind
 from clickloom.functions.times import day_of_second
 from clickloom.operators.actions import in_sessions
 from clickloom.operators.ordered import with_group_aggregate
-from clickloom.operators.sessions import session_hour
+from clickloom.operators.sessions import page_visits, session_hour
 from clickloom.plans.models.classifier import probability, saved, train
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table
-from clickloom.workspace import materialize_measured, output_path
+from clickloom.workspace import materialize, materialize_measured, output_path
 
 # What earlier sessions are compared by, and how many of them it takes to be half believed.
 _TRACK_RECORDS = {"user_id": 10, "entry_page": 30, "last_page": 30}
@@ -28,44 +28,59 @@ def _features() -> list[Column]:
 
 def _openings(actions: DataFrame, cutoff: str, opening_seconds: int) -> DataFrame:
     """One row per session that doesn't order in its opening. Older ones end at the cutoff."""
-    kinds = {"clicks": is_click(), "searches": is_search(), "payments": is_payment()}
+    visits = page_visits(actions, F.col("user_id"), action_kind().alias("kind"))
     rows = with_group_aggregate(
-        actions, ["session_id"], session_hour(), start=(F.min, F.col("second"))
+        materialize(visits), ["session_id"], session_hour(), start=(F.min, F.col("second"))
     ).withColumn("start_day", day_of_second("start"))
     age = F.col("second") - F.col("start")
-    early = age <= opening_seconds
+    early, is_order = age <= opening_seconds, F.col("kind") == "order"
     step = F.when(early, F.struct("second", "page_id", "user_id"))
+
+    def count_early(*kinds: str) -> Column:
+        return F.sum(F.when(early & F.col("kind").isin(*kinds), F.col("copies")).otherwise(0))
+
     return (
-        rows.where((F.col("start_day") >= cutoff) | (F.col("day") < cutoff))
+        rows.where(early | is_order)
+        .where((F.col("start_day") >= cutoff) | (day_of_second("second") < cutoff))
         .groupBy("session_id", "start_day")
         .agg(
-            F.max(is_order()).alias("ordered"),
-            F.max(early & is_order()).alias("ordered_early"),
-            F.count_if(early).alias("actions"),
-            *(F.count_if(early & kind).alias(name) for name, kind in kinds.items()),
+            F.max(is_order).alias("ordered"),
+            count_early("order").alias("orders"),
+            count_early("click", "search", "pay", "view").alias("actions"),
+            count_early("click").alias("clicks"),
+            count_early("search").alias("searches"),
+            count_early("pay").alias("payments"),
             F.max(F.when(early, age)).alias("seconds"),
             F.min(step)["user_id"].alias("user_id"),
             F.min(step)["page_id"].alias("entry_page"),
             F.max(step)["page_id"].alias("last_page"),
         )
-        .where(~F.col("ordered_early"))
+        .where(F.col("orders") == 0)
     )
 
 
-def _track_record(sessions: DataFrame, key: str, is_known: Column, usual_rate: float) -> DataFrame:
-    """Per ``key`` and day, by how much its sessions of earlier days beat the usual order rate."""
-    by_day = Window.partitionBy(key).orderBy("start_day")
+def _with_track_records(sessions: DataFrame, is_known: Column, usual_rate: float) -> DataFrame:
+    """Add by how much like sessions of earlier days beat the usual order rate."""
+    likenesses = (
+        F.struct(F.lit(key).alias("key"), F.col(key).alias("value"), F.lit(doubt).alias("doubt"))
+        for key, doubt in _TRACK_RECORDS.items()
+    )
+    by_day = Window.partitionBy("key", "value").orderBy("start_day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    seen, orders = F.sum("seen").over(earlier), F.sum("orders").over(earlier)
-    record = F.coalesce((orders - usual_rate * seen) / (seen + _TRACK_RECORDS[key]), F.lit(0.0))
-    return (
-        sessions.groupBy(key, "start_day")
-        .agg(
-            F.count_if(is_known).alias("seen"),
-            F.count_if(is_known & F.col("ordered")).alias("orders"),
-        )
-        .select(key, "start_day", record.alias(f"{key}_record"))
+    seen = F.sum(F.count_if(is_known)).over(earlier)
+    orders = F.sum(F.count_if(is_known & F.col("ordered"))).over(earlier)
+    excess = F.coalesce((orders - usual_rate * seen) / (seen + F.col("doubt")), F.lit(0.0))
+    records = materialize(
+        sessions.select("start_day", "ordered", F.inline(F.array(*likenesses)))
+        .groupBy("key", "value", "doubt", "start_day")
+        .agg(excess.alias("record"))
     )
+    for key in _TRACK_RECORDS:
+        own = records.where(F.col("key") == key).select(
+            F.col("value").alias(key), "start_day", F.col("record").alias(f"{key}_record")
+        )
+        sessions = sessions.join(own, [key, "start_day"])
+    return sessions
 
 
 def session_order_propensity(
@@ -83,10 +98,7 @@ def session_order_propensity(
         _openings(actions, cutoff, opening_seconds),
         usual_rate=F.coalesce(F.avg(F.when(is_known, F.col("ordered").cast("int"))), F.lit(0.0)),
     )
-    examples = sessions
-    for key in _TRACK_RECORDS:
-        record = _track_record(sessions, key, is_known, measured["usual_rate"])
-        examples = examples.join(record, [key, "start_day"])
+    examples = _with_track_records(sessions, is_known, measured["usual_rate"])
     fitted = train(examples.where(is_known), _features(), "ordered")
     fitted = saved(fitted, output_path(spark, model, "order_propensity"))
     chance = probability(fitted, _features()).alias("order_probability")

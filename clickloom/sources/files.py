@@ -1,8 +1,19 @@
-"""Small text files on any file system that Spark can reach."""
+"""The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_PENDING = ".pending"
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, location = locate(spark, path)
+    return files.getFileStatus(location).isFile()
 
 
 class SharedFile:
@@ -10,11 +21,8 @@ class SharedFile:
 
     def __init__(self, spark: SparkSession, path: str):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = self._hadoop.Path(path)
-        self._pending = self._path.suffix(_PENDING)
-        self._files = self._path.getFileSystem(self._settings)
+        self._files, self._path = locate(spark, path)
+        self._pending = self._path.suffix(".pending")
 
     def read(self) -> str | None:
         """The file's text, or None if it was never written."""
@@ -45,8 +53,9 @@ class SharedFile:
         entries = self._files.listStatus(self._path.getParent())
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def _rename(self, source, target) -> None:
-        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(source, target, options)

@@ -7,11 +7,13 @@ A ``source`` says where the input tables are:
 * ``kafka://<brokers>/<topic>``, for the ad-click log as a live stream.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from clickloom.sources.files import is_file
 from clickloom.sources.schemas import CLICK_LOG, SCHEMAS, conform
 from clickloom.sources.topic import TOPIC_PREFIX, stream_topic
 
@@ -49,8 +51,17 @@ def stream_table(
     if source.startswith(CATALOG_PREFIX):
         name = qualified_name(source.removeprefix(CATALOG_PREFIX), table)
         return conform(reader.table(name), table)
-    # The file source refuses a plain path to a single file. A glob matches a file or a folder.
-    return reader.schema(SCHEMAS[table]).parquet(f"{source}/{{{table}.parquet}}")
+    try:
+        read_table(spark, source, table)
+    except AnalysisException as error:
+        # A folder may still be waiting for its first file.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    path = f"{source}/{table}.parquet"
+    if is_file(spark, path):
+        # The file source takes a single file only as a glob.
+        path = f"{source}/{{{table}.parquet}}"
+    return reader.schema(SCHEMAS[table]).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

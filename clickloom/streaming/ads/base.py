@@ -27,6 +27,7 @@ class ClickJob(StreamJob):
     def __init__(self, spark: SparkSession, store: str | None = None, zone: str = "UTC"):
         super().__init__(spark, store)
         self.zone = zone
+        self.keeps_rejects = True
         self.rejects = self.append_table(
             "rejects", "record_id long, received_at timestamp, value string, reason string"
         )
@@ -36,8 +37,10 @@ class ClickJob(StreamJob):
         """The job's queries over the parsed ``clicks``, by the name of their checkpoint."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        rejects = self.rejects.writer(rejected_lines(stream))
-        return {**self.click_writers(parse_clicks(stream, self.zone)), "rejects": rejects}
+        writers = self.click_writers(parse_clicks(stream, self.zone))
+        if self.keeps_rejects:
+            writers["rejects"] = self.rejects.writer(rejected_lines(stream))
+        return writers
 
     def run_on(self, source: str, pace: Pace = CATCH_UP) -> DataFrame:
         """Process the click log of ``source`` and return the result."""

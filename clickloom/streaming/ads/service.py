@@ -45,6 +45,8 @@ class AdService:
         self.guard = ClickGuard(spark, f"{store}/guard", zone, ban_threshold, tick_seconds)
         self.watch = HeavyClickerWatch(spark, f"{store}/watch", zone, watch_threshold)
         self.totals = CityTotals(spark, f"{store}/totals", zone)
+        # The guard's table of rejects serves all three.
+        self.watch.keeps_rejects = self.totals.keeps_rejects = False
 
     def open_from(self, source: str) -> None:
         """Start a new store from the blacklist and counters of ``source``."""

@@ -13,6 +13,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from clickloom.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -65,8 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     # The write fails if the folder exists, so the folder that is removed later is always its own.
     rows.write.parquet(path, mode="errorifexists")
     if cleanup := _cleanup.get():
-        own_folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        files = own_folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files, own_folder = locate(spark, path)
         cleanup.callback(files.delete, own_folder, True)
     return spark.read.schema(rows.schema).parquet(path)
 

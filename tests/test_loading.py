@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from clickloom.plans.ads.feed import UnreadableLines, ad_line_rejects
 from clickloom.plans.ads.upkeep import ad_counter_merge, ad_totals_backfill_local_day
@@ -17,7 +18,7 @@ from clickloom.plans.categories.reports import category_totals
 from clickloom.plans.warehouse.loading import actions_typed, warehouse_load
 from clickloom.sources.schemas import ACTIONS, CITIES, CLICK_LOG, SchemaMismatch
 from clickloom.sources.stores import VersionedTable
-from clickloom.sources.tables import read_table
+from clickloom.sources.tables import read_table, stream_table
 from clickloom.sources.topic import as_click_log, topic_options
 from clickloom.streaming.shop.categories import top_categories_daily_stream
 from tests.awkward_shop import awkward_tables, instant
@@ -34,6 +35,15 @@ def test_a_missing_or_wrongly_typed_column_is_an_error(spark, tmp_path):
     pq.write_table(pa.table({"city_id": ["7"], "area": ["North"]}), tmp_path / "city_info.parquet")
     with pytest.raises(SchemaMismatch, match="city_id is string, not bigint; city_name is missing"):
         read_table(spark, str(tmp_path), CITIES)
+    with pytest.raises(SchemaMismatch):
+        stream_table(spark, str(tmp_path), CITIES)
+
+
+def test_a_stream_waits_on_an_empty_folder_but_not_on_a_missing_one(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), CLICK_LOG)
+    (tmp_path / "ad_click_log.parquet").mkdir()
+    assert stream_table(spark, str(tmp_path), CLICK_LOG).isStreaming
 
 
 def test_a_topic_is_read_from_its_end_in_the_shape_of_the_click_log(spark):
