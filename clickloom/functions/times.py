@@ -72,6 +72,11 @@ def day_of(instant: Column | str, zone: str = "UTC") -> Column:
     return day_of_second(F.unix_seconds(local))
 
 
+def end_of_day(day: Column | str, extra_hours: int = 0) -> Column:
+    """The instant ``extra_hours`` after the end of a UTC day."""
+    return F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * DAY + extra_hours * HOUR)
+
+
 def hour_label(instant: Column | str) -> Column:
     """The UTC hour of ``instant``, written ``yyyy-MM-dd HH``."""
     hour = F.pmod(slot(F.unix_seconds(instant), HOUR), F.lit(24)).cast("string")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import is_order
 from clickloom.operators.absorption import success_chances
 from clickloom.operators.actions import in_sessions
-from clickloom.operators.ordered import with_neighbours, with_preceding
+from clickloom.operators.ordered import with_group_aggregate, with_neighbours
+from clickloom.operators.ranking import top_per_group
 from clickloom.operators.sessions import page_visits, session_hour
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table
@@ -18,32 +19,31 @@ from clickloom.workspace import materialize_measured
 _ORDER = ["second", "page_id", "is_order"]
 
 
-def _read_visits(spark: SparkSession, source: str) -> DataFrame:
+def _read_until_first_order(spark: SparkSession, source: str) -> DataFrame:
+    """Each session's visits up to its ``first_order``, which counts as a single row."""
     actions = in_sessions(read_table(spark, source, ACTIONS))
-    return page_visits(actions, is_order().alias("is_order"))
+    step, orders = F.struct(*_ORDER), F.col("is_order")
+    visits = with_group_aggregate(
+        page_visits(actions, is_order().alias("is_order")),
+        ["session_id"],
+        session_hour(),
+        first_order=(F.min, F.when(orders, step)),
+    )
+    kept = visits.where(F.col("first_order").isNull() | (step <= F.col("first_order")))
+    return kept.withColumn("copies", F.when(orders, 1).otherwise(F.col("copies")))
 
 
 def paths_to_order(
     spark: SparkSession, source: str, *, lead_pages: int = 3, limit: int = 100
 ) -> DataFrame:
     """Find the commonest paths to a first order: its page, after up to ``lead_pages`` others."""
-    backs = range(lead_pages, 0, -1)
-    visits = _read_visits(spark, source).withColumn(
-        "run", F.array_repeat("page_id", F.least("copies", F.lit(lead_pages)).cast("int"))
-    )
-    linked = with_neighbours(
-        visits.drop("copies"),
-        ["session_id"],
-        _ORDER,
-        [session_hour()],
-        **{f"back_{back}": ("run", -back) for back in backs},
-    )
-    earlier = F.flatten(F.array_compact(F.array(*(f"back_{back}" for back in backs))))
-    pages = F.concat(earlier, F.array("page_id"))
-    latest = F.slice(pages, -F.least(F.size(pages), F.lit(lead_pages + 1)), lead_pages + 1)
-    path = F.array_join(latest.cast("array<string>"), "-")
-    orders = linked.where("is_order")
-    first_orders = orders.groupBy("session_id").agg(F.min_by(path, F.struct(*_ORDER)).alias("path"))
+    length = lead_pages + 1
+    visits = _read_until_first_order(spark, source).where(F.col("first_order").isNotNull())
+    last_visits = top_per_group(visits, ["session_id"], list(map(F.desc, _ORDER)), length, "back")
+    rows = F.array_repeat(F.struct("back", "page_id"), F.least("copies", F.lit(length)).cast("int"))
+    backwards = F.slice(F.sort_array(F.flatten(F.collect_list(rows)))["page_id"], 1, length)
+    path = F.array_join(F.reverse(backwards).cast("array<string>"), "-")
+    first_orders = last_visits.groupBy("session_id").agg(path.alias("path"))
     paths, measured = materialize_measured(
         first_orders.groupBy("path").agg(F.count("*").alias("session_count")),
         sessions=F.sum("session_count"),
@@ -67,20 +67,11 @@ def page_order_probability(spark: SparkSession, source: str) -> DataFrame:
     Sessions count up to their first order. The visitor is a random walker who, on every page, does
     what one of the page's real visits did next: order, go to another page, or leave.
     """
-    before_first_order = with_preceding(
-        _read_visits(spark, source),
-        ["session_id"],
-        _ORDER,
-        session_hour(),
-        ordered=(F.max, F.when(F.col("is_order"), True)),
-    ).where(F.col("ordered").isNull())
+    visits = _read_until_first_order(spark, source)
     linked = with_neighbours(
-        before_first_order, ["session_id"], _ORDER, [session_hour()], next_page=("page_id", 1)
-    )
-    browsing = ~F.col("is_order")
-    among_copies = F.struct(
-        F.col("page_id").alias("target"), F.when(browsing, F.col("copies") - 1).alias("weight")
+        visits, ["session_id"], _ORDER, [session_hour()], next_page=("page_id", 1)
     )
+    among_copies = F.struct(F.col("page_id").alias("target"), (F.col("copies") - 1).alias("weight"))
     onward = F.struct(F.col("next_page").alias("target"), F.lit(1).alias("weight"))
     transitions = (
         linked.select("page_id", "is_order", F.inline(F.array(among_copies, onward)))

@@ -59,8 +59,7 @@ def _train(cases: DataFrame) -> DataFrame:
     """The likeliest page per context, per page alone (null previous page), and overall."""
 
     def likeliest(scores: DataFrame, *keys: str) -> DataFrame:
-        best = top_per_group(scores, keys, [F.desc("score"), "answer"], 1)
-        return best.select(*keys, F.col("answer").alias("predicted_page"))
+        return top_per_group(scores, keys, [F.desc("score"), "answer"], 1)
 
     per_page = (
         cases.groupBy("page_id", "answer")
@@ -75,10 +74,12 @@ def _train(cases: DataFrame) -> DataFrame:
         .where(F.col("score") > _SMOOTHING * F.col("best_usual"))
     )
     overall = cases.groupBy("answer").agg(F.sum("cases").alias("score"))
+    commonest = overall.orderBy(F.desc("score"), "answer").limit(1)
     return (
         likeliest(per_context, *_CONTEXT)
         .unionByName(likeliest(per_page, "page_id"), allowMissingColumns=True)
-        .unionByName(likeliest(overall), allowMissingColumns=True)
+        .unionByName(commonest, allowMissingColumns=True)
+        .select(*_CONTEXT, F.col("answer").alias("predicted_page"))
     )
 
 

@@ -30,7 +30,7 @@ def _openings(actions: DataFrame, cutoff: str, opening_seconds: int) -> DataFram
     """One row per session that doesn't order in its opening. Older ones end at the cutoff."""
     visits = page_visits(actions, F.col("user_id"), action_kind().alias("kind"))
     rows = with_group_aggregate(
-        materialize(visits), ["session_id"], session_hour(), start=(F.min, F.col("second"))
+        visits, ["session_id"], session_hour(), start=(F.min, F.col("second"))
     ).withColumn("start_day", day_of_second("start"))
     age = F.col("second") - F.col("start")
     early, is_order = age <= opening_seconds, F.col("kind") == "order"

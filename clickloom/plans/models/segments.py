@@ -10,26 +10,28 @@ from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_table
 from clickloom.workspace import materialize, materialize_measured, output_path
 
-# In a larger catalog, categories share dimensions while clustering. Distances stay exact.
+# In a larger catalog, the rarer categories share dimensions while clustering. Distances stay exact.
 _MAX_DIMENSIONS = 1_024
 
 
 def _cluster(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
     """Each user's ``segment``, by k-means over their category shares."""
-    place = F.row_number().over(Window.orderBy(F.desc("count"), "category_id")) - 1
+    commonest_first = [F.desc("count"), "category_id"]
+    common = mixes.groupBy("category_id").count().orderBy(*commonest_first).limit(_MAX_DIMENSIONS)
     categories, measured = materialize_measured(
-        mixes.groupBy("category_id").count().withColumn("dimension", place % _MAX_DIMENSIONS),
-        last=F.max("dimension"),
+        common.withColumn("place", F.row_number().over(Window.orderBy(*commonest_first))),
+        width=F.count("*"),
     )
-    if measured["last"] is None:
+    if not measured["width"]:
         return mixes.select("user_id", F.lit(0).alias("segment"))
+    dimension = F.pmod(F.coalesce("place", F.hash("category_id")), F.lit(measured["width"]))
     dense = F.transform(
-        F.sequence(F.lit(0), F.lit(measured["last"])),
-        lambda dimension: F.coalesce(F.try_element_at("shares", dimension), F.lit(0.0)),
+        F.sequence(F.lit(0), F.lit(measured["width"] - 1)),
+        lambda at: F.coalesce(F.try_element_at("shares", at), F.lit(0.0)),
     )
     vectors = materialize(
-        mixes.join(categories, "category_id")
-        .groupBy("user_id", "dimension")
+        mixes.join(categories, "category_id", "left")
+        .groupBy("user_id", dimension.alias("dimension"))
         .agg(F.sum("share").alias("share"))
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares"))

@@ -2,8 +2,9 @@
 
 import uuid
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import parse_time
@@ -18,17 +19,24 @@ PREVIEW_ROWS = 100
 
 def profile_columns(rows: DataFrame, table: str) -> DataFrame:
     """One row per column of ``rows``: its rows, nulls and exact number of different values."""
-    measures = (
-        F.struct(
+    texts = F.array(*(F.col(name).cast("string") for name in rows.columns))
+    cells = rows.select(F.posexplode(texts).alias("position", "value"))
+    is_null = F.col("value").isNull()
+
+    def profile(position: int, name: str) -> Column:
+        def total(amount: Column) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("position") == position, amount)), F.lit(0))
+
+        return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            total(F.col("count")).alias("row_count"),
+            total(F.when(is_null, F.col("count"))).alias("null_count"),
+            total(F.when(~is_null, 1)).alias("distinct_count"),
         )
-        for name in rows.columns
-    )
-    return rows.agg(F.array(*measures).alias("columns")).select(F.inline("columns"))
+
+    profiles = F.array(*starmap(profile, enumerate(rows.columns))).alias("profiles")
+    return cells.groupBy("position", "value").count().agg(profiles).select(F.inline("profiles"))
 
 
 def _create_database(spark: SparkSession, database: str | None) -> str:
@@ -51,10 +59,12 @@ def warehouse_load(
     """
     tables = {table: read_table(spark, source, table) for table in SHOP_TABLES}
     database = _create_database(spark, database)
+    location = spark.catalog.getDatabase(database).locationUri
     profiles = []
     for table, rows in tables.items():
         name = qualified_name(database, table)
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite")
+        # With its path named, a table is also replaced if the catalog has forgotten it.
+        rows.write.saveAsTable(name, "parquet", mode="overwrite", path=f"{location}/{table}")
         stored = spark.table(name)
         if preview:
             stored.show(PREVIEW_ROWS)

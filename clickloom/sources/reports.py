@@ -2,6 +2,8 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,17 @@ def with_task_id(rows: DataFrame, task_id: str) -> DataFrame:
     return rows.select(F.lit(task_id).alias("task_id"), "*")
 
 
+def _insert(rows: DataFrame, url: str, table: str, options: dict[str, str]) -> None:
+    """Insert in one transaction. An existing table is filled by position, whatever its names."""
+    try:
+        names = rows.sparkSession.read.jdbc(url, table, properties=options).columns
+    except (AnalysisException, Py4JJavaError):
+        # The write creates a missing table, and fails again on any other problem.
+        names = rows.columns
+    properties = {"numPartitions": "1", **options}
+    rows.toDF(*names).write.jdbc(url, table, mode="append", properties=properties)
+
+
 def append_report(
     rows: DataFrame,
     table: str,
@@ -25,17 +38,16 @@ def append_report(
 ) -> DataFrame:
     """Add one run to a report table and return that run's rows.
 
-    ``destination`` is a JDBC URL or a folder of Parquet tables. A database gets the run in a single
-    transaction, with ``jdbc_options`` such as ``user`` and ``password``. In a folder each run is a
-    partition, so running again under the same ``task_id`` replaces just that run.
+    ``destination`` is a JDBC URL, with ``jdbc_options`` such as ``user`` and ``password``, or a
+    folder of Parquet tables. In a folder each run is a partition, so running again under the same
+    ``task_id`` replaces just that run.
     """
     task_id = task_id or str(uuid.uuid4())
     report = with_task_id(rows, task_id)
     destination = destination or fresh_folder(rows.sparkSession, "reports")
     if destination.startswith(JDBC_PREFIX):
         report = materialize(report)
-        options = {"numPartitions": "1", **(jdbc_options or {})}
-        report.write.jdbc(destination, table, mode="append", properties=options)
+        _insert(report, destination, table, jdbc_options or {})
         return report
     stored = replace_partitions(report, f"{destination}/{table}", "task_id")
     return stored.where(F.col("task_id") == task_id)

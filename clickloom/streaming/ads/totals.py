@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.functions.labels import city_total_key
-from clickloom.functions.times import DAY, HOUR
+from clickloom.functions.times import end_of_day
 from clickloom.operators.ad_clicks import CITY_KEYS, count_clicks
 from clickloom.operators.ranking import top_per_group
 from clickloom.sources.stores import keep_latest, replace_groups
@@ -45,8 +45,7 @@ class ClosedDayTotals(ClickJob):
         self.late_clicks = self.append_table("late_clicks", CLICK_SCHEMA)
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        day_ends = (F.unix_date("day").cast("long") + 1) * DAY
-        closes_at = F.timestamp_seconds(day_ends + self.grace_hours * HOUR)
+        closes_at = end_of_day("day", self.grace_hours)
         on_time = F.col("received_at") < closes_at
         counts = count_clicks(expiring(clicks, on_time, closes_at), "expires_at", *CITY_KEYS)
         return {

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.defaults import HEAVY_CLICKER_THRESHOLD
+from clickloom.functions.times import end_of_day
 from clickloom.operators.ad_clicks import COUNTER_KEYS, count_clicks, heavy_clickers
 from clickloom.sources.schemas import BLACKLIST
-from clickloom.streaming.ads.base import ClickJob, opening_table
+from clickloom.streaming.ads.base import ClickJob, expiring, opening_table
 from clickloom.streaming.job import CATCH_UP, Pace, each_batch
 
 
@@ -15,7 +16,8 @@ class HeavyClickerWatch(ClickJob):
     """Lists each user, once, whose clicks on one ad in one day reach the threshold.
 
     Dropping the clicks of listed users couldn't change the list. So this job needs no feedback from
-    it, and the running counts live in Spark's state.
+    it, and the running counts live in Spark's state. They stay there for good, unless
+    ``keep_hours`` says how long after the end of its UTC day a count may still grow.
     """
 
     def __init__(
@@ -24,9 +26,11 @@ class HeavyClickerWatch(ClickJob):
         store: str | None = None,
         zone: str = "UTC",
         threshold: int = HEAVY_CLICKER_THRESHOLD,
+        keep_hours: int | None = None,
     ):
         super().__init__(spark, store, zone)
         self.threshold = threshold
+        self.keep_hours = keep_hours
         self.blacklist = self.table("blacklist", "user_id string, newly_listed boolean")
 
     def open_from(self, source: str) -> "HeavyClickerWatch":
@@ -36,7 +40,13 @@ class HeavyClickerWatch(ClickJob):
         return self
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"watch": each_batch(count_clicks(clicks, *COUNTER_KEYS), self._list_users)}
+        if self.keep_hours is None:
+            counts = count_clicks(clicks, *COUNTER_KEYS)
+        else:
+            deadline = end_of_day("day", self.keep_hours)
+            recent = expiring(clicks, F.col("received_at") < deadline, deadline)
+            counts = count_clicks(recent, "expires_at", *COUNTER_KEYS)
+        return {"watch": each_batch(counts, self._list_users)}
 
     def result(self) -> DataFrame:
         return self.blacklist.read()
@@ -55,11 +65,13 @@ def ad_heavy_clicker_blacklist(
     opening: str | None = None,
     threshold: int = HEAVY_CLICKER_THRESHOLD,
     zone: str = "UTC",
+    keep_hours: int | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Watch the ad-click stream and publish every user who clicks one ad heavily in a day.
 
-    A new store starts from the blacklist of ``opening``, by default the source.
+    A new store starts from the blacklist of ``opening``, by default the source. ``keep_hours``
+    bounds the job's state, at the cost of ignoring clicks that come later than that.
     """
-    watch = HeavyClickerWatch(spark, store, zone, threshold)
+    watch = HeavyClickerWatch(spark, store, zone, threshold, keep_hours)
     return watch.open_from(opening or source).run_on(source, pace)

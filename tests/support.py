@@ -2,13 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,9 +33,13 @@ def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with instants as naive UTC times."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _table(result)
     values = [table[name].to_pylist() for name in columns or table.column_names]
     return _sorted(tuple(map(_plain, row)) for row in zip(*values))
 
@@ -68,11 +74,24 @@ def specified(source: str, name: str, select: str = "SELECT * FROM rows") -> pa.
         return connection.sql(f"WITH rows AS ({specification(name)}) {select}").to_arrow_table()
 
 
-def assert_as_specified(result: DataFrame, source: str, name: str) -> None:
+def assert_as_specified(result: DataFrame | pa.Table, source: str, name: str) -> None:
     """``result`` equals what the SQL specification called ``name`` returns."""
-    expected = specified(source, name)
-    assert sorted(result.columns) == sorted(expected.column_names)
-    assert_rows(result, rows_of(expected, *result.columns))
+    table, expected = _table(result), specified(source, name)
+    assert sorted(table.column_names) == sorted(expected.column_names)
+    assert_rows(table, rows_of(expected, *table.column_names))
+
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
+    """A fixture's body that starts ``run`` for the parameters of all selected tests that use it.
+
+    Tiny jobs leave most cores idle, so several run at once. Each test then waits for its own.
+    """
+    items = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        cases = (item.callspec.params for item in items)
+        runs = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+        yield lambda **case: runs[frozenset(case.items())].result()
+        pool.shutdown(cancel_futures=True)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

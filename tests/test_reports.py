@@ -12,7 +12,10 @@ from clickloom.plans.categories.reports import (
 )
 from clickloom.plans.funnel.conversion import page_flow_by_condition, page_flow_conversion
 from tests.awkward_shop import action
-from tests.support import assert_as_specified, assert_rows, rows_of, write_source
+from tests.support import assert_as_specified, assert_rows, frame, rows_of, write_source
+
+# Derby runs inside the test's own JVM here; it is no server and opens no port.
+DATABASE = "jdbc:derby:memory:reports;create=true"
 
 COLUMNS = (
     "session_id",
@@ -102,17 +105,22 @@ def test_a_report_folder_keeps_earlier_runs(spark, shop, tmp_path):
 
 
 def test_a_report_database_keeps_earlier_runs(spark, shop):
-    # Derby runs inside the test's own JVM here; it is no server and opens no port.
-    url = "jdbc:derby:memory:reports;create=true"
     options = {"createTableColumnTypes": "task_id VARCHAR(36), page_flow VARCHAR(41)"}
     for task_id in ("monday", "tuesday"):
         page_flow_conversion(
-            spark, shop, funnel=[3, 4], destination=url, task_id=task_id, jdbc_options=options
+            spark, shop, funnel=[3, 4], destination=DATABASE, task_id=task_id, jdbc_options=options
         )
-    stored = spark.read.jdbc(url, "page_flow_conversion")
+    stored = spark.read.jdbc(DATABASE, "page_flow_conversion")
     assert_rows(stored, [("monday", "3-4", 1.0), ("tuesday", "3-4", 1.0)])
 
 
+def test_an_existing_report_table_keeps_its_own_column_names(spark, shop):
+    old = frame(spark, "run string, cat string, a long, b long, c long", [("old", "9", 1, 1, 1)])
+    old.write.jdbc(DATABASE, "legacy")
+    top_categories(spark, shop, limit=1, destination=DATABASE, table="legacy", task_id="new")
+    assert_rows(spark.read.jdbc(DATABASE, "legacy"), [("old", "9", 1, 1, 1), ("new", "2", 3, 3, 1)])
+
+
 def test_unusable_conditions_are_listed_with_their_problem(spark, awkward, tmp_path):
     page_flow_by_condition(spark, awkward, destination=str(tmp_path))
     expected = [(number, "unreadable_funnel") for number in (5, 7)]

@@ -1,14 +1,37 @@
-"""Every job whose result SQL can state is held to that statement."""
+"""Every job whose result SQL can state is held to that statement, and none fails on no data."""
 
+import pyarrow as pa
 import pytest
 
 from clickloom.jobs import all_jobs
 from clickloom.specs import has_specification
-from tests.support import assert_as_specified
+from clickloom.workspace import scratch_scope
+from tests.support import assert_as_specified, assert_rows, side_by_side, write_source
 
-JOBS = {name: job for name, job in all_jobs().items() if has_specification(name)}
+JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_returns_what_its_sql_states(spark, source, name):
-    assert_as_specified(JOBS[name](spark, source).drop("task_id"), source, name)
+@pytest.fixture(scope="module")
+def sources(awkward, sample, tmp_path_factory) -> dict[str, str]:
+    empty = write_source(tmp_path_factory.mktemp("empty"))
+    return {"awkward": awkward, "sample": sample, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sources):
+    def run(name: str, tables: str = "empty") -> pa.Table:
+        with scratch_scope():
+            return JOBS[name](spark, sources[tables]).drop("task_id").toArrow()
+
+    yield from side_by_side(request, run)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if has_specification(name)])
+def test_job_returns_what_its_sql_states(results, sources, name, tables):
+    assert_as_specified(results(name=name, tables=tables), sources[tables], name)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if not has_specification(name)])
+def test_job_returns_nothing_for_empty_tables(results, name):
+    assert_rows(results(name=name), [])

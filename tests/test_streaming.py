@@ -2,9 +2,11 @@
 
 import time
 from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,12 +22,19 @@ from clickloom.streaming.ads.ingest import ClickDeduplication, ClickIngest
 from clickloom.streaming.ads.runs import ad_click_runs_stream
 from clickloom.streaming.ads.service import AdService
 from clickloom.streaming.ads.totals import CityTotals, ClosedDayTotals
-from clickloom.streaming.ads.watch import ad_heavy_clicker_blacklist
+from clickloom.streaming.ads.watch import HeavyClickerWatch, ad_heavy_clicker_blacklist
 from clickloom.streaming.job import Pace, run_together
 from clickloom.streaming.shop.unpaid_orders import unpaid_order_alerts_stream
 from tests import brute_force
 from tests.awkward_shop import action, awkward_tables, instant
-from tests.support import add_file, assert_as_specified, assert_rows, rows_of, write_source
+from tests.support import (
+    add_file,
+    assert_as_specified,
+    assert_rows,
+    rows_of,
+    side_by_side,
+    write_source,
+)
 
 STREAM_JOBS = {name: job for name, job in all_jobs().items() if ".streaming." in job.__module__}
 
@@ -50,17 +59,27 @@ def deliveries(folder: Path, count: int) -> Iterator[str]:
         yield source
 
 
-def stop_after_writing(monkeypatch, table: str) -> None:
-    """Make a batch fail as soon as it has written to the table whose path ends in ``table``."""
-    write = VersionedTable.write
+@pytest.fixture(scope="module")
+def stop_after_writing():
+    """A context in which a job must fail, as soon as a batch has written the table at a path."""
+    doomed, write = set(), VersionedTable.write
 
     def write_and_stop(self, version, rows):
         written = write(self, version, rows)
-        if self.path.endswith(table):
+        if self.path in doomed:
             raise RuntimeError("stopped by the test")
         return written
 
-    monkeypatch.setattr(VersionedTable, "write", write_and_stop)
+    @contextmanager
+    def stopping(path: str):
+        doomed.add(path)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            yield
+        doomed.remove(path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "write", write_and_stop)
+        yield stopping
 
 
 # Where a job is interrupted: between the tables of a batch, or after its last one.
@@ -79,21 +98,28 @@ STOPS = {
 }
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory, stop_after_writing):
+    home = tmp_path_factory.mktemp("interrupted")
+
+    def run(name: str) -> pa.Table:
+        job, store = STREAM_JOBS[name], f"{home}/{name}/store"
+        for number, source in enumerate(deliveries(home / name, 3)):
+            stops = number == 1 and name in STOPS
+            with stop_after_writing(f"{store}/{STOPS[name]}") if stops else nullcontext():
+                result = job(spark, source, store=store)
+        return result.toArrow()
+
+    yield from side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_batches_restarts_and_a_replay_change_nothing(spark, tmp_path, monkeypatch, name):
-    job, store = STREAM_JOBS[name], str(tmp_path / "store")
-    for number, source in enumerate(deliveries(tmp_path, 3)):
-        if number == 1 and name in STOPS:
-            with monkeypatch.context() as patch:
-                stop_after_writing(patch, STOPS[name])
-                with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                    job(spark, source, store=store)
-        else:
-            result = job(spark, source, store=store)
-    if job is ad_expiring_bans_stream:
-        assert_rows(result, brute_force.expiring_bans(source))
+def test_batches_restarts_and_a_replay_change_nothing(interrupted_runs, awkward, name):
+    result = interrupted_runs(name=name)
+    if name == "ad_expiring_bans_stream":
+        assert_rows(result, brute_force.expiring_bans(awkward))
     else:
-        assert_as_specified(result, source, name)
+        assert_as_specified(result, awkward, name)
 
 
 def test_the_guard_ends_as_if_it_had_run_every_five_seconds(spark, awkward, monkeypatch):
@@ -112,15 +138,14 @@ def test_the_guard_ends_as_if_it_had_run_every_five_seconds(spark, awkward, monk
     assert_as_specified(guard.rejects.read(), awkward, "ad_line_rejects")
 
 
-def test_the_banning_tick_counts_in_full_even_if_two_batches_share_it(spark, tmp_path, monkeypatch):
+def test_a_banning_tick_that_two_batches_share_counts_in_full(spark, tmp_path, stop_after_writing):
     source = write_source(tmp_path, ad_click_log=[record(at, at) for at in (0, 1000, 5000)])
     guard = GuardedTotals(spark, str(tmp_path / "store"), threshold=3).open_from(source)
     guard.run_on(source)
     later = [record(9999, 9999), record(10_000, 10_000), *[record(10_001, 0, "East Riga 2 7")] * 3]
     add_file(tmp_path, CLICK_LOG, later)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_after_writing(patch, "totals")
+    with stop_after_writing(guard.totals.path):
         guard.run_on(source)
     assert rows_of(guard.result(), "city", "click_count") == [("Oslo", 3)]
     assert rows_of(guard.settled(guard.blacklist), "user_id") == [("1",)]
@@ -180,6 +205,16 @@ def test_a_click_is_forgotten_once_no_copy_of_it_can_count(spark, tmp_path):
     assert rows_of(job.set_aside.read(), "record_id") == [(72 * HOUR + 1,)]
 
 
+def test_the_watch_list_can_let_go_of_old_days(spark, tmp_path):
+    source = write_source(tmp_path, ad_click_log=[record(0, 0), record(1, 0, "North Oslo 2 7")])
+    job = HeavyClickerWatch(spark, str(tmp_path / "store"), threshold=2, keep_hours=24)
+    assert catch_up(spark, job, source) == 2
+
+    add_file(tmp_path, CLICK_LOG, [record(47 * HOUR, 5), record(50 * HOUR, 5, "North Oslo 2 7")])
+    assert catch_up(spark, job, source) == 0
+    assert_rows(job.result(), [("1", True)])
+
+
 def test_a_late_click_merges_two_runs(spark, tmp_path):
     source = write_source(tmp_path, ad_click_log=[record(0, 0), record(1, 600_000)])
     options = {"store": str(tmp_path / "store"), "min_clicks": 1}
