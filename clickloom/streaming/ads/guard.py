@@ -98,12 +98,16 @@ class ClickGuard(ClickJob):
     def _guard(self, version: int, clicks: DataFrame) -> None:
         # A row per tick, not per click, keeps the busiest counter's rows few enough for one task.
         counts = cached(count_clicks(clicks, *clicks.columns))
+        so_far = F.sum("click_count").over(Window.partitionBy(*COUNTER_KEYS).orderBy("tick"))
         ticks = self._with_counted(version, counts)
+        ticks = cached(ticks.withColumn("crosses", F.col("counted") + so_far >= self.threshold))
+
         known = self.blacklist.read(before=version)
-        self.blacklist.write(version, self._crossings(ticks).join(known, "user_id", "left_anti"))
+        crossings = ticks.where("crosses").groupBy("user_id").agg(F.min("tick").alias("listed_at"))
+        listed = self.blacklist.write(version, crossings.join(known, "user_id", "left_anti"))
 
-        bans = self.blacklist.read().withColumn("banned", F.lit(True))
-        checked = salted_join(ticks, bans, ["user_id"], "left", hot_keys(counts, ["user_id"]))
+        bans = known.unionByName(listed).withColumn("banned", F.lit(True))
+        checked = salted_join(ticks, bans, ["user_id"], "left")
         in_time = F.col("tick") <= F.col("listed_at")
         self.admit(version, checked.where(F.col("banned").isNull() | in_time))
 
@@ -119,16 +123,6 @@ class ClickGuard(ClickJob):
             .select(*ticks.columns, F.coalesce("stored", "opening", F.lit(0)).alias("counted"))
         )
 
-    def _crossings(self, ticks: DataFrame) -> DataFrame:
-        """Per user, the first tick after which a counter that grew is at the threshold."""
-        so_far = F.sum("click_count").over(Window.partitionBy(*COUNTER_KEYS).orderBy("tick"))
-        return (
-            ticks.withColumn("reached", F.col("counted") + so_far)
-            .where(F.col("reached") >= self.threshold)
-            .groupBy("user_id")
-            .agg(F.min("tick").alias("listed_at"))
-        )
-
 
 class GuardedTotals(ClickGuard):
     """A guard that also keeps the city ``totals`` of the clicks that it admits."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.functions.times import HOUR_MS
 from clickloom.streaming.ads.base import CLICK_SCHEMA, ClickJob, expiring
-from clickloom.streaming.job import CATCH_UP, Pace, each_batch
+from clickloom.streaming.job import CATCH_UP, Pace, write_changes
 
 COPY_HORIZON_HOURS = 72
 
@@ -58,7 +58,7 @@ class ClickDeduplication(ClickJob):
             .select("first.*", "*")
         )
         return {
-            "clicks": each_batch(firsts, self.clicks.write),
+            "clicks": write_changes(firsts, self.clicks),
             "set_aside": self.set_aside.writer(clicks.where(~in_time)),
         }
 

@@ -10,7 +10,7 @@ from clickloom.operators.ad_clicks import CITY_KEYS, count_clicks
 from clickloom.operators.ranking import top_per_group
 from clickloom.sources.stores import keep_latest, replace_groups
 from clickloom.streaming.ads.base import CLICK_SCHEMA, ClickJob, expiring
-from clickloom.streaming.job import CATCH_UP, Pace, each_batch
+from clickloom.streaming.job import CATCH_UP, Pace, each_batch, write_changes
 from clickloom.streaming.leaderboard import refresh_leaders
 
 CITY_TOTAL_SCHEMA = "day date, area string, city string, ad_id string, click_count long"
@@ -24,7 +24,7 @@ class CityTotals(ClickJob):
         self.totals = self.table("totals", CITY_TOTAL_SCHEMA, keep_latest(*CITY_KEYS))
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": each_batch(count_clicks(clicks, *CITY_KEYS), self.totals.write)}
+        return {"totals": write_changes(count_clicks(clicks, *CITY_KEYS), self.totals)}
 
     def result(self) -> DataFrame:
         store_key = city_total_key().alias("store_key")
@@ -49,7 +49,7 @@ class ClosedDayTotals(ClickJob):
         on_time = F.col("received_at") < closes_at
         counts = count_clicks(expiring(clicks, on_time, closes_at), "expires_at", *CITY_KEYS)
         return {
-            "totals": each_batch(counts, self.totals.write),
+            "totals": write_changes(counts, self.totals),
             "late_clicks": self.late_clicks.writer(clicks.where(~on_time)),
         }
 
@@ -80,7 +80,7 @@ class SlidingTotals(ClickJob):
         counts = count_clicks(clicks, self.period, "ad_id").withColumns(
             {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         )
-        return {"totals": each_batch(counts, self.totals.write)}
+        return {"totals": write_changes(counts, self.totals)}
 
     def result(self) -> DataFrame:
         return self.totals.read()

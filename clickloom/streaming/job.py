@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,23 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# Spark plans stateful streams without adaptive execution. The batch work that follows needs it, or
+# every batch, however small, would run a task and write a file per shuffle partition.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+
+@contextmanager
+def _batch_settings(stream_session: SparkSession) -> Iterator[None]:
+    """Apply the batch settings to a stream's private copy of the session, for one batch."""
+    with ExitStack() as restore:
+        for key, value in _BATCH_SETTINGS.items():
+            restore.callback(stream_session.conf.set, key, stream_session.conf.get(key))
+            stream_session.conf.set(key, value)
+        yield
+
 
 def each_batch(stream: DataFrame, handle: Callable[[int, DataFrame], object]) -> DataStreamWriter:
     """Call ``handle(version, rows)`` with the new or changed rows of every micro-batch.
@@ -43,12 +60,17 @@ def each_batch(stream: DataFrame, handle: Callable[[int, DataFrame], object]) ->
     """
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
+        with _batch_settings(rows.sparkSession), scratch_scope():
             handle(batch_id + 1, rows)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle_batch)
 
 
+def write_changes(stream: DataFrame, table: VersionedTable) -> DataStreamWriter:
+    """Store the new or changed rows of every micro-batch in ``table``, in well-sized files."""
+    return each_batch(stream, lambda version, rows: table.write(version, rows.hint("rebalance")))
+
+
 def run_together(queries: Iterable[StreamingQuery]) -> None:
     """Wait for all ``queries`` to end. If one fails, stop the others and raise its error."""
     with ExitStack() as stops:
