@@ -15,9 +15,15 @@ HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int | None = None) -> list[int]:
-    """Hashes of the most frequent values of ``keys``, for ``salted_join``."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], more_than: int | None = None, weight: str | None = None
+) -> list[int]:
+    """Hashes of the most frequent values of ``keys``, for ``salted_join``.
+
+    ``weight`` names a column with the number of rows that each row stands for.
+    """
+    size = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("count"))
     hot = counts.where(F.col("count") > (HOT_ROWS if more_than is None else more_than))
     return [row.key_hash for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 

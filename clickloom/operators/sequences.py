@@ -8,9 +8,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import HOUR, slot
+from clickloom.functions.times import DAY, HOUR, slot
+from clickloom.operators.joins import hot_keys, salted_join
 from clickloom.workspace import materialize
 
+# A session with more visits than this is thinned before it becomes a list.
+LONG_SESSION = 128
+
 _ORDER = ("second", "page_id")
 
 
@@ -50,7 +54,7 @@ def funnel_depths(visits: DataFrame, funnel: Sequence[int]) -> DataFrame:
     )
 
 
-def _thin(rows: DataFrame, group: Sequence[Column | str], length: int) -> DataFrame:
+def _thin(rows: DataFrame, group: Sequence[str], length: int) -> DataFrame:
     """Drop the rows that no subsequence of up to ``length`` pages needs.
 
     If a subsequence occurs at all, it can be found by always taking the next row with the wanted
@@ -77,15 +81,24 @@ def _thin(rows: DataFrame, group: Sequence[Column | str], length: int) -> DataFr
 def session_outlines(visits: DataFrame, length: int) -> DataFrame:
     """Per session, a page list ``items`` with the same subsequences of up to ``length`` pages.
 
-    The size of an outline depends on the number of different pages, not on the session's length.
-    Sessions are thinned hour by hour first, so that a huge one is spread over many tasks.
+    Long sessions are thinned to a size that depends on the number of different pages, not on their
+    length. That is done per hour, then per day, then as a whole, so no task gets many rows.
     """
-    repeats = F.array_repeat("page_id", F.least("copies", F.lit(length)).cast("int"))
-    hour = slot("second", HOUR).alias("hour")
-    rows = visits.select("session_id", hour, "second", F.explode(repeats).alias("page_id"))
-    thinned = _thin(_thin(rows, ["session_id", "hour"], length), ["session_id"], length)
+    sizes = visits.groupBy("session_id").count()
+    long = materialize(sizes.where(F.col("count") > LONG_SESSION))
+    hot = hot_keys(long, ["session_id"], weight="count")
+
+    def rows(how: str) -> DataFrame:
+        repeats = F.array_repeat("page_id", F.least("copies", F.lit(length)).cast("int"))
+        chosen = salted_join(visits, long, ["session_id"], how, hot)
+        return chosen.select("session_id", "second", F.explode(repeats).alias("page_id"))
+
+    thinned = rows("inner").withColumns({"hour": slot("second", HOUR), "day": slot("second", DAY)})
+    for chunk in (["hour"], ["day"], []):
+        thinned = _thin(thinned, ["session_id", *chunk], length)
+    kept = rows("left_anti").unionByName(thinned.drop("hour", "day"))
     path = F.sort_array(F.collect_list(F.struct(*_ORDER)))["page_id"]
-    return thinned.groupBy("session_id").agg(path.alias("items"))
+    return kept.groupBy("session_id").agg(path.alias("items"))
 
 
 def least_count(total: int, min_share: float, min_count: int) -> int:
@@ -103,7 +116,7 @@ def frequent_subsequences(lists: DataFrame, least: int, max_length: int) -> Data
     alike = lists.groupBy(F.col("items").alias("tail")).agg(F.count("*").alias("weight"))
     # A list is small to store but much work to extend, so every core gets its share of them.
     cores = lists.sparkSession.sparkContext.defaultParallelism
-    tails = materialize(alike.repartition(cores, "tail")).withColumn("prefix", F.lit(0))
+    tails = materialize(alike.repartition(cores)).withColumn("prefix", F.lit(0))
     levels: list[DataFrame] = []
     for _ in range(max_length):
         extended = tails.withColumn("item", F.explode(F.array_distinct("tail")))

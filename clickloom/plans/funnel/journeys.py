@@ -107,7 +107,8 @@ def frequent_page_sequences(
     visits = materialize(_read_visits(spark, source))
     sessions = visits.select("session_id").distinct().count()
     least = least_count(sessions, min_share, min_sessions)
-    common_pages = materialize(visits.groupBy("page_id").count().where(F.col("count") >= least))
+    reach = visits.groupBy("page_id").agg(F.count_distinct("session_id").alias("sessions"))
+    common_pages = materialize(reach.where(F.col("sessions") >= least))
     outlines = session_outlines(visits.join(common_pages, "page_id", "left_semi"), max_pages)
     return (
         frequent_subsequences(outlines, least, max_pages)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import has_session
 from clickloom.operators.ad_clicks import with_listed
 from clickloom.operators.components import connected_components
-from clickloom.operators.joins import salted_join
+from clickloom.operators.joins import hot_keys, salted_join
 from clickloom.operators.ordered import salt, with_group_aggregate
 from clickloom.sources.schemas import ACTIONS, BLACKLIST
 from clickloom.sources.tables import read_table
@@ -20,12 +20,13 @@ def linked_account_groups(spark: SparkSession, source: str) -> DataFrame:
     """
     actions = read_table(spark, source, ACTIONS).where(has_session())
     logins = materialize(actions.select("session_id", "user_id").distinct())
-    shared = (
+    shared = materialize(
         logins.groupBy("session_id")
         .agg(F.min("user_id").alias("lowest"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = salted_join(logins, shared, ["session_id"])
+    hot = hot_keys(shared, ["session_id"], weight="users")
+    links = salted_join(logins, shared, ["session_id"], hot=hot)
     members = connected_components(links, "user_id", "lowest").toDF("user_id", "group_id")
     return with_group_aggregate(
         with_listed(members, read_table(spark, source, BLACKLIST)),

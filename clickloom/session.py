@@ -1,6 +1,6 @@
 """The Spark session of the command line. The jobs themselves run in any session."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -11,12 +11,17 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch builds the same plans again and again.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
 
 def open_session(name: str = "clickloom", *, hive: bool = False) -> SparkSession:
     """Open a session with the recommended settings, except where spark-submit sets its own."""
+    # The submitted settings can be read only once Python is connected to the JVM.
+    SparkContext._ensure_initialized()
     submitted = SparkConf()
     builder = SparkSession.builder.appName(name)
     for key, value in RECOMMENDED_SETTINGS.items():

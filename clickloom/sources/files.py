@@ -1,8 +1,14 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import time
+from contextlib import closing, suppress
+
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_RETRY_PAUSES = (0.02, 0.05, 0.1, 0.2, 0.5, 1)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
@@ -16,6 +22,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isFile()
 
 
+def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
+    files, partitions = locate(spark, f"{path}/{column}=*")
+    return bool(files.globStatus(partitions))
+
+
 class SharedFile:
     """A text file that is only ever replaced as a whole."""
 
@@ -26,25 +37,18 @@ class SharedFile:
 
     def read(self) -> str | None:
         """The file's text, or None if it was never written."""
-        # Some file systems rename onto an existing file in two steps; in between there is only the
-        # pending file.
-        for path in (self._path, self._pending, self._path):
-            if self._files.exists(path):
-                stream = self._files.open(path)
-                try:
-                    return bytes(stream.readAllBytes()).decode()
-                finally:
-                    stream.close()
-        return None
+        # A reader may catch the writer between moving the file and moving its checksum.
+        for pause in _RETRY_PAUSES:
+            with suppress(Py4JJavaError):
+                return self._read_once()
+            time.sleep(pause)
+        return self._read_once()
 
     def replace(self, text: str) -> None:
         """Make ``text`` the file's content. A stop midway leaves the old or the new text."""
         draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, True)
-        try:
+        with closing(self._files.create(draft, True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self._rename(draft, self._pending)
         self._rename(self._pending, self._path)
 
@@ -53,6 +57,15 @@ class SharedFile:
         entries = self._files.listStatus(self._path.getParent())
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def _read_once(self) -> str | None:
+        # Some file systems rename onto an existing file in two steps; in between there is only the
+        # pending file.
+        for path in (self._path, self._pending, self._path):
+            if self._files.exists(path):
+                with closing(self._files.open(path)) as stream:
+                    return bytes(stream.readAllBytes()).decode()
+        return None
+
     def _rename(self, source: JavaObject, target: JavaObject) -> None:
         hadoop = self._gateway.jvm.org.apache.hadoop.fs
         options = self._gateway.new_array(hadoop.Options.Rename, 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from clickloom.sources.files import is_file
+from clickloom.sources.files import is_file, is_partitioned_by
 from clickloom.sources.schemas import CLICK_LOG, SCHEMAS, conform
 from clickloom.sources.topic import TOPIC_PREFIX, stream_topic
 
@@ -33,7 +33,11 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         rows = spark.table(qualified_name(source.removeprefix(CATALOG_PREFIX), table))
     else:
-        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        path = f"{source}/{table}.parquet"
+        rows = spark.read.parquet(path)
+        # Folder names have no type, and Spark guesses another one than the declared text.
+        if ("date", "date") in rows.dtypes and is_partitioned_by(spark, path, "date"):
+            rows = rows.withColumn("date", F.col("date").cast("string"))
     return conform(rows, table)
 
 

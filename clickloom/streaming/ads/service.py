@@ -1,6 +1,5 @@
 """The guard, the watch list and the city totals as one service."""
 
-from collections.abc import Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from clickloom.sources.tables import stream_table
 from clickloom.streaming.ads.guard import ClickGuard
 from clickloom.streaming.ads.totals import CityTotals
 from clickloom.streaming.ads.watch import HeavyClickerWatch
-from clickloom.streaming.job import CATCH_UP, Pace, run_together
+from clickloom.streaming.job import CATCH_UP, Pace, await_together, start_together
 from clickloom.workspace import fresh_folder
 
 # The names under which the ad servers and dashboards look the results up.
@@ -59,9 +58,10 @@ class AdService:
         for table, as_entries in self._published():
             table.subscribe(lambda rows, as_entries=as_entries: publish(as_entries(rows), connect))
 
-    def start(self, records: DataFrame, pace: Pace = CATCH_UP) -> Iterator[StreamingQuery]:
-        for job in (self.guard, self.watch, self.totals):
-            yield from job.start(records, pace)
+    def start(self, records: DataFrame, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+        """Start all three jobs in the background."""
+        jobs = (self.guard, self.watch, self.totals)
+        return start_together(writer for job in jobs for writer in job.ready_writers(records, pace))
 
     def entries(self) -> DataFrame:
         """Everything that the service publishes, as ``(key, field, value)``."""
@@ -100,5 +100,5 @@ def ad_live_topic_service(
     service.open_from(opening or source)
     if redis_url:
         service.publish_to(redis_at(redis_url))
-    run_together(service.start(stream_table(spark, source, CLICK_LOG, pace.max_files), pace))
+    await_together(service.start(stream_table(spark, source, CLICK_LOG, pace.max_files), pace))
     return service.entries()

@@ -71,15 +71,26 @@ def write_changes(stream: DataFrame, table: VersionedTable) -> DataStreamWriter:
     return each_batch(stream, lambda version, rows: table.write(version, rows.hint("rebalance")))
 
 
-def run_together(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for all ``queries`` to end. If one fails, stop the others and raise its error."""
+def start_together(writers: Iterable[DataStreamWriter]) -> list[StreamingQuery]:
+    """Start all ``writers``, or leave none running."""
     with ExitStack() as stops:
-        running = []
-        for query in queries:
-            stops.callback(query.stop)
-            running.append(query)
+        queries = []
+        for writer in writers:
+            queries.append(writer.start())
+            stops.callback(queries[-1].stop)
+        stops.pop_all()
+    return queries
+
+
+def await_together(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all ``queries`` to end. If one fails, stop the others and raise its error."""
+    running = queries
+    try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 class AppendTable:
@@ -126,13 +137,18 @@ class StreamJob(ABC):
     def append_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> AppendTable:
         return AppendTable(self.spark, f"{self.store}/{name}", schema, partition_by)
 
-    def start(self, stream: DataFrame, pace: Pace = CATCH_UP) -> Iterator[StreamingQuery]:
-        """Start the job's queries, one by one as the result is iterated."""
-        for name, writer in self.writers(stream).items():
-            checkpoint = f"{self.store}/checkpoints/{name}"
-            yield pace.apply(writer).option("checkpointLocation", checkpoint).start()
+    def ready_writers(self, stream: DataFrame, pace: Pace) -> list[DataStreamWriter]:
+        """The job's writers with their triggers and checkpoints."""
+        return [
+            pace.apply(writer).option("checkpointLocation", f"{self.store}/checkpoints/{name}")
+            for name, writer in self.writers(stream).items()
+        ]
+
+    def start(self, stream: DataFrame, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+        """Start processing ``stream`` in the background."""
+        return start_together(self.ready_writers(stream, pace))
 
     def run(self, stream: DataFrame, pace: Pace = CATCH_UP) -> DataFrame:
         """Process ``stream`` and return the result."""
-        run_together(self.start(stream, pace))
+        await_together(self.start(stream, pace))
         return self.result()

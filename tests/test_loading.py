@@ -21,7 +21,7 @@ from clickloom.sources.stores import VersionedTable
 from clickloom.sources.tables import read_table, stream_table
 from clickloom.sources.topic import as_click_log, topic_options
 from clickloom.streaming.shop.categories import top_categories_daily_stream
-from tests.awkward_shop import awkward_tables, instant
+from tests.awkward_shop import action, awkward_tables, instant
 from tests.support import assert_as_specified, assert_rows, frame, rows_of, specified, write_source
 
 
@@ -31,6 +31,13 @@ def test_columns_are_bound_by_name(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), CITIES), [(7, "Oslo", "North")])
 
 
+def test_the_action_log_may_be_partitioned_by_date(spark, tmp_path):
+    rows = [action(date="2019-03-01"), action(date=None)]
+    log = read_table(spark, write_source(tmp_path / "flat", user_visit_action=rows), ACTIONS)
+    log.write.partitionBy("date").parquet(f"{tmp_path}/user_visit_action.parquet")
+    assert_rows(read_table(spark, str(tmp_path), ACTIONS), rows_of(log))
+
+
 def test_a_missing_or_wrongly_typed_column_is_an_error(spark, tmp_path):
     pq.write_table(pa.table({"city_id": ["7"], "area": ["North"]}), tmp_path / "city_info.parquet")
     with pytest.raises(SchemaMismatch, match="city_id is string, not bigint; city_name is missing"):

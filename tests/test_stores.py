@@ -1,6 +1,8 @@
 """Versioned tables and the scratch workspace."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.sources import stores
+from clickloom.sources.files import SharedFile
 from clickloom.sources.stores import VersionedTable, add_up, keep_latest, replace_groups
 from clickloom.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_rows, frame
@@ -63,6 +66,24 @@ def test_a_long_stream_of_versions_stays_in_few_folders(spark, tmp_path, monkeyp
     assert_rows(table.lookup(frame(spark, "key string", [("a",), ("z",)])), [("a", 13)])
 
 
+def test_a_shared_file_is_always_read_whole_while_it_is_being_replaced(spark, tmp_path):
+    file = SharedFile(spark, f"{tmp_path}/list.json")
+    assert file.read() is None
+    texts = [str(number) * 100 for number in range(20)]
+    file.replace(texts[0])
+
+    def keep_replacing() -> None:
+        for text in texts:
+            file.replace(text)
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(keep_replacing)
+        while not writing.done():
+            assert file.read() in texts
+    assert file.read() == texts[-1]
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outer = materialize(spark.range(3))
     with scratch_scope():

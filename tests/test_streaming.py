@@ -23,7 +23,7 @@ from clickloom.streaming.ads.runs import ad_click_runs_stream
 from clickloom.streaming.ads.service import AdService
 from clickloom.streaming.ads.totals import CityTotals, ClosedDayTotals
 from clickloom.streaming.ads.watch import HeavyClickerWatch, ad_heavy_clicker_blacklist
-from clickloom.streaming.job import Pace, run_together
+from clickloom.streaming.job import Pace, await_together
 from clickloom.streaming.shop.unpaid_orders import unpaid_order_alerts_stream
 from tests import brute_force
 from tests.awkward_shop import action, awkward_tables, instant
@@ -176,7 +176,7 @@ def test_expiring_bans_match_a_click_by_click_run(spark, request, monkeypatch, t
 def catch_up(spark, job, source: str) -> int:
     """Run ``job`` on the click log, and return the number of rows left in its state."""
     queries = list(job.start(stream_table(spark, source, CLICK_LOG)))
-    run_together(queries)
+    await_together(queries)
     states = (state for query in queries for state in query.lastProgress.stateOperators)
     return sum(state.numRowsTotal for state in states)
 
@@ -304,7 +304,7 @@ def test_the_service_publishes_every_batch_to_the_key_value_store(spark, tmp_pat
         service = AdService(spark, str(tmp_path / "store"))
         service.open_from(source)
         service.publish_to(Client)
-        run_together(service.start(stream_table(spark, source, CLICK_LOG)))
+        await_together(service.start(stream_table(spark, source, CLICK_LOG)))
     commands = (line.split("\t") for line in Path(journal).read_text("utf-8").splitlines())
     published = {(key, field): value for key, field, value in commands}
     entries = rows_of(service.entries())
