@@ -43,6 +43,26 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     dict[str, str] | None: {"type": _json_file, "metavar": "JSON_FILE"},
 }
 
+# The options that many jobs share. A job's description explains its own.
+_OPTION_HELP = {
+    "start": "first time of the period; blank for none",
+    "end": "last time of the period, or the first day after it; blank for none",
+    "funnel": "page ids in order",
+    "destination": "folder for the job's tables; reports also take a JDBC URL",
+    "table": "name of the report table",
+    "task_id": "id of this run, instead of a fresh UUID",
+    "jdbc_options": "file with options for the database, such as user and password",
+    "model": "folder for the trained model",
+    "cutoff": "first day that the model must not learn from",
+    "store": "folder for the stream's tables and checkpoints; reuse it to resume",
+    "opening": "source of the blacklist and counters that a new store starts from",
+    "threshold": "number of clicks by one user on one ad that is too many",
+    "zone": "time zone of the days",
+    "follow": "keep running instead of ending when caught up",
+    "interval_seconds": "time between batches",
+    "max_files": "most files of a table to take into one batch",
+}
+
 
 def _options(function: Job | type[Pace]) -> list[inspect.Parameter]:
     parameters = inspect.signature(function).parameters.values()
@@ -54,10 +74,11 @@ def _add_options(command: argparse.ArgumentParser, function: Job | type[Pace]) -
         if option.annotation is Pace:
             _add_options(command, Pace)
             continue
+        default = " (default: %(default)s)" if option.default else ""
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
             default=option.default,
-            help="default: %(default)s" if option.default else None,
+            help=_OPTION_HELP.get(option.name, "") + default,
             **_OPTION_STYLES[option.annotation],
         )
 

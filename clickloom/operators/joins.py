@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import slot
 from clickloom.operators.ordered import with_preceding
+from clickloom.workspace import materialize
 
 # A key with more rows than this is worth spreading over several tasks.
 HOT_ROWS = 100_000
@@ -15,19 +16,19 @@ HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], more_than: int | None = None, weight: str | None = None
-) -> list[int]:
-    """Hashes of the most frequent values of ``keys``, for ``salted_join``.
-
-    ``weight`` names a column with the number of rows that each row stands for.
-    """
-    size = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("count"))
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int | None = None) -> list[int]:
+    """Hashes of the most frequent values of ``keys``, for ``salted_join``."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hot = counts.where(F.col("count") > (HOT_ROWS if more_than is None else more_than))
     return [row.key_hash for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
+def _is_broadcast_size(table: DataFrame) -> bool:
+    """Whether Spark's own size check will pick a broadcast join for ``table``."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -37,11 +38,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left or anti join that deals the ``rows`` of each hot key out over all tasks.
 
-    The matching rows of ``table`` are copied once per salt; other keys cost nothing extra. ``hot``
-    is measured on ``rows`` unless given. The salt is a hash of the row, so a retried task deals the
-    same way, but equal rows stay together and should be folded first.
+    The matching rows of ``table`` are copied once per salt; other keys cost nothing extra. The salt
+    is a hash of the row, so a retried task deals the same way, but equal rows stay together and
+    should be folded first. ``hot`` is measured on ``rows`` if it isn't given, unless ``table`` is
+    small enough to broadcast, which leaves the rows where they are.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
+    if hot is None and not _is_broadcast_size(table):
+        hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
     salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
@@ -94,13 +97,14 @@ def as_of_join(
 ) -> DataFrame:
     """Join each event to the latest fact with the same keys from 0 to ``tolerance`` before it.
 
-    Among facts of the same time the greatest wins, going by their other columns in order. Events
+    Among facts of the same time, the greatest by the first of their other columns wins. Events
     without a fact are left out. Both sides are merged into one timeline, so no pairs are formed.
     """
     values = [name for name in facts.columns if name not in (*keys, time)]
-    latest = facts.groupBy(*keys, time).agg(F.max(F.struct(time, *values)).alias("_fact"))
+    winner = F.struct(time, *(F.max_by(name, values[0]).alias(name) for name in values))
+    latest = facts.groupBy(*keys, time).agg(winner.alias("_fact"))
     timeline = with_preceding(
-        events.unionByName(latest, allowMissingColumns=True),
+        materialize(events).unionByName(latest, allowMissingColumns=True),
         keys,
         [time, F.col("_fact").isNull()],
         slot(time, chunk_width),

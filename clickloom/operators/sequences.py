@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import DAY, HOUR, slot
-from clickloom.operators.joins import hot_keys, salted_join
+from clickloom.operators.joins import salted_join
 from clickloom.workspace import materialize
 
 # A session with more visits than this is thinned before it becomes a list.
@@ -86,11 +86,10 @@ def session_outlines(visits: DataFrame, length: int) -> DataFrame:
     """
     sizes = visits.groupBy("session_id").count()
     long = materialize(sizes.where(F.col("count") > LONG_SESSION))
-    hot = hot_keys(long, ["session_id"], weight="count")
 
     def rows(how: str) -> DataFrame:
         repeats = F.array_repeat("page_id", F.least("copies", F.lit(length)).cast("int"))
-        chosen = salted_join(visits, long, ["session_id"], how, hot)
+        chosen = salted_join(visits, long, ["session_id"], how)
         return chosen.select("session_id", "second", F.explode(repeats).alias("page_id"))
 
     thinned = rows("inner").withColumns({"hour": slot("second", HOUR), "day": slot("second", DAY)})

@@ -10,7 +10,7 @@ from clickloom.functions.actions import is_payment
 from clickloom.functions.times import DAY_MS, HOUR_MS, SECOND_MS, day_of, slot
 from clickloom.operators.ad_clicks import COUNTER_KEYS, count_clicks, with_listed
 from clickloom.operators.components import connected_components
-from clickloom.operators.joins import hot_keys, salted_join
+from clickloom.operators.joins import salted_join
 from clickloom.operators.ordered import salt, with_group_aggregate, with_neighbours, with_preceding
 from clickloom.operators.overlap import overlapping_pairs
 from clickloom.plans.ads import read_clicks
@@ -167,8 +167,7 @@ def ad_click_rings(
     moments = materialize(moments.distinct())
     meeting = ["topic", "second"]
     shared = materialize(moments.groupBy(*meeting).count().where(F.col("count") > 1))
-    hot = hot_keys(shared, meeting, weight="count")
-    in_company = salted_join(moments, shared.drop("count"), meeting, hot=hot)
+    in_company = salted_join(moments, shared.drop("count"), meeting)
     links = materialize(overlapping_pairs(in_company, lambda ads: F.lit(min_ads), at=["second"]))
     linked = links.select(F.explode(F.array("item_a", "item_b")).alias("user_id"))
     members = with_group_aggregate(

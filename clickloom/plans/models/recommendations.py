@@ -13,13 +13,13 @@ from clickloom.defaults import HOLDOUT_START
 from clickloom.functions.actions import NO_ID
 from clickloom.functions.times import slot
 from clickloom.operators.actions import timed
-from clickloom.operators.joins import hot_keys, salted_join
+from clickloom.operators.joins import salted_join
 from clickloom.operators.ordered import with_preceding
 from clickloom.operators.products import product_clicks
 from clickloom.operators.ranking import top_per_group
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_table
-from clickloom.workspace import materialize_measured, output_path
+from clickloom.workspace import materialize, materialize_measured, output_path
 
 # Every user starts with the taste of the crowd, as if they had made so many typical views.
 _CROWD_VIEWS = 40
@@ -50,10 +50,9 @@ def _tastes(views: DataFrame, all_views: int | None) -> DataFrame:
     per_user = shelved.groupBy("user_id", "shelf").agg(
         F.sum("views").alias("views"), F.count("*").alias("seen")
     )
-    per_shelf = shelved.groupBy("shelf").agg(F.sum("views").alias("shelf_views"))
+    per_shelf = materialize(shelved.groupBy("shelf").agg(F.sum("views").alias("shelf_views")))
     weight = (own + _CROWD_VIEWS / F.lit(all_views)).alias("weight")
-    compared = salted_join(per_user, per_shelf, ["shelf"], hot=hot_keys(shelved, ["shelf"]))
-    return compared.select("user_id", "shelf", "seen", weight)
+    return salted_join(per_user, per_shelf, ["shelf"]).select("user_id", "shelf", "seen", weight)
 
 
 def recommend(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, limit: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """The ad-click log as a Kafka topic. Needs Spark's ``spark-sql-kafka`` package on the cluster."""
 
+from urllib.parse import parse_qsl, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,21 @@ _OFFSET_BITS = 48
 
 
 def topic_options(address: str) -> dict[str, str]:
-    """Reader options for ``kafka://<broker>[,<broker>...]/<topic>``.
+    """Reader options for ``kafka://<broker>[,<broker>...]/<topic>[?<option>=<value>&...]``.
 
     A new job starts at the end of the topic and a restarted one at its checkpoint. No consumer
     group is set, so jobs that run side by side each see every record.
     """
-    brokers, _, topic = address.removeprefix(TOPIC_PREFIX).partition("/")
-    if not brokers or not topic:
-        raise ValueError(f"Expected {TOPIC_PREFIX}<brokers>/<topic>, got {address!r}.")
-    return {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "latest"}
+    parts = urlsplit(address)
+    topic = parts.path.removeprefix("/")
+    if not parts.netloc or not topic:
+        raise ValueError(f"Expected {TOPIC_PREFIX}<brokers>/<topic>.")
+    return {
+        "kafka.bootstrap.servers": parts.netloc,
+        "subscribe": topic,
+        "startingOffsets": "latest",
+        **dict(parse_qsl(parts.query)),
+    }
 
 
 def as_click_log(messages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickloom.defaults import BAN_THRESHOLD
 from clickloom.functions.times import HOUR, slot
 from clickloom.operators.ad_clicks import COUNTER_KEYS, count_clicks
-from clickloom.operators.joins import hot_keys, salted_join
+from clickloom.operators.joins import salted_join
 from clickloom.operators.ranking import top_per_group
 from clickloom.sources.stores import add_up
 from clickloom.streaming.ads.base import ClickJob
@@ -59,6 +59,7 @@ class ExpiringBans(ClickJob):
         super().__init__(spark, store, zone)
         self.threshold = threshold
         self.ban_hours = ban_hours
+        # "issued" is 1 for every ban, which keeps those that block nothing in the table.
         self.bans = self.table(
             "bans",
             "record_id long, user_id string, ad_id string, banned_at timestamp, "
@@ -111,11 +112,10 @@ class ExpiringBans(ClickJob):
         counters, measured = materialize_measured(counters, left=F.count("*"))
         if not measured["left"]:
             return []
-        hot = hot_keys(clicks, keys)
-        suspect = cached(salted_join(clicks, counters.select(*keys), keys, hot=hot))
+        suspect = cached(salted_join(clicks, counters.select(*keys), keys))
         bans = []
         while True:
-            after_ban = self._advance(salted_join(suspect, counters.drop("ban"), keys, hot=hot))
+            after_ban = self._advance(salted_join(suspect, counters.drop("ban"), keys))
             counters, measured = materialize_measured(after_ban, left=F.count("*"))
             if not measured["left"]:
                 return bans

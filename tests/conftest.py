@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from clickloom.operators import joins
 from clickloom.workspace import scratch_scope
 from tests.awkward_shop import awkward_tables
 from tests.support import write_source
@@ -57,6 +58,15 @@ def source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def salting(spark, monkeypatch):
+    """Make tiny tables take the path of huge ones: nothing is broadcast, and most keys are hot."""
+    monkeypatch.setattr(joins, "HOT_ROWS", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(autouse=True)
 def release_scratch_tables():
     with scratch_scope():

@@ -59,6 +59,8 @@ def test_a_topic_is_read_from_its_end_in_the_shape_of_the_click_log(spark):
         "subscribe": "ads",
         "startingOffsets": "latest",
     }
+    replay = topic_options("kafka://one:9092/ads?startingOffsets=earliest")
+    assert replay["startingOffsets"] == "earliest"
     with pytest.raises(ValueError, match="Expected kafka://"):
         topic_options("kafka://one:9092")
     schema = "value binary, partition int, offset long, timestamp timestamp"

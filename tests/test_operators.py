@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import slot
-from clickloom.operators import joins, overlap
+from clickloom.operators import overlap
 from clickloom.operators.joins import as_of_join, hot_keys, salted_join, with_follow_up
 from clickloom.operators.ordered import salt, with_group_aggregate, with_neighbours, with_preceding
 from clickloom.operators.quantiles import percentile_rank, values_at_ranks
@@ -99,9 +99,8 @@ def test_percentiles_are_exact_across_bands_of_values(spark):
     assert_rows(values_at_ranks(histogram, ["key"], "value", "n", **ranks), expected)
 
 
-def test_overlaps_are_exact_when_crowds_are_held_back_and_keys_are_salted(spark, monkeypatch):
+def test_overlaps_are_exact_when_crowds_are_held_back(spark, salting, monkeypatch):
     monkeypatch.setattr(overlap, "SMALL_CROWD", 2)
-    monkeypatch.setattr(joins, "HOT_ROWS", 5)
     rng = random.Random(10)
     members, shared = [], defaultdict(dict)
     for topic, crowd in enumerate([40, 30, 30, *(rng.randint(1, 7) for _ in range(60))]):

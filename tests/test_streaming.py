@@ -11,7 +11,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickloom.jobs import all_jobs
-from clickloom.operators import joins
 from clickloom.sources.schemas import ACTIONS, BLACKLIST, CLICK_COUNTERS, CLICK_LOG
 from clickloom.sources.stores import VersionedTable
 from clickloom.sources.tables import stream_table
@@ -122,8 +121,7 @@ def test_batches_restarts_and_a_replay_change_nothing(interrupted_runs, awkward,
         assert_as_specified(result, awkward, name)
 
 
-def test_the_guard_ends_as_if_it_had_run_every_five_seconds(spark, awkward, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_ROWS", 20)
+def test_the_guard_ends_as_if_it_had_run_every_five_seconds(spark, awkward, salting):
     tables = awkward_tables()
     opening = {row["counter_key"]: row["click_count"] for row in tables[CLICK_COUNTERS]}
     listed = {row["user_id"] for row in tables[BLACKLIST]}
@@ -165,8 +163,7 @@ def test_the_watch_list_takes_fifty_one_clicks_on_one_ad_in_one_local_day(spark,
 
 
 @pytest.mark.parametrize(("tables", "threshold"), [("sample", 100), ("awkward", 3)])
-def test_expiring_bans_match_a_click_by_click_run(spark, request, monkeypatch, tables, threshold):
-    monkeypatch.setattr(joins, "HOT_ROWS", 200)
+def test_expiring_bans_match_a_click_by_click_run(spark, request, salting, tables, threshold):
     source = request.getfixturevalue(tables)
     expected = brute_force.expiring_bans(source, threshold)
     assert len(expected) > len({ban[1] for ban in expected})

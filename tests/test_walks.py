@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from clickloom.operators import absorption, joins
+from clickloom.operators import absorption
 from clickloom.operators.communities import communities
 from clickloom.operators.components import connected_components
 from clickloom.operators.graph import page_rank, shortest_paths
@@ -91,8 +91,7 @@ def test_product_rank_scores(spark, source):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_page_rank_with_dead_ends_a_trap_and_a_salted_hub(spark, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_ROWS", 3)
+def test_page_rank_with_dead_ends_a_trap_and_a_salted_hub(spark, salting):
     edges = [(0, leaf, leaf) for leaf in range(1, 9)]
     edges += [(1, 0, 1), (2, 20, 1), (20, 21, 1), (21, 20, 1)]
     scores = dict(rows_of(page_rank(frame(spark, EDGES, edges))))
@@ -114,8 +113,7 @@ def test_shortest_paths_follow_a_long_chain_in_its_direction(spark):
     assert_rows(found, [(node, node, node - 1 if node else None) for node in range(21)])
 
 
-def test_components_of_a_shuffled_chain_and_a_salted_star(spark, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_ROWS", 10)
+def test_components_of_a_shuffled_chain_and_a_salted_star(spark, salting):
     chain = random.Random(2).sample(range(200), 200)
     links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 540)), (7000, 7000)]
     found = connected_components(frame(spark, "a long, b long", links), "a", "b")
