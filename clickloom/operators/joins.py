@@ -15,6 +15,9 @@ HOT_ROWS = 100_000
 # Only so many keys are spread. Any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
+# A cluster that is still acquiring its executors reports few cores.
+_MIN_SALTS = 64
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int | None = None) -> list[int]:
     """Hashes of the most frequent values of ``keys``, for ``salted_join``."""
@@ -47,7 +50,7 @@ def salted_join(
         hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
-    salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    salts = max(_MIN_SALTS, 4 * rows.sparkSession.sparkContext.defaultParallelism)
     spread = F.when(F.xxhash64(*keys).isin(list(hot)), salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), spread).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))

@@ -128,7 +128,7 @@ def frequent_subsequences(lists: DataFrame, least: int, max_length: int) -> Data
         levels.append(materialize(frequent.withColumn("id", F.monotonically_increasing_id())))
 
         past_item = F.array_position("tail", F.col("item")).cast("int") + 1
-        tails = extended.join(levels[-1], ["prefix", "item"]).select(
+        tails = salted_join(extended, levels[-1], ["prefix", "item"]).select(
             F.col("id").alias("prefix"),
             F.slice("tail", past_item, F.size("tail")).alias("tail"),
             "weight",

@@ -1,12 +1 @@
 """Batch jobs over the stored ad-click log: billing, audiences, abuse and upkeep of the stores."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from clickloom.operators.ad_clicks import parse_clicks
-from clickloom.sources.schemas import CLICK_LOG
-from clickloom.sources.tables import read_table
-
-
-def read_clicks(spark: SparkSession, source: str, zone: str = "UTC") -> DataFrame:
-    """The readable clicks of the stored log."""
-    return parse_clicks(read_table(spark, source, CLICK_LOG), zone)

@@ -13,7 +13,7 @@ from clickloom.operators.components import connected_components
 from clickloom.operators.joins import salted_join
 from clickloom.operators.ordered import salt, with_group_aggregate, with_neighbours, with_preceding
 from clickloom.operators.overlap import overlapping_pairs
-from clickloom.plans.ads import read_clicks
+from clickloom.plans.ads.log import read_clicks
 from clickloom.sources.schemas import ACTIONS, BLACKLIST, CLICK_LOG
 from clickloom.sources.tables import read_table
 from clickloom.workspace import materialize
@@ -46,7 +46,7 @@ def ad_rolling_click_peaks(
     enters = F.struct("millis", F.lit(1).alias("change"))
     leaves = F.struct((F.col("millis") + DAY_MS).alias("millis"), F.lit(-1).alias("change"))
     changes = (
-        clicks.join(suspects, [*pair, "hour"])
+        salted_join(clicks.select(*pair, "hour", "millis", "record_id"), suspects, [*pair, "hour"])
         .select(*pair, "peak_daily", F.inline(F.array(enters, leaves)))
         .groupBy(*pair, "peak_daily", "millis")
         .agg(F.sum("change").alias("change"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.ad_clicks import count_clicks
 from clickloom.operators.sketches import merged_users, user_sketches
-from clickloom.plans.ads import read_clicks
+from clickloom.plans.ads.log import read_clicks
 from clickloom.sources.schemas import USERS
 from clickloom.sources.tables import read_table, replace_partitions
 from clickloom.workspace import materialize, output_path

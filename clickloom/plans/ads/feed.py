@@ -7,7 +7,7 @@ from clickloom.functions.times import HOUR_MS, SECOND_MS, day_of
 from clickloom.operators.ad_clicks import rejected_lines
 from clickloom.operators.joins import salted_join
 from clickloom.operators.quantiles import percentile_rank, values_at_ranks
-from clickloom.plans.ads import read_clicks
+from clickloom.plans.ads.log import read_clicks
 from clickloom.sources.schemas import BLACKLIST, CLICK_LOG
 from clickloom.sources.tables import read_table, replace_table
 from clickloom.workspace import materialize, output_path

@@ -8,7 +8,7 @@ from clickloom.functions.times import HOUR_MS
 from clickloom.operators.actions import buyer_orders
 from clickloom.operators.ad_clicks import COUNTER_KEYS, banned_users, count_clicks, with_listed
 from clickloom.operators.joins import as_of_join
-from clickloom.plans.ads import read_clicks
+from clickloom.plans.ads.log import read_clicks
 from clickloom.sources.schemas import ACTIONS, BLACKLIST
 from clickloom.sources.tables import read_table
 from clickloom.workspace import materialize

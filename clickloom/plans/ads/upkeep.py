@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.labels import counter_key
 from clickloom.operators.ad_clicks import CITY_KEYS, count_clicks
-from clickloom.plans.ads import read_clicks
+from clickloom.plans.ads.log import read_clicks
 from clickloom.sources.schemas import CLICK_COUNTERS
 from clickloom.sources.stores import VersionedTable, keep_latest
 from clickloom.sources.tables import read_table, replace_partitions

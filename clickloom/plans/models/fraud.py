@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import MINUTE_MS, slot
 from clickloom.operators.ad_clicks import count_clicks, with_listed
-from clickloom.plans.ads import read_clicks
+from clickloom.plans.ads.log import read_clicks
 from clickloom.plans.models.classifier import probability, saved, train
 from clickloom.sources.schemas import BLACKLIST
 from clickloom.sources.tables import read_table

@@ -7,6 +7,7 @@ from clickloom.defaults import HOLDOUT_START
 from clickloom.functions.actions import action_kind
 from clickloom.functions.times import day_of_second
 from clickloom.operators.actions import in_sessions
+from clickloom.operators.joins import salted_join
 from clickloom.operators.ordered import with_group_aggregate
 from clickloom.operators.sessions import page_visits, session_hour
 from clickloom.plans.models.classifier import probability, saved, train
@@ -79,7 +80,7 @@ def _with_track_records(sessions: DataFrame, is_known: Column, usual_rate: float
         own = records.where(F.col("key") == key).select(
             F.col("value").alias(key), "start_day", F.col("record").alias(f"{key}_record")
         )
-        sessions = sessions.join(own, [key, "start_day"])
+        sessions = salted_join(sessions, own, [key, "start_day"])
     return sessions
 
 

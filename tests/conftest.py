@@ -7,14 +7,14 @@ from pyspark.sql import SparkSession
 from clickloom.operators import joins
 from clickloom.workspace import scratch_scope
 from tests.awkward_shop import awkward_tables
-from tests.support import write_source
+from tests.support import settings, write_source
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone is not UTC and changes its clock within the test data."""
     home = tmp_path_factory.mktemp("spark")
-    settings = {
+    options = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "2",
@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(home / "checkpoints"))
@@ -62,9 +62,8 @@ def source(request) -> str:
 def salting(spark, monkeypatch):
     """Make tiny tables take the path of huge ones: nothing is broadcast, and most keys are hot."""
     monkeypatch.setattr(joins, "HOT_ROWS", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(autouse=True)

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from clickloom.plans.ads import read_clicks
+from clickloom.plans.ads.log import read_clicks
 from clickloom.plans.models.forecast import category_click_forecast, site_forecast
 from clickloom.plans.models.fraud import ad_fraud_scores, score_new_users
 from clickloom.plans.models.next_page import next_page_prediction

@@ -13,7 +13,8 @@ from clickloom.operators import overlap
 from clickloom.operators.joins import as_of_join, hot_keys, salted_join, with_follow_up
 from clickloom.operators.ordered import salt, with_group_aggregate, with_neighbours, with_preceding
 from clickloom.operators.quantiles import percentile_rank, values_at_ranks
-from tests.support import assert_rows, frame, rows_of
+from clickloom.workspace import materialize
+from tests.support import assert_rows, frame, rows_of, settings
 
 SCHEMA = "key string, time long, value long"
 
@@ -25,6 +26,13 @@ def skewed_rows(seed: int, keys=("hot", "hot", "hot", "a", "b", "")) -> list[tup
     return [(*place, rng.choice((None, 1, 2, 30))) for place in sorted(places, key=str)]
 
 
+@pytest.fixture
+def many_tasks(spark):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", **uncoalesced}):
+        yield
+
+
 def test_neighbours_match_a_plain_window(spark):
     rows = frame(spark, SCHEMA, skewed_rows(1, ("hot", "hot", "hot", "a", None)))
     window = Window.partitionBy("key").orderBy("time")
@@ -61,6 +69,20 @@ def test_a_salted_join_matches_a_plain_one(spark, how):
     assert_rows(salted_join(rows, table, ["key"], how, hot), rows_of(rows.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("operator", ["neighbours", "preceding", "aggregate", "join"])
+def test_a_group_with_all_the_rows_is_spread_over_tasks(spark, salting, many_tasks, operator):
+    rows = materialize(spark.range(20_000).select(F.lit("hot").alias("key"), "id"))
+    chunk, total = slot("id", 100), (F.sum, F.col("id"))
+    result = {
+        "neighbours": lambda: with_neighbours(rows, ["key"], ["id"], [chunk], next=("id", 1)),
+        "preceding": lambda: with_preceding(rows, ["key"], ["id"], chunk, total=total),
+        "aggregate": lambda: with_group_aggregate(rows, ["key"], salt("id"), total=total),
+        "join": lambda: salted_join(rows, rows.groupBy("key").count(), ["key"]),
+    }[operator]()
+    tasks = Counter(rows_of(result.withColumn("task", F.spark_partition_id()), "task"))
+    assert tasks.total() == 20_000 and max(tasks.values()) < 20_000 / 4
+
+
 def test_follow_ups_match_a_range_join(spark):
     events, followers = skewed_rows(5), skewed_rows(6)[::3]
     expected = [
