@@ -22,6 +22,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isFile()
 
 
+def unused_path(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, where nothing may exist yet."""
+    files, location = locate(spark, path)
+    if files.exists(location):
+        raise FileExistsError(f"{path} exists already.")
+    return files.makeQualified(location).toString()
+
+
 def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
     files, partitions = locate(spark, f"{path}/{column}=*")
     return bool(files.globStatus(partitions))

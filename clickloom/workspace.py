@@ -60,12 +60,12 @@ def cached(rows: DataFrame) -> DataFrame:
     return rows.persist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch/table")
     # The write fails if the folder exists, so the folder that is removed later is always its own.
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.parquet(path, mode="errorifexists", compression=compression)
     if cleanup := _cleanup.get():
         files, own_folder = locate(spark, path)
         cleanup.callback(files.delete, own_folder, True)
