@@ -7,10 +7,17 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.llm.decontamination import flag_contaminated
+from clickloom.llm.language import fit_languages, identify_languages
 from clickloom.llm.license_templates import KEY_PHRASES
 from clickloom.llm.licenses import scan_licenses
 from clickloom.llm.mixing import Recipe, plan_mix
+from clickloom.llm.near_duplicates import find_near_duplicates
 from clickloom.llm.quality import judge_quality
+from clickloom.llm.repeats import remove_repeats
+from clickloom.llm.shards import write_training_shards
+from clickloom.llm.toxicity import fit_toxicity, score_toxicity
+from clickloom.workspace import output_path
 
 # Four fifths of the tokens, with the curated sources raised against the open web.
 TRAINING_MIX = Recipe(
@@ -35,6 +42,11 @@ def corpus_table(spark: SparkSession, source: str, table: str = "documents") ->
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
+def held_out() -> Column:
+    """Marks the fifth of the documents that no model learns from, so that it can be judged on them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
+
+
 def license_scan(spark: SparkSession, source: str) -> DataFrame:
     """Label every document with the licenses that it names or quotes.
 
@@ -77,3 +89,51 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
         "kept",
         "distance",
     )
+
+
+def training_shards(
+    spark: SparkSession,
+    source: str,
+    *,
+    destination: str | None = None,
+    vocabulary: str | None = None,
+) -> DataFrame:
+    """Write all documents as token shards in training order, and list every sequence."""
+    folder = output_path(spark, destination, "training_shards")
+    return write_training_shards(corpus_table(spark, source), folder, vocabulary=vocabulary)
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for every document whether it overlaps with a benchmark item, and where."""
+    return flag_contaminated(corpus_table(spark, source), corpus_table(spark, source, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn toxicity from the labels that aren't held out, and score every document."""
+    docs = corpus_table(spark, source)
+    model = fit_toxicity(docs, corpus_table(spark, source, "labels").where(~held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out(), "score", predicted)
+
+
+def repeat_removal(spark: SparkSession, source: str) -> DataFrame:
+    """Cut from every document the strings of 50 bytes that an earlier one has, and digest the rest."""
+    return remove_repeats(corpus_table(spark, source), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Learn the languages from the documents that aren't held out, and predict those of all."""
+    docs = corpus_table(spark, source)
+    model = fit_languages(docs.where(~held_out()))
+    return identify_languages(docs, model).select("doc_id", held_out(), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that chains of 85% similarity connect, and keep the first of each group."""
+    return find_near_duplicates(corpus_table(spark, source), min_percent=85).drop("key")
