@@ -1,10 +1,11 @@
 """Toxicity scores from two class-conditional Kneser-Ney bigram models.
 
-Words are cut into a stem and a rest, so that the forms of a slur share their evidence. Each class backs
-off from its bigrams to its continuation counts, and from there to counts that both classes share.
-An expression has counts of its own in each class only if the classes differ on it significantly. Any
-other is pruned into the next level (Siivola et al., 2007), so that a rare and harmless word is equally
-likely under both models, and doesn't drown the few words that matter in noise.
+Words are cut into a stem and a rest, so that the forms of a slur share their evidence. Each class
+backs off from its bigrams to its continuation counts, and from there to counts that both classes
+share. An expression has counts of its own in each class only if the classes differ on it
+significantly. Any other is pruned into the next level (Siivola et al., 2007), so that a rare and
+harmless word is equally likely under both models, and doesn't drown the few words that matter in
+noise.
 """
 
 from dataclasses import dataclass, replace
@@ -38,6 +39,7 @@ STEM_LENGTH = 4
 # In place of a context: the start of a text, and any context at all.
 _START, _ANY = 0, 1
 
+_COUNTS = "toxic boolean, context long, token long, uses long, texts long"
 _SCORES = "doc_id long, n_tokens long, toxic_likelihood double, ordinary_likelihood double"
 
 
@@ -108,9 +110,8 @@ def _estimate(counts: DataFrame, min_significance: float, max_entries: int) -> T
     classes = list(CLASSES)
     bigrams = counts.where(F.col("context") != _ANY)
     telling = F.col("significance") >= min_significance
-    pairs = materialize(
-        bigrams.where(telling).orderBy(F.desc("significance"), "context", "token").limit(max_entries)
-    )
+    ranked = bigrams.where(telling).orderBy(F.desc("significance"), "context", "token")
+    pairs = materialize(ranked.limit(max_entries))
     totals = bigrams.groupBy("context").agg(*(F.sum(n).alias(f"{n}_total") for n in classes))
     kept = pairs.join(totals, "context").toArrow().to_pandas()
     of_context = kept[[f"{name}_total" for name in classes]].to_numpy().clip(min=1)
@@ -118,7 +119,7 @@ def _estimate(counts: DataFrame, min_significance: float, max_entries: int) -> T
 
     # A token counts once for each kept pair that it ends, and in full for all pruned ones.
     absorbed = pairs.groupBy("token").agg(
-        *(F.sum(F.greatest(F.col(name) - 1, F.lit(0))).alias(f"{name}_absorbed") for name in classes)
+        *(F.sum(F.greatest(F.col(n) - 1, F.lit(0))).alias(f"{n}_absorbed") for n in classes)
     )
     unigrams = counts.where(F.col("context") == _ANY).join(absorbed, "token", "left")
     unigrams = unigrams.withColumns(
@@ -173,7 +174,8 @@ def _calibrated(model: ToxicityModel, examples: pd.DataFrame, prior: float) -> T
             chance = logistic(inputs @ weights)
             curvature = inputs.T * (chance * (1 - chance)) @ inputs + 1e-6 * np.eye(2)
             weights += 0.5 * np.linalg.solve(curvature, inputs.T @ (target - chance))
-        weights[1] -= np.log(positives / negatives)
+        # A text without evidence is never more suspect than the prior.
+        weights[1] = min(weights[1] - np.log(positives / negatives), 0)
     intercept = weights[1] + np.log(prior / (1 - prior))
     return replace(model, slope=float(weights[0]), intercept=float(intercept))
 
@@ -194,8 +196,8 @@ def fit_toxicity(
     """Learn from the ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks with 1 or 0.
 
     At most ``max_examples`` documents of each class are used, chosen by a hash of their id. The
-    model lists at most ``max_entries`` tokens and as many pairs; the others are left to the backoff.
-    ``min_significance`` is the G statistic from which an expression is counted per class.
+    model lists at most ``max_entries`` tokens and as many pairs; the others are left to the
+    backoff. ``min_significance`` is the G statistic from which an expression is counted per class.
 
     Labels with a null in them or without a document are ignored. An id that has both labels is
     toxic, and repeated rows count once. Without examples of both classes, every text gets the same
@@ -222,7 +224,7 @@ def fit_toxicity(
             for measure, suffix in (("uses", ""), ("texts", "_texts"))
         ]
         counts = materialize(
-            examples.mapInArrow(_count, "toxic boolean, context long, token long, uses long, texts long")
+            examples.mapInArrow(_count, _COUNTS)
             .groupBy("context", "token")
             .agg(*sums)
             .select("context", "token", *CLASSES, _significance(texts).alias("significance"))

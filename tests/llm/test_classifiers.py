@@ -27,26 +27,27 @@ def labels(spark, rows):
 
 def rude(number):
     """A made-up text with a made-up insult, in one of its many forms."""
-    return f"{prose(number, 20)} grrz{prose(number, 1)} you {prose(-number, 20)}"
+    return f"{prose(number, 20)} grrz{prose(number, 1)} go away {prose(-number, 20)}"
 
 
 def test_a_sample_is_bounded_for_each_class(spark):
-    rows = [(n, "text", "large") for n in range(500)] + [(7, "text", "small"), (8, "text", None)] * 2
+    rows = [(n, "text", "large") for n in range(500)]
+    rows += [(7, "text", "small"), (8, "text", None)] * 2
     chosen = sample_per_class(corpus(spark, rows), "lang", 40)
     assert_rows(chosen.groupBy("lang").count(), [("large", 40), ("small", 1)])
 
 
-def test_held_out_toxicity_of_the_sample(spark, sample):
-    scores = by_id(toxicity_scores(spark, sample))
-    judged = [(scores[row["doc_id"]], row["toxic"]) for row in table(sample, "labels")]
-    assert len(scores) == len(table(sample, "documents"))
-    assert np.mean([row.predicted for row, toxic in judged if row.held_out and toxic]) >= 0.7
-    assert np.mean([row.predicted for row, toxic in judged if row.held_out and not toxic]) <= 0.02
+def test_held_out_toxicity_of_the_large_sample(spark, large_sample):
+    scores = by_id(toxicity_scores(spark, large_sample))
+    judged = [(scores[row["doc_id"]], row["toxic"]) for row in table(large_sample, "labels")]
+    assert len(scores) == len(table(large_sample, "documents"))
+    assert np.mean([row.predicted for row, toxic in judged if row.held_out and toxic]) >= 0.85
+    assert np.mean([row.predicted for row, toxic in judged if row.held_out and not toxic]) <= 0.01
 
 
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
-    rows = [(n, rude(n) if n % 4 == 0 else prose(n, 42) + " you") for n in range(200)]
+    rows = [(n, rude(n) if n % 4 == 0 else f"go {prose(n, 42)} away") for n in range(200)]
     marks = [(n, int(n % 4 == 0)) for n in range(205)] + [(None, 1), (1, None), (4, 1), (8, 0)]
     return fit_toxicity(corpus(spark, [*rows, *rows[:9], (201, None)]), labels(spark, marks))
 
@@ -100,7 +101,9 @@ def test_close_relatives_and_odd_rows(spark):
     assert_rows(found["doc_id", "lang_pred"], [(number, lang) for number, _, lang in unseen])
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "a", "de")], ("de", 1.0))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0.0)), ([(1, "a", "de")], ("de", 1.0))]
+)
 def test_one_language_or_none(spark, rows, expected):
     model = fit_languages(corpus(spark, rows))
     assert_rows(identify_languages(corpus(spark, [(5, "text")]), model), [(5, *expected)])
