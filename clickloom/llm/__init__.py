@@ -1,8 +1,8 @@
 """Preparing a text corpus for the training of language models.
 
-The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They read only
-the columns that they name, so any others may be present under any name. ``queries`` applies each of
-them to a folder of tables. Nothing else in the library depends on this package.
+The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They read
+only the columns that they name, so any others may be present under any name. ``queries`` applies
+each of them to a folder of tables. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -2,9 +2,10 @@
 
 A window's anchor is the smallest hash among its substrings of some length (a minimizer; Roberts et
 al., 2004), so equal windows have equal anchors. A window whose anchor is in no other document can't
-be a repeat, and goes nowhere. Any other window goes to the shard of the segment of text in which its
-anchor is first met. That too depends only on the window's bytes, yet it is the same all along a copied
-passage, so the passage travels in one piece and not as a multiple of its size in overlapping scraps.
+be a repeat, and goes nowhere. Any other window goes to the shard of the segment of text in which
+its anchor is first met. That too depends only on the window's bytes, yet it is the same all along a
+copied passage, so the passage travels in one piece and not as a multiple of its size in overlapping
+scraps.
 """
 
 from functools import partial
@@ -186,8 +187,8 @@ def _passages(scheme: _Scheme, batches: Batches, answers: pa.Table) -> Batches:
 def shared_passages(staged: StagedRows, window: int, anchor_length: int) -> DataFrame:
     """The parts of staged passages that may share a ``window`` with another, each with a ``shard``.
 
-    A staged passage without a home is its own. Only six bytes per anchor are shuffled, once per batch
-    of texts however often it occurs there, and the texts stay where they are.
+    A staged passage without a home is its own. Only six bytes per anchor are shuffled, once per
+    batch of texts however often it occurs there, and the texts stay where they are.
     """
     spark = staged.rows.sparkSession
     size = staged.rows.agg(F.sum("n_bytes")).first()[0] or 0

@@ -1,8 +1,8 @@
 """Converting legacy ARC archives, of version 1 or 2, into deduplicated WARC files.
 
 Tasks split each archive into records by their declared lengths, and digest them. Spark parses the
-header lines, finds the repeated payloads across all archives and composes the WARC headers. These go
-back to their archives, which are copied record by record. No payload is ever shuffled.
+header lines, finds the repeated payloads across all archives and composes the WARC headers. These
+go back to their archives, which are copied record by record. No payload is ever shuffled.
 """
 
 import gzip
@@ -116,7 +116,7 @@ def _field(name: str) -> Column:
 
 
 def _record_id() -> Column:
-    """The version 5 UUID of ``<archive>#<number>``, so that a second conversion gives the same ids."""
+    """The version 5 UUID of ``<archive>#<number>``, which every conversion gives alike."""
     name = F.encode(F.concat_ws("#", "path", "number"), "UTF-8")
     hashed = F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name))
     variant = F.translate(hashed.substr(17, 1), "0123456789abcdef", "89ab" * 4)
@@ -125,7 +125,7 @@ def _record_id() -> Column:
 
 
 def describe_arc(archives: DataFrame) -> DataFrame:
-    """A row per record of the archives in ``path``: its header fields and their WARC equivalents."""
+    """A row per record of the archives in ``path``: its fields and their WARC equivalents."""
     fields = {name: _field(name) for name in ("url", "ip", "date", "content_type", "status")}
     stamp = F.regexp_replace(
         F.rpad("date", 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6"
@@ -216,8 +216,8 @@ def _write_warc(folder: str, level: int, records: pa.Table) -> pa.Table:
             offsets.append(written)
             record = b"".join([header.encode(), stored, b"\r\n\r\n"])
             written += sink.write(gzip.compress(record, level, mtime=0))
-    index = records.drop_columns("header").append_column("warc_path", pa.repeat(target, len(offsets)))
-    return index.append_column("warc_offset", [offsets])
+    index = records.append_column("warc_path", pa.repeat(target, len(offsets)))
+    return index.append_column("warc_offset", [offsets]).drop_columns("header")
 
 
 def convert_arc(
@@ -231,8 +231,8 @@ def convert_arc(
     """Write a WARC file for each ARC archive in ``path``, and return an index of all records.
 
     ``destination`` must not exist yet. The version block becomes a ``warcinfo`` record, an HTTP or
-    DNS capture a ``response``, and any other a ``resource``. Of HTTP responses with equal payloads of
-    at least ``min_revisit_bytes``, only the first keeps it, and the others ``revisit`` that one.
+    DNS capture a ``response``, and any other a ``resource``. Of HTTP responses with equal payloads
+    of at least ``min_revisit_bytes``, only the first keeps it, and the others ``revisit`` that one.
     First means the least ``precedence``, an expression over ``describe_arc`` that defaults to the
     date. Nulls come last, and ties go by archive and position.
 

@@ -12,8 +12,8 @@ from clickloom.llm.arrays import changes, ranges
 def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The starts of all suffixes, in the order of at least their first ``depth`` symbols.
 
-    Backward search for strings no longer than that doesn't depend on how ties are ordered. Each pass
-    packs as many ranks of the pass before into one sort key as fit.
+    Backward search for strings no longer than that doesn't depend on how ties are ordered. Each
+    pass packs as many ranks of the pass before into one sort key as fit.
     """
     ranks, sorted_depth = symbols.astype(np.int64), 1
     while True:
@@ -42,7 +42,8 @@ def bounded_lcp(transform: np.ndarray, threshold: int) -> np.ndarray:
     size = len(transform)
     rows = np.argsort(transform, kind="stable").astype(np.int32)
     opens = changes(transform[rows])
-    # For each row: where it leads with its symbol put in front, and that symbol's nearest other rows.
+    # For each row: where it leads with its symbol put in front, and that symbol's nearest other
+    # rows.
     extended, previous, following = np.empty((3, size), np.int32)
     extended[rows] = np.arange(size, dtype=np.int32)
     previous[rows] = np.where(opens, -1, np.roll(rows, 1))

@@ -1,9 +1,10 @@
 """Benchmark decontamination with spaced seeds.
 
-A mask picks some tokens of a short stretch and ignores the others, so its hash survives substitutions
-at the ignored places. Test and training texts are joined on these hashes, and the tokens around each
-hit are compared. The masks are checked to be lossless (Kucherov et al., 2005): wherever the allowed
-substitutions fall in a window, some mask fits in between, so no overlap is missed.
+A mask picks some tokens of a short stretch and ignores the others, so its hash survives
+substitutions at the ignored places. Test and training texts are joined on these hashes, and the
+tokens around each hit are compared. The masks are checked to be lossless (Kucherov et al., 2005):
+wherever the allowed substitutions fall in a window, some mask fits in between, so no overlap is
+missed.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def tolerance(masks: Sequence[str], length: int, at_most: int) -> int:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-case runs of letters and digits, and the offset of each text among them."""
+    """Hashes of the lower-case runs of letters and digits, and the offset of each text."""
     characters, offsets = folded_characters(texts, "LMN")
     alone = (characters >= _UNSPACED[0]) & (characters <= _UNSPACED[1])
     starts, ends = runs(characters != 0, offsets, alone)
@@ -135,9 +135,10 @@ def find_overlaps(
 ) -> DataFrame:
     """Every overlap of ``docs`` (doc_id, text) with an item of ``benchmark`` (item_id, text).
 
-    Texts overlap where ``window`` tokens in a row agree but for ``max_substitutions``, whatever their
-    case and punctuation. Windows that touch are merged. A row has the document's ``key``, the
-    ``item_id``, the ``start`` and exclusive ``end`` in the document's tokens, and the ``item_start``.
+    Texts overlap where ``window`` tokens in a row agree but for ``max_substitutions``, whatever
+    their case and punctuation. Windows that touch are merged. A row has the document's ``key``, the
+    ``item_id``, the ``start`` and exclusive ``end`` in the document's tokens, and the
+    ``item_start``.
 
     * An item shorter than the window has to appear whole, with as many substitutions as the masks
       allow at its length. An item shorter than every mask is too common to prove a leak.
@@ -145,7 +146,7 @@ def find_overlaps(
     * Null ids are ids like any other, and repeated rows on either side count once. An empty table
       on either side gives no rows.
     """
-    allowed = np.array([tolerance(masks, length, max_substitutions) for length in range(window + 1)])
+    allowed = np.array([tolerance(masks, n, max_substitutions) for n in range(window + 1)])
     if allowed[window] < max_substitutions or max(map(len, masks)) > window:
         raise ValueError(f"The masks would miss {window} tokens with {max_substitutions} changed.")
 
@@ -177,12 +178,13 @@ def find_overlaps(
         .withColumn("overlap", F.count_if("apart").over(along))
         .groupBy(*line, "overlap")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .selectExpr("key", "item.doc_id AS item_id", "start", "end", "start - diagonal AS item_start")
+        .withColumn("item_start", F.col("start") - F.col("diagonal"))
+        .select("key", F.col("item.doc_id").alias("item_id"), "start", "end", "item_start")
     )
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """A row per row of ``docs``: whether it is ``contaminated``, and what ``find_overlaps`` found."""
+    """For each row of ``docs``: if it is ``contaminated``, and what ``find_overlaps`` found."""
     overlap = F.struct("start", "end", "item_id", "item_start")
     found = (
         find_overlaps(docs, benchmark, **options)

@@ -1,7 +1,7 @@
 """HyperMinHash (Yu and Weber, 2020): MinHash in 16 bits per bucket.
 
-The top bits of a hash choose its bucket. Of the smallest remainder there, a register keeps the number
-of leading zeros, plus one, and the ten bits that follow the first 1. An empty bucket is 0.
+The top bits of a hash choose its bucket. Of the smallest remainder there, a register keeps the
+number of leading zeros, plus one, and the ten bits that follow the first 1. An empty bucket is 0.
 """
 
 import numpy as np
@@ -30,7 +30,7 @@ def sketch(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def band_width(similarity: float, miss_chance: float) -> int:
-    """The most registers per band with which so similar a pair is missed no more often than that."""
+    """The most registers per band that miss so similar a pair with at most that chance."""
     widths = range(1, BUCKETS + 1)
     safe = (n for n in widths if (1 - similarity**n) ** (BUCKETS // n) <= miss_chance)
     return max(safe, default=1)

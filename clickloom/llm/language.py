@@ -53,7 +53,8 @@ LONGEST_GRAM = 3
 # Bounds the broadcast, at 128 KiB for each machine.
 MAX_MACHINES = 2048
 
-# A tournament's name, which is a family or _TOP, leads to its candidates and the weights of its pairs.
+# A tournament's name, which is a family or _TOP, leads to its candidates and the weights of its
+# pairs.
 LanguageModel = dict[str, tuple[list[str], np.ndarray]]
 
 _TOP = ""
@@ -66,7 +67,7 @@ def _has_letter() -> Column:
 
 
 def _features(texts: pa.Array) -> _Features:
-    """Sparse unit vectors of the square roots of n-gram counts: slots, values and offsets per text."""
+    """Sparse unit vectors of the roots of n-gram counts: slots, values and offsets per text."""
     characters, offsets = folded_characters(texts, "LM")
     gap = LONGEST_GRAM - 1
     padded = np.insert(characters, np.repeat(offsets, gap), 0)
@@ -96,9 +97,10 @@ def _vectors(batches: Batches) -> Batches:
 def train_svm(
     features: _Features, signs: np.ndarray, cost: float, tolerance: float = 0.05
 ) -> np.ndarray:
-    """Weights that minimise the squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
+    """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
     slots, values, offsets = features
-    vectors = list(zip(*(np.split(part, offsets[1:-1]) for part in (slots.astype(np.intp), values))))
+    cuts = offsets[1:-1]
+    vectors = list(zip(np.split(slots.astype(np.intp), cuts), np.split(values, cuts)))
     weights, duals, ridge = np.zeros(1 << FEATURE_BITS), np.zeros(len(signs)), 0.5 / cost
     random, violation = np.random.default_rng(0), np.inf
     while violation > tolerance:
@@ -140,9 +142,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the languages of ``(doc_id, text, lang)``.
 
-    At most ``max_examples`` documents, chosen by a hash of their id, stand for each language and for
-    each side of a machine. Rows with a null language or without a letter are ignored, and repeated
-    rows count once.
+    At most ``max_examples`` documents, chosen by a hash of their id, stand for each language and
+    for each side of a machine. Rows with a null language or without a letter are ignored, and
+    repeated rows count once.
     """
     spark = docs.sparkSession
 
@@ -151,7 +153,8 @@ def fit_languages(
         slots, offsets = unpack(rows["slots"].combine_chunks(), np.uint16)
         values, _ = unpack(rows["values"].combine_chunks(), np.float32)
         weights = train_svm((slots, values, offsets), rows["sign"].to_numpy(), cost)
-        return rows.select(["tournament", "pair"])[:1].append_column("weights", [[weights.tobytes()]])
+        machine = rows.select(["tournament", "pair"]).slice(0, 1)
+        return machine.append_column("weights", [[weights.tobytes()]])
 
     usable = docs.select(doc_id(), F.col("lang").cast("string"), whole_text()).where(_has_letter())
     with scratch_scope():
@@ -164,7 +167,7 @@ def fit_languages(
         tournaments = _tournaments(languages, families)
         sizes = {name: len(each) * (len(each) - 1) // 2 for name, each in tournaments.items()}
         if sum(sizes.values()) > MAX_MACHINES:
-            raise ValueError("There are too many pairs to tell apart; put the languages in families.")
+            raise ValueError("Too many pairs to tell apart; put the languages in families.")
         model = {
             name: (tournaments[name], np.zeros((size, 1 << FEATURE_BITS), np.float32))
             for name, size in sizes.items()
@@ -173,10 +176,11 @@ def fit_languages(
             return model
         sides = pa.table(list(zip(*_sides(tournaments))), ["tournament", "pair", "sign", "lang"])
         side = Window.partitionBy("tournament", "pair", "sign")
+        shuffled = side.orderBy(F.hash("doc_id", "slots"), "lang")
         machines = (
             examples.join(spark.createDataFrame(sides), "lang")
             .repartition(4 * sum(sizes.values()), "tournament", "pair")
-            .withColumn("place", F.row_number().over(side.orderBy(F.hash("doc_id", "slots"), "lang")))
+            .withColumn("place", F.row_number().over(shuffled))
             .where(F.col("place") <= max_examples)
             .groupBy("tournament", "pair")
             .applyInArrow(train, "tournament string, pair long, weights binary")
@@ -235,4 +239,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select(doc_id(), whole_text()).withColumn("has_letter", _has_letter())
-    return texts.mapInArrow(partial(_identify, shared), "doc_id long, lang_pred string, score double")
+    return texts.mapInArrow(
+        partial(_identify, shared), "doc_id long, lang_pred string, score double"
+    )

@@ -152,8 +152,8 @@ def scan_licenses(
 
     A match has its ``start`` and exclusive ``end`` in words from 0, the template's ``name`` and
     ``label``, and a ``similarity``: one less the edits per word of the template. Case of A to Z and
-    ASCII punctuation are ignored. A match needs one intact run of ``gram_words`` words, and may gain
-    or lose up to ``max_shift`` words in one place. Words further than that from any intact run
+    ASCII punctuation are ignored. A match needs one intact run of ``gram_words`` words, and may
+    gain or lose up to ``max_shift`` words in one place. Words further than that from any intact run
     count as changed.
 
     * Null and empty texts have no words and no matches. Long texts are scanned whole.

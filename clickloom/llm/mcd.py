@@ -137,8 +137,8 @@ def _concentrate(
 ) -> DataFrame:
     """Estimate anew from the ``support`` share of the points that lie nearest.
 
-    The points are summed per band of distance instead of sorted, so a huge group needs no huge task.
-    The band in which the share is reached counts in proportion.
+    The points are summed per band of distance instead of sorted, so a huge group needs no huge
+    task. The band in which the share is reached counts in proportion.
     """
     band = F.floor(F.log2(squared_distance(dimensions) + 1 / _GRID) * _BANDS).alias("band")
     bands = salted_join(points, estimates, ["group"]).groupBy("group", "start", band)

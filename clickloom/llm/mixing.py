@@ -67,8 +67,8 @@ def _weight(recipe: Recipe, depth: int) -> Column:
 def _shared_out(children: DataFrame) -> DataFrame:
     """Share each parent's ``allowance`` among its children by ``weight``, up to their ``capacity``.
 
-    In order of capacity per weight, the children that run dry come first. The others split the rest,
-    rounded along their running total so that no token is lost.
+    In order of capacity per weight, the children that run dry come first. The others split the
+    rest, rounded along their running total so that no token is lost.
     """
     capacity, weight, allowance = F.col("capacity"), F.col("weight"), F.col("allowance")
     family = Window.partitionBy("parent")
@@ -124,8 +124,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, *, tokens: Column | None = None) -
     * A null language or source is a node like any other, and a null id is an id like any other.
     * Texts without tokens, null ones too, are never chosen. Long texts are taken whole, so a leaf
       may exceed its budget by less than one document.
-    * Repeated rows are chosen together, as one row with their ``copies`` and all their ``n_tokens``.
-      Ties in the order go to the smaller id. No rows give no rows.
+    * Repeated rows are chosen together, as one row with their ``copies`` and all their
+      ``n_tokens``. Ties in the order go to the smaller id. No rows give no rows.
     """
     if tokens is None:
         tokens = F.regexp_count(whole_text(), F.lit(SPACED_WORD))

@@ -93,7 +93,7 @@ def _leader_pairs(members: DataFrame, hot: list[int]) -> DataFrame:
 def _hopeful(
     members: DataFrame, sets: DataFrame, components: DataFrame, min_percent: int
 ) -> DataFrame:
-    """The members of crowded buckets that have enough shingles in ``common`` with any of the others.
+    """The members of crowded buckets that have enough shingles in ``common`` with the others.
 
     Shingles that only one of them holds are in no intersection, which rules out much-edited copies.
     """
@@ -137,7 +137,8 @@ def _remaining_pairs(hopeful: DataFrame, min_percent: int, hot: list[int]) -> Da
     entries = salted_join(entries, divided, ["bucket"], hot=hot).select(
         *entries.columns, "tiles", (F.col("component") != F.col("largest")).alias("outside")
     )
-    visitors = entries.where("outside").withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    visitors = entries.where("outside").withColumn("tile", every_tile)
     hosts = _as_other(entries.withColumn("tile", F.pmod("node", "tiles")))
     most_in_common = F.least("common", "other_common")
     conditions = [
@@ -164,8 +165,8 @@ def find_near_duplicates(
     Shingles are compared by 64-bit hashes. Each component is named after its smallest id, and that
     document is ``kept``. The bands miss a pair right at the threshold with at most ``miss_chance``.
 
-    * A text with fewer than ``shingle_words`` words is one shingle. Null, empty and blank texts have
-      none, and are linked with nothing. Long texts are compared whole.
+    * A text with fewer than ``shingle_words`` words is one shingle. Null, empty and blank texts
+      have none, and are linked with nothing. Long texts are compared whole.
     * A row with a null id is linked with nothing and kept. Repeated rows each get the same result.
       Different texts under one id are different documents, of which a component keeps just one.
     * No rows give no rows.
@@ -192,7 +193,8 @@ def find_near_duplicates(
         )
     )
 
-    # A set so small that one more element is too large a difference can only be linked to its equals.
+    # A set so small that one more element is too large a difference can only be linked to its
+    # equals.
     members, count, hot = _members(classes.where(100 * size >= min_percent * (size + 1)))
     wanted = broadcast_filter(members, F.col("node"), count)
     sets = materialize(

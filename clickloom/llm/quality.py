@@ -1,4 +1,4 @@
-"""Quality rules: reject the documents whose statistics are outliers for their language and source."""
+"""Quality rules: reject the documents that are outliers for their language and source."""
 
 from collections.abc import Callable
 

@@ -7,6 +7,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.llm.arc import convert_arc
 from clickloom.llm.decontamination import flag_contaminated
 from clickloom.llm.language import fit_languages, identify_languages
 from clickloom.llm.license_templates import KEY_PHRASES
@@ -43,10 +44,19 @@ def corpus_table(spark: SparkSession, source: str, table: str = "documents") ->
 
 
 def held_out() -> Column:
-    """Marks the fifth of the documents that no model learns from, so that it can be judged on them."""
+    """Marks the fifth of the documents that models are judged on, and never learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
 
 
+def archive_conversion(
+    spark: SparkSession, source: str, *, destination: str | None = None
+) -> DataFrame:
+    """Convert the ARC archives anywhere below a folder to WARC, and list every record."""
+    reader = spark.read.options(pathGlobFilter="*.{arc,arc.gz}", recursiveFileLookup=True)
+    archives = reader.load(source, "binaryFile").select("path")
+    return convert_arc(archives, output_path(spark, destination, "warc"))
+
+
 def license_scan(spark: SparkSession, source: str) -> DataFrame:
     """Label every document with the licenses that it names or quotes.
 
@@ -117,7 +127,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, source: str) -> DataFrame:
-    """Cut from every document the strings of 50 bytes that an earlier one has, and digest the rest."""
+    """Cut out all strings of 50 bytes that an earlier document has, and digest what is left."""
     return remove_repeats(corpus_table(spark, source), min_length=50).select(
         "doc_id",
         "n_bytes",
@@ -135,5 +145,5 @@ def language_predictions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the documents that chains of 85% similarity connect, and keep the first of each group."""
+    """Group the documents that chains of 85% similarity connect, and keep the first of each."""
     return find_near_duplicates(corpus_table(spark, source), min_percent=85).drop("key")

@@ -1,8 +1,9 @@
 """Suffix-array deduplication: remove every long string that an earlier document holds as well.
 
-Spark deals the passages that may be repeats into shards, such that equal strings meet (``anchors``).
-A task builds the Burrows-Wheeler transform of a block of shards and expands intervals on it up to the
-minimum length (``bwt``). Suffixes that are still together then begin with the same string.
+Spark deals the passages that may be repeats into shards, such that equal strings meet
+(``anchors``). A task builds the Burrows-Wheeler transform of a block of shards and expands
+intervals on it up to the minimum length (``bwt``). Suffixes that are still together then begin with
+the same string.
 
 A shard that is too large, as with a line that a third of the corpus has, is searched in parts. What
 comes first within its part is still in doubt, and is dealt out again by whole strings.
@@ -56,7 +57,7 @@ def _blocks(batches: Batches) -> Batches:
 
 
 def _later_windows(texts: pa.Array, doc_ids: np.ndarray, length: int) -> np.ndarray:
-    """For each byte of the texts, whether the ``length`` from there on are in an earlier document."""
+    """For each byte, whether the ``length`` from there on are in an earlier document."""
     data, offsets = unpack(texts)
     # 1 stands between the texts, and 0 after the last.
     symbols = np.insert(data.astype(np.uint16) + 2, offsets[1:], 1)
@@ -153,10 +154,10 @@ def remove_repeats(
 ) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for each row of ``(doc_id, text)``.
 
-    A byte of the UTF-8 text is removed if it lies in a string of ``min_length`` bytes that a document
-    with a smaller id holds too. The result is exact. ``spans`` are the longest removed runs, from
-    ``start`` to the exclusive ``end``. ``kept`` is binary, as a span may end within a character.
-    ``part_bytes`` only bounds memory: a task needs about a hundred times as much.
+    A byte of the UTF-8 text is removed if it lies in a string of ``min_length`` bytes that a
+    document with a smaller id holds too. The result is exact. ``spans`` are the longest removed
+    runs, from ``start`` to the exclusive ``end``. ``kept`` is binary, as a span may end within a
+    character. ``part_bytes`` only bounds memory: a task needs about a hundred times as much.
 
     * Null and empty texts have no bytes. Long texts are searched whole, and by many tasks.
     * Repeats within a document stay. Rows with the same id, repeated or not, each get a result and

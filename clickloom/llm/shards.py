@@ -1,8 +1,9 @@
 """Token shards in training order.
 
-The documents' tokens are laid end to end and cut into sequences of equal length. A keyed permutation
-gives each sequence its slot, the step at which training reads it, and each range of slots becomes a
-file of fixed stride. A trainer reads straight through, and resumes with a single seek.
+The documents' tokens are laid end to end and cut into sequences of equal length. A keyed
+permutation gives each sequence its slot, the step at which training reads it, and each range of
+slots becomes a file of fixed stride. A trainer reads straight through, and resumes with a single
+seek.
 """
 
 import json
@@ -78,9 +79,10 @@ def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
 
     They are numbered within each file first, so a huge group of copies doesn't meet in one task.
     """
-    in_earlier_files = F.sum("count").over(Window.partitionBy("key").orderBy("file")) - F.col("count")
-    files = rows.groupBy("key", "file").count().withColumn("earlier", in_earlier_files)
-    number = F.col("earlier") + F.row_number().over(Window.partitionBy("key", "file").orderBy("row"))
+    so_far = F.sum("count").over(Window.partitionBy("key").orderBy("file"))
+    files = rows.groupBy("key", "file").count().withColumn("earlier", so_far - F.col("count"))
+    in_file = Window.partitionBy("key", "file").orderBy("row")
+    number = F.col("earlier") + F.row_number().over(in_file)
     draw = F.xxhash64(F.lit(seed), "key", number).alias("draw")
     return rows.join(files, ["key", "file"]).select(*rows.columns, draw)
 
@@ -144,9 +146,9 @@ def write_training_shards(
 ) -> DataFrame:
     """Write ``(doc_id, text)`` as shards of token ids, and return their index: a row per sequence.
 
-    ``destination`` must not exist yet. It gets the shards, the index as Parquet and, last of all, the
-    manifest. ``vocabulary`` is the path of a ``.tiktoken`` file. Documents are packed in a seeded
-    order, so the files depend on ``seed`` but not on the order or partitioning of the input.
+    ``destination`` must not exist yet. It gets the shards, the index as Parquet and, last of all,
+    the manifest. ``vocabulary`` is the path of a ``.tiktoken`` file. Documents are packed in a
+    seeded order, so the files depend on ``seed`` but not on the order or partitioning of the input.
 
     * Each document ends with the end-of-text id, which also pads the last sequence. A null or empty
       text is just that id. A long text runs on over as many sequences as it needs.
@@ -175,7 +177,8 @@ def write_training_shards(
             end_of_text=end_of_text(ranks),
             seed=seed,
         )
-        pieces = staged.visit(placed.select("file", "row", "offset"), partial(_cut, layout), _PIECES)
+        offsets = placed.select("file", "row", "offset")
+        pieces = staged.visit(offsets, partial(_cut, layout), _PIECES)
         shard = F.expr(f"int(slot div {shard_sequences})")
         index = (
             pieces.repartitionById(max(1, layout.n_shards), shard)

@@ -118,7 +118,7 @@ def keep_promising(least: float, pairs: Batches) -> Batches:
 
 
 def keep_confirmed(min_percent: int, pairs: Batches) -> Batches:
-    """``(key, other_key)`` of the pairs whose full sets have ``min_percent`` of their union in common."""
+    """``(key, other_key)`` of the pairs whose full sets share ``min_percent`` of their union."""
     for batch in pairs:
         ours, our_offsets = unpack(batch["shingles"], np.uint64)
         theirs, their_offsets = unpack(batch["other_shingles"], np.uint64)

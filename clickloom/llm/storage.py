@@ -56,7 +56,8 @@ def _addressed_batches(path: str, file: pa.Scalar) -> Batches:
         stored = pq.ParquetFile(stream, buffer_size=1 << 20)
         for batch in stored.iter_batches(_BATCH_ROWS, use_threads=False):
             numbers = pa.array(np.arange(first, first + len(batch), dtype=np.int32))
-            yield batch.append_column("file", pa.repeat(file, len(batch))).append_column("row", numbers)
+            files = pa.repeat(file, len(batch))
+            yield batch.append_column("file", files).append_column("row", numbers)
             first += len(batch)
 
 
@@ -88,7 +89,7 @@ class StagedRows:
         self._tasks = 2 * max(1, len(stored.inputFiles()))
 
     def visit(self, notes: DataFrame, visitor: Visitor, schema: str) -> DataFrame:
-        """Call ``visitor`` with the batches of each file, and with the ``notes`` for that ``file``."""
+        """Call ``visitor`` with the batches of each file, and the ``notes`` for that ``file``."""
 
         def visit_file(key: tuple[pa.Scalar, ...], mail: Batches) -> Batches:
             table = pa.Table.from_batches(mail)
@@ -97,4 +98,5 @@ class StagedRows:
             yield from visitor(_addressed_batches(path, key[0]), own)
 
         mail = notes.unionByName(self._files, allowMissingColumns=True)
-        return mail.repartition(self._tasks, "file").groupBy("file").applyInArrow(visit_file, schema)
+        by_file = mail.repartition(self._tasks, "file").groupBy("file")
+        return by_file.applyInArrow(visit_file, schema)

@@ -59,7 +59,9 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             lengths = np.array([len(each) + 1 for each in ids])
             tokens = np.concatenate([part for each in ids for part in (each, ending)]).astype(dtype)
             packed = pack(tokens, offsets_of(lengths))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, "tokens": packed})
+            yield pa.record_batch(
+                {"doc_id": chunk["doc_id"], "n_tokens": lengths, "tokens": packed}
+            )
 
     texts = docs.select(doc_id(), whole_text())
     return texts.mapInArrow(encode, "doc_id long, n_tokens long, tokens binary")

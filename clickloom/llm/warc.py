@@ -37,7 +37,7 @@ def digest(content: bytes) -> str:
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
-    """The status line and headers of an HTTP response, and its payload. Other blocks are all payload."""
+    """The head of an HTTP response, and its payload. Other blocks are all payload."""
     if not block.startswith(b"HTTP/"):
         return b"", block
     blank = _BLANK_LINE.search(block)

@@ -38,7 +38,7 @@ def edited(text: str, places: Iterable[int], mark: object = "") -> str:
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Documents with many further columns of clashing names. Language and source may be left out."""
+    """Documents with further columns of clashing names. Language and source may be left out."""
     complete = [(*row, *("en", "web")[len(row) - 2 :]) for row in rows]
     docs = frame(spark, DOCUMENTS, complete).coalesce(3)
     return docs.withColumns({name: F.lit(f"own {name}") for name in CLASHING})

@@ -10,6 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from clickloom import cli
+from clickloom.llm.__main__ import JOBS
 from clickloom.llm.arc import REVISIT_PROFILE, UNKNOWN_DATE, convert_arc
 from clickloom.llm.warc import read_warc
 from tests.support import frame
@@ -81,7 +83,8 @@ def test_both_versions_convert_with_types_dates_digests_and_revisits(spark, tmp_
     assert [records[place].payload for place in (1, 3, 6)] == [b"", tricky, tricky]
     assert records[1].http_headers.encode("latin-1") == HEAD
     for row in index:
-        assert row.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{row.path}#{row.number}').urn}>"
+        name = f"{row.path}#{row.number}"
+        assert row.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
         content = Path(row.warc_path.removeprefix("file:")).read_bytes()[row.warc_offset :]
         assert row.record_id.encode() in zlib.decompressobj(31).decompress(content, 200)
 
@@ -114,6 +117,19 @@ def test_no_archives_give_no_records(spark, tmp_path):
 
 def test_the_reader_notices_a_changed_block(spark, tmp_path):
     file = tmp_path / "changed.warc"
-    file.write_bytes(b"WARC/1.1\r\nWARC-Block-Digest: sha1:AAAA\r\nContent-Length: 1\r\n\r\nx\r\n\r\n")
+    header = b"WARC/1.1\r\nWARC-Block-Digest: sha1:AAAA\r\nContent-Length: 1\r\n\r\n"
+    file.write_bytes(header + b"x\r\n\r\n")
     with pytest.raises(PythonException, match="is damaged"):
         read_warc(paths(spark, file)).collect()
+
+
+def test_the_command_line_converts_the_archives_of_a_folder(spark, tmp_path):
+    folder = tmp_path / "crawl 1999"
+    folder.mkdir()
+    (folder / "a.arc").write_bytes(opening(1) + record(1, "http://example.com/", HEAD))
+    (folder / "notes.txt").write_text("not an archive")
+    parser = cli.build_parser({job.__name__: job for job in JOBS})
+    arguments = ["archive_conversion", "--source", str(tmp_path), "--output", f"{tmp_path}/index"]
+    cli.run(spark, parser.parse_args(arguments))
+    types = [row.record_type for row in spark.read.parquet(f"{tmp_path}/index").collect()]
+    assert types == ["warcinfo", "response"]

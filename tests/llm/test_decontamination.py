@@ -16,7 +16,7 @@ def items(spark, rows):
 def test_any_two_substitutions_are_caught_and_no_three(spark, salting):
     item = prose("item", 13)
     cases = [places for count in range(4) for places in combinations(range(13), count)]
-    rows = [(n, f"{prose(n, 5)} {edited(item, each)} {prose(-n, 5)}") for n, each in enumerate(cases)]
+    rows = [(n, f"{prose(n, 5)} {edited(item, at)} {prose(-n, 5)}") for n, at in enumerate(cases)]
     found = find_overlaps(corpus(spark, rows), items(spark, [(7, item)]))
     expected = [(n, 7, 5, 18, 0) for n, places in enumerate(cases) if len(places) <= 2]
     assert_rows(found.select("key.doc_id", "item_id", "start", "end", "item_start"), expected)
@@ -52,7 +52,8 @@ def test_the_sample_is_flagged_where_it_quotes_an_item(spark, sample):
 def test_odd_rows(spark):
     item, short, unspaced = prose("item", 20), prose("short", 8), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     benchmark = [(1, item), (1, item), (None, short), (2, None), (3, ""), (4, "yes"), (5, unspaced)]
-    clean = [(1, None), (2, ""), (3, "yes"), (3, "yes"), (None, prose(1, 30)), (4, "no", None, None)]
+    clean = [(1, None), (2, ""), (3, "yes"), (3, "yes"), (None, prose(1, 30))]
+    clean.append((4, "no", None, None))
     leaked = [(4, item), (None, item), (5, f"{prose(5, 60_000)} {short}"), (6, f"问{unspaced}答")]
     docs = corpus(spark, clean + leaked + leaked[:1])
     kept = drop_contaminated(docs, items(spark, benchmark))
@@ -63,7 +64,8 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     text = prose("item", 20)
     assert flag_contaminated(corpus(spark, []), items(spark, [(1, text)])).count() == 0
-    assert_rows(flag_contaminated(corpus(spark, [(1, text)]), items(spark, [])), [(1, False, 0, ())])
+    flags = flag_contaminated(corpus(spark, [(1, text)]), items(spark, []))
+    assert_rows(flags, [(1, False, 0, ())])
 
 
 def test_masks_that_could_miss_an_overlap_are_refused(spark):

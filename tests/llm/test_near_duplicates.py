@@ -68,7 +68,8 @@ def test_crowds_and_chains_near_the_threshold_equal_brute_force(spark, salting,
 def test_odd_rows(spark):
     text, long = prose("text", 24), prose("long", 60_000)
     shorter = [" ".join(text.split()[:count]) for count in (21, 17)]
-    texts = [None, "", " \n", "A b", "a\tB", "a b c", "É", "é", text, *shorter, long, long + " more"]
+    texts = [None, "", " \n", "A b", "a\tB", "a b c", "É", "é"]
+    texts += [text, *shorter, long, long + " more"]
     rows = [*enumerate(texts), (4, texts[4]), (None, text)]
     expected = brute_force(texts, 85)
     assert [row[2] for row in expected] == [0, 1, 2, 3, 3, 5, 6, 7, 8, 8, 10, 11, 11]

@@ -63,7 +63,7 @@ def test_a_text_is_judged_among_its_peers(spark):
         1004: (str.upper, "rare language", None, False),
         1005: (str.lower, "rare language", None, True),
     }
-    rows += [(n, case(prose(n, 100)), lang, source) for n, (case, lang, source, _) in probes.items()]
+    rows += [(n, case(prose(n, 100)), *group) for n, (case, *group, _) in probes.items()]
     verdicts = by_id(judge_quality(corpus(spark, rows)))
     assert {n for n, row in verdicts.items() if not row.kept} == {
         n for n, (*_, kept) in probes.items() if not kept
