@@ -6,7 +6,7 @@ Each job is a command, and each of its keyword arguments is an option.
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -31,7 +31,7 @@ def _json_file(path: str) -> dict[str, str]:
 
 
 _OPTION_STYLES: dict[Any, dict[str, Any]] = {
-    bool: {"action": "store_true"},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int, "metavar": "N"},
     int | None: {"type": int, "metavar": "N"},
     float: {"type": float, "metavar": "X"},
@@ -55,8 +55,10 @@ _OPTION_HELP = {
     "model": "folder for the trained model",
     "cutoff": "first day that the model must not learn from",
     "store": "folder for the stream's tables and checkpoints; reuse it to resume",
-    "opening": "source of the blacklist and counters that a new store starts from",
+    "opening": "source of the blacklist, and of the counters that a new store starts from",
     "threshold": "number of clicks by one user on one ad that is too many",
+    "load": "name of this load; a later load of the same name replaces it",
+    "disorder_minutes": "how far a record may trail the newest one read and still be in turn",
     "zone": "time zone of the days",
     "follow": "keep running instead of ending when caught up",
     "interval_seconds": "time between batches",
@@ -93,7 +95,7 @@ def _values(function: Job | type[Pace], given: argparse.Namespace) -> dict[str,
     return values
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument(
         "--source", required=True, help="a folder, catalog:<database> or kafka://<brokers>/<topic>"
@@ -104,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="clickloom", description="Run an analytics job.")
     commands = parser.add_subparsers(title="jobs", metavar="<job>", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[common], help=description.splitlines()[0], description=description
@@ -124,6 +126,6 @@ def run(spark: SparkSession, given: argparse.Namespace) -> None:
             result.show(given.show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    given = build_parser(jobs).parse_args(arguments)
     run(open_session(given.job.__name__, hive=given.hive), given)

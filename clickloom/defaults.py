@@ -19,3 +19,6 @@ GUEST_USER = "1"
 
 # Models learn from the time before this day and are judged on the time from it on.
 HOLDOUT_START = "2019-04-01"
+
+# How far a record may trail the newest one read, as when one partition of the topic lags behind.
+DISORDER_MINUTES = 60

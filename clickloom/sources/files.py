@@ -17,6 +17,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = locate(spark, path)
+    return files.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, location = locate(spark, path)
     return files.getFileStatus(location).isFile()

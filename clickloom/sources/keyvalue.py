@@ -1,11 +1,12 @@
-"""Publishing results to a key-value store that speaks Redis commands."""
+"""Exchanging results with a key-value store that speaks Redis commands."""
 
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 Connect = Callable[[], Any]
@@ -33,6 +34,18 @@ def redis_at(url: str) -> Connect:
     return partial(redis.Redis.from_url, url)
 
 
+def set_members(spark: SparkSession, connect: Connect, key: str, name: str) -> DataFrame:
+    """The members of the set called ``key`` as the column ``name``, streamed through its cursor."""
+
+    def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with connect() as client:
+            members = client.sscan_iter(key, count=_COMMANDS_PER_REQUEST)
+            for reply in batched(members, _COMMANDS_PER_REQUEST):
+                yield pa.record_batch({name: pa.array(reply, pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(scan, f"{name} string")
+
+
 def publish(entries: DataFrame, connect: Connect) -> None:
     """Write ``entries`` from the executors, with one connection and few requests per task.
 

@@ -11,23 +11,31 @@ longer read.
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import reduce
+from itertools import batched
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickloom.sources.files import SharedFile
-from clickloom.sources.tables import no_rows, writer
+from clickloom.sources.tables import no_rows
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # So many folders of one size are folded into one, which keeps the number of folders logarithmic.
 FOLD_WIDTH = 16
 
+# A lookup of up to so many keys hands them to the Parquet reader, which then skips to their pages.
+MAX_SOUGHT_KEYS = 1_000
+
+_INDEXED_PAGE_ROWS = 128
+
+# Of a longer list of values, Parquet's page index is asked only for the range.
+_VALUES_PER_LIST = 10
+
 _VERSION = "_version"
 
 
@@ -62,9 +70,9 @@ def replace_groups(*keys: str) -> Transform:
     return combine
 
 
-def days_of(rows: DataFrame) -> list[date]:
-    """The different values of ``day``, as literals by which Spark can skip partitions."""
-    return rows.agg(F.collect_set("day")).first()[0]
+def _is_among(name: str, values: set) -> Column:
+    lists = batched(sorted(values - {None}), _VALUES_PER_LIST)
+    return reduce(or_, (F.col(name).isin(*each) for each in lists), F.lit(False))
 
 
 class _Part(NamedTuple):
@@ -74,7 +82,11 @@ class _Part(NamedTuple):
 
 
 class VersionedTable:
-    """A table that grows by numbered versions. Without ``combine`` their rows are appended."""
+    """A table that grows by numbered versions. Without ``combine`` their rows are appended.
+
+    Its files are sorted by the ``index`` columns and cut into small pages, so that looking up a few
+    keys reads a few pages, however large the table is.
+    """
 
     def __init__(
         self,
@@ -83,12 +95,14 @@ class VersionedTable:
         schema: str,
         combine: Transform | None = None,
         partition_by: Sequence[str] = (),
+        index: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._combine = combine
         self._partition_by = tuple(partition_by)
+        self._index = tuple(index)
         self._listing = SharedFile(spark, f"{path}/_versions.json")
         self._listeners: list[Callable[[DataFrame], None]] = []
 
@@ -129,18 +143,17 @@ class VersionedTable:
         return self._combined(self._parts()[-1:])
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``keys``, which holds some or all key columns.
-
-        Only the days that ``keys`` names are scanned, if the table is partitioned by them.
-        """
+        """The rows that agree with a row of ``keys``, which holds some or all key columns."""
 
         def narrow(rows: DataFrame) -> DataFrame:
-            if "day" in self._partition_by and "day" in keys.columns:
-                rows = rows.where(F.col("day").isin(days_of(keys)))
-            return rows.join(keys.distinct(), keys.columns, "left_semi")
+            return self._sought(rows, keys).join(keys.distinct(), keys.columns, "left_semi")
 
         return self._combined(self._parts(before), narrow)
 
+    def near(self, keys: DataFrame) -> DataFrame:
+        """What ``lookup`` gives and maybe more, for a caller who joins on the keys anyway."""
+        return self._combined(self._parts(), lambda rows: self._sought(rows, keys))
+
     def compact(self, reshape: Transform | None = None) -> None:
         """Rewrite the whole table into one folder, passing it through ``reshape`` if given."""
         if parts := self._parts():
@@ -162,6 +175,16 @@ class VersionedTable:
         parts = [_Part(**entry) for entry in json.loads(self._listing.read() or "[]")]
         return [part for part in parts if before is None or part.version < before]
 
+    def _sought(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Narrow a scan to the partitions that ``keys`` names, and for few keys to their pages."""
+        for columns in (self._partition_by + self._index, self._partition_by):
+            if named := [name for name in columns if name in keys.columns]:
+                found = keys.select(named).distinct().limit(MAX_SOUGHT_KEYS + 1).collect()
+                if len(found) <= MAX_SOUGHT_KEYS:
+                    wanted = (_is_among(name, {row[name] for row in found}) for name in named)
+                    return reduce(DataFrame.where, wanted, rows)
+        return rows
+
     def _combined(self, parts: list[_Part], narrow: Transform | None = None) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
@@ -178,7 +201,13 @@ class VersionedTable:
     def _store(self, rows: DataFrame, version: int, folds: int) -> _Part:
         part = _Part(version, folds, f"part={version}-{uuid.uuid4().hex}")
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer(typed, *self._partition_by).parquet(f"{self.path}/{part.folder}")
+        if self._partition_by:
+            typed = typed.hint("rebalance", *self._partition_by)
+        output = typed.write
+        if self._index:
+            ordered = typed.sortWithinPartitions(*self._partition_by, *self._index)
+            output = ordered.write.option("parquet.page.row.count.limit", _INDEXED_PAGE_ROWS)
+        output.partitionBy(*self._partition_by).parquet(f"{self.path}/{part.folder}")
         return part
 
     def _swap(self, old: list[_Part], new: _Part) -> None:

@@ -68,6 +68,19 @@ def stream_table(
     return reader.schema(SCHEMAS[table]).parquet(path)
 
 
+def stored_part(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """What a stream of ``table`` finds stored now, with each row's ``file`` and ``modified_at``."""
+    if source.startswith(TOPIC_PREFIX):
+        nothing = no_rows(spark, SCHEMAS[table])
+        return nothing.selectExpr("*", "string(null) AS file", "timestamp(null) AS modified_at")
+    if source.startswith(CATALOG_PREFIX):
+        rows = spark.table(qualified_name(source.removeprefix(CATALOG_PREFIX), table))
+    else:
+        rows = spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
+    origin = ["_metadata.file_path AS file", "_metadata.file_modification_time AS modified_at"]
+    return rows.selectExpr("*", *origin)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

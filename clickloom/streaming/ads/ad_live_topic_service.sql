@@ -5,4 +5,7 @@ SELECT 'heavy_clickers', user_id, NULL FROM ad_heavy_clicker_blacklist
 UNION ALL
 SELECT 'date:user:ad:clickcount', counter_key, click_count FROM ad_guard_counters
 UNION ALL
+SELECT 'date:user:ad:clickcount', counter_key, click_count
+FROM ad_click_counter ANTI JOIN ad_guard_counters USING (counter_key)
+UNION ALL
 SELECT 'date:area:city:ads', store_key, click_count FROM ad_daily_city_totals

@@ -1,9 +1,8 @@
-"""The common front of the ad-click jobs: parsing, rejects and state that expires."""
+"""The common front of the ad-click jobs: parsing and rejects."""
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.operators.ad_clicks import parse_clicks, rejected_lines
@@ -17,9 +16,6 @@ CLICK_SCHEMA = (
     "area string, city string, user_id string, ad_id string"
 )
 
-# How far a record may trail the newest one read, as when one partition of the topic lags behind.
-ARRIVAL_DISORDER = "1 hour"
-
 
 class ClickJob(StreamJob):
     """A job over the parsed click log, with days in ``zone``. Other lines go to ``rejects``."""
@@ -52,20 +48,3 @@ def opening_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     if source.startswith(TOPIC_PREFIX):
         return no_rows(spark, SCHEMAS[table])
     return read_table(spark, source, table)
-
-
-def expiring(clicks: DataFrame, keep: Column, expires_at: Column) -> DataFrame:
-    """The clicks to ``keep``, with ``expires_at``: state grouped by it goes once arrivals pass it.
-
-    Click times can't drive a watermark, because a single one stamped in the future would expire
-    everything. Of several watermarks Spark follows the lowest, so a second one on the arrival time,
-    on a branch that lets no rows through, holds the first back.
-    """
-    arrivals = (
-        clicks.select(F.col("received_at").alias("expires_at"))
-        .withWatermark("expires_at", ARRIVAL_DISORDER)
-        .where(F.col("expires_at").isNull())
-    )
-    stamped = clicks.where(keep).withColumn("expires_at", expires_at)
-    watermarked = stamped.withWatermark("expires_at", "0 seconds")
-    return watermarked.unionByName(arrivals, allowMissingColumns=True)

@@ -1,8 +1,9 @@
 """A guard whose bans lapse, with a history of the bans and of what they blocked.
 
-Clicks are judged one by one in order of arrival, and records must come in that order. A banned
-user's click is blocked. Any other adds to its counter per day, user and ad, and starts a ban if
-that counter is then at the threshold. Counters never reset.
+Clicks are judged one by one in order of arrival. A banned user's click is blocked. Any other adds
+to its counter per day, user and ad, and starts a ban if that counter is then at the threshold.
+Counters never reset. A record that is read after a later one is judged then, and reported as a
+straggler.
 
 When a user's next ban starts depends on when the last one ended. Instead of walking through each
 user's clicks in one task, a batch makes passes that each find the next ban of all users at once. A
@@ -14,36 +15,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.defaults import BAN_THRESHOLD
-from clickloom.functions.times import HOUR, slot
+from clickloom.functions.times import HOUR, MINUTE, slot
 from clickloom.operators.ad_clicks import COUNTER_KEYS, count_clicks
 from clickloom.operators.joins import salted_join
 from clickloom.operators.ranking import top_per_group
 from clickloom.sources.stores import add_up
-from clickloom.streaming.ads.base import ClickJob
+from clickloom.streaming.ads.ordered import OrderedClickJob
 from clickloom.streaming.job import CATCH_UP, Pace, each_batch
 from clickloom.workspace import cached, materialize_measured
 
 _BAN = ("record_id", "user_id", "ad_id", "banned_at", "expires_at")
 _ARRIVAL = ("received_at", "record_id")
 _MICROS = 1_000_000
+_SLOT_SECONDS = 5 * MINUTE
 
 
 def _with_blocking_ban(clicks: DataFrame, bans: DataFrame) -> DataFrame:
-    """Add the ``ban`` that blocks each click, if any. They meet on user and hour of arrival."""
-    first, last = (slot(F.unix_seconds(time), HOUR) for time in ("banned_at", "expires_at"))
-    hour = F.explode(F.sequence(first, last)).alias("hour")
-    hours = bans.select(F.struct(*_BAN).alias("ban"), hour)
+    """Add the ``ban`` that blocks each click, if any. They meet on user and slot of arrival."""
+    ends = (slot(F.unix_seconds(time), _SLOT_SECONDS) for time in ("banned_at", "expires_at"))
+    slots = bans.select(F.struct(*_BAN).alias("ban"), F.explode(F.sequence(*ends)).alias("slot"))
     start = F.struct(F.col("ban.banned_at").alias("received_at"), "ban.record_id")
     blocks = (
         (F.col("user_id") == F.col("ban.user_id"))
-        & (slot(F.unix_seconds("received_at"), HOUR) == F.col("hour"))
+        & (slot(F.unix_seconds("received_at"), _SLOT_SECONDS) == F.col("slot"))
         & (F.struct(*_ARRIVAL) > start)
         & (F.col("received_at") < F.col("ban.expires_at"))
     )
-    return clicks.join(hours, blocks, "left").drop("hour")
+    return clicks.join(slots, blocks, "left").drop("slot")
 
 
-class ExpiringBans(ClickJob):
+class ExpiringBans(OrderedClickJob):
     """Keeps the history of ``bans`` and the ``counters`` of the clicks that weren't blocked."""
 
     def __init__(
@@ -71,17 +72,21 @@ class ExpiringBans(ClickJob):
             "day date, user_id string, ad_id string, click_count long",
             add_up(*COUNTER_KEYS),
             partition_by=["day"],
+            index=["user_id"],
         )
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"bans": each_batch(clicks.select(*COUNTER_KEYS, *_ARRIVAL), self._guard)}
+        return {"bans": each_batch(clicks, self._guard)}
 
     def result(self) -> DataFrame:
         return self.bans.read().drop("issued")
 
-    def _guard(self, version: int, clicks: DataFrame) -> None:
-        clicks = cached(clicks)
-        batch_start = clicks.agg(F.min("received_at")).scalar()
+    def _guard(self, version: int, batch: DataFrame) -> None:
+        clicks = cached(batch.select(*COUNTER_KEYS, *_ARRIVAL))
+        arrival = F.unix_micros("received_at")
+        first, last = clicks.agg(F.min(arrival), F.max(arrival)).first()
+        self.note_progress(version, batch, arrival, first, last)
+        batch_start = F.timestamp_micros(F.lit(first).cast("long"))
         standing = self.bans.read(before=version).where(F.col("expires_at") > batch_start)
         bans = standing.select(*_BAN, F.lit(0).alias("issued"))
         unblocked = _with_blocking_ban(clicks, bans).where(F.col("ban").isNull()).drop("ban")

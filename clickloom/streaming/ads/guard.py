@@ -7,27 +7,43 @@ version to them.
 Bans take effect on a fixed beat of ticks of arrival time: the tick in which a user crosses the
 threshold counts in full, and all later ones are blocked. A user's ban depends on their own clicks
 only, so a running sum finds it. A backlog of weeks is thus a single micro-batch, and ends exactly
-as if the job had run live all along. Records must come in their order of arrival.
+as if the job had run live all along. A record that is read after a later tick is judged by the
+bans as they stand then, and is reported as a straggler.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.defaults import BAN_THRESHOLD, BATCH_SECONDS
 from clickloom.functions.labels import counter_key
-from clickloom.functions.times import leading_date, slot
+from clickloom.functions.times import slot
 from clickloom.operators.ad_clicks import CITY_KEYS, COUNTER_KEYS, count_clicks
 from clickloom.operators.joins import salted_join
 from clickloom.sources.schemas import BLACKLIST, CLICK_COUNTERS
-from clickloom.sources.stores import VersionedTable, add_up, days_of, keep_latest
-from clickloom.streaming.ads.base import ClickJob, opening_table
+from clickloom.sources.stores import VersionedTable, add_up, keep_latest
+from clickloom.sources.topic import TOPIC_PREFIX
+from clickloom.streaming.ads.base import opening_table
+from clickloom.streaming.ads.ordered import OrderedClickJob
 from clickloom.streaming.ads.totals import CITY_TOTAL_SCHEMA
 from clickloom.streaming.job import CATCH_UP, Pace, each_batch
-from clickloom.workspace import cached
+from clickloom.workspace import cached, materialize
+
+
+def in_force(entries: DataFrame) -> DataFrame:
+    """The entries of a guard's blacklist that haven't been lifted."""
+    return entries.where(~F.col("lifted").eqNullSafe(True)).drop("lifted")
+
 
+def _unblocked(ticks: DataFrame, bans: DataFrame) -> DataFrame:
+    checked = salted_join(ticks, bans.withColumn("banned", F.lit(True)), ["user_id"], "left")
+    in_time = F.col("tick") <= F.unix_seconds("listed_at")
+    return checked.where(F.col("banned").isNull() | in_time).select(*ticks.columns)
 
-class ClickGuard(ClickJob):
+
+class ClickGuard(OrderedClickJob):
     """Keeps the ``blacklist`` and the ``counters`` of admitted clicks per day, user and ad."""
 
     # Columns besides the counter's key by which the admitted clicks are told apart.
@@ -44,47 +60,61 @@ class ClickGuard(ClickJob):
         super().__init__(spark, store, zone)
         self.threshold = threshold
         self.tick_seconds = tick_seconds
-        self.blacklist = self.table("blacklist", "user_id string, listed_at timestamp")
+        self.blacklist = self.table(
+            "blacklist",
+            "user_id string, listed_at timestamp, lifted boolean",
+            keep_latest("user_id"),
+        )
         self.opening_counters = self.table(
-            "opening_counters",
-            "day date, counter_key string, click_count long",
-            partition_by=["day"],
+            "opening_counters", "counter_key string, click_count long", index=["counter_key"]
         )
         self.counters = self.table(
             "counters",
             "day date, user_id string, ad_id string, click_count long",
             keep_latest(*COUNTER_KEYS),
             partition_by=["day"],
+            index=["user_id"],
         )
+        self._outside_list: Callable[[], DataFrame] | None = None
+        self._outside_has_own_bans = False
 
     def open_from(self, source: str) -> "ClickGuard":
-        """Start a new store from the blacklist and counters of ``source``."""
+        """Start a new store from the counters of ``source``, and heed its blacklist from now on."""
         listed = opening_table(self.spark, source, BLACKLIST)
-        self.blacklist.seed(listed.withColumn("listed_at", F.lit(None)))
-        counters = opening_table(self.spark, source, CLICK_COUNTERS)
-        self.opening_counters.seed(counters.withColumn("day", leading_date("counter_key")))
+        self.blacklist.seed(listed.withColumns({"listed_at": F.lit(None), "lifted": F.lit(False)}))
+        self.opening_counters.seed(opening_table(self.spark, source, CLICK_COUNTERS))
+        if not source.startswith(TOPIC_PREFIX):
+            self.heed(lambda: opening_table(self.spark, source, BLACKLIST))
         return self
 
+    def heed(self, outside_list: Callable[[], DataFrame], *, has_own_bans: bool = False) -> None:
+        """Before each batch, ban the users who were put on a list and free those taken off it.
+
+        The guard's own bans can be lifted that way only if they are published to the list as well.
+        """
+        self._outside_list, self._outside_has_own_bans = outside_list, has_own_bans
+
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        beat = slot(F.unix_seconds("received_at"), self.tick_seconds)
-        tick = F.timestamp_seconds(beat * self.tick_seconds).alias("tick")
-        ticked = clicks.select(*COUNTER_KEYS, *self.details, tick)
-        return {"guard": each_batch(ticked, self._guard)}
+        tick = slot(F.unix_seconds("received_at"), self.tick_seconds) * self.tick_seconds
+        return {"guard": each_batch(clicks.withColumn("tick", tick), self._guard)}
 
     def result(self) -> DataFrame:
-        """The blacklist. ``listed_at`` is the tick of the ban, and null for opening entries."""
-        return self.settled(self.blacklist)
+        """The blacklist. ``listed_at`` is the tick of the ban, and null for outside entries."""
+        return in_force(self.settled(self.blacklist))
 
     def grown_counters(self) -> DataFrame:
         """The counters that have admitted a click, their opening values included."""
         key = counter_key().alias("counter_key")
         return self.counters.read().select(*COUNTER_KEYS, key, "click_count")
 
+    def untouched_counters(self) -> DataFrame:
+        """The opening counters that no click has been added to."""
+        return self.opening_counters.read().join(self.grown_counters(), "counter_key", "left_anti")
+
     def all_counters(self) -> DataFrame:
-        """Every counter by its key, also the opening ones that no click has touched."""
+        """Every counter by its key."""
         grown = self.grown_counters().select("counter_key", "click_count")
-        untouched = self.opening_counters.read().join(grown, "counter_key", "left_anti")
-        return grown.unionByName(untouched.drop("day"))
+        return grown.unionByName(self.untouched_counters())
 
     def settled(self, table: VersionedTable) -> DataFrame:
         """``table`` as of the last batch that reached all tables; the counters are written last."""
@@ -97,28 +127,54 @@ class ClickGuard(ClickJob):
 
     def _guard(self, version: int, clicks: DataFrame) -> None:
         # A row per tick, not per click, keeps the busiest counter's rows few enough for one task.
-        counts = cached(count_clicks(clicks, *clicks.columns))
+        counts = cached(count_clicks(clicks, *COUNTER_KEYS, *self.details, "tick"))
+        tick = F.col("tick")
+        self.note_progress(version, clicks, tick, *counts.agg(F.min(tick), F.max(tick)).first())
+
+        entries = self._entries_before(version)
+        known = in_force(entries.drop("changed"))
         so_far = F.sum("click_count").over(Window.partitionBy(*COUNTER_KEYS).orderBy("tick"))
-        ticks = self._with_counted(version, counts)
+        ticks = self._with_counted(version, counts, _unblocked(counts, known))
         ticks = cached(ticks.withColumn("crosses", F.col("counted") + so_far >= self.threshold))
 
-        known = self.blacklist.read(before=version)
-        crossings = ticks.where("crosses").groupBy("user_id").agg(F.min("tick").alias("listed_at"))
-        listed = self.blacklist.write(version, crossings.join(known, "user_id", "left_anti"))
-
-        bans = known.unionByName(listed).withColumn("banned", F.lit(True))
-        checked = salted_join(ticks, bans, ["user_id"], "left")
-        in_time = F.col("tick") <= F.col("listed_at")
-        self.admit(version, checked.where(F.col("banned").isNull() | in_time))
+        listed_at = F.timestamp_seconds(F.min(tick)).alias("listed_at")
+        crossings = ticks.where("crosses").groupBy("user_id").agg(listed_at)
+        new = crossings.join(known, "user_id", "left_anti").withColumn("lifted", F.lit(False))
+        # A user who is freed and at once crosses the threshold again stays banned.
+        changes = (
+            new.unionByName(entries.where("changed").drop("changed"))
+            .groupBy("user_id")
+            .agg(F.max("listed_at").alias("listed_at"), F.min("lifted").alias("lifted"))
+        )
+        self.admit(version, _unblocked(ticks, in_force(self.blacklist.write(version, changes))))
+
+    def _entries_before(self, version: int) -> DataFrame:
+        """The blacklist as a batch finds it, with what was ``changed`` from outside."""
+        stored = in_force(self.blacklist.read(before=version))
+        if self._outside_list is None:
+            return stored.withColumns({"lifted": F.lit(False), "changed": F.lit(False)})
+        if self.blacklist.latest_version() == version:
+            # A replay goes by the bans that its first attempt stored, whatever has changed since.
+            return self.blacklist.read().withColumn("changed", F.lit(False))
+        outside = self._outside_list().select("user_id", F.lit(True).alias("is_listed"))
+        both = stored.withColumn("was_listed", F.lit(True)).unionByName(outside, True)
+        was, now = (F.count(name) > 0 for name in ("was_listed", "is_listed"))
+        lifted = was & ~now & (F.max("listed_at").isNull() | F.lit(self._outside_has_own_bans))
+        return materialize(
+            both.groupBy("user_id").agg(
+                F.when(~lifted, F.max("listed_at")).alias("listed_at"),
+                lifted.alias("lifted"),
+                (lifted | ~was).alias("changed"),
+            )
+        )
 
-    def _with_counted(self, version: int, ticks: DataFrame) -> DataFrame:
-        """Add what each row's counter had ``counted`` before this batch."""
-        stored = self.counters.lookup(ticks.select(*COUNTER_KEYS), before=version)
-        opening = self.opening_counters.read().where(F.col("day").isin(days_of(ticks)))
-        opening = opening.select("counter_key", F.col("click_count").alias("opening"))
+    def _with_counted(self, version: int, keys: DataFrame, ticks: DataFrame) -> DataFrame:
+        """Add what each row's counter, one of ``keys``, had ``counted`` before this batch."""
+        stored = self.counters.lookup(keys.select(*COUNTER_KEYS), before=version)
+        opening = self.opening_counters.near(keys.select(counter_key().alias("counter_key")))
         return (
             ticks.withColumn("counter_key", counter_key())
-            .join(opening, "counter_key", "left")
+            .join(opening.withColumnRenamed("click_count", "opening"), "counter_key", "left")
             .join(stored.withColumnRenamed("click_count", "stored"), list(COUNTER_KEYS), "left")
             .select(*ticks.columns, F.coalesce("stored", "opening", F.lit(0)).alias("counted"))
         )

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.functions.times import HOUR_MS
-from clickloom.streaming.ads.base import CLICK_SCHEMA, ClickJob, expiring
-from clickloom.streaming.job import CATCH_UP, Pace, write_changes
+from clickloom.defaults import DISORDER_MINUTES
+from clickloom.functions.times import HOUR_MS, slot
+from clickloom.streaming.ads.base import CLICK_SCHEMA, ClickJob
+from clickloom.streaming.ads.ordered import OrderedClickJob
+from clickloom.streaming.job import CATCH_UP, Pace
 
 COPY_HORIZON_HOURS = 72
 
+# So many neighbouring records share a file. A small batch thus writes one file per day that it
+# touches, and a backlog at most the second number.
+_RECORDS_PER_FILE = 1 << 20
+_MAX_FILES_PER_DAY = 64
+
 
 class ClickIngest(ClickJob):
     """Appends every click to a table that is partitioned by the day of the click."""
@@ -19,52 +26,62 @@ class ClickIngest(ClickJob):
         self.clicks = self.append_table("clicks", CLICK_SCHEMA, ["day"])
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"clicks": self.clicks.writer(clicks)}
+        file = F.pmod(F.xxhash64(slot("record_id", _RECORDS_PER_FILE)), F.lit(_MAX_FILES_PER_DAY))
+        return {"clicks": self.clicks.writer(clicks, spread=file)}
 
     def result(self) -> DataFrame:
         return self.clicks.read()
 
 
-class ClickDeduplication(ClickJob):
-    """Passes on the first copy of each click. Records must come in their order of arrival.
+def _first_copies(clicks: DataFrame) -> DataFrame:
+    # Unlike dropDuplicates, an aggregate picks the earliest copy, and folds a flood of copies
+    # before the shuffle. It reports a click with every further copy, but only the first time
+    # do all copies so far share one batch time.
+    return (
+        clicks.withColumn("batch_time", F.current_timestamp())
+        .groupBy("expires_at", "click_time", "day", "area", "city", "user_id", "ad_id")
+        .agg(
+            F.min(F.struct("received_at", "record_id")).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+    )
+
+
+class ClickDeduplication(OrderedClickJob):
+    """Passes on the first copy of each click.
 
     A click that arrives more than ``horizon_hours`` after its own time goes to ``set_aside``. So no
-    copy can follow after that, and the click is forgotten.
+    copy can follow after that, and ``disorder_minutes`` later the click is forgotten. A record that
+    the broker had in time but that is read later still can't be judged, and goes to ``stragglers``.
     """
 
     def __init__(
-        self, spark: SparkSession, store: str | None = None, horizon_hours: int = COPY_HORIZON_HOURS
+        self,
+        spark: SparkSession,
+        store: str | None = None,
+        horizon_hours: int = COPY_HORIZON_HOURS,
+        disorder_minutes: int = DISORDER_MINUTES,
     ):
         super().__init__(spark, store)
         self.horizon_hours = horizon_hours
+        self.disorder_minutes = disorder_minutes
         self.clicks = self.table("clicks", CLICK_SCHEMA)
         self.set_aside = self.append_table("set_aside", CLICK_SCHEMA)
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
         deadline = F.timestamp_millis(F.col("millis") + self.horizon_hours * HOUR_MS)
         in_time = F.col("received_at") <= deadline
-        # Unlike dropDuplicates, an aggregate picks the earliest copy, and folds a flood of copies
-        # before the shuffle. It reports a click with every further copy, but only the first time
-        # do all copies so far share one batch time.
-        firsts = (
-            expiring(clicks, in_time, deadline)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("expires_at", "click_time", "day", "area", "city", "user_id", "ad_id")
-            .agg(
-                F.min(F.struct("received_at", "record_id")).alias("first"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .where("is_new")
-            .select("first.*", "*")
+        firsts = self.with_expiring_state(
+            clicks, in_time, deadline, self.disorder_minutes, _first_copies, self._pass_on
         )
-        return {
-            "clicks": write_changes(firsts, self.clicks),
-            "set_aside": self.set_aside.writer(clicks.where(~in_time)),
-        }
+        return {"clicks": firsts, "set_aside": self.set_aside.writer(clicks.where(~in_time))}
 
     def result(self) -> DataFrame:
         return self.clicks.read().drop("day")
 
+    def _pass_on(self, version: int, changed: DataFrame) -> None:
+        self.clicks.write(version, changed.where("is_new").select("first.*", "*"))
+
 
 def ad_clicks_ingest(
     spark: SparkSession,
@@ -84,7 +101,8 @@ def ad_clicks_dedup_stream(
     *,
     store: str | None = None,
     horizon_hours: int = COPY_HORIZON_HOURS,
+    disorder_minutes: int = DISORDER_MINUTES,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Remove resent copies from the ad-click stream: clicks equal in time, place, user and ad."""
-    return ClickDeduplication(spark, store, horizon_hours).run_on(source, pace)
+    return ClickDeduplication(spark, store, horizon_hours, disorder_minutes).run_on(source, pace)

@@ -40,6 +40,7 @@ class ClickRuns(ClickJob):
             "last_day date, user_id string, first long, last long, ad_id string, clicks long",
             add_up("last_day", *_RUN, "ad_id"),
             partition_by=["last_day"],
+            index=["user_id"],
         )
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
@@ -97,7 +98,9 @@ class ClickRuns(ClickJob):
         year = F.year(day_of(F.timestamp_millis("first")))
         periods = fresh.groupBy(year).agg(F.min("first"), F.max("last")).collect()
         in_reach = (
-            (F.col("last") >= first - self.gap) & (F.col("first") <= last + self.gap)
+            (F.col("last_day") >= day_of(F.timestamp_millis(F.lit(first - self.gap))))
+            & (F.col("last") >= first - self.gap)
+            & (F.col("first") <= last + self.gap)
             for _, first, last in periods
         )
         stored = self.runs.lookup(fresh.select("user_id"), before=version)

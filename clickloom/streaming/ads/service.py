@@ -1,17 +1,29 @@
 """The guard, the watch list and the city totals as one service."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.defaults import BAN_THRESHOLD, BATCH_SECONDS, HEAVY_CLICKER_THRESHOLD
 from clickloom.functions.labels import city_total_key, counter_key
-from clickloom.sources.keyvalue import Connect, hash_entries, publish, redis_at, set_entries
-from clickloom.sources.schemas import CLICK_LOG
+from clickloom.sources.files import SharedFile
+from clickloom.sources.keyvalue import (
+    Connect,
+    hash_entries,
+    publish,
+    redis_at,
+    set_entries,
+    set_members,
+)
+from clickloom.sources.schemas import BLACKLIST, CLICK_LOG
 from clickloom.sources.stores import Transform, VersionedTable
 from clickloom.sources.tables import stream_table
-from clickloom.streaming.ads.guard import ClickGuard
+from clickloom.sources.topic import TOPIC_PREFIX
+from clickloom.streaming.ads.base import opening_table
+from clickloom.streaming.ads.guard import ClickGuard, in_force
 from clickloom.streaming.ads.totals import CityTotals
 from clickloom.streaming.ads.watch import HeavyClickerWatch
 from clickloom.streaming.job import CATCH_UP, Pace, await_together, start_together
@@ -24,11 +36,16 @@ COUNTERS_KEY = "date:user:ad:clickcount"
 CITY_TOTALS_KEY = "date:area:city:ads"
 
 
+def _newly_listed(watch_list: DataFrame) -> DataFrame:
+    return watch_list.where("newly_listed").select("user_id")
+
+
 class AdService:
     """Three jobs side by side. Each has its own offsets, so each sees every record.
 
     The watch list has a lower threshold than the guard and is published apart from the blacklist,
-    so that who is blocked doesn't depend on which job is ahead.
+    so that who is blocked doesn't depend on which job is ahead. With ``ban_watched`` its users go
+    on the blacklist too, and the guard blocks them from its next batch.
     """
 
     def __init__(
@@ -39,7 +56,10 @@ class AdService:
         ban_threshold: int = BAN_THRESHOLD,
         watch_threshold: int = HEAVY_CLICKER_THRESHOLD,
         tick_seconds: int = BATCH_SECONDS,
+        ban_watched: bool = False,
     ):
+        self.spark = spark
+        self.ban_watched = ban_watched
         store = store or fresh_folder(spark, type(self).__name__)
         self.guard = ClickGuard(spark, f"{store}/guard", zone, ban_threshold, tick_seconds)
         self.watch = HeavyClickerWatch(spark, f"{store}/watch", zone, watch_threshold)
@@ -51,10 +71,23 @@ class AdService:
         """Start a new store from the blacklist and counters of ``source``."""
         self.guard.open_from(source)
         self.watch.open_from(source)
+        if self.ban_watched:
+            listed = partial(opening_table, self.spark, source, BLACKLIST)
+            self.guard.heed(lambda: listed().union(_newly_listed(self.watch.result())))
 
     def publish_to(self, connect: Connect) -> None:
-        """Bring a key-value store up to date, and from now on send it what each batch changes."""
-        publish(self.entries(), connect)
+        """Bring a key-value store up to date, and from now on send it what each batch changes.
+
+        Its blacklist is then the one that counts: bans and unbans made there apply from the guard's
+        next batch. So a restart restores that list only if the key-value store has lost it.
+        """
+        listed = partial(set_members, self.spark, connect, BLACKLIST_KEY, "user_id")
+        entries, opened = self.entries(), SharedFile(self.spark, f"{self.guard.store}/published")
+        if opened.read() and not listed().isEmpty():
+            entries = entries.where(F.col("key") != BLACKLIST_KEY)
+        publish(entries, connect)
+        opened.replace(BLACKLIST_KEY)
+        self.guard.heed(listed, has_own_bans=True)
         for table, as_entries in self._published():
             table.subscribe(lambda rows, as_entries=as_entries: publish(as_entries(rows), connect))
 
@@ -66,16 +99,21 @@ class AdService:
     def entries(self) -> DataFrame:
         """Everything that the service publishes, as ``(key, field, value)``."""
         tables = (as_entries(table.read()) for table, as_entries in self._published())
-        return reduce(DataFrame.unionByName, tables)
+        opening = self.guard.untouched_counters()
+        untouched = hash_entries(opening, COUNTERS_KEY, F.col("counter_key"), "click_count")
+        entries = reduce(DataFrame.unionByName, tables, untouched)
+        return entries.distinct() if self.ban_watched else entries
 
     def _published(self) -> list[tuple[VersionedTable, Transform]]:
         users = partial(set_entries, member="user_id")
         counts = partial(hash_entries, value="click_count")
+        watched = (self.watch.blacklist, lambda rows: users(_newly_listed(rows), BLACKLIST_KEY))
         return [
-            (self.guard.blacklist, partial(users, key=BLACKLIST_KEY)),
+            (self.guard.blacklist, lambda rows: users(in_force(rows), BLACKLIST_KEY)),
             (self.watch.blacklist, partial(users, key=WATCH_LIST_KEY)),
             (self.guard.counters, partial(counts, key=COUNTERS_KEY, field=counter_key())),
             (self.totals.totals, partial(counts, key=CITY_TOTALS_KEY, field=city_total_key())),
+            *([watched] if self.ban_watched else []),
         ]
 
 
@@ -88,17 +126,24 @@ def ad_live_topic_service(
     redis_url: str | None = None,
     ban_threshold: int = BAN_THRESHOLD,
     watch_threshold: int = HEAVY_CLICKER_THRESHOLD,
+    ban_watched: bool = False,
     zone: str = "UTC",
+    until_caught_up: bool = False,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Run the guard, the watch list and the city totals side by side, publishing every batch.
 
-    Live, ``source`` is a topic, ``pace`` follows it, and results go to the key-value store at
-    ``redis_url``. Returns the published entries; a member of a set has a null ``value``.
+    A topic is followed until the service is stopped, unless ``until_caught_up`` is set. Results go
+    to the key-value store at ``redis_url``. With ``ban_watched``, both detectors feed one
+    blacklist. Returns the published entries; a member of a set has a null ``value``.
     """
-    service = AdService(spark, store, zone, ban_threshold, watch_threshold, pace.interval_seconds)
+    if source.startswith(TOPIC_PREFIX):
+        pace = replace(pace, follow=not until_caught_up)
+    thresholds = (ban_threshold, watch_threshold)
+    service = AdService(spark, store, zone, *thresholds, pace.interval_seconds, ban_watched)
     service.open_from(opening or source)
     if redis_url:
         service.publish_to(redis_at(redis_url))
+    pace = service.guard.paced_for(source, pace)
     await_together(service.start(stream_table(spark, source, CLICK_LOG, pace.max_files), pace))
     return service.entries()

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickloom.defaults import DISORDER_MINUTES
 from clickloom.functions.labels import city_total_key
 from clickloom.functions.times import end_of_day
 from clickloom.operators.ad_clicks import CITY_KEYS, count_clicks
 from clickloom.operators.ranking import top_per_group
-from clickloom.sources.stores import keep_latest, replace_groups
-from clickloom.streaming.ads.base import CLICK_SCHEMA, ClickJob, expiring
+from clickloom.sources.stores import add_up, keep_latest, replace_groups
+from clickloom.streaming.ads.base import CLICK_SCHEMA, ClickJob
+from clickloom.streaming.ads.ordered import OrderedClickJob
 from clickloom.streaming.job import CATCH_UP, Pace, each_batch, write_changes
 from clickloom.streaming.leaderboard import refresh_leaders
 
@@ -31,31 +33,45 @@ class CityTotals(ClickJob):
         return self.totals.read().select(*CITY_KEYS, store_key, "click_count")
 
 
-class ClosedDayTotals(ClickJob):
+class ClosedDayTotals(OrderedClickJob):
     """City totals whose UTC days close ``grace_hours`` after they end, which bounds the state.
 
-    Days close by arrival time, so records must come in that order. Clicks that arrive for a closed
-    day go to ``late_clicks`` and leave its totals as they are.
+    Days close by arrival time. Clicks that arrive for a closed day go to ``late_clicks`` and leave
+    its totals as they are. So do the ``stragglers``, which the broker had in time but which are
+    read more than ``disorder_minutes`` after the day has closed; the result counts them as on time.
     """
 
-    def __init__(self, spark: SparkSession, store: str | None = None, grace_hours: int = 2):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str | None = None,
+        grace_hours: int = 2,
+        disorder_minutes: int = DISORDER_MINUTES,
+    ):
         super().__init__(spark, store)
         self.grace_hours = grace_hours
+        self.disorder_minutes = disorder_minutes
         self.totals = self.table("totals", CITY_TOTAL_SCHEMA, keep_latest(*CITY_KEYS))
         self.late_clicks = self.append_table("late_clicks", CLICK_SCHEMA)
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
         closes_at = end_of_day("day", self.grace_hours)
         on_time = F.col("received_at") < closes_at
-        counts = count_clicks(expiring(clicks, on_time, closes_at), "expires_at", *CITY_KEYS)
-        return {
-            "totals": write_changes(counts, self.totals),
-            "late_clicks": self.late_clicks.writer(clicks.where(~on_time)),
-        }
+        totals = self.with_expiring_state(
+            clicks,
+            on_time,
+            closes_at,
+            self.disorder_minutes,
+            lambda rows: count_clicks(rows, "expires_at", *CITY_KEYS),
+            self.totals.write,
+        )
+        return {"totals": totals, "late_clicks": self.late_clicks.writer(clicks.where(~on_time))}
 
     def result(self) -> DataFrame:
-        late = self.late_clicks.read().groupBy(*CITY_KEYS).agg(F.count("*").alias("late_count"))
-        return self.totals.read().join(late, list(CITY_KEYS), "full").fillna(0)
+        stragglers = count_clicks(self.stragglers.read(), *CITY_KEYS)
+        late = self.late_clicks.read().select(*CITY_KEYS, F.lit(1).alias("late_count"))
+        counts = self.totals.read().union(stragglers).unionByName(late, allowMissingColumns=True)
+        return add_up(*CITY_KEYS)(counts.fillna(0))
 
 
 class SlidingTotals(ClickJob):
@@ -133,10 +149,11 @@ def ad_totals_closed_days_stream(
     *,
     store: str | None = None,
     grace_hours: int = 2,
+    disorder_minutes: int = DISORDER_MINUTES,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep daily ad totals with bounded state: close each day soon after it ends."""
-    return ClosedDayTotals(spark, store, grace_hours).run_on(source, pace)
+    return ClosedDayTotals(spark, store, grace_hours, disorder_minutes).run_on(source, pace)
 
 
 def ad_last_hour_stream(

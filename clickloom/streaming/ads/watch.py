@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.defaults import HEAVY_CLICKER_THRESHOLD
+from clickloom.defaults import DISORDER_MINUTES, HEAVY_CLICKER_THRESHOLD
 from clickloom.functions.times import end_of_day
 from clickloom.operators.ad_clicks import COUNTER_KEYS, count_clicks, heavy_clickers
 from clickloom.sources.schemas import BLACKLIST
-from clickloom.streaming.ads.base import ClickJob, expiring, opening_table
+from clickloom.streaming.ads.base import CLICK_SCHEMA, opening_table
+from clickloom.streaming.ads.ordered import OrderedClickJob
 from clickloom.streaming.job import CATCH_UP, Pace, each_batch
 
 
-class HeavyClickerWatch(ClickJob):
+class HeavyClickerWatch(OrderedClickJob):
     """Lists each user, once, whose clicks on one ad in one day reach the threshold.
 
     Dropping the clicks of listed users couldn't change the list. So this job needs no feedback from
     it, and the running counts live in Spark's state. They stay there for good, unless
-    ``keep_hours`` says how long after the end of its UTC day a count may still grow.
+    ``keep_hours`` says how long after the end of its UTC day a count may still grow. Clicks that
+    come after that are kept in ``late_clicks``, or in ``stragglers`` if they were only read late.
     """
 
     def __init__(
@@ -27,11 +29,18 @@ class HeavyClickerWatch(ClickJob):
         zone: str = "UTC",
         threshold: int = HEAVY_CLICKER_THRESHOLD,
         keep_hours: int | None = None,
+        disorder_minutes: int = DISORDER_MINUTES,
     ):
         super().__init__(spark, store, zone)
         self.threshold = threshold
         self.keep_hours = keep_hours
+        self.disorder_minutes = disorder_minutes
         self.blacklist = self.table("blacklist", "user_id string, newly_listed boolean")
+        self.late_clicks = self.append_table("late_clicks", CLICK_SCHEMA)
+
+    def paced_for(self, source: str, pace: Pace) -> Pace:
+        # Counts that never expire come out the same in any order.
+        return pace if self.keep_hours is None else super().paced_for(source, pace)
 
     def open_from(self, source: str) -> "HeavyClickerWatch":
         """Start a new store from the blacklist of ``source``."""
@@ -41,12 +50,18 @@ class HeavyClickerWatch(ClickJob):
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
         if self.keep_hours is None:
-            counts = count_clicks(clicks, *COUNTER_KEYS)
-        else:
-            deadline = end_of_day("day", self.keep_hours)
-            recent = expiring(clicks, F.col("received_at") < deadline, deadline)
-            counts = count_clicks(recent, "expires_at", *COUNTER_KEYS)
-        return {"watch": each_batch(counts, self._list_users)}
+            return {"watch": each_batch(count_clicks(clicks, *COUNTER_KEYS), self._list_users)}
+        deadline = end_of_day("day", self.keep_hours)
+        in_time = F.col("received_at") < deadline
+        watch = self.with_expiring_state(
+            clicks,
+            in_time,
+            deadline,
+            self.disorder_minutes,
+            lambda rows: count_clicks(rows, "expires_at", *COUNTER_KEYS),
+            self._list_users,
+        )
+        return {"watch": watch, "late_clicks": self.late_clicks.writer(clicks.where(~in_time))}
 
     def result(self) -> DataFrame:
         return self.blacklist.read()
@@ -66,12 +81,13 @@ def ad_heavy_clicker_blacklist(
     threshold: int = HEAVY_CLICKER_THRESHOLD,
     zone: str = "UTC",
     keep_hours: int | None = None,
+    disorder_minutes: int = DISORDER_MINUTES,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Watch the ad-click stream and publish every user who clicks one ad heavily in a day.
 
     A new store starts from the blacklist of ``opening``, by default the source. ``keep_hours``
-    bounds the job's state, at the cost of ignoring clicks that come later than that.
+    bounds the job's state, and clicks that come later than that are set aside uncounted.
     """
-    watch = HeavyClickerWatch(spark, store, zone, threshold, keep_hours)
+    watch = HeavyClickerWatch(spark, store, zone, threshold, keep_hours, disorder_minutes)
     return watch.open_from(opening or source).run_on(source, pace)

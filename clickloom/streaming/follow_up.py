@@ -33,9 +33,10 @@ class FollowUpMatcher:
         def schema(columns: dict[str, str]) -> str:
             return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
-        self._followers = job.table("followers", schema(located), partition_by=["day"])
+        layout = {"partition_by": ["day"], "index": ["slot", self._keys[0]]}
+        self._followers = job.table("followers", schema(located), **layout)
         waiting = schema(located | details | {"count": "long"})
-        self._waiting = job.table("waiting", waiting, add_up(*self._identity), ["day"])
+        self._waiting = job.table("waiting", waiting, add_up(*self._identity), **layout)
 
     def match(self, version: int, events: DataFrame, followers: DataFrame) -> DataFrame:
         """Take in a batch of distinct ``events``, each with its ``count``, and of ``followers``.

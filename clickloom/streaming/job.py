@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickloom.defaults import BATCH_SECONDS
+from clickloom.sources.files import exists
 from clickloom.sources.stores import Transform, VersionedTable
 from clickloom.workspace import fresh_folder, scratch_scope
 
@@ -102,7 +103,10 @@ class AppendTable:
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, spread: Column | None = None) -> DataStreamWriter:
+        """With ``spread``, a batch writes at most a file per partition and value of that column."""
+        if spread is not None:
+            stream = stream.repartition(*self._partition_by, spread)
         writer = stream.select(*self._schema.names).writeStream.format("parquet")
         return writer.partitionBy(*self._partition_by).option("path", self.path)
 
@@ -116,6 +120,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, store: str | None = None):
         self.spark = spark
         self.store = store or fresh_folder(spark, type(self).__name__)
+        self._tables: dict[str, VersionedTable] = {}
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -131,17 +136,26 @@ class StreamJob(ABC):
         schema: str,
         combine: Transform | None = None,
         partition_by: Sequence[str] = (),
+        index: Sequence[str] = (),
     ) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.store}/{name}", schema, combine, partition_by)
+        path = f"{self.store}/{name}"
+        self._tables[name] = VersionedTable(self.spark, path, schema, combine, partition_by, index)
+        return self._tables[name]
 
     def append_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> AppendTable:
         return AppendTable(self.spark, f"{self.store}/{name}", schema, partition_by)
 
     def ready_writers(self, stream: DataFrame, pace: Pace) -> list[DataStreamWriter]:
         """The job's writers with their triggers and checkpoints."""
+        writers = self.writers(stream)
+        checkpoints = {name: f"{self.store}/checkpoints/{name}" for name in writers}
+        # A new checkpoint counts batches from 0 again, which the tables would take for replays.
+        resumes = all(exists(self.spark, f"{folder}/offsets") for folder in checkpoints.values())
+        if not resumes and any(table.latest_version() > 0 for table in self._tables.values()):
+            raise ValueError(f"{self.store} has lost the checkpoint that its tables belong to.")
         return [
-            pace.apply(writer).option("checkpointLocation", f"{self.store}/checkpoints/{name}")
-            for name, writer in self.writers(stream).items()
+            pace.apply(writer).option("checkpointLocation", checkpoints[name])
+            for name, writer in writers.items()
         ]
 
     def start(self, stream: DataFrame, pace: Pace = CATCH_UP) -> list[StreamingQuery]:

@@ -18,7 +18,7 @@ from clickloom.operators.hops import (
     session_steps,
 )
 from clickloom.sources.schemas import ACTIONS
-from clickloom.sources.stores import add_up, keep_latest
+from clickloom.sources.stores import add_up, keep_latest, replace_groups
 from clickloom.sources.tables import stream_table
 from clickloom.streaming.job import CATCH_UP, Pace, StreamJob, each_batch
 
@@ -46,15 +46,22 @@ class LivePageFlow(StreamJob):
             "copies long",
             add_up("day", "hour", *STEP_KEYS),
             partition_by=["day"],
+            index=_SESSION_HOUR,
         )
         self._hours = self.table(
             "hours",
             "session_id string, hour string, ends array<struct<action_time:string, page_id:long>>",
             keep_latest(*_SESSION_HOUR),
+            index=["session_id"],
         )
         self.hops = self.table(
             "hops", "from_page long, to_page long, hop_count long", add_up("from_page", "to_page")
         )
+        self.rates = self.table(
+            "rates",
+            "page_flow string, hop_count long, visit_count long, conversion_rate double",
+            replace_groups(),
+        )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # Null ids form one session. The mark keeps it apart from the session with an empty id.
@@ -63,7 +70,8 @@ class LivePageFlow(StreamJob):
         return {"hops": each_batch(steps, self._update)}
 
     def result(self) -> DataFrame:
-        return along_funnel(conversion_rates(self.hops.read()), self.funnel)
+        """The funnel's rates, as the last batch stored them."""
+        return self.rates.latest_rows()
 
     def _update(self, version: int, actions: DataFrame) -> None:
         day = F.coalesce(leading_date("action_time"), F.date_from_unix_date(F.lit(0)))
@@ -82,6 +90,7 @@ class LivePageFlow(StreamJob):
         change = F.col("hop_count") * F.col("sign")
         signed = departures(both, "sign").withColumn("hop_count", change)
         self.hops.write(version, count_departures(signed).where(F.col("hop_count") != 0))
+        self.rates.write(version, along_funnel(conversion_rates(self.hops.read()), self.funnel))
 
         step = F.struct("action_time", "page_id")
         ends = F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends")

@@ -40,10 +40,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic tables of about 40,000 actions and 20,000 ad clicks."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """Ten times the sample, for what only shows in more data."""
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,7 @@ from clickloom.sources import stores
 from clickloom.sources.files import SharedFile
 from clickloom.sources.stores import VersionedTable, add_up, keep_latest, replace_groups
 from clickloom.workspace import materialize, scratch_scope, shared_folder
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 SCHEMA = "key string, value long"
 VERSIONS = ([("a", 1), ("b", 2), (None, 3)], [], [("a", 5), ("c", 1)], [("b", -2), (None, 1)])
@@ -66,6 +66,27 @@ def test_a_long_stream_of_versions_stays_in_few_folders(spark, tmp_path, monkeyp
     assert_rows(table.lookup(frame(spark, "key string", [("a",), ("z",)])), [("a", 13)])
 
 
+def rows_scanned(result) -> int:
+    """The rows that the file scans of a result's plan have read for it."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    files = (scan for scan in scans if "parquet" in scan.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+def test_a_lookup_reads_no_more_from_a_table_ten_times_as_large(spark, tmp_path):
+    keys = frame(spark, "key string", [(str(number),) for number in range(0, 50_000, 2_000)])
+    scanned = []
+    for size in (50_000, 500_000):
+        table = VersionedTable(spark, f"{tmp_path}/{size}", SCHEMA, add_up("key"), index=["key"])
+        table.write(0, spark.range(size, numPartitions=1).selectExpr("id AS key", "1 AS value"))
+        assert table.lookup(keys).count() == 25
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            scanned.append(rows_scanned(table.lookup(keys)))
+    assert 0 < scanned[1] <= 1.1 * scanned[0] < 5_000
+
+
 def test_a_shared_file_is_always_read_whole_while_it_is_being_replaced(spark, tmp_path):
     file = SharedFile(spark, f"{tmp_path}/list.json")
     assert file.read() is None

@@ -1,5 +1,6 @@
 """Streaming jobs give the same results across batches, stops and replays."""
 
+import shutil
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
@@ -14,12 +15,13 @@ from clickloom.jobs import all_jobs
 from clickloom.sources.schemas import ACTIONS, BLACKLIST, CLICK_COUNTERS, CLICK_LOG
 from clickloom.sources.stores import VersionedTable
 from clickloom.sources.tables import stream_table
-from clickloom.streaming.ads.expiring_bans import ad_expiring_bans_stream
+from clickloom.streaming.ads import service
+from clickloom.streaming.ads.expiring_bans import ExpiringBans, ad_expiring_bans_stream
 from clickloom.streaming.ads.guard import ClickGuard, GuardedTotals
 from clickloom.streaming.ads.increments import CounterIncrements
 from clickloom.streaming.ads.ingest import ClickDeduplication, ClickIngest
 from clickloom.streaming.ads.runs import ad_click_runs_stream
-from clickloom.streaming.ads.service import AdService
+from clickloom.streaming.ads.service import AdService, ad_live_topic_service
 from clickloom.streaming.ads.totals import CityTotals, ClosedDayTotals
 from clickloom.streaming.ads.watch import HeavyClickerWatch, ad_heavy_clicker_blacklist
 from clickloom.streaming.job import Pace, await_together
@@ -112,13 +114,93 @@ def interrupted_runs(request, spark, tmp_path_factory, stop_after_writing):
     yield from side_by_side(request, run)
 
 
-@pytest.mark.parametrize("name", STREAM_JOBS)
-def test_batches_restarts_and_a_replay_change_nothing(interrupted_runs, awkward, name):
-    result = interrupted_runs(name=name)
+def assert_as_expected(result: pa.Table, source: str, name: str) -> None:
     if name == "ad_expiring_bans_stream":
-        assert_rows(result, brute_force.expiring_bans(awkward))
+        assert_rows(result, brute_force.expiring_bans(source))
     else:
-        assert_as_specified(result, awkward, name)
+        assert_as_specified(result, source, name)
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_batches_restarts_and_a_replay_change_nothing(interrupted_runs, awkward, name):
+    assert_as_expected(interrupted_runs(name=name), awkward, name)
+
+
+ORDERED_JOBS = (
+    "ad_clicks_dedup_stream",
+    "ad_expiring_bans_stream",
+    "ad_guard_blacklist",
+    "ad_guard_counters",
+    "ad_guarded_totals_stream",
+    "ad_totals_closed_days_stream",
+)
+
+
+@pytest.fixture(scope="module")
+def interleaved_runs(request, spark, tmp_path_factory):
+    """Runs over a log that was exported as a file per partition of the topic."""
+    folder, tables = tmp_path_factory.mktemp("interleaved"), awkward_tables()
+    source = write_source(folder, **(tables | {CLICK_LOG: []}))
+    for part in range(4):
+        add_file(folder, CLICK_LOG, tables[CLICK_LOG][part::4])
+    yield from side_by_side(
+        request, lambda name: STREAM_JOBS[name](spark, source, pace=Pace(max_files=1)).toArrow()
+    )
+
+
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_interleaved_files_change_nothing(interleaved_runs, awkward, name):
+    assert_as_expected(interleaved_runs(name=name), awkward, name)
+
+
+def test_files_in_order_of_arrival_stay_batches_of_their_own(spark, tmp_path):
+    source = write_source(tmp_path, ad_click_log=[record(0, 0)])
+    add_file(tmp_path, CLICK_LOG, [record(1, 1)])
+    assert ClickGuard(spark).paced_for(source, Pace(max_files=1)).max_files == 1
+
+
+@pytest.fixture(scope="module")
+def straggling_runs(request, spark, tmp_path_factory):
+    home = tmp_path_factory.mktemp("straggling")
+
+    def run(kind: type, clicks: int):
+        folder = home / kind.__name__
+        source = write_source(folder, ad_click_log=[record(0, 0), record(99 * HOUR, 99 * HOUR)])
+        job = kind(spark, f"{source}/store")
+        job.run_on(source)
+        add_file(folder, CLICK_LOG, [record(7, 7), record(100 * HOUR, 100 * HOUR)])
+        return job.run_on(source).toPandas(), rows_of(job.stragglers.read(), "record_id")
+
+    yield from side_by_side(request, run)
+
+
+@pytest.mark.parametrize(
+    ("kind", "clicks"),
+    [(ClosedDayTotals, 4), (ClickDeduplication, 3), (GuardedTotals, 4), (ExpiringBans, 0)],
+)
+def test_a_live_record_out_of_turn_is_reported(straggling_runs, kind, clicks):
+    result, stragglers = straggling_runs(kind=kind, clicks=clicks)
+    assert stragglers == [(7,)]
+    assert (result.click_count.sum() if "click_count" in result else len(result)) == clicks
+
+
+def test_a_store_without_its_checkpoint_is_refused(spark, tmp_path):
+    source = write_source(tmp_path, ad_click_log=[record(0, 0)])
+    job = CityTotals(spark, f"{source}/store")
+    job.run_on(source)
+    shutil.rmtree(tmp_path / "store" / "checkpoints")
+    with pytest.raises(ValueError, match="lost the checkpoint"):
+        job.run_on(source)
+
+
+def test_a_ban_added_to_the_source_applies_from_the_next_batch(spark, tmp_path):
+    source = write_source(tmp_path, ad_click_log=[record(0, 0)])
+    guard = ClickGuard(spark, f"{source}/store").open_from(source)
+    guard.run_on(source)
+    add_file(tmp_path, BLACKLIST, [{"user_id": "1"}])
+    add_file(tmp_path, CLICK_LOG, [record(HOUR, 0)])
+    assert_rows(guard.run_on(source), [("1", None)])
+    assert rows_of(guard.all_counters(), "click_count") == [(1,)]
 
 
 def test_the_guard_ends_as_if_it_had_run_every_five_seconds(spark, awkward, salting):
@@ -210,6 +292,7 @@ def test_the_watch_list_can_let_go_of_old_days(spark, tmp_path):
     add_file(tmp_path, CLICK_LOG, [record(47 * HOUR, 5), record(50 * HOUR, 5, "North Oslo 2 7")])
     assert catch_up(spark, job, source) == 0
     assert_rows(job.result(), [("1", True)])
+    assert rows_of(job.late_clicks.read(), "user_id") == [("2",)]
 
 
 def test_a_late_click_merges_two_runs(spark, tmp_path):
@@ -241,6 +324,12 @@ def test_one_day_of_ingested_clicks_can_be_read_alone(spark, tmp_path):
     assert rows_of(one_day, "record_id") == [(1,)]
 
 
+def test_the_files_of_an_ingested_batch_do_not_grow_with_its_input_files(spark, tmp_path):
+    for number in range(8):
+        add_file(tmp_path, CLICK_LOG, [record(number, 0), record(10 + number, 24 * HOUR)])
+    assert len(ClickIngest(spark, f"{tmp_path}/store").run_on(str(tmp_path)).inputFiles()) == 2
+
+
 def test_folding_increments_retires_them_and_keeps_every_total(spark, tmp_path):
     job = CounterIncrements(spark, str(tmp_path / "store"))
     for source in deliveries(tmp_path, 2):
@@ -271,8 +360,8 @@ def test_a_following_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path)
             query.stop()
 
 
-def test_the_service_publishes_every_batch_to_the_key_value_store(spark, tmp_path):
-    journal = str(tmp_path / "commands.txt")
+def stand_in(journal: Path) -> type:
+    journal.touch()
 
     class Client:
         """Stands in for a Redis connection, and notes its commands in a file."""
@@ -297,12 +386,58 @@ def test_the_service_publishes_every_batch_to_the_key_value_store(spark, tmp_pat
             with open(journal, "ab", buffering=0) as file:
                 file.write("".join(self.commands).encode())
 
+        def sscan_iter(self, key, count):
+            return [field.encode() for name, field in self.content() if name == key]
+
+        @staticmethod
+        def content() -> dict:
+            commands = (line.split("\t") for line in journal.read_text("utf-8").splitlines())
+            latest = {(key, field): value for key, field, value in commands}
+            return {entry: value for entry, value in latest.items() if value != "removed"}
+
+    return Client
+
+
+def serve(spark, source: str, client: type, **options) -> AdService:
+    jobs = AdService(spark, f"{source}/store", **options)
+    jobs.open_from(source)
+    jobs.publish_to(client)
+    await_together(jobs.start(stream_table(spark, source, CLICK_LOG)))
+    return jobs
+
+
+def test_the_service_publishes_every_batch_to_the_key_value_store(spark, tmp_path):
+    client = stand_in(tmp_path / "commands.txt")
     for source in deliveries(tmp_path, 2):
-        service = AdService(spark, str(tmp_path / "store"))
-        service.open_from(source)
-        service.publish_to(Client)
-        await_together(service.start(stream_table(spark, source, CLICK_LOG)))
-    commands = (line.split("\t") for line in Path(journal).read_text("utf-8").splitlines())
-    published = {(key, field): value for key, field, value in commands}
-    entries = rows_of(service.entries())
-    assert published == {(key, field): str(value) for key, field, value in entries}
+        jobs = serve(spark, source, client)
+    entries = rows_of(jobs.entries())
+    assert client.content() == {(key, field): str(value) for key, field, value in entries}
+    opening = awkward_tables()[CLICK_COUNTERS]
+    assert {(service.COUNTERS_KEY, row["counter_key"]) for row in opening} <= set(client.content())
+
+
+def test_both_detectors_and_outside_changes_share_one_blacklist(spark, tmp_path):
+    def clicks(hour: int, *users: int) -> list[dict]:
+        return [record(hour * HOUR, 0, f"North Oslo {user} {hour}") for user in users]
+
+    journal, options = tmp_path / "commands.txt", {"ban_threshold": 3, "watch_threshold": 2}
+    client = stand_in(journal)
+    source = write_source(tmp_path, ad_click_log=clicks(1, 1, 1, 2, 2, 2))
+    serve(spark, source, client, ban_watched=True, **options)
+    assert sorted(client().sscan_iter("blacklist", 10)) == [b"1", b"2"]
+
+    with journal.open("a") as commands:
+        commands.write("blacklist\t2\tremoved\nblacklist\t3\tNone\n")
+    add_file(tmp_path, CLICK_LOG, clicks(2, 1, 2, 3, 4))
+    guard = serve(spark, source, client, ban_watched=True, **options).guard
+    assert rows_of(guard.grown_counters().where("ad_id = '2'"), "user_id") == [("2",), ("4",)]
+    assert rows_of(guard.result(), "user_id") == [("1",), ("3",)]
+
+
+@pytest.mark.parametrize("until_caught_up", [False, True])
+def test_the_service_follows_a_topic_unless_told_to_stop(spark, monkeypatch, until_caught_up):
+    paces = []
+    monkeypatch.setattr(service, "stream_table", lambda *address: None)
+    monkeypatch.setattr(AdService, "start", lambda self, records, pace: paces.append(pace) or [])
+    ad_live_topic_service(spark, "kafka://broker.invalid/clicks", until_caught_up=until_caught_up)
+    assert paces == [Pace(follow=not until_caught_up)]
