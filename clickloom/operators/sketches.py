@@ -1,8 +1,14 @@
 """Mergeable estimates of distinct users, as HyperLogLog sketches."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.sources.files import exists
+from clickloom.sources.tables import replace_table
+from clickloom.workspace import materialize
+
 # 2^13 registers: at most 8 KB a sketch, and a standard error of 1.15% after merging.
 SKETCH_BITS = 13
 
@@ -17,3 +23,27 @@ def user_sketches(clicks: DataFrame, *keys: str | Column) -> DataFrame:
 def merged_users() -> Column:
     """An aggregate: the estimated number of distinct users in a group's sketches."""
     return F.hll_sketch_estimate(F.hll_union_agg("users"))
+
+
+def _loses_clicks(old: DataFrame, new: DataFrame) -> bool:
+    keys = [name for name in new.columns if name not in ("click_count", "users")]
+    change = new.unionByName(old.withColumn("click_count", -F.col("click_count")))
+    return not change.groupBy(*keys).agg(F.sum("click_count").alias("by")).where("by < 0").isEmpty()
+
+
+def store_load(sketches: DataFrame, path: str, source: str, load: str | None) -> DataFrame:
+    """Add the daily ``sketches`` of one load to the table at ``path``, and return that table.
+
+    A day has a sketch from each load with rows for it, so late rows add to their day. A load
+    replaces only the earlier one of its name. Without a name it goes by its ``source``, which may
+    then have grown since, but must not have lost clicks.
+    """
+    spark = sketches.sparkSession
+    own = f"{path}/load={hashlib.sha256((load or source.rstrip('/')).encode()).hexdigest()[:32]}"
+    if not load and exists(spark, own):
+        sketches = materialize(sketches)
+        if _loses_clicks(spark.read.schema(sketches.schema).parquet(own), sketches):
+            raise ValueError(f"{source} has lost clicks since it was loaded. Name the new load.")
+    replace_table(sketches, own, "day")
+    schema = sketches.withColumn("load", F.lit("")).schema
+    return spark.read.schema(schema).parquet(path).select(*sketches.columns)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.ad_clicks import count_clicks
-from clickloom.operators.sketches import merged_users, user_sketches
+from clickloom.operators.sketches import merged_users, store_load, user_sketches
 from clickloom.plans.ads.log import read_clicks
 from clickloom.sources.schemas import USERS
-from clickloom.sources.tables import read_table, replace_partitions
+from clickloom.sources.tables import read_table
 from clickloom.workspace import materialize, output_path
 
 
@@ -49,23 +49,21 @@ def reach_between(sketches: DataFrame, first_day: str | None, last_day: str | No
 
 
 def ad_reach_approx(
-    spark: SparkSession, source: str, *, destination: str | None = None
+    spark: SparkSession, source: str, *, destination: str | None = None, load: str | None = None
 ) -> DataFrame:
     """Estimate the distinct users that each ad reaches per day and overall.
 
-    The log's days replace theirs in the stored table of sketches. The answer comes from that table
-    alone, so it covers days whose log is long gone.
+    The log is added to the stored daily sketches as one ``load``, and loading it again changes
+    nothing. The answer comes from the sketches alone, so it covers days whose log is long gone.
     """
-    sketches = replace_partitions(
+    sketches = store_load(
         user_sketches(read_clicks(spark, source), "ad_id", "day"),
         output_path(spark, destination, "ad_reach"),
-        "day",
+        source,
+        load,
     )
-    daily = sketches.select(
-        "ad_id",
-        F.col("day").cast("string").alias("period"),
-        "click_count",
-        F.hll_sketch_estimate("users").alias("user_estimate"),
+    daily = sketches.groupBy("ad_id", F.col("day").cast("string").alias("period")).agg(
+        F.sum("click_count").alias("click_count"), merged_users().alias("user_estimate")
     )
     return daily.unionByName(reach_between(sketches, None, None).withColumn("period", F.lit("all")))
 

@@ -5,25 +5,31 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.actions import is_click
 from clickloom.operators.actions import timed
-from clickloom.operators.sketches import merged_users, user_sketches
+from clickloom.operators.sketches import merged_users, store_load, user_sketches
 from clickloom.sources.schemas import ACTIONS
-from clickloom.sources.tables import read_table, replace_partitions
+from clickloom.sources.tables import read_table
 from clickloom.workspace import output_path
 
 
 def category_visitors_7d_approx(
-    spark: SparkSession, source: str, *, days: int = 7, destination: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    days: int = 7,
+    destination: str | None = None,
+    load: str | None = None,
 ) -> DataFrame:
     """Estimate, for every day, each category's distinct visitors over the trailing ``days``.
 
-    The log's days replace theirs in the stored table of daily sketches. The answer is merged from
-    that table, so a new day needs none of the earlier actions.
+    The log is added to the stored daily sketches as one ``load``. The answer is merged from these,
+    so a new day needs none of the earlier actions, and loading the same log again changes nothing.
     """
     clicks = timed(read_table(spark, source, ACTIONS).where(is_click()))
-    sketches = replace_partitions(
+    sketches = store_load(
         user_sketches(clicks, F.col("click_category_id").alias("category_id"), "day"),
         output_path(spark, destination, "category_visitors"),
-        "day",
+        source,
+        load,
     )
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

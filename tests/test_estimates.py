@@ -4,11 +4,14 @@ from collections import defaultdict
 from datetime import timedelta
 from itertools import combinations
 
+import pytest
+
 from clickloom.plans.ads.audiences import ad_audience_overlap_approx, ad_reach_approx, reach_between
 from clickloom.plans.categories.visitors import category_visitors_7d_approx
 from clickloom.plans.sessions.summaries import session_duration_quantiles_approx
-from tests.awkward_shop import action
-from tests.support import assert_rows, rows_of, specified, write_source
+from clickloom.sources.schemas import ACTIONS, CLICK_LOG
+from tests.awkward_shop import action, awkward_tables
+from tests.support import add_file, assert_rows, rows_of, specified, write_source
 
 
 def grouped(pairs) -> dict:
@@ -75,6 +78,40 @@ def test_a_new_day_of_visitors_needs_only_the_stored_sketches(spark, tmp_path):
     assert_rows(result.select("click_count", "visitor_estimate"), [(3, 3), (2, 4)])
 
 
+@pytest.mark.parametrize(
+    ("job", "log"), [(category_visitors_7d_approx, ACTIONS), (ad_reach_approx, CLICK_LOG)]
+)
+def test_loads_with_late_rows_add_up_and_a_repeated_load_changes_nothing(
+    spark, awkward, tmp_path, job, log
+):
+    rows = awkward_tables()[log]
+    loads = [write_source(tmp_path / str(part), **{log: rows[part::2]}) for part in range(2)]
+    for source in (*loads, loads[0]):
+        merged = rows_of(job(spark, source, destination=str(tmp_path / "sketches")))
+    whole = rows_of(job(spark, awkward))
+    assert [row[:3] for row in merged] == [row[:3] for row in whole]
+    assert_close_counts(*({row[:2]: row[3] for row in result} for result in (merged, whole)))
+
+
+def test_a_source_may_grow_but_other_content_needs_a_name(spark, tmp_path):
+    def clicks(*users: int) -> list[dict]:
+        time = "2019-03-01 10:00:00"
+        return [action(user_id=user, action_time=time, click_category_id=5) for user in users]
+
+    def load(**options) -> list[tuple]:
+        result = category_visitors_7d_approx(spark, source, destination=f"{source}/out", **options)
+        return rows_of(result, "click_count", "visitor_estimate")
+
+    source = write_source(tmp_path, user_visit_action=clicks(1, 2))
+    assert load() == [(2, 2)]
+    add_file(tmp_path, ACTIONS, clicks(3))
+    assert load() == [(3, 3)]
+    (tmp_path / f"{ACTIONS}.parquet" / "0000.parquet").unlink()
+    with pytest.raises(ValueError, match="Name the new load"):
+        load()
+    assert load(load="tuesday") == [(4, 3)]
+
+
 def test_session_duration_quantiles(spark, source):
     sessions = specified(source, "session_summary")
     durations = grouped(rows_of(sessions, "entry_page", "duration_seconds"))
