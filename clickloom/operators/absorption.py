@@ -1,75 +1,99 @@
-"""The chance that a random walk over a table of transitions ends in success."""
+"""The chance that a random walk over a table of transitions ends in success.
+
+The chances solve a sparse linear system with an equation per state. It is solved by restarted GMRES
+(Saad and Schultz, 1986). Spark sends the residual along the transitions a few times, a join and a
+sum each time. Only the products of those few vectors leave the cluster, to find their best
+combination.
+"""
+
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import hot_keys, salted_join
-from clickloom.workspace import materialize_measured
+from clickloom.workspace import materialize, materialize_measured
 
-# States that one task solves for at a time, in a dense matrix of about 32 MB.
-BLOCK_STATES = 2_000
+_STEPS_PER_PASS = 7
+_FLOWS = [f"flow_{step}" for step in range(_STEPS_PER_PASS + 1)]
 
+# A combination that leaves this share of the residual has stalled.
+_STALLED = 0.99
 
-def success_chances(transitions: DataFrame, tolerance: float = 1e-10) -> DataFrame:
-    """Per ``state``, its total ``weight`` and the chance of ``success`` of a walk from it.
 
-    A row ``(state, target, succeeds, weight)`` leads to the state ``target`` or, if that is null,
-    ends the walk in success or failure. Every walk must be able to end.
+def _flows(links: DataFrame, chances: DataFrame, hot: list[int]) -> DataFrame:
+    """Add what becomes of the residual, ``flow_0``, in each further step."""
+    for last, following in zip(_FLOWS, _FLOWS[1:]):
+        own = [name for name in chances.columns if name != "state"]
+        chances = (
+            salted_join(links, chances.withColumnRenamed("state", "target"), ["target"], hot=hot)
+            .groupBy("state")
+            .agg(
+                *(F.max(F.when(F.col("share") == 0, F.col(name))).alias(name) for name in own),
+                F.sum(F.col("share") * F.col(last)).alias(following),
+            )
+        )
+    return chances
 
-    This is block Jacobi iteration. States are hashed into blocks, and each task solves its block
-    exactly, given the last values of all other blocks. The chances of success and of failure both
-    rise from zero, so what they still lack to 1 bounds the error. One block needs one pass.
-    """
 
-    def solve(moves: pd.DataFrame) -> pd.DataFrame:
-        states, rows = np.unique(moves["state"].to_numpy(), return_inverse=True)
-        weights = np.bincount(rows, moves["weight"])
-        shares = moves["weight"].to_numpy() / weights[rows]
-        inside = moves["inside"].to_numpy()
-        system = np.eye(len(states))
-        columns = np.searchsorted(states, moves["target"].to_numpy()[inside])
-        np.subtract.at(system, (rows[inside], columns), shares[inside])
-        known = [
-            np.bincount(rows, shares * ~inside * moves[end].to_numpy())
-            for end in ("success", "failure")
-        ]
-        chances = np.linalg.solve(system, np.column_stack(known)).clip(0, 1)
-        solved = pd.DataFrame(chances, columns=["success", "failure"])
-        return solved.assign(state=states, weight=weights.astype("int64"))
+def _best_weights(products: np.ndarray) -> list[float] | None:
+    """How much of each flow to add for the least residual, or None if no combination helps much."""
+    taken = np.eye(len(_FLOWS), _STEPS_PER_PASS) - np.eye(len(_FLOWS), _STEPS_PER_PASS, -1)
+    weights = np.linalg.lstsq(taken.T @ products @ taken, taken.T @ products[0], rcond=1e-12)[0]
+    left = np.eye(len(_FLOWS))[0] - taken @ weights
+    return weights.tolist() if left @ products @ left < _STALLED**2 * products[0, 0] else None
 
-    transitions, measured = materialize_measured(
-        transitions, states=F.approx_count_distinct("state")
+
+def success_chances(transitions: DataFrame, tolerance: float = 1e-13) -> DataFrame:
+    """Per ``state``, its total ``weight`` and the chance of ``success`` of a walk from it.
+
+    A row ``(state, target, succeeds, weight)`` leads to the state ``target`` or, if that is null,
+    ends the walk in success or failure. Every walk must be able to end. No chance is off by more
+    than ``tolerance`` times the expected length of its walk.
+    """
+    transitions = materialize(transitions)
+    weight, stays = F.col("weight"), F.col("target").eqNullSafe(F.col("state"))
+    wins = F.col("target").isNull() & F.col("succeeds")
+    # Staying on a state changes no outcome, so such moves are left out of the shares.
+    states = materialize(
+        transitions.groupBy("state").agg(
+            F.sum(weight).alias("weight"),
+            F.sum(F.when(~stays, weight)).alias("leaving"),
+            F.sum(F.when(wins, weight).otherwise(0)).alias("winning"),
+        )
     )
-    blocks = measured["states"] // BLOCK_STATES + 1
-    block_of = {name: F.pmod(F.xxhash64(name), F.lit(blocks)) for name in ("state", "target")}
-    ends = F.col("target").isNull()
-    moves = transitions.select(
-        "state",
-        "weight",
-        F.coalesce("target", "state").alias("target"),
-        block_of["state"].alias("block"),
-        (~ends & (block_of["state"] == block_of["target"])).alias("inside"),
-        F.when(ends, F.col("succeeds").cast("double")).alias("outcome"),
+    moves = transitions.where(F.col("target").isNotNull() & ~stays & (weight > 0))
+    shares = salted_join(moves, states.drop("weight"), ["state"]).select(
+        "state", "target", (weight / F.col("leaving")).alias("share")
     )
-    hot = hot_keys(moves, ["target"]) if blocks > 1 else []
+    # A loop of no share hands each state its own earlier values.
+    links = materialize(shares.union(states.select("state", "state", F.lit(0.0))))
+    hot = hot_keys(links, ["target"])
 
-    valued = moves.withColumns({"success": F.lit(0.0), "failure": F.lit(0.0)})
+    chances = states.selectExpr("state", "weight", "0D AS success", "winning / leaving AS flow_0")
+    pairs = list(combinations_with_replacement(range(len(_FLOWS)), 2))
+    stalled = False
     while True:
-        settled = valued.withColumns(
-            {
-                "success": F.coalesce("outcome", "success"),
-                "failure": F.coalesce(1 - F.col("outcome"), "failure"),
-            }
+        flows, measured = materialize_measured(
+            _flows(links, chances, hot),
+            **{f"{i}_{j}": F.sum(F.col(_FLOWS[i]) * F.col(_FLOWS[j])) for i, j in pairs},
         )
-        chances, measured = materialize_measured(
-            settled.groupBy("block").applyInPandas(
-                solve, "state long, weight long, success double, failure double"
-            ),
-            undecided=F.max(1 - F.col("success") - F.col("failure")),
+        products = np.zeros((len(_FLOWS), len(_FLOWS)))
+        for i, j in pairs:
+            products[i, j] = products[j, i] = measured[f"{i}_{j}"] or 0
+        # After a stall the flows are simply summed, which is slower but always converges.
+        weights = None if stalled else _best_weights(products)
+        stalled = weights is None
+        steps = list(zip(weights or [1.0] * _STEPS_PER_PASS, _FLOWS, _FLOWS[1:]))
+        gained = sum(share * F.col(flow) for share, flow, _ in steps)
+        settled = sum(share * (F.col(flow) - F.col(following)) for share, flow, following in steps)
+        chances = flows.select(
+            "state",
+            "weight",
+            (F.col("success") + gained).alias("success"),
+            (F.col("flow_0") - settled).alias("flow_0"),
         )
-        if blocks == 1 or measured["undecided"] <= tolerance:
-            return chances.drop("failure")
-        latest = chances.select(F.col("state").alias("target"), "success", "failure")
-        valued = salted_join(moves, latest, ["target"], hot=hot)
+        if chances.where(F.abs("flow_0") > tolerance).isEmpty():
+            success = F.least(F.greatest("success", F.lit(0.0)), F.lit(1.0))
+            return chances.select("state", "weight", success.alias("success"))

@@ -1,7 +1,9 @@
 """Each category's clicks in the coming days."""
 
+from itertools import accumulate
 from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,22 +14,34 @@ from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table
 from clickloom.workspace import materialize
 
-_HISTORY_DAYS = 42
 _LEVEL_DAYS = 14
+_RHYTHM_HALF_LIFE = 56
 _SHARE_HALF_LIFE = 21
 
 
+def _recent_median(clicks_by_age: dict[int, int]) -> float:
+    """The median of daily clicks, in which a day weighs less the older it is."""
+    days = sorted((clicks, age - min(clicks_by_age)) for age, clicks in clicks_by_age.items())
+    weights = [0.5 ** (age / _RHYTHM_HALF_LIFE) for _, age in days]
+    middles = [reached - weight / 2 for reached, weight in zip(accumulate(weights), weights)]
+    return float(np.interp(sum(weights) / 2, middles, [clicks for clicks, _ in days]))
+
+
 def site_forecast(totals: dict[int, int], days: int) -> list[float]:
     """The whole site's clicks on the next ``days``, from its clicks 1, 2, 3 ... days ago.
 
-    A day is expected to be the median of its weekday, scaled to the recent level. Medians keep a
-    one-day sale from echoing through later weeks.
+    A day is expected to be the median of its weekday over all history, scaled to the recent level.
+    Medians keep a one-day sale from echoing through later weeks. A week without any click is taken
+    for a gap in the log.
     """
-    history = {age: totals.get(age, 0) for age in range(1, max(totals, default=1) + 1)}
+    weeks = {(age - 1) // 7 for age in totals} or {0}
+    ages = (7 * week + day for week in weeks for day in range(1, 8))
+    oldest = max(totals, default=1)
+    history = {age: totals.get(age, 0) for age in ages if age <= oldest}
 
     def typical(age: int) -> float:
-        alike = [clicks for other, clicks in history.items() if (other - age) % 7 == 0]
-        return median(alike or history.values())
+        alike = {other: clicks for other, clicks in history.items() if (other - age) % 7 == 0}
+        return _recent_median(alike or history)
 
     ratios = [history[age] / typical(age) for age in history if age <= _LEVEL_DAYS and typical(age)]
     return [float(typical(-ahead) * median(ratios or [1])) for ahead in range(days)]
@@ -45,7 +59,8 @@ def category_click_forecast(
     category = F.col("click_category_id").alias("category_id")
     daily = materialize(clicks.groupBy(category, "day").count())
     past = daily.withColumn("age", F.datediff(F.lit(cutoff), "day")).where(F.col("age") > 0)
-    totals = past.where(F.col("age") <= _HISTORY_DAYS).groupBy("age").sum("count").collect()
+    # One number per calendar day, whatever the traffic.
+    totals = past.groupBy("age").sum("count").collect()
 
     site = F.lit(site_forecast(dict(totals), days))
     weight = F.sum(F.col("count") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE))

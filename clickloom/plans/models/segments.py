@@ -1,42 +1,45 @@
 """Segments of users with similar interests."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.functions.actions import is_click
+from clickloom.operators.joins import salted_join
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table, replace_table
 from clickloom.workspace import materialize, materialize_measured, output_path
 
-# In a larger catalog, the rarer categories share dimensions while clustering. Distances stay exact.
-_MAX_DIMENSIONS = 1_024
+
+def _sparse_vector(width: int, entries: Column) -> Column:
+    """An ML vector from ``(dimension, share)`` entries, by way of JSON so as to stay in the JVM."""
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        entries["dimension"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    wrapped = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _cluster(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Each user's ``segment``, by k-means over their category shares."""
-    commonest_first = [F.desc("count"), "category_id"]
-    common = mixes.groupBy("category_id").count().orderBy(*commonest_first).limit(_MAX_DIMENSIONS)
+    """Each user's ``segment``, by k-means over their shares of all categories."""
+    dimension = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("category_id")) - 1
     categories, measured = materialize_measured(
-        common.withColumn("place", F.row_number().over(Window.orderBy(*commonest_first))),
+        mixes.select("category_id").distinct().withColumn("dimension", dimension),
         width=F.count("*"),
     )
     if not measured["width"]:
         return mixes.select("user_id", F.lit(0).alias("segment"))
-    dimension = F.pmod(F.coalesce("place", F.hash("category_id")), F.lit(measured["width"]))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(measured["width"] - 1)),
-        lambda at: F.coalesce(F.try_element_at("shares", at), F.lit(0.0)),
-    )
     vectors = materialize(
-        mixes.join(categories, "category_id", "left")
-        .groupBy("user_id", dimension.alias("dimension"))
-        .agg(F.sum("share").alias("share"))
+        salted_join(mixes, categories, ["category_id"])
         .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares"))
-        .select("user_id", dense.alias("mix"))
-    ).withColumn("features", array_to_vector("mix"))
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", "share"))).alias("mix"))
+        .select("user_id", _sparse_vector(measured["width"], F.col("mix")).alias("features"))
+    )
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
     return k_means.fit(vectors).transform(vectors).select("user_id", "segment")
 

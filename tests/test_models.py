@@ -169,7 +169,20 @@ def test_interest_segments(spark, source):
     assert (own**2).sum() <= 0.85 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
-def test_category_click_forecast(spark, sample):
+def test_rare_categories_keep_dimensions_of_their_own(spark, tmp_path):
+    common = [(user, category) for user in range(12) for category in range(1100)]
+    rare = [(100 + user, 2000 + user % 3) for user in range(9)]
+    clicks = [action(user_id=user, click_category_id=category) for user, category in common + rare]
+    source = write_source(tmp_path, user_visit_action=clicks)
+    result = user_interest_segments(spark, source, segments=4, model=source).toPandas()
+    assert sorted(Counter(result.segment).values()) == [3, 3, 3, 12]
+    assert result.distance.max() < 1e-6
+    assert spark.read.parquet(f"{source}/interest_segments").count() == 1103
+
+
+@pytest.mark.parametrize(("tables", "error_share"), [("sample", 1), ("large_sample", 0.9)])
+def test_category_click_forecast(spark, request, tables, error_share):
+    sample = request.getfixturevalue(tables)
     select = "SELECT click_category_id, day::VARCHAR FROM rows WHERE kind = 'click'"
     clicks = rows_of(specified(sample, "timed_actions", select))
     actual = Counter(clicks)
@@ -178,13 +191,23 @@ def test_category_click_forecast(spark, sample):
     assert len(rows) == 7 * len({category for category, day in clicks if day < CUTOFF})
     assert all(count == actual[category, str(day)] for category, day, count, _ in rows)
     flat_error = sum(abs(count - recent[category] / 28) for category, _, count, _ in rows)
-    assert sum(abs(count - forecast) for *_, count, forecast in rows) <= flat_error
+    assert sum(abs(count - forecast) for *_, count, forecast in rows) <= error_share * flat_error
 
 
 def test_the_site_forecast_keeps_the_weekly_rhythm_and_ignores_a_sale():
     totals = {age: 200 if age % 7 in (1, 2) else 100 for age in range(1, 29)} | {11: 5000}
     assert site_forecast(totals, 7) == [100, 100, 100, 100, 100, 200, 200]
     assert site_forecast({}, 2) == [0, 0]
+    assert site_forecast(totals | {700_000: 1}, 7) == site_forecast(totals, 7)
+
+
+def test_the_forecast_learns_the_weekly_rhythm_from_a_year_of_history(spark, tmp_path):
+    days = [pd.Timestamp(CUTOFF) - pd.Timedelta(days=age) for age in range(1, 365)]
+    busy_mondays = [day for day in days[42:] if day.weekday() == 0]
+    clicks = [action(action_time=str(day), click_category_id=5) for day in days + busy_mondays * 2]
+    result = category_click_forecast(spark, write_source(tmp_path, user_visit_action=clicks))
+    forecasts = [row.forecast_clicks for row in result.sort("day").collect()]
+    assert forecasts == pytest.approx([3] + [1] * 6)
 
 
 @pytest.mark.parametrize(

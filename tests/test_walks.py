@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from clickloom.operators import absorption
@@ -74,14 +75,16 @@ def test_page_order_probability(spark, source):
     assert_rows(page_order_probability(spark, source), brute_force.order_probabilities(source))
 
 
-def test_success_chances_agree_when_the_states_fill_several_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("stalled", [absorption._STALLED, 0])
+def test_success_chances_equal_a_dense_solve(spark, monkeypatch, stalled):
+    monkeypatch.setattr(absorption, "_STALLED", stalled)
     moves = [(state, (state + 1) % 6, False, 1) for state in range(6)]
     ends = [(state, None, won, 30 + 9 * state * won) for state in range(6) for won in (True, False)]
     schema = "state long, target long, succeeds boolean, weight long"
-    transitions = frame(spark, schema, moves + ends)
-    in_one_block = rows_of(absorption.success_chances(transitions))
-    monkeypatch.setattr(absorption, "BLOCK_STATES", 3)
-    assert_rows(absorption.success_chances(transitions), in_one_block)
+    wins = 30 + 9 * np.arange(6)
+    exact = np.linalg.solve(np.diag(wins + 31) - np.roll(np.eye(6), 1, axis=1), wins)
+    expected = zip(range(6), (wins + 31).tolist(), exact.tolist())
+    assert_rows(absorption.success_chances(frame(spark, schema, moves + ends)), expected)
 
 
 def test_product_rank_scores(spark, source):
@@ -130,6 +133,15 @@ def test_communities_recover_loosely_joined_cliques(spark):
     assert len(set(found.values())) == 4
 
 
+def test_no_merge_improves_the_communities_of_a_ring(spark):
+    edges = [(node, (node + 1) % 24, 1) for node in range(24)]
+    found = dict(rows_of(communities(frame(spark, EDGES, edges), tolerance=1e-9)))
+    reached = brute_force.modularity(edges, found)
+    for one, other in combinations(set(found.values()), 2):
+        merged = {node: one if label == other else label for node, label in found.items()}
+        assert brute_force.modularity(edges, merged) <= reached + 1e-9
+
+
 def test_product_communities_are_closer_knit_than_the_categories(spark, sample):
     rows = rows_of(product_communities(spark, sample))
     community = {product: name for product, name, _ in rows}
