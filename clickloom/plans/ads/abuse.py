@@ -9,10 +9,10 @@ from clickloom.defaults import BAN_THRESHOLD, GUEST_USER
 from clickloom.functions.actions import is_payment
 from clickloom.functions.times import DAY_MS, HOUR_MS, SECOND_MS, day_of, slot
 from clickloom.operators.ad_clicks import COUNTER_KEYS, count_clicks, with_listed
+from clickloom.operators.coincidences import coinciding_pairs
 from clickloom.operators.components import connected_components
 from clickloom.operators.joins import salted_join
 from clickloom.operators.ordered import salt, with_group_aggregate, with_neighbours, with_preceding
-from clickloom.operators.overlap import overlapping_pairs
 from clickloom.plans.ads.log import read_clicks
 from clickloom.sources.schemas import ACTIONS, BLACKLIST, CLICK_LOG
 from clickloom.sources.tables import read_table
@@ -161,14 +161,9 @@ def ad_click_rings(
     moments = clicks.select(
         F.col("user_id").alias("item"),
         F.col("ad_id").alias("topic"),
-        slot("millis", SECOND_MS).alias("second"),
-        F.lit(1).alias("weight"),
+        slot("millis", SECOND_MS).alias("moment"),
     )
-    moments = materialize(moments.distinct())
-    meeting = ["topic", "second"]
-    shared = materialize(moments.groupBy(*meeting).count().where(F.col("count") > 1))
-    in_company = salted_join(moments, shared.drop("count"), meeting)
-    links = materialize(overlapping_pairs(in_company, lambda ads: F.lit(min_ads), at=["second"]))
+    links = materialize(coinciding_pairs(moments.distinct(), min_ads))
     linked = links.select(F.explode(F.array("item_a", "item_b")).alias("user_id"))
     members = with_group_aggregate(
         connected_components(links, "item_a", "item_b").toDF("user_id", "ring_id"),

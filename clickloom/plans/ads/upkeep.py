@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.labels import counter_key
 from clickloom.operators.ad_clicks import CITY_KEYS, count_clicks
+from clickloom.operators.id_sets import ID_SET_SCHEMA, id_set, with_id_block, without_ids
 from clickloom.plans.ads.log import read_clicks
+from clickloom.sources.files import exists
 from clickloom.sources.schemas import CLICK_COUNTERS
 from clickloom.sources.stores import VersionedTable, keep_latest
 from clickloom.sources.tables import read_table, replace_partitions
-from clickloom.workspace import output_path
+from clickloom.workspace import materialize, output_path
 
 
 def ad_counter_merge(
@@ -17,13 +19,24 @@ def ad_counter_merge(
 ) -> DataFrame:
     """Catch the per-user click counters up with a backlog of clicks.
 
-    The stored table starts as a copy of the source's counters. A ledger beside it names the records
-    that were counted, so backlogs that repeat or overlap count each record once.
+    The stored table starts as a copy of the source's counters. A ledger beside it marks the counted
+    records in a bitmap per block of ids, so backlogs that repeat or overlap count each record once.
+    A merge reads only the blocks that its own ids fall into.
     ``merge_action`` says what the last merge to touch a counter did: ``inserted``, ``updated``, or
     ``unchanged`` if none has.
     """
     folder = output_path(spark, destination, "ad_counters")
-    ledger = VersionedTable(spark, f"{folder}/ledger", "record_id long, counter_key string")
+    if exists(spark, f"{folder}/ledger"):
+        raise ValueError(f"{folder} has a ledger of single records. Merge into a new destination.")
+    # A version of the ledger has the blocks that a merge changed, and what it adds to each counter.
+    ledger = VersionedTable(
+        spark,
+        f"{folder}/merges",
+        f"kind string, {ID_SET_SCHEMA}, counter_key string, added long",
+        keep_latest("kind", "block", "counter_key"),
+        partition_by=["kind"],
+        index=["block"],
+    )
     counters = VersionedTable(
         spark,
         f"{folder}/counters",
@@ -34,7 +47,7 @@ def ad_counter_merge(
     counters.seed(opening.withColumn("merge_action", F.lit("unchanged")))
 
     def count_entries(version: int) -> None:
-        added = ledger.latest_rows().groupBy("counter_key").agg(F.count("*").alias("added"))
+        added = ledger.latest_rows().where(F.col("kind") == "increment")
         stored = F.col("click_count")
         merged = added.join(counters.read(), "counter_key", "left").select(
             "counter_key",
@@ -46,9 +59,13 @@ def ad_counter_merge(
     # A stop between the two writes below leaves ledger entries that are still to be counted.
     if ledger.latest_version() > counters.latest_version():
         count_entries(ledger.latest_version())
-    backlog = read_clicks(spark, source).select("record_id", counter_key().alias("counter_key"))
+    clicks = read_clicks(spark, source).select("record_id", counter_key().alias("counter_key"))
+    backlog = with_id_block(materialize(clicks), "record_id")
+    counted = ledger.lookup(backlog.select(F.lit("ids").alias("kind"), "block"))
+    fresh = without_ids(backlog, counted).groupBy("counter_key").agg(F.count("*").alias("added"))
+    marked = id_set(backlog, counted).withColumn("kind", F.lit("ids"))
     version = counters.latest_version() + 1
-    ledger.write(version, backlog.join(ledger.read(), "record_id", "left_anti"))
+    ledger.write(version, marked.unionByName(fresh.withColumn("kind", F.lit("increment")), True))
     count_entries(version)
     return counters.read()
 

@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import slot
-from clickloom.operators import overlap
+from clickloom.operators import coincidences, overlap
+from clickloom.operators.id_sets import ID_SET_SCHEMA, id_set, with_id_block, without_ids
 from clickloom.operators.joins import as_of_join, hot_keys, salted_join, with_follow_up
 from clickloom.operators.ordered import salt, with_group_aggregate, with_neighbours, with_preceding
 from clickloom.operators.quantiles import percentile_rank, values_at_ranks
@@ -136,3 +137,30 @@ def test_overlaps_are_exact_when_crowds_are_held_back(spark, salting, monkeypatc
     rows = frame(spark, "item long, topic long, moment long, weight long", members)
     pairs = overlap.overlapping_pairs(rows, lambda size: F.lit(5), at=["moment"])
     assert_rows(pairs.select("item_a", "item_b", "overlap"), [row for row in totals if row[2] >= 5])
+
+
+def test_coincidences_are_exact_and_few_in_crowded_moments(spark, salting):
+    rng = random.Random(11)
+    clicks = [*range(400)] * 8 + [1000, 1001] * 400
+    members = {(item, rng.randrange(5), rng.randrange(100)) for item in clicks}
+    crowds, shared = defaultdict(list), defaultdict(set)
+    for item, topic, moment in sorted(members):
+        crowds[topic, moment].append(item)
+    together = [(pair, key[0]) for key, own in crowds.items() for pair in combinations(own, 2)]
+    for pair, topic in together:
+        shared[pair].add(topic)
+
+    rows = frame(spark, "item long, topic long, moment long", members)
+    expected = [pair for pair, topics in shared.items() if len(topics) >= 3]
+    assert_rows(coincidences.coinciding_pairs(rows, 3), expected)
+    ordinary = coincidences.meetings(rows.where("item < 1000"), 3).count()
+    assert 0 < ordinary < sum(max(pair) < 1000 for pair, _ in together) / 10
+
+
+def test_an_id_set_holds_just_its_ids(spark):
+    def ids(numbers):
+        return with_id_block(frame(spark, "id long", [(number,) for number in numbers]), "id")
+
+    known, unknown = [-(2**63), -1, 0, 7, 32_767, 2**63 - 1], [-2, 1, 8, 32_768, 32_775]
+    stored = id_set(ids(known[:3]), id_set(ids(known[3:]), frame(spark, ID_SET_SCHEMA, [])))
+    assert_rows(without_ids(ids(known + unknown), stored).select("id"), zip(unknown))
