@@ -118,6 +118,8 @@ def frequent_subsequences(lists: DataFrame, least: int, max_length: int) -> Data
     tails = materialize(alike.repartition(cores)).withColumn("prefix", F.lit(0))
     levels: list[DataFrame] = []
     for _ in range(max_length):
+        if levels:
+            tails = materialize(tails.where(F.size("tail") > 0))
         extended = tails.withColumn("item", F.explode(F.array_distinct("tail")))
         counts = extended.groupBy("prefix", "item").agg(F.sum("weight").alias("frequency"))
         frequent = counts.where(F.col("frequency") >= least).withColumn("pattern", F.array("item"))

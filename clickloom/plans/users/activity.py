@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import has_session, is_click, is_order, is_payment
 from clickloom.functions.times import slot, week_start
 from clickloom.operators.actions import timed
+from clickloom.operators.joins import salted_join
 from clickloom.operators.ordered import with_preceding
 from clickloom.operators.ranking import top_per_group
 from clickloom.sources.schemas import ACTIONS, CITIES, USERS
@@ -55,8 +56,7 @@ def user_activity_profile(
     )
     percentile = F.coalesce("less_active", F.lit(0)) / measured["users"]
     percentiles = levels.select("action_count", percentile.alias("activity_percentile"))
-    # n actions allow for at most sqrt(2n) different counts: 1.4 million for a trillion actions.
-    ranked = users.join(F.broadcast(percentiles), "action_count")
+    ranked = salted_join(users, materialize(percentiles), ["action_count"])
     profiles = ranked.select(*users.columns, "activity_percentile")
     return replace_table(profiles, output_path(spark, destination, "user_profiles"))
 

@@ -1,10 +1,11 @@
 """Storing the shop's tables for the reports to read."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import parse_time
@@ -17,26 +18,42 @@ SHOP_TABLES = (ACTIONS, USERS, PRODUCTS, CITIES)
 PREVIEW_ROWS = 100
 
 
-def profile_columns(rows: DataFrame, table: str) -> DataFrame:
-    """One row per column of ``rows``: its rows, nulls and exact number of different values."""
-    texts = F.array(*(F.col(name).cast("string") for name in rows.columns))
-    cells = rows.select(F.posexplode(texts).alias("position", "value"))
-    is_null = F.col("value").isNull()
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of the ``tables``: its rows, nulls and exact number of different values.
 
-    def profile(position: int, name: str) -> Column:
-        def total(amount: Column) -> Column:
-            return F.coalesce(F.sum(F.when(F.col("position") == position, amount)), F.lit(0))
-
-        return F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            total(F.col("count")).alias("row_count"),
-            total(F.when(is_null, F.col("count"))).alias("null_count"),
-            total(F.when(~is_null, 1)).alias("distinct_count"),
+    Each column is scanned by itself and in its own type, and all those of one type share a shuffle.
+    """
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    by_type: dict[str, list[DataFrame]] = {}
+    for number, (table, name, kind) in enumerate(columns):
+        cells = tables[table].select(F.lit(number).alias("number"), F.col(name).alias("value"))
+        by_type.setdefault(kind, []).append(cells)
+    values = (
+        reduce(DataFrame.union, alike)
+        .groupBy("number", "value")
+        .count()
+        .select("number", "count", F.col("value").isNull().alias("is_null"))
+        for alike in by_type.values()
+    )
+    # No nulls at all, said once of every column, keeps the columns of an empty table in the
+    # profile.
+    spark = next(iter(tables.values())).sparkSession
+    blank = spark.range(len(columns), numPartitions=1).selectExpr(
+        "int(id) AS number", "0L AS count", "true AS is_null"
+    )
+    table_names, column_names, _ = (F.lit(list(part)) for part in zip(*columns))
+    return (
+        reduce(DataFrame.union, values, blank)
+        .groupBy("number")
+        .agg(
+            table_names[F.col("number")].alias("table_name"),
+            column_names[F.col("number")].alias("column_name"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("is_null"), F.col("count")).otherwise(0)).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
         )
-
-    profiles = F.array(*starmap(profile, enumerate(rows.columns))).alias("profiles")
-    return cells.groupBy("position", "value").count().agg(profiles).select(F.inline("profiles"))
+        .drop("number")
+    )
 
 
 def _create_database(spark: SparkSession, database: str | None) -> str:
@@ -50,26 +67,32 @@ def _create_database(spark: SparkSession, database: str | None) -> str:
 
 
 def warehouse_load(
-    spark: SparkSession, source: str, *, database: str | None = None, preview: bool = False
+    spark: SparkSession, source: str, *, database: str | None = None, preview: bool = True
 ) -> DataFrame:
     """Load the action log and its three dimension tables into a database, replacing what was there.
 
-    Every source is checked against its schema before anything is replaced. With ``preview``, up to
-    100 rows of each stored table are printed. Returns a profile of the stored columns.
+    Every source is checked against its schema before anything is replaced. Up to 100 rows of each
+    stored table are printed, unless ``preview`` is off. Returns a profile of the stored columns.
     """
     tables = {table: read_table(spark, source, table) for table in SHOP_TABLES}
     database = _create_database(spark, database)
     location = spark.catalog.getDatabase(database).locationUri
-    profiles = []
-    for table, rows in tables.items():
+
+    @inheritable_thread_target(spark)
+    def load(table: str) -> DataFrame:
         name = qualified_name(database, table)
         # With its path named, a table is also replaced if the catalog has forgotten it.
-        rows.write.saveAsTable(name, "parquet", mode="overwrite", path=f"{location}/{table}")
-        stored = spark.table(name)
-        if preview:
-            stored.show(PREVIEW_ROWS)
-        profiles.append(profile_columns(stored, table))
-    return reduce(DataFrame.unionByName, profiles)
+        tables[table].write.saveAsTable(name, "parquet", "overwrite", path=f"{location}/{table}")
+        return spark.table(name)
+
+    # Side by side, the small tables take no time of their own.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        loads = {table: pool.submit(load, table) for table in tables}
+    stored = {table: loaded.result() for table, loaded in loads.items()}
+    if preview:
+        for rows in stored.values():
+            rows.show(PREVIEW_ROWS)
+    return profile_columns(stored)
 
 
 def actions_typed(spark: SparkSession, source: str, *, destination: str | None = None) -> DataFrame:

@@ -29,30 +29,51 @@ def _format_checks() -> dict[str, Column]:
     }
 
 
-def _failures(name: str, counts: DataFrame, rows: Column) -> DataFrame:
-    failed = F.coalesce(F.sum(rows), F.lit(0))
-    return counts.agg(F.lit(name).alias("check_name"), failed.alias("failed_rows"))
-
-
-def _unknown(name: str, ids: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
-    missing = ids.groupBy(key).count().join(dimension, key, "left_anti")
-    return _failures(name, missing, F.col("count"))
+# For each check of an id: its column in the log, and the table and column that should know it.
+_REFERENCES = {
+    "unknown_user": ("user_id", USERS, "user_id"),
+    "unknown_city": ("city_id", CITIES, "city_id"),
+    "unknown_product": ("click_product_id", PRODUCTS, "product_id"),
+}
 
 
 def action_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    """Count the rows of the action log that fail each of nine checks, before reports rely on it."""
+    """Count the rows of the action log that fail each of nine checks, before reports rely on it.
+
+    The log is scanned once, into a count per check and, where a check is about an id, per id.
+    """
     actions = read_table(spark, source, ACTIONS)
-    checks = _format_checks()
-    formats = actions.agg(*(F.count_if(fails).alias(name) for name, fails in checks.items()))
-    products = actions.where(F.col("click_product_id") != NO_ID).select(
-        F.col("click_product_id").alias("product_id")
+    copies = F.col("count")
+    suspects = {
+        **{name: F.when(fails, copies) for name, fails in _format_checks().items()},
+        "unknown_user": copies,
+        "unknown_city": copies,
+        "unknown_product": F.when(F.col("click_product_id") != NO_ID, copies),
+        "repeated_row": copies - 1,
+    }
+
+    def tally(name: str, rows: Column) -> Column:
+        value = F.col(_REFERENCES[name][0]) if name in _REFERENCES else F.lit(None).cast("long")
+        return F.struct(F.lit(name).alias("name"), value.alias("id"), rows.alias("rows"))
+
+    tallies = [tally(*entry) for entry in (*suspects.items(), ("total_rows", copies))]
+    known = (
+        read_table(spark, source, table).select(F.lit(name).alias("name"), F.col(key).alias("id"))
+        for name, (_, table, key) in _REFERENCES.items()
+    )
+    totals = (
+        F.coalesce(F.sum(F.when(F.col("name") == name, F.col("rows"))), F.lit(0)).alias(name)
+        for name in (*suspects, "total_rows")
     )
-    results = (
-        formats.unpivot([], list(checks), "check_name", "failed_rows"),
-        _unknown("unknown_user", actions, "user_id", read_table(spark, source, USERS)),
-        _unknown("unknown_city", actions, "city_id", read_table(spark, source, CITIES)),
-        _unknown("unknown_product", products, "product_id", read_table(spark, source, PRODUCTS)),
-        _failures("repeated_row", actions.groupBy(*actions.columns).count(), F.col("count") - 1),
+    return (
+        actions.groupBy(*actions.columns)
+        .count()
+        .select(F.inline(F.array(*tallies)))
+        .where(F.col("rows") > 0)
+        .groupBy("name", "id")
+        .agg(F.sum("rows").alias("rows"))
+        .join(reduce(DataFrame.union, known), ["name", "id"], "left_anti")
+        .agg(*totals)
+        .unpivot("total_rows", list(suspects), "check_name", "failed_rows")
+        .select("check_name", "failed_rows", "total_rows")
     )
-    total = actions.agg(F.count("*")).scalar()
-    return reduce(DataFrame.unionByName, results).withColumn("total_rows", total)

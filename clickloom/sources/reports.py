@@ -7,7 +7,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.sources.tables import replace_partitions
 from clickloom.workspace import fresh_folder, materialize
 
 JDBC_PREFIX = "jdbc:"
@@ -39,15 +38,22 @@ def append_report(
     """Add one run to a report table and return that run's rows.
 
     ``destination`` is a JDBC URL, with ``jdbc_options`` such as ``user`` and ``password``, or a
-    folder of Parquet tables. In a folder each run is a partition, so running again under the same
-    ``task_id`` replaces just that run.
+    folder of Parquet tables with a partition per task id. Earlier runs always stay, also those
+    under the same ``task_id``.
     """
-    task_id = task_id or str(uuid.uuid4())
-    report = with_task_id(rows, task_id)
-    destination = destination or fresh_folder(rows.sparkSession, "reports")
+    spark, run = rows.sparkSession, task_id or str(uuid.uuid4())
+    report = with_task_id(rows, run)
+    destination = destination or fresh_folder(spark, "reports")
     if destination.startswith(JDBC_PREFIX):
         report = materialize(report)
         _insert(report, destination, table, jdbc_options or {})
         return report
-    stored = replace_partitions(report, f"{destination}/{table}", "task_id")
-    return stored.where(F.col("task_id") == task_id)
+    path = f"{destination}/{table}"
+    if task_id:
+        # The table may hold other rows under this id.
+        report = materialize(report)
+    report.write.parquet(path, mode="append", partitionBy="task_id")
+    if task_id:
+        return report
+    stored = spark.read.schema(report.schema).parquet(path)
+    return stored.where(F.col("task_id") == run).select(*report.columns)

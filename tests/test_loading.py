@@ -71,7 +71,7 @@ def test_a_topic_is_read_from_its_end_in_the_shape_of_the_click_log(spark):
 
 def test_a_loaded_warehouse_replaces_the_old_one_and_feeds_the_jobs(spark, sample, awkward, capsys):
     warehouse_load(spark, sample, database="shop")
-    warehouse_load(spark, awkward, database="shop", preview=True)
+    warehouse_load(spark, awkward, database="shop")
     assert "only showing top 100 rows" in capsys.readouterr().out
     stored = read_table(spark, "catalog:shop", ACTIONS)
     assert_rows(stored, rows_of(read_table(spark, awkward, ACTIONS)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from clickloom.operators.actions import in_period
 from clickloom.operators.categories import category_counts, hottest, top_sessions
 from clickloom.operators.hops import funnel_conversion
+from clickloom.plans.warehouse.quality import action_quality_report
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import read_table
 
@@ -42,3 +43,7 @@ def test_hops_scan_once_and_sort_only_the_ends_of_hours_by_session(spark, sample
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
     [its_input] = re.split(r"Exchange hashpartitioning\(session_id#\d+, \d+\)", plan)[1:]
     assert its_input.index("Filter") < its_input.index("Window")
+
+
+def test_the_quality_report_scans_the_log_once(spark, sample, capsys):
+    assert final_plan(action_quality_report(spark, sample), capsys).count(f"{ACTIONS}.parquet") == 1

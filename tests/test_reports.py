@@ -98,10 +98,11 @@ def test_a_tie_at_the_limit_is_settled_by_the_id_as_text(spark, tmp_path):
 def test_a_report_folder_keeps_earlier_runs(spark, shop, tmp_path):
     [(first,)] = set(rows_of(top_categories(spark, shop, destination=str(tmp_path)), "task_id"))
     assert uuid.UUID(first)
-    for _ in range(2):
-        top_categories(spark, shop, limit=1, destination=str(tmp_path), task_id="retried")
+    again = {"limit": 1, "destination": str(tmp_path), "task_id": "re/used"}
+    assert [top_categories(spark, shop, **again).count() for _ in range(2)] == [1, 1]
+    assert top_categories(spark, shop, start="2030-01-01", end=None, **again).count() == 0
     stored = spark.read.parquet(str(tmp_path / "category_top10"))
-    assert_rows(stored.groupBy("task_id").count(), [(first, 3), ("retried", 1)])
+    assert_rows(stored.groupBy("task_id").count(), [(first, 3), ("re/used", 2)])
 
 
 def test_a_report_database_keeps_earlier_runs(spark, shop):
