@@ -17,7 +17,7 @@ from clickloom.llm.near_duplicates import drop_near_duplicates
 from clickloom.llm.quality import drop_low_quality
 from clickloom.llm.queries import TRAINING_MIX, corpus_table
 from clickloom.llm.shards import write_training_shards
-from clickloom.workspace import materialize, output_path
+from clickloom.workspace import fresh_folder, output_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, and return the index of the shards."""
-    docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = corpus_table(spark, sf_dir), fresh_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
