@@ -30,6 +30,10 @@ def rude(number):
     return f"{prose(number, 20)} grrz{prose(number, 1)} go away {prose(-number, 20)}"
 
 
+def polite(number):
+    return f"{prose(number, 14)} go {prose(-number, 14)} away {prose(number + 0.5, 13)}"
+
+
 def test_a_sample_is_bounded_for_each_class(spark):
     rows = [(n, "text", "large") for n in range(500)]
     rows += [(7, "text", "small"), (8, "text", None)] * 2
@@ -47,7 +51,7 @@ def test_held_out_toxicity_of_the_large_sample(spark, large_sample):
 
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
-    rows = [(n, rude(n) if n % 4 == 0 else f"go {prose(n, 42)} away") for n in range(200)]
+    rows = [(n, rude(n) if n % 4 == 0 else polite(n)) for n in range(200)]
     marks = [(n, int(n % 4 == 0)) for n in range(205)] + [(None, 1), (1, None), (4, 1), (8, 0)]
     return fit_toxicity(corpus(spark, [*rows, *rows[:9], (201, None)]), labels(spark, marks))
 
