@@ -61,7 +61,7 @@ def ad_counter_merge(
         count_entries(ledger.latest_version())
     clicks = read_clicks(spark, source).select("record_id", counter_key().alias("counter_key"))
     backlog = with_id_block(materialize(clicks), "record_id")
-    counted = ledger.lookup(backlog.select(F.lit("ids").alias("kind"), "block"))
+    counted = ledger.lookup(backlog.select(F.lit("ids").alias("kind"), "block").distinct())
     fresh = without_ids(backlog, counted).groupBy("counter_key").agg(F.count("*").alias("added"))
     marked = id_set(backlog, counted).withColumn("kind", F.lit("ids"))
     version = counters.latest_version() + 1

@@ -177,13 +177,13 @@ class VersionedTable:
 
     def _sought(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Narrow a scan to the partitions that ``keys`` names, and for few keys to their pages."""
-        for columns in (self._partition_by + self._index, self._partition_by):
-            if named := [name for name in columns if name in keys.columns]:
-                found = keys.select(named).distinct().limit(MAX_SOUGHT_KEYS + 1).collect()
-                if len(found) <= MAX_SOUGHT_KEYS:
-                    wanted = (_is_among(name, {row[name] for row in found}) for name in named)
-                    return reduce(DataFrame.where, wanted, rows)
-        return rows
+        partitions = [name for name in self._partition_by if name in keys.columns]
+        named = partitions + [name for name in self._index if name in keys.columns]
+        found = keys.select(named).take(MAX_SOUGHT_KEYS + 1) if named else []
+        if len(found) > MAX_SOUGHT_KEYS:
+            named, found = partitions, partitions and keys.select(partitions).distinct().collect()
+        wanted = (_is_among(name, {row[name] for row in found}) for name in named)
+        return reduce(DataFrame.where, wanted, rows)
 
     def _combined(self, parts: list[_Part], narrow: Transform | None = None) -> DataFrame:
         if not parts:

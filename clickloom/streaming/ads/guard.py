@@ -11,6 +11,7 @@ as if the job had run live all along. A record that is read after a later tick i
 bans as they stand then, and is reported as a straggler.
 """
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -77,14 +78,19 @@ class ClickGuard(OrderedClickJob):
         )
         self._outside_list: Callable[[], DataFrame] | None = None
         self._outside_has_own_bans = False
+        self._copy_fresh_until = 0.0
 
     def open_from(self, source: str) -> "ClickGuard":
         """Start a new store from the counters of ``source``, and heed its blacklist from now on."""
         listed = opening_table(self.spark, source, BLACKLIST)
+        is_new = self.blacklist.latest_version() < 0
         self.blacklist.seed(listed.withColumns({"listed_at": F.lit(None), "lifted": F.lit(False)}))
         self.opening_counters.seed(opening_table(self.spark, source, CLICK_COUNTERS))
         if not source.startswith(TOPIC_PREFIX):
             self.heed(lambda: opening_table(self.spark, source, BLACKLIST))
+        if is_new:
+            # A first batch within a tick from now can do with the copy that was just made.
+            self._copy_fresh_until = time.monotonic() + self.tick_seconds
         return self
 
     def heed(self, outside_list: Callable[[], DataFrame], *, has_own_bans: bool = False) -> None:
@@ -93,6 +99,7 @@ class ClickGuard(OrderedClickJob):
         The guard's own bans can be lifted that way only if they are published to the list as well.
         """
         self._outside_list, self._outside_has_own_bans = outside_list, has_own_bans
+        self._copy_fresh_until = 0.0
 
     def click_writers(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
         tick = slot(F.unix_seconds("received_at"), self.tick_seconds) * self.tick_seconds
@@ -151,7 +158,8 @@ class ClickGuard(OrderedClickJob):
     def _entries_before(self, version: int) -> DataFrame:
         """The blacklist as a batch finds it, with what was ``changed`` from outside."""
         stored = in_force(self.blacklist.read(before=version))
-        if self._outside_list is None:
+        just_copied = version == 1 and time.monotonic() < self._copy_fresh_until
+        if self._outside_list is None or just_copied:
             return stored.withColumns({"lifted": F.lit(False), "changed": F.lit(False)})
         if self.blacklist.latest_version() == version:
             # A replay goes by the bans that its first attempt stored, whatever has changed since.
