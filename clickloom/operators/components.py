@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators import joins
 from clickloom.operators.joins import salted_join
 from clickloom.workspace import materialize, materialize_measured
 
@@ -31,18 +32,22 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
                 F.least("node", F.min("other")).alias("component"), F.count("*").alias("degree")
             ),
             unsettled=F.count_if((F.col("component") < F.col("node")) & (F.col("degree") > 1)),
+            hubs=F.count_if(F.col("degree") > joins.HOT_ROWS),
         )
         if not measured["unsettled"]:
             return nodes.select("node", "component")
 
+        # Neither join has more rows for a node than it has neighbours.
+        hot = None if measured["hubs"] else []
+
         # Large star: every node hands its higher neighbours to its lowest one.
-        higher = salted_join(arcs.where(F.col("other") > F.col("node")), nodes, ["node"])
+        higher = salted_join(arcs.where(F.col("other") > F.col("node")), nodes, ["node"], hot=hot)
         edges = higher.select(F.col("other").alias("high"), F.col("component").alias("low"))
         edges = edges.distinct()
 
         # Small star: every node hands itself and its lower neighbours to its lowest one.
         lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
         handed = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        edges = salted_join(edges, lowest, ["high"]).select(
+        edges = salted_join(edges, lowest, ["high"], hot=hot).select(
             handed.alias("high"), F.col("lowest").alias("low")
         )

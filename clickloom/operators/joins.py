@@ -38,13 +38,15 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     hot: Sequence[int] | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left or anti join that deals the ``rows`` of each hot key out over all tasks.
 
     The matching rows of ``table`` are copied once per salt; other keys cost nothing extra. The salt
-    is a hash of the row, so a retried task deals the same way, but equal rows stay together and
-    should be folded first. ``hot`` is measured on ``rows`` if it isn't given, unless ``table`` is
-    small enough to broadcast, which leaves the rows where they are.
+    is a hash of the columns ``salt_by``, or of all, so a retried task deals the same way. Rows that
+    are equal in them stay together: fold those first, or salt by an address. ``hot`` is measured on
+    ``rows`` if it isn't given, unless ``table`` is small enough to broadcast, which leaves the rows
+    where they are.
     """
     if hot is None and not _is_broadcast_size(table):
         hot = hot_keys(rows, keys)
@@ -52,7 +54,8 @@ def salted_join(
         return rows.join(table, list(keys), how)
     salts = max(_MIN_SALTS, 4 * rows.sparkSession.sparkContext.defaultParallelism)
     spread = F.when(F.xxhash64(*keys).isin(list(hot)), salts).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), spread).cast("int"))
+    salt = F.pmod(F.xxhash64(*(salt_by or rows.columns)), spread)
+    dealt = rows.withColumn("_salt", salt.cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
