@@ -15,6 +15,11 @@ MANTISSA_BITS = 10
 # So many bits of a remainder are exact as a float.
 _PRECISION = 53
 
+_NUMBERS = np.arange(BUCKETS, dtype=np.uint64)
+
+# Column by column, the order in which an empty bucket asks the others for their register.
+_LENDERS = np.argsort(mix(_NUMBERS[:, None] * BUCKETS + _NUMBERS), axis=0).astype(np.uint16)
+
 
 def sketch(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A row of registers for each set, given the sorted hashes of one set after the other."""
@@ -42,16 +47,16 @@ def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
     An empty bucket borrows from the first filled one in an order of its own (Shrivastava, 2017).
     Otherwise all small sets would agree on their empty bands.
     """
-    numbers = np.arange(BUCKETS, dtype=np.uint64)
-    lenders = np.argsort(mix(numbers[:, None] * BUCKETS + numbers), axis=0)
-    own = numbers << 16 | registers
+    own = _NUMBERS << 16 | registers
     filled = own.copy()
     row, bucket = np.nonzero(registers == 0)
-    for lender in lenders:
+    for lender in _LENDERS:
+        if not len(row):
+            break
         lent = registers[row, lender[bucket]] != 0
         filled[row[lent], bucket[lent]] = own[row[lent], lender[bucket[lent]]]
         row, bucket = row[~lent], bucket[~lent]
-    keys = numbers[: BUCKETS // width]
+    keys = _NUMBERS[: BUCKETS // width]
     for step in range(width):
         keys = mix(keys * GOLDEN + filled[:, step : BUCKETS // width * width : width])
     return keys.view(np.int64)

@@ -17,7 +17,6 @@ from clickloom.llm.bloom import broadcast_filter
 from clickloom.llm.corpus import row_key, spare_name, whole_text
 from clickloom.llm.hyperminhash import BUCKETS, band_width
 from clickloom.llm.shingles import (
-    band_sketches,
     keep_confirmed,
     keep_promising,
     list_shingles,
@@ -42,12 +41,18 @@ def _as_other(rows: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """``(key, other_key)`` for those ``(node, other_node)`` pairs that are similar enough."""
-    pairs = materialize(pairs)
-    hot = joins.hot_keys(pairs, ["other_node"])
+    pairs, measured = materialize_measured(pairs, count=F.count("*"))
+    hot = joins.hot_keys(pairs, ["other_node"]) if measured["count"] > joins.HOT_ROWS else []
 
     def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-        side = sets.select("node", *columns)
-        return salted_join(rows.join(side, "node"), _as_other(side), ["other_node"], hot=hot)
+        # Both ends are looked up in the same projection, so that Spark shuffles it only once.
+        stored = sets.select(F.col("node").alias("id"), F.struct(*columns))
+        ours = rows.join(stored.toDF("node", "ours"), "node")
+        both = salted_join(
+            ours, stored.toDF("other_node", "theirs"), ["other_node"], hot=hot, salt_by=["node"]
+        )
+        theirs = (F.col("theirs")[name].alias(f"other_{name}") for name in columns)
+        return both.select("node", "other_node", "ours.*", *theirs)
 
     threshold = min_percent / 100
     error = math.sqrt(threshold * (1 - threshold) / BUCKETS)
@@ -90,14 +95,12 @@ def _leader_pairs(members: DataFrame, hot: list[int]) -> DataFrame:
     return pairs.where(F.col("node") != F.col("other_node")).select("node", "other_node").distinct()
 
 
-def _hopeful(
-    members: DataFrame, sets: DataFrame, components: DataFrame, min_percent: int
-) -> DataFrame:
+def _hopeful(sets: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
     """The members of crowded buckets that have enough shingles in ``common`` with the others.
 
     Shingles that only one of them holds are in no intersection, which rules out much-edited copies.
     """
-    crowd = sets.join(members.where(F.size("crowded") > 0), "node")
+    crowd = sets.where(F.size("crowded") > 0)
     private = (
         crowd.select("node", "shingles")
         .mapInArrow(list_shingles, "node long, shingle long")
@@ -177,20 +180,14 @@ def find_near_duplicates(
     described = f"key {texts.schema['key'].dataType.simpleString()}, size long"
     sketches = materialize(
         texts.mapInArrow(
-            partial(sketch_texts, shingle_words), f"{described}, digest binary, registers binary"
+            partial(sketch_texts, shingle_words, band_width(min_percent / 100, miss_chance)),
+            f"{described}, digest binary, buckets array<long>",
         )
     )
     size = F.col("size")
     linkable = (size > 0) & F.col("key.doc_id").isNotNull()
     classes = materialize(
-        sketches.where(linkable)
-        .groupBy("size", "digest", "registers")
-        .agg(F.min("key").alias("key"))
-        .select(*sketches.columns)
-        .mapInArrow(
-            partial(band_sketches, band_width(min_percent / 100, miss_chance)),
-            f"{described}, digest binary, buckets array<long>",
-        )
+        sketches.where(linkable).groupBy("size", "digest", "buckets").agg(F.min("key").alias("key"))
     )
 
     # A set so small that one more element is too large a difference can only be linked to its
@@ -203,10 +200,11 @@ def find_near_duplicates(
             partial(spell_out_sets, shingle_words, wanted),
             f"node long, {described}, registers binary, shingles binary",
         )
-        .distinct()
+        .dropDuplicates(["node"])
+        .join(members.select("node", "crowded"), "node")
     )
     components = _components(_links(_leader_pairs(members, hot), sets, min_percent))
-    hopeful = materialize(_hopeful(members, sets, components, min_percent))
+    hopeful = materialize(_hopeful(sets, components, min_percent))
     further = _links(_remaining_pairs(hopeful, min_percent, hot), sets, min_percent)
     components = _components(components.union(further))
 
@@ -214,7 +212,7 @@ def find_near_duplicates(
         "digest", F.coalesce("component", "key").alias("component")
     )
     component = F.when(linkable, F.col("component")).otherwise(F.col("key"))
-    return salted_join(sketches.drop("registers"), labels, ["digest"], "left").select(
+    return salted_join(sketches.drop("buckets"), labels, ["digest"], "left").select(
         "key.doc_id",
         size.alias("n_shingles"),
         component["doc_id"].alias("component_id"),

@@ -55,32 +55,28 @@ def _registers(column: pa.Array) -> np.ndarray:
     return unpack(column, np.uint16)[0].reshape(-1, BUCKETS)
 
 
-def sketch_texts(width: int, batches: Batches) -> Batches:
-    """``(key, size, digest, registers)`` per text. The 128-bit digest stands for its whole set."""
-    for chunk in chunks(batches):
+def sketch_texts(width: int, band_width: int, batches: Batches) -> Batches:
+    """``(key, size, digest, buckets)`` per text.
+
+    The 128-bit digest stands for its whole set. The buckets are the keys of the bands of its
+    registers; an empty set has none.
+    """
+    for chunk in chunks(batches, 1 << 20):
         hashes, offsets = shingle_sets(chunk["text"], width)
         digests = np.column_stack([sums_of(hashes, offsets), sums_of(mix(hashes), offsets)])
+        filled = np.diff(offsets) > 0
+        keys = band_keys(sketch(hashes, offsets)[filled], band_width)
+        edges = offsets_of(filled * keys.shape[1]).astype(np.int32)
         yield pa.record_batch(
             {
                 "key": chunk["key"],
                 "size": np.diff(offsets),
                 "digest": _packed_rows(digests),
-                "registers": _packed_rows(sketch(hashes, offsets)),
+                "buckets": pa.ListArray.from_arrays(edges, keys.ravel()),
             }
         )
 
 
-def band_sketches(width: int, batches: Batches) -> Batches:
-    """Replace ``registers`` by ``buckets``, the keys of their bands."""
-    for batch in batches:
-        for first in range(0, len(batch), 2048):
-            rows = batch.slice(first, 2048)
-            keys = band_keys(_registers(rows["registers"]), width)
-            edges = np.arange(len(rows) + 1, dtype=np.int32) * keys.shape[1]
-            buckets = pa.ListArray.from_arrays(edges, keys.ravel())
-            yield rows.drop_columns("registers").append_column("buckets", buckets)
-
-
 def spell_out_sets(width: int, wanted: Broadcast, batches: Batches) -> Batches:
     """``(node, key, size, registers, shingles)`` for the texts whose node passes a Bloom filter."""
     passed = (batch.take(may_contain(wanted.value, batch["node"].to_numpy())) for batch in batches)
