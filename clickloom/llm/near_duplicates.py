@@ -3,14 +3,14 @@
 Documents with equal shingle sets are folded into one node, and nodes that agree on a band of their
 registers share a bucket. A bucket's pairs are never listed. Its members are first compared with one
 leader, which joins a group of near copies at linear cost. Only members that are still apart after
-that, and that an exact bound doesn't rule out, are compared with each other. Every comparison is an
-estimate from the registers, and then a check of the full sets.
+that, and that an exact prefix filter doesn't rule out, are compared with each other. Every
+comparison is an estimate from the registers, and then a check of the full sets.
 """
 
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.bloom import broadcast_filter
@@ -31,7 +31,7 @@ from clickloom.workspace import materialize, materialize_measured
 # An estimate may fall so many standard errors short of the threshold before its pair is given up.
 _ESTIMATE_MARGIN = 5
 
-# A crowded bucket is dealt out in tiles of about so many members.
+# The holders of a passage are dealt out in tiles of about so many.
 _TILE = 256
 
 
@@ -95,64 +95,75 @@ def _leader_pairs(members: DataFrame, hot: list[int]) -> DataFrame:
     return pairs.where(F.col("node") != F.col("other_node")).select("node", "other_node").distinct()
 
 
-def _hopeful(sets: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
-    """The members of crowded buckets that have enough shingles in ``common`` with the others.
+def _rare_passages(
+    sets: DataFrame, components: DataFrame, min_percent: int, hot: list[int] | None
+) -> DataFrame:
+    """For the members of crowded buckets, each passage that could be the rarest one of a link.
 
-    Shingles that only one of them holds are in no intersection, which rules out much-edited copies.
+    A ``passage`` is all the shingles that just the same members hold. Two members can have no more
+    in ``common`` than the rarest passage that they share and all more frequent ones. This is the
+    positional prefix filter of Xiao et al. (2008), and it loses no link.
     """
     crowd = sets.where(F.size("crowded") > 0)
-    private = (
-        crowd.select("node", "shingles")
-        .mapInArrow(list_shingles, "node long, shingle long")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .count()
+    held = crowd.select("node", "shingles").mapInArrow(list_shingles, "node long, shingle long")
+    shared = (
+        held.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.bit_xor("node").alias("passage"))
+        .where(F.col("holders") > 1)
     )
+    by_frequency = Window.partitionBy("node").orderBy(F.desc("holders"), "passage")
     return (
-        crowd.select("node", "key", "size", "crowded")
-        .join(private, "node", "left")
-        .withColumn("common", F.col("size") - F.coalesce("count", F.lit(0)))
+        salted_join(held, shared, ["shingle"], hot=hot)
+        .groupBy("node", "holders", "passage")
+        .count()
+        .select("node", "passage", F.sum("count").over(by_frequency).alias("common"))
+        .join(crowd.select("node", "key", "size", "crowded"), "node")
         .where(100 * F.col("common") >= min_percent * F.col("size"))
-        .join(components, "key", "left")
-        .selectExpr("node", "size", "common", "crowded", "coalesce(component, key) AS component")
+        .join(components.select(F.xxhash64("key").alias("node"), "component"), "node", "left")
+        .withColumn("component", F.coalesce("component", "key"))
+        .drop("key")
     )
 
 
-def _remaining_pairs(hopeful: DataFrame, min_percent: int, hot: list[int]) -> DataFrame:
-    """The pairs of a bucket that could still join two components, each from its first bucket only.
+def _remaining_pairs(passages: DataFrame, min_percent: int, hot: list[int] | None) -> DataFrame:
+    """The pairs that share a bucket and a rare passage, and could still join two components.
 
-    Only members outside a bucket's largest component go looking, and they visit it tile by tile.
+    Only holders outside a passage's largest component go looking, and they visit it tile by tile.
     """
-    entries = hopeful.withColumn("bucket", F.explode("crowded"))
-    divided = (
-        entries.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
+
+    def suffices(common: Column, other_size: str) -> Column:
+        return (100 + min_percent) * common >= min_percent * (F.col("size") + F.col(other_size))
+
+    divided = materialize(
+        passages.groupBy("passage", "component")
+        .agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
+        .groupBy("passage")
         .agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.min("smallest").alias("smallest"),
             F.ceil(F.sum("count") / _TILE).alias("tiles"),
             F.count("*").alias("components"),
         )
         .where(F.col("components") > 1)
     )
-    entries = salted_join(entries, divided, ["bucket"], hot=hot).select(
-        *entries.columns, "tiles", (F.col("component") != F.col("largest")).alias("outside")
+    outside = (F.col("component") != F.col("largest")).alias("outside")
+    holders = (
+        salted_join(passages, divided, ["passage"], hot=hot)
+        .where(suffices(F.col("common"), "smallest"))
+        .select(*passages.columns, "tiles", outside)
     )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    visitors = entries.where("outside").withColumn("tile", every_tile)
-    hosts = _as_other(entries.withColumn("tile", F.pmod("node", "tiles")))
-    most_in_common = F.least("common", "other_common")
+    visitors = holders.where("outside").withColumn("tile", every_tile)
+    hosts = _as_other(holders.withColumn("tile", F.pmod("node", "tiles")))
     conditions = [
-        F.col("bucket") == F.col("other_bucket"),
+        F.col("passage") == F.col("other_passage"),
         F.col("tile") == F.col("other_tile"),
-        (100 + min_percent) * most_in_common >= min_percent * (F.col("size") + F.col("other_size")),
+        suffices(F.least("common", "other_common"), "other_size"),
         ~F.col("other_outside") | (F.col("node") < F.col("other_node")),
         F.col("component") != F.col("other_component"),
-        F.array_min(F.array_intersect("crowded", "other_crowded")) >= F.col("bucket"),
+        F.arrays_overlap("crowded", "other_crowded"),
     ]
-    return visitors.join(hosts, conditions).select("node", "other_node")
+    return visitors.join(hosts, conditions).select("node", "other_node").distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -204,8 +215,10 @@ def find_near_duplicates(
         .join(members.select("node", "crowded"), "node")
     )
     components = _components(_links(_leader_pairs(members, hot), sets, min_percent))
-    hopeful = materialize(_hopeful(sets, components, min_percent))
-    further = _links(_remaining_pairs(hopeful, min_percent, hot), sets, min_percent)
+    # No passage has more holders than there are members.
+    hot = None if count > joins.HOT_ROWS else []
+    passages = materialize(_rare_passages(sets, components, min_percent, hot))
+    further = _links(_remaining_pairs(passages, min_percent, hot), sets, min_percent)
     components = _components(components.union(further))
 
     labels = classes.join(components, "key", "left").select(

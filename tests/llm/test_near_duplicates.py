@@ -65,6 +65,22 @@ def test_crowds_and_chains_near_the_threshold_equal_brute_force(spark, salting,
     assert_rows(result.drop("key"), brute_force(texts, 80))
 
 
+def test_copies_that_share_their_edits_are_not_compared_with_the_whole_crowd(spark, monkeypatch):
+    compared, links = [], near_duplicates._links
+
+    def counted_links(pairs, *arguments):
+        compared.append(pairs.count())
+        return links(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted_links)
+    base = prose("base", 150)
+    twins = [edited(base, [10 + n % 30, 50 + n % 29, 90 + n % 31], n) for n in range(60)]
+    texts = [*twins, *(f"{text} more{n}" for n, text in enumerate(twins)), base]
+    result = find_near_duplicates(corpus(spark, enumerate(texts)), min_percent=85)
+    assert_rows(result.drop("key"), brute_force(texts, 85))
+    assert compared[-1] <= len(twins)
+
+
 def test_odd_rows(spark):
     text, long = prose("text", 24), prose("long", 60_000)
     shorter = [" ".join(text.split()[:count]) for count in (21, 17)]
