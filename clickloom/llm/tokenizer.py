@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import Batches, chunks, offsets_of, pack
+from clickloom.llm.arrays import Batches, chunks, offsets_of, pack, ranges, unpack
 from clickloom.llm.corpus import doc_id, whole_text
 
 # The split pattern that belongs to the byte-level BPE vocabularies.
@@ -20,6 +21,12 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Bounds the broadcast.
 MAX_VOCABULARY_BYTES = 64 << 20
 
+# The more text is taken at once, the more of its words recur.
+_CHUNK_BYTES = 8 << 20
+
+# The last bytes of all white space in UTF-8.
+_WHITE_SPACE_ENDS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file; by default, of the multilingual one in TOKENIZER_DIR."""
@@ -45,23 +52,59 @@ def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks the spaces that follow anything but white space. No token spans such a place."""
+    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
+    starts = np.zeros(len(data) + 1, bool)
+    starts[spaces[~np.isin(data[spaces - 1], _WHITE_SPACE_ENDS)]] = True
+    return starts
+
+
+class Encoder:
+    """Gives the same ids as the vocabulary's own encoder, but encodes each distinct word once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._encoding = encoding_of(ranks)
+        self._ending, self._type = end_of_text(ranks), token_type(ranks)
+        self._sizes = np.zeros(self._ending, np.int64)
+        self._sizes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of valid UTF-8 texts, each with an end of text, and the offset of each text."""
+        data, offsets = unpack(texts)
+        starts = _word_starts(data)
+        starts[offsets] = True
+        edges = np.flatnonzero(starts)
+        words = pack(data, edges).dictionary_encode()
+        ids, firsts = self._encode_each(words.dictionary)
+        kinds = words.indices.to_numpy()
+        counts = np.diff(firsts)[kinds]
+        offsets = offsets_of(counts)[np.searchsorted(edges, offsets)]
+        tokens = np.insert(ids[ranges(firsts[kinds], counts)], offsets[1:], self._ending)
+        return tokens, offsets + np.arange(len(offsets))
+
+    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words and their offsets. Neighbours that can't run together share a call."""
+        data, offsets = unpack(words)
+        calls = np.split(data, offsets[~_word_starts(data)[offsets]])
+        ids = np.concatenate([self._encoding.encode_to_numpy(str(run, "utf-8")) for run in calls])
+        return ids.astype(self._type), np.searchsorted(offsets_of(self._sizes[ids]), offsets)
+
+
 def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``(doc_id, n_tokens, tokens)`` per row: the packed ids of its text and of an end of text."""
+    """``(doc_id, n_tokens, tokens)`` per row: the packed ids of its text and of an end of text.
+
+    Bytes that aren't valid UTF-8 are encoded as the replacement character.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    ending, dtype = np.array([end_of_text(ranks)], np.uint32), token_type(ranks)
 
     def encode(batches: Batches) -> Batches:
-        encoding = None
-        for chunk in chunks(batches, 1 << 20):
-            encoding = encoding or encoding_of(shared.value)
-            texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-            ids = [encoding.encode_to_numpy(text.decode(errors="replace")) for text in texts]
-            lengths = np.array([len(each) + 1 for each in ids])
-            tokens = np.concatenate([part for each in ids for part in (each, ending)]).astype(dtype)
-            packed = pack(tokens, offsets_of(lengths))
-            yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "n_tokens": lengths, "tokens": packed}
-            )
-
-    texts = docs.select(doc_id(), whole_text())
+        encoder = None
+        for chunk in chunks(batches, _CHUNK_BYTES, _CHUNK_BYTES):
+            encoder = encoder or Encoder(shared.value)
+            tokens, offsets = encoder.encode(chunk["text"])
+            columns = {"n_tokens": np.diff(offsets), "tokens": pack(tokens, offsets)}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **columns})
+
+    texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, n_tokens long, tokens binary")

@@ -1,14 +1,16 @@
+import random
 import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickloom.llm.feistel import permute
 from clickloom.llm.queries import training_shards
 from clickloom.llm.shards import read_layout, read_sequences, write_training_shards
-from clickloom.llm.tokenizer import encoding_of, read_ranks
+from clickloom.llm.tokenizer import Encoder, encoding_of, end_of_text, read_ranks
 from tests.llm.support import corpus, prose, table
 
 
@@ -36,6 +38,17 @@ def test_keys_give_unrelated_orders():
     assert np.corrcoef(orders) == pytest.approx(np.eye(3), abs=0.05)
 
 
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts():
+    chance, ranks = random.Random(0), read_ranks()
+    parts = [*"   \n\t\x1c\x85\xa0\u2003\u2028\u3000ab1.à😀中", "'s", "'", "ll", "the"]
+    jumbled = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(3000)]
+    encoder, plain = Encoder(ranks), encoding_of(ranks)
+    for texts in ([""], ["", ""], [" "], [prose("long", 5000)], jumbled):
+        tokens, offsets = encoder.encode(pa.array(texts))
+        expected = [[*plain.encode_ordinary(text), end_of_text(ranks)] for text in texts]
+        assert [ids.tolist() for ids in np.split(tokens, offsets[1:-1])] == expected
+
+
 def test_the_sample_survives_the_round_trip_and_the_index_points_into_it(spark, sample, tmp_path):
     index = training_shards(spark, sample, destination=str(tmp_path)).collect()
     folder, docs = f"{tmp_path}/training_shards", table(sample, "documents")
