@@ -16,11 +16,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickloom.llm.arrays import Batches, pack, ranges, unpack
+from clickloom.llm.arrays import Batches, ranges, unpack
 from clickloom.llm.corpus import with_running_total
 from clickloom.llm.feistel import permute
 from clickloom.llm.storage import StagedRows, open_file, published_file, with_row_notes
@@ -30,6 +32,10 @@ from clickloom.workspace import materialize, materialize_measured, scratch_scope
 
 MANIFEST = "manifest.json"
 
+_DICTIONARY_BYTES = 2 << 20
+_DICTIONARY_ROWS = 2048
+_PIECE_LEVEL = 8
+
 _PIECES = "slot long, sequence long, start int, doc_id long, tokens binary"
 _INDEX = pa.schema(
     {
@@ -87,9 +93,24 @@ def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
     return rows.join(files, ["key", "file"]).select(*rows.columns, draw)
 
 
-def _cut(layout: Layout, batches: Batches, offsets: pa.Table) -> Batches:
+def _typical_tokens(rows: DataFrame) -> Broadcast:
+    """A few tokens to compress the pieces against, which are too short to compress well alone.
+
+    They decide only how many bytes the shuffle takes, and nothing about the shards.
+    """
+    openings = rows.select(F.substring("tokens", 1, 4096)).take(_DICTIONARY_ROWS)
+    content = b"".join(opening for [opening] in openings)[:_DICTIONARY_BYTES]
+    return rows.sparkSession.sparkContext.broadcast(content)
+
+
+def _dictionary(typical: Broadcast) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(typical.value, zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _cut(layout: Layout, typical: Broadcast, batches: Batches, offsets: pa.Table) -> Batches:
     """Cut documents where sequences end, and address each piece to its sequence's slot."""
     length = layout.sequence_length
+    compress = zstandard.ZstdCompressor(_PIECE_LEVEL, _dictionary(typical)).compress
     for batch, notes in with_row_notes(batches, offsets):
         tokens, local = unpack(batch["tokens"], layout.token_type)
         offset = notes["offset"]
@@ -97,20 +118,22 @@ def _cut(layout: Layout, batches: Batches, offsets: pa.Table) -> Batches:
         row = np.repeat(np.arange(len(batch)), counts)
         sequence = ranges(offset // length, counts)
         start = np.maximum(offset[row], sequence * length)
+        pieces = np.split(tokens, start - offset[row] + local[row])[1:]
         yield pa.record_batch(
             {
                 "slot": permute(sequence, layout.n_sequences, layout.seed),
                 "sequence": sequence,
                 "start": (start % length).astype(np.int32),
                 "doc_id": batch["doc_id"].take(row),
-                "tokens": pack(tokens, np.append(start - offset[row] + local[row], len(tokens))),
+                "tokens": pa.array(map(compress, pieces), pa.binary()),
             }
         )
 
 
-def _write(layout: Layout, folder: str, batches: Batches) -> Batches:
+def _write(layout: Layout, typical: Broadcast, folder: str, batches: Batches) -> Batches:
     """Stream pieces, sorted by slot and start, into their shards, and describe each sequence."""
     padding = np.full(layout.sequence_length, layout.end_of_text, layout.token_type).tobytes()
+    decompress = zstandard.ZstdDecompressor(_dictionary(typical)).decompress
 
     def written() -> Iterator[dict]:
         pieces = (piece for batch in batches for piece in batch.to_pylist())
@@ -118,7 +141,7 @@ def _write(layout: Layout, folder: str, batches: Batches) -> Batches:
             with published_file(f"{folder}/{shard}") as stream:
                 for slot, group in groupby(of_shard, itemgetter("slot")):
                     parts = list(group)
-                    content = b"".join(part["tokens"] for part in parts)
+                    content = b"".join(decompress(part["tokens"]) for part in parts)
                     padded = content + padding[len(content) :]
                     stream.write(padded)
                     yield {
@@ -177,13 +200,13 @@ def write_training_shards(
             end_of_text=end_of_text(ranks),
             seed=seed,
         )
-        offsets = placed.select("file", "row", "offset")
-        pieces = staged.visit(offsets, partial(_cut, layout), _PIECES)
+        offsets, typical = placed.select("file", "row", "offset"), _typical_tokens(staged.rows)
+        pieces = staged.visit(offsets, partial(_cut, layout, typical), _PIECES)
         shard = F.expr(f"int(slot div {shard_sequences})")
         index = (
             pieces.repartitionById(max(1, layout.n_shards), shard)
             .sortWithinPartitions("slot", "start")
-            .mapInArrow(partial(_write, layout, folder), from_arrow_schema(_INDEX))
+            .mapInArrow(partial(_write, layout, typical, folder), from_arrow_schema(_INDEX))
         )
         index.write.parquet(f"{folder}/index")
     with published_file(f"{folder}/{MANIFEST}") as stream:
