@@ -17,8 +17,8 @@ def page_visits(actions: DataFrame, *details: Column) -> DataFrame:
     return visits.agg(F.count("*").alias("copies"))
 
 
-def session_spans(actions: DataFrame, **counted: Column) -> DataFrame:
-    """Per session its first and last second, duration, rows, and rows that meet each condition."""
+def session_spans(actions: DataFrame, *measures: Column, **counted: Column) -> DataFrame:
+    """Per session its span, its rows, the rows that meet each condition, and other ``measures``."""
     return (
         actions.groupBy("session_id")
         .agg(
@@ -28,6 +28,7 @@ def session_spans(actions: DataFrame, **counted: Column) -> DataFrame:
             F.min(F.struct("second", "page_id"))["page_id"].alias("entry_page"),
             F.max(F.struct("second", "page_id"))["page_id"].alias("exit_page"),
             *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+            *measures,
         )
         .withColumn("duration_seconds", F.col("last_second") - F.col("first_second"))
     )

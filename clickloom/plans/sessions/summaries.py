@@ -30,25 +30,21 @@ def session_summary(
         "pay_count": is_payment(),
         "search_count": is_search(),
     }
-    variety = actions.groupBy("session_id").agg(
+    variety = (
         F.count_distinct("user_id").alias("user_count"),
         F.count_distinct("page_id").alias("page_count"),
     )
-    sessions = (
-        session_spans(actions, **kinds)
-        .join(variety, "session_id")
-        .select(
-            "session_id",
-            wall_time("first_second").alias("started_at"),
-            wall_time("last_second").alias("ended_at"),
-            "duration_seconds",
-            "action_count",
-            *kinds,
-            "user_count",
-            "page_count",
-            "entry_page",
-            "exit_page",
-        )
+    sessions = session_spans(actions, *variety, **kinds).select(
+        "session_id",
+        wall_time("first_second").alias("started_at"),
+        wall_time("last_second").alias("ended_at"),
+        "duration_seconds",
+        "action_count",
+        *kinds,
+        "user_count",
+        "page_count",
+        "entry_page",
+        "exit_page",
     )
     return replace_table(sessions, output_path(spark, destination, "sessions"))
 

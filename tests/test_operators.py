@@ -70,6 +70,15 @@ def test_a_salted_join_matches_a_plain_one(spark, how):
     assert_rows(salted_join(rows, table, ["key"], how, hot), rows_of(rows.join(table, "key", how)))
 
 
+def test_equal_rows_are_spread_by_their_address(spark, salting, many_tasks):
+    unhashable = F.create_map(F.lit(1), F.lit(2)).alias("details")
+    rows = materialize(spark.range(2_000).select(F.lit("hot").alias("key"), unhashable, "id"))
+    table = materialize(frame(spark, "key string, label string", [("hot", "x")]))
+    joined = salted_join(rows, table, ["key"], salt_by=["id"])
+    sizes = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert sizes.total() == 2_000 and max(sizes.values()) < 500
+
+
 @pytest.mark.parametrize("operator", ["neighbours", "preceding", "aggregate", "join"])
 def test_a_group_with_all_the_rows_is_spread_over_tasks(spark, salting, many_tasks, operator):
     rows = materialize(spark.range(20_000).select(F.lit("hot").alias("key"), "id"))
