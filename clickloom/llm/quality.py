@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.corpus import SPACED_WORD, join_by_key, let, row_key, whole_text, words_of
+from clickloom.llm.corpus import SPACED_WORD, doc_id, let, whole_text, words_of
 from clickloom.llm.mcd import chi_square_quantile, fit_mcd, squared_distance
 from clickloom.operators.joins import salted_join
 from clickloom.workspace import materialize
@@ -61,11 +61,11 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW_WORDS, count).otherwise(0)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Count the words, lines, kinds of character and repetitions of each row, without a shuffle."""
+def text_statistics(docs: DataFrame, carried: Column) -> DataFrame:
+    """Beside ``carried``, count each row's words, lines, kinds of character and repetitions."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     split = docs.select(
-        row_key("lang", "source"),
+        carried.alias("carried"),
         F.col("lang").cast("string"),
         F.col("source").cast("string"),
         whole_text(),
@@ -83,7 +83,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_punctuation": F.regexp_count(text, F.lit(r"\p{Punct}")),
     }
     measures = (count.cast("long").alias(name) for name, count in counts.items())
-    return split.select("key", "lang", "source", *measures)
+    return split.select("carried", "lang", "source", *measures)
 
 
 def _coordinates() -> list[Column]:
@@ -125,30 +125,26 @@ def _judging_groups(rows: DataFrame, min_group: int) -> DataFrame:
     return large.groupBy("own").agg(F.min("group").alias("group"))
 
 
-def judge_quality(
-    docs: DataFrame, *, significance: float = 1e-4, support: float = 0.6, min_group: int = 50
+def _judged(
+    docs: DataFrame,
+    carried: Column,
+    *,
+    significance: float = 1e-4,
+    support: float = 0.6,
+    min_group: int = 50,
 ) -> DataFrame:
-    """Judge every row of ``(doc_id, text, lang, source)``; return its statistics and verdict.
-
-    A text fails the base rules, ``base_failed``, if it has under ten words or if over a fifth of
-    them lie in repeated five-word windows. All other texts of a language and source yield a robust
-    estimate, from the ``support`` share that is most alike. A text is ``kept`` unless its
-    Mahalanobis ``distance`` from that estimate has a chance below ``significance``.
-
-    * A source with under ``min_group`` such texts is judged with its whole language, and so small a
-      language with the corpus. In a smaller corpus the distance is null and the base rules decide.
-    * A null language or source is a value like any other. Null and empty texts have no words, and
-      so fail. Long texts are measured whole.
-    * Every row gets a result of its own, also with a null or repeated id. Repeated rows all count,
-      and equal statistics in a group get the same verdict. No rows give no rows.
-    """
+    """Statistics and verdicts. ``carried`` is stored beside them, and only read at the very end."""
     coordinates = _coordinates()
     dimensions = len(coordinates)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    statistics = materialize(text_statistics(docs)).withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive
+    statistics = materialize(text_statistics(docs, carried))
+    rows = statistics.select(
+        "*",
+        ((F.col("n_words") < MIN_WORDS) | too_repetitive).alias("base_failed"),
+        F.array(*coordinates).alias("point"),
+        _peer_groups()[0].alias("own"),
+        F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("address"),
     )
-    rows = statistics.withColumns({"point": F.array(*coordinates), "own": _peer_groups()[0]})
     passed = rows.where(~F.col("base_failed"))
 
     judging = materialize(_judging_groups(passed, min_group))
@@ -159,14 +155,35 @@ def judge_quality(
     limit = chi_square_quantile(1 - significance, dimensions) ** 0.5
     outlier = F.coalesce(F.col("distance") > limit, F.lit(False))
     return (
-        salted_join(rows, estimates, ["own"], "left")
+        salted_join(rows, estimates, ["own"], "left", salt_by=["address"])
         .withColumn("distance", F.sqrt(F.abs(squared_distance(dimensions))))
         .withColumn("kept", ~F.col("base_failed") & ~outlier)
-        .select("key.doc_id", *statistics.columns, "distance", "kept")
+        .select(*statistics.columns, "base_failed", "distance", "kept")
     )
 
 
+def judge_quality(docs: DataFrame, **options: float) -> DataFrame:
+    """Judge every row of ``(doc_id, text, lang, source)``; return its statistics and verdict.
+
+    A text fails the base rules, ``base_failed``, if it has under ten words or if over a fifth of
+    them lie in repeated five-word windows. All other texts of a language and source yield a robust
+    estimate, from the ``support`` share that is most alike. A text is ``kept`` unless its
+    Mahalanobis ``distance`` from that estimate has a chance below ``significance``. The ``options``
+    default to a ``support`` of 0.6, a ``significance`` of 0.0001 and a ``min_group`` of 50.
+
+    * A source with under ``min_group`` such texts is judged with its whole language, and so small a
+      language with the corpus. In a smaller corpus the distance is null and the base rules decide.
+    * A null language or source is a value like any other. Null and empty texts have no words, and
+      so fail. Long texts are measured whole.
+    * Every row gets a result of its own, also with a null or repeated id. Repeated rows all count,
+      and equal statistics in a group get the same verdict. No rows give no rows.
+    """
+    return _judged(docs, doc_id(), **options).withColumnRenamed("carried", "doc_id")
+
+
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = materialize(judge_quality(docs, **options).where(~F.col("kept")).select("key"))
-    return join_by_key(docs, rejected, row_key("lang", "source"), "left_anti")
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    No text is shuffled, unless there are too many groups to broadcast their estimates.
+    """
+    return _judged(docs, F.struct("*"), **options).where("kept").select("carried.*")

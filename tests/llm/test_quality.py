@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.llm.mcd import chi_square_quantile, fit_mcd
 from clickloom.llm.quality import drop_low_quality, judge_quality
@@ -70,10 +71,12 @@ def test_a_text_is_judged_among_its_peers(spark):
     }
 
 
-def test_repeated_rows_null_ids_and_long_texts_stay_with_all_their_columns(spark):
+def test_repeated_rows_null_ids_and_long_texts_stay_with_all_their_columns(spark, capsys):
     rows = [(1, prose(1, 50))] * 60 + [(None, prose(2, 50)), (2, prose(3, 60_000)), (1, None)]
-    docs = corpus(spark, rows)
+    docs = corpus(spark, rows).withColumn("carried", F.create_map(F.lit("own"), "doc_id"))
     kept = drop_low_quality(docs)
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
     assert kept.columns == docs.columns
     assert_rows(kept["doc_id", "text"], rows[:-1])
 
