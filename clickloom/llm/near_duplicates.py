@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.bloom import broadcast_filter
-from clickloom.llm.corpus import row_key, spare_name, whole_text
+from clickloom.llm.corpus import join_by_key, row_key, whole_text
 from clickloom.llm.hyperminhash import BUCKETS, band_width
 from clickloom.llm.shingles import (
     keep_confirmed,
@@ -237,9 +237,17 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """One row of each component that ``find_near_duplicates`` finds, with all its columns.
 
-    Of several rows with the kept id and text, any one stays.
+    Of several rows with the kept id and text, any one stays. Only the keys that lose a row are
+    joined to the texts, so these stay in place while Spark can broadcast those keys, and are
+    shuffled once beyond that.
     """
-    key = spare_name(docs, "key")
-    kept = find_near_duplicates(docs, **options).where("kept").select(F.col("key").alias(key))
-    rows = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return rows.join(kept.distinct(), key, "left_semi").drop(key)
+    verdicts = find_near_duplicates(docs, **options).groupBy("key", "kept").count()
+    losing, measured = materialize_measured(
+        verdicts.where(~F.col("kept") | (F.col("count") > 1)), repeated=F.count_if("kept")
+    )
+    untouched = join_by_key(docs, losing, row_key(), "left_anti")
+    if not measured["repeated"]:
+        return untouched
+    repeated = join_by_key(docs, losing.where("kept"), row_key(), "left_semi")
+    folded = repeated.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return untouched.union(folded.select("row.*"))

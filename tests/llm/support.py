@@ -1,7 +1,10 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import io
 import random
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -61,6 +64,13 @@ def by_id(result: DataFrame) -> dict:
     return {row.doc_id: row for row in result.collect()}
 
 
+def shuffles(result: DataFrame) -> int:
+    """How many shuffles are left to run when ``result`` is computed."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    return len(re.findall(r"\bExchange ", plan.getvalue()))
+
+
 def assert_as_stated(result: DataFrame | pa.Table, source: str, name: str) -> None:
     """``result`` agrees with the named SQL statement, in the columns that the statement has."""
     with duckdb.connect() as connection:

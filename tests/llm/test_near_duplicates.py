@@ -7,7 +7,7 @@ import pytest
 from clickloom.llm import hyperminhash, near_duplicates
 from clickloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from clickloom.llm.queries import near_duplicate_groups
-from tests.llm.support import assert_as_stated, corpus, edited, prose
+from tests.llm.support import assert_as_stated, corpus, edited, prose, shuffles
 from tests.support import assert_rows
 
 
@@ -101,5 +101,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept["doc_id", "text"], [(1, text), (2, other), (3, None)])
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    text, other = prose("text", 80), prose("other", 80)
+    kept = drop_near_duplicates(corpus(spark, enumerate([text, text, text + " end", other])))
+    assert shuffles(kept) == 0
+    assert_rows(kept["doc_id", "text"], [(0, text), (3, other)])
+
+
 def test_no_rows(spark):
     assert find_near_duplicates(corpus(spark, [])).count() == 0
