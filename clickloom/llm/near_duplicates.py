@@ -45,21 +45,19 @@ def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     hot = joins.hot_keys(pairs, ["other_node"]) if measured["count"] > joins.HOT_ROWS else []
 
     def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-        # Both ends are looked up in the same projection, so that Spark shuffles it only once.
-        stored = sets.select(F.col("node").alias("id"), F.struct(*columns))
-        ours = rows.join(stored.toDF("node", "ours"), "node")
-        both = salted_join(
-            ours, stored.toDF("other_node", "theirs"), ["other_node"], hot=hot, salt_by=["node"]
-        )
-        theirs = (F.col("theirs")[name].alias(f"other_{name}") for name in columns)
-        return both.select("node", "other_node", "ours.*", *theirs)
+        ours = sets.select("node", *columns)
+        # Few nodes are the other end of a pair, and only their sets have to move.
+        named = rows.select("other_node").distinct()
+        theirs = _as_other(ours).join(named, "other_node", "left_semi")
+        halves = rows.join(ours, "node")
+        return salted_join(halves, theirs, ["other_node"], hot=hot, salt_by=["node"])
 
     threshold = min_percent / 100
     error = math.sqrt(threshold * (1 - threshold) / BUCKETS)
     promising = with_both(pairs, "size", "registers").mapInArrow(
         partial(keep_promising, threshold - _ESTIMATE_MARGIN * error), "node long, other_node long"
     )
-    full = with_both(promising, "key", "shingles")
+    full = with_both(materialize(promising), "key", "shingles")
     return full.mapInArrow(partial(keep_confirmed, min_percent), full["key", "other_key"].schema)
 
 
