@@ -11,13 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.llm.corpus import (
-    SPACED_WORD,
-    join_by_key,
-    row_key,
-    whole_text,
-    with_running_total,
-)
+from clickloom.llm.corpus import SPACED_WORD, row_key, whole_text, with_running_total
 from clickloom.operators.joins import salted_join
 from clickloom.workspace import materialize, materialize_measured
 
@@ -115,30 +109,37 @@ def allot_budgets(leaves: DataFrame, recipe: Recipe, total: int) -> DataFrame:
     return usable.withColumn("node", path(len(LEVELS))).join(budgets, "node").drop("node")
 
 
-def plan_mix(docs: DataFrame, recipe: Recipe, *, tokens: Column | None = None) -> DataFrame:
-    """Choose from ``(doc_id, text, lang, source)`` by ``recipe``: a row per document and ``epoch``.
-
-    A leaf reads its documents in epochs, each in its own seeded order, and stops at the document
-    with which it reaches its budget. ``tokens`` counts a row's tokens, by default as its words.
-
-    * A null language or source is a node like any other, and a null id is an id like any other.
-    * Texts without tokens, null ones too, are never chosen. Long texts are taken whole, so a leaf
-      may exceed its budget by less than one document.
-    * Repeated rows are chosen together, as one row with their ``copies`` and all their
-      ``n_tokens``. Ties in the order go to the smaller id. No rows give no rows.
-    """
-    if tokens is None:
-        tokens = F.regexp_count(whole_text(), F.lit(SPACED_WORD))
+def _keyed(docs: DataFrame, recipe: Recipe, *columns: Column) -> DataFrame:
+    """Each row's ``key`` and ``leaf``, beside ``columns``."""
     domains = {(source,): domain for source, domain in recipe.domains.items()}
     leaf = F.struct(
         _looked_up(domains, ["source"], recipe.default_domain).alias("domain"),
         *(F.col(level).cast("string").alias(level) for level in LEVELS[1:]),
     )
+    return docs.select(row_key("lang", "source"), leaf.alias("leaf"), *columns)
+
+
+def _draw(recipe: Recipe) -> Column:
+    """What orders the rows of a leaf in the epoch after its ``whole_epochs``."""
+    return F.xxhash64(F.lit(recipe.seed), "whole_epochs", "key").alias("draw")
+
+
+def _epochs(in_prefix: Column) -> Column:
+    """A row for each whole epoch, and one for the last epoch where the row is ``in_prefix``."""
+    uses = F.col("whole_epochs") + F.when(in_prefix, 1).otherwise(0)
+    return F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1))).alias("epoch")
+
+
+def _ranked(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
+    """Per key: the ``whole_epochs`` of its leaf, and whether it is ``in_prefix`` of the next."""
+    if tokens is None:
+        tokens = F.regexp_count(whole_text(), F.lit(SPACED_WORD))
+    has_tokens = F.col("n_tokens") > 0
     sizes, measured = materialize_measured(
-        docs.select(row_key("lang", "source"), leaf.alias("leaf"), tokens.alias("n_tokens"))
+        _keyed(docs, recipe, F.greatest(tokens, F.lit(0)).alias("n_tokens"))
         .groupBy("key", "leaf")
-        .agg(F.count("*").alias("copies"), F.sum("n_tokens").alias("n_tokens"))
-        .where(F.col("n_tokens") > 0),
+        .agg(F.count_if(has_tokens).alias("copies"), F.sum("n_tokens").alias("n_tokens"))
+        .where(has_tokens),
         count=F.count("*"),
         tokens=F.coalesce(F.sum("n_tokens"), F.lit(0)),
     )
@@ -150,13 +151,27 @@ def plan_mix(docs: DataFrame, recipe: Recipe, *, tokens: Column | None = None) -
     drawn = (
         salted_join(sizes, budgets, ["leaf"])
         .withColumn("whole_epochs", F.expr("int(budget div supply)"))
-        .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "whole_epochs", "key"))
+        .select("*", _draw(recipe))
     )
     ordered = with_running_total(drawn, ["leaf"], ["draw", "key"], "n_tokens", measured["count"])
-    uses = F.col("whole_epochs") + (F.col("offset") < F.col("budget") % F.col("supply")).cast("int")
-    return ordered.where(uses > 0).select(
+    return ordered.withColumn("in_prefix", F.col("offset") < F.col("budget") % F.col("supply"))
+
+
+def plan_mix(docs: DataFrame, recipe: Recipe, *, tokens: Column | None = None) -> DataFrame:
+    """Choose from ``(doc_id, text, lang, source)`` by ``recipe``: a row per document and ``epoch``.
+
+    A leaf reads its documents in epochs, each in its own seeded order, and stops at the document
+    with which it reaches its budget. ``tokens`` counts a row's tokens, by default as its words.
+
+    * A null language or source is a node like any other, and a null id is an id like any other.
+    * Texts without tokens, null ones too, are never chosen. Long texts are taken whole, so a leaf
+      may exceed its budget by less than one document.
+    * Repeated rows are chosen together, as one row with their ``copies`` and all their
+      ``n_tokens``. Ties in the order go to the smaller id. No rows give no rows.
+    """
+    return _ranked(docs, recipe, tokens).select(
         "key.doc_id",
-        F.explode(F.sequence(F.lit(0), uses - 1)).alias("epoch"),
+        _epochs(F.col("in_prefix")),
         "leaf.*",
         "n_tokens",
         "copies",
@@ -166,6 +181,17 @@ def plan_mix(docs: DataFrame, recipe: Recipe, *, tokens: Column | None = None) -
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe, *, tokens: Column | None = None) -> DataFrame:
-    """The rows that ``plan_mix`` chooses, with all their columns, once for each of their epochs."""
-    chosen = materialize(plan_mix(docs, recipe, tokens=tokens).select("key"))
-    return join_by_key(docs, chosen, row_key("lang", "source"), "inner")
+    """The rows that ``plan_mix`` chooses, with all their columns, once for each of their epochs.
+
+    A prefix is known by its last row, so a row per leaf is all that is joined to the texts. They
+    aren't shuffled, unless there are too many leaves to broadcast.
+    """
+    last = F.max(F.when(F.col("in_prefix"), F.struct("draw", "key"))).alias("last")
+    ends = materialize(_ranked(docs, recipe, tokens).groupBy("leaf", "whole_epochs").agg(last))
+    usable = docs.where(whole_text().rlike(SPACED_WORD) if tokens is None else tokens > 0)
+    rows = _keyed(usable, recipe, F.struct("*").alias("row"))
+    return (
+        salted_join(rows, ends, ["leaf"], salt_by=["key"])
+        .select("row", _epochs(F.struct(_draw(recipe), "key") <= F.col("last")))
+        .select("row.*")
+    )

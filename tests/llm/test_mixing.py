@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.mixing import Recipe, allot_budgets, mix_documents, plan_mix
 from clickloom.llm.queries import TRAINING_MIX, source_mix
-from tests.llm.support import corpus, prose, table
+from tests.llm.support import corpus, prose, shuffles, table
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -75,6 +75,21 @@ def test_the_choice_depends_on_the_seed_alone_and_grows_as_a_prefix(spark):
     assert first != chosen(docs, tokens=3000, seed=1)
 
 
+@pytest.mark.parametrize("share", [0.3, 1.6])
+def test_the_mixed_rows_are_those_of_the_plan_and_are_not_shuffled(spark, share):
+    rows = [
+        (number if number % 10 else None, prose(number, number % 7), lang, source)
+        for number, (lang, source) in enumerate([("en", "a"), ("de", "a"), (None, "b")] * 60)
+    ]
+    docs, recipe = corpus(spark, rows + rows[:20]), Recipe(share=share, max_epochs=2)
+    planned = plan_mix(docs, recipe).collect()
+    mixed = mix_documents(docs, recipe)
+    assert shuffles(mixed) == 0
+    assert Counter(rows_of(mixed, "doc_id", "lang")) == Counter(
+        (row.doc_id, row.lang) for row in planned for _ in range(row.copies)
+    )
+
+
 def test_odd_rows_keep_all_their_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "c"), (2, "d", None, None), (3, prose(3, 60_000))]
     docs = corpus(spark, [*rows, (4, None), (5, " ")])
@@ -85,6 +100,7 @@ def test_odd_rows_keep_all_their_columns(spark):
 
 def test_no_rows(spark):
     assert plan_mix(corpus(spark, []), TRAINING_MIX).count() == 0
+    assert mix_documents(corpus(spark, []), TRAINING_MIX).count() == 0
 
 
 def test_a_negative_weight_is_refused():
