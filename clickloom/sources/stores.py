@@ -11,9 +11,10 @@ longer read.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
-from itertools import batched
-from operator import or_
+from itertools import batched, groupby
+from operator import attrgetter, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -86,6 +87,9 @@ class VersionedTable:
 
     Its files are sorted by the ``index`` columns and cut into small pages, so that looking up a few
     keys reads a few pages, however large the table is.
+
+    With ``folds_in_background`` set, no write waits for old versions to be folded. The first write
+    after a fold has finished puts it on the list.
     """
 
     def __init__(
@@ -100,6 +104,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.folds_in_background = False
+        self._folding: tuple[list[_Part], Future[_Part]] | None = None
         self._combine = combine
         self._partition_by = tuple(partition_by)
         self._index = tuple(index)
@@ -157,14 +163,17 @@ class VersionedTable:
     def compact(self, reshape: Transform | None = None) -> None:
         """Rewrite the whole table into one folder, passing it through ``reshape`` if given."""
         if parts := self._parts():
-            self._fold(parts, reshape)
+            self._swap(parts, self._folded(parts, reshape))
 
     def subscribe(self, listener: Callable[[DataFrame], None]) -> None:
         """Call ``listener`` with the rows of each version once they are stored, at least once."""
         self._listeners.append(listener)
 
     def retired(self) -> list[str]:
-        """Folders that were folded into others or left unfinished, and are no longer read."""
+        """Folders that were folded into others or left unfinished, and are no longer read.
+
+        Ask while the writer is stopped, or the folder that it is working on is among them.
+        """
         live = {part.folder for part in self._parts()}
         if not live:
             return []
@@ -214,14 +223,28 @@ class VersionedTable:
         parts = sorted({*self._parts(), new} - set(old))
         self._listing.replace(json.dumps([part._asdict() for part in parts], indent=1))
 
-    def _fold(self, parts: list[_Part], reshape: Transform | None = None) -> None:
+    def _folded(self, parts: list[_Part], reshape: Transform | None = None) -> _Part:
         rows = self._combined(parts)
         folded = reshape(rows) if reshape else rows
-        self._swap(parts, self._store(folded, parts[-1].version, parts[0].folds + 1))
+        return self._store(folded, parts[-1].version, parts[0].folds + 1)
+
+    def _due_for_folding(self) -> list[_Part]:
+        runs = (list(run) for _, run in groupby(self._parts(), attrgetter("folds")))
+        return next((run[:FOLD_WIDTH] for run in runs if len(run) >= FOLD_WIDTH), [])
 
     def _fold_old_versions(self) -> None:
-        while True:
-            newest = self._parts()[-FOLD_WIDTH:]
-            if len(newest) < FOLD_WIDTH or newest[0].folds != newest[-1].folds:
+        if self._folding:
+            parts, folded = self._folding
+            if not folded.done():
                 return
-            self._fold(newest)
+            self._folding = None
+            # A compaction in the meantime has taken these rows in already.
+            if set(parts) <= set(self._parts()):
+                self._swap(parts, folded.result())
+        if not self.folds_in_background:
+            while parts := self._due_for_folding():
+                self._swap(parts, self._folded(parts))
+        elif parts := self._due_for_folding():
+            worker = ThreadPoolExecutor(1)
+            self._folding = parts, worker.submit(self._folded, parts)
+            worker.shutdown(wait=False)

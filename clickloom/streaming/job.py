@@ -153,6 +153,8 @@ class StreamJob(ABC):
         resumes = all(exists(self.spark, f"{folder}/offsets") for folder in checkpoints.values())
         if not resumes and any(table.latest_version() > 0 for table in self._tables.values()):
             raise ValueError(f"{self.store} has lost the checkpoint that its tables belong to.")
+        for table in self._tables.values():
+            table.folds_in_background = pace.follow
         return [
             pace.apply(writer).option("checkpointLocation", checkpoints[name])
             for name, writer in writers.items()

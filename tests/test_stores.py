@@ -1,6 +1,7 @@
 """Versioned tables and the scratch workspace."""
 
 import json
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -66,6 +67,37 @@ def test_a_long_stream_of_versions_stays_in_few_folders(spark, tmp_path, monkeyp
     assert_rows(table.lookup(frame(spark, "key string", [("a",), ("z",)])), [("a", 13)])
 
 
+@pytest.mark.parametrize("compacted_meanwhile", [False, True])
+def test_a_slow_fold_holds_up_no_write(spark, tmp_path, monkeypatch, compacted_meanwhile):
+    monkeypatch.setattr(stores, "FOLD_WIDTH", 3)
+    may_finish, workers = threading.Event(), []
+
+    def slow_in_background(rows):
+        if threading.current_thread() is not threading.main_thread():
+            workers.append(threading.current_thread())
+            assert may_finish.wait(120)
+        return add_up("key")(rows)
+
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, slow_in_background)
+    table.folds_in_background = True
+    rows = frame(spark, SCHEMA, [("a", 1)])
+    for version in range(5):
+        table.write(version, rows)
+    assert table.retired() == []
+    assert_rows(table.read(), [("a", 5)])
+
+    if compacted_meanwhile:
+        table.compact()
+    may_finish.set()
+    [worker] = workers
+    worker.join()
+    table.write(5, rows)
+    parts = json.loads((tmp_path / "_versions.json").read_text())
+    assert [part["version"] for part in parts] == ([4, 5] if compacted_meanwhile else [2, 3, 4, 5])
+    assert_rows(table.read(before=5), [("a", 5)])
+    assert_rows(table.read(), [("a", 6)])
+
+
 def rows_scanned(result) -> int:
     """The rows that the file scans of a result's plan have read for it."""
     result.collect()
