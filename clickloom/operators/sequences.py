@@ -3,18 +3,22 @@
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import count, takewhile
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import DAY, HOUR, slot
+from clickloom.functions.times import HOUR, slot
 from clickloom.operators.joins import salted_join
-from clickloom.workspace import materialize
+from clickloom.workspace import materialize, materialize_measured
 
 # A session with more visits than this is thinned before it becomes a list.
 LONG_SESSION = 128
 
+# So many thinned stretches of a session are merged and thinned again at a time.
+FAN_IN = 16
+
 _ORDER = ("second", "page_id")
 
 
@@ -78,24 +82,35 @@ def _thin(rows: DataFrame, group: Sequence[str], length: int) -> DataFrame:
     return marked.where("_needed").select(*rows.columns)
 
 
+def stretch_widths(span: int) -> list[int]:
+    """The widths below ``span`` seconds, from an hour up, each ``FAN_IN`` times the last."""
+    widths = (HOUR * FAN_IN**level for level in count())
+    return list(takewhile(lambda width: width < span, widths))
+
+
 def session_outlines(visits: DataFrame, length: int) -> DataFrame:
     """Per session, a page list ``items`` with the same subsequences of up to ``length`` pages.
 
     Long sessions are thinned to a size that depends on the number of different pages, not on their
-    length. That is done per hour, then per day, then as a whole, so no task gets many rows.
+    length. That is done per hour and then in ever wider stretches, so a task merges only about
+    ``FAN_IN`` thinned stretches of a session, however long that lasts.
     """
-    sizes = visits.groupBy("session_id").count()
-    long = materialize(sizes.where(F.col("count") > LONG_SESSION))
+    span = (F.max("second") - F.min("second")).alias("span")
+    sizes = visits.groupBy("session_id").agg(F.count("*").alias("count"), span)
+    long, measured = materialize_measured(
+        sizes.where(F.col("count") > LONG_SESSION), span=F.coalesce(F.max("span"), F.lit(0))
+    )
 
     def rows(how: str) -> DataFrame:
         repeats = F.array_repeat("page_id", F.least("copies", F.lit(length)).cast("int"))
         chosen = salted_join(visits, long, ["session_id"], how)
         return chosen.select("session_id", "second", F.explode(repeats).alias("page_id"))
 
-    thinned = rows("inner").withColumns({"hour": slot("second", HOUR), "day": slot("second", DAY)})
-    for chunk in (["hour"], ["day"], []):
-        thinned = _thin(thinned, ["session_id", *chunk], length)
-    kept = rows("left_anti").unionByName(thinned.drop("hour", "day"))
+    thinned = rows("inner")
+    for width in stretch_widths(measured["span"]):
+        stretches = thinned.withColumn("stretch", slot("second", width))
+        thinned = _thin(stretches, ["session_id", "stretch"], length).drop("stretch")
+    kept = rows("left_anti").unionByName(_thin(thinned, ["session_id"], length))
     path = F.sort_array(F.collect_list(F.struct(*_ORDER)))["page_id"]
     return kept.groupBy("session_id").agg(path.alias("items"))
 
