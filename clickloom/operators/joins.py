@@ -26,7 +26,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int | None = None)
     return [row.key_hash for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
-def _is_broadcast_size(table: DataFrame) -> bool:
+def is_broadcast_size(table: DataFrame) -> bool:
     """Whether Spark's own size check will pick a broadcast join for ``table``."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
@@ -48,7 +48,7 @@ def salted_join(
     ``rows`` if it isn't given, unless ``table`` is small enough to broadcast, which leaves the rows
     where they are.
     """
-    if hot is None and not _is_broadcast_size(table):
+    if hot is None and not is_broadcast_size(table):
         hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)

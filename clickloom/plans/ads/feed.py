@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import HOUR_MS, SECOND_MS, day_of
-from clickloom.operators.ad_clicks import rejected_lines
-from clickloom.operators.joins import salted_join
+from clickloom.operators import joins
+from clickloom.operators.ad_clicks import parse_clicks, rejected_lines
+from clickloom.operators.joins import hot_keys, is_broadcast_size, salted_join
 from clickloom.operators.quantiles import percentile_rank, values_at_ranks
 from clickloom.plans.ads.log import read_clicks
 from clickloom.sources.schemas import BLACKLIST, CLICK_LOG
 from clickloom.sources.tables import read_table, replace_table
 from clickloom.workspace import materialize, output_path
 
+# A user who is just hot has about so many clicks in the sample that looks for such users.
+_PROBED_CLICKS = 1_000
+
 
 class UnreadableLines(ValueError):
     """The ad-click log holds lines that aren't clicks."""
@@ -31,11 +35,23 @@ def ad_line_rejects(
     return rejects
 
 
+def hot_clickers(records: DataFrame) -> list[int]:
+    """The hot users of a click log, for ``salted_join``, from a sample of its lines.
+
+    They only decide how a join is dealt out, never its rows, so the rest need not be parsed.
+    """
+    share = min(1.0, _PROBED_CLICKS / joins.HOT_ROWS)
+    probed = parse_clicks(records.sample(share, seed=0))
+    return hot_keys(probed, ["user_id"], more_than=int(share * joins.HOT_ROWS))
+
+
 def ad_clicks_unlisted(spark: SparkSession, source: str, *, zone: str = "UTC") -> DataFrame:
     """List the clicks of all users who aren't on the blacklist, as a clean feed for advertisers."""
-    clicks = read_clicks(spark, source, zone).drop("millis")
+    records = read_table(spark, source, CLICK_LOG)
+    clicks = parse_clicks(records, zone).drop("millis")
     blacklist = read_table(spark, source, BLACKLIST)
-    return salted_join(clicks, blacklist, ["user_id"], "left_anti").select(*clicks.columns)
+    hot = [] if is_broadcast_size(blacklist) else hot_clickers(records)
+    return salted_join(clicks, blacklist, ["user_id"], "left_anti", hot).select(*clicks.columns)
 
 
 def ad_arrival_lateness(spark: SparkSession, source: str) -> DataFrame:

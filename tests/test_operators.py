@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import slot
-from clickloom.operators import coincidences, overlap
+from clickloom.functions.times import DAY, HOUR, slot
+from clickloom.operators import coincidences, joins, overlap
 from clickloom.operators.id_sets import ID_SET_SCHEMA, id_set, with_id_block, without_ids
 from clickloom.operators.joins import as_of_join, hot_keys, salted_join, with_follow_up
 from clickloom.operators.ordered import salt, with_group_aggregate, with_neighbours, with_preceding
 from clickloom.operators.quantiles import percentile_rank, values_at_ranks
+from clickloom.operators.sequences import FAN_IN, session_outlines, stretch_widths
+from clickloom.plans.ads.feed import hot_clickers
 from clickloom.workspace import materialize
 from tests.support import assert_rows, frame, rows_of, settings
 
@@ -93,6 +95,38 @@ def test_a_group_with_all_the_rows_is_spread_over_tasks(spark, salting, many_tas
     assert tasks.total() == 20_000 and max(tasks.values()) < 20_000 / 4
 
 
+def test_a_sample_of_the_log_shows_its_hot_clickers(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 10_000)
+    user = F.when(F.col("id") % 3 == 0, F.lit("bot")).otherwise((F.col("id") % 20).cast("string"))
+    records = spark.range(60_000).select(
+        F.col("id").alias("record_id"),
+        F.timestamp_seconds("id").alias("received_at"),
+        F.concat_ws(" ", "id", F.lit("north town"), user, F.lit("7")).alias("value"),
+        user.alias("user_id"),
+    )
+    hot = hot_clickers(records)
+    assert len(hot) == 1 and hot == hot_keys(records, ["user_id"])
+
+
+@pytest.mark.parametrize("span", [HOUR + 1, 49 * DAY, 3_650 * DAY])
+def test_no_task_merges_many_stretches_of_a_session(span):
+    widths = stretch_widths(span)
+    assert widths[0] == HOUR
+    assert all(wide <= FAN_IN * narrow for narrow, wide in zip(widths, [*widths[1:], span]))
+
+
+@pytest.mark.parametrize("span", [HOUR, 400 * DAY])
+def test_the_outline_of_a_long_session_has_the_same_subsequences(spark, span):
+    rng = random.Random(12)
+    seconds = sorted(rng.sample(range(span), 150))
+    pages = [place // 30 + rng.randrange(2) for place in range(len(seconds))]
+    rows = [("guest", second, page, 1) for second, page in zip(seconds, pages)]
+    visits = frame(spark, "session_id string, second long, page_id long, copies long", rows)
+    [outline] = session_outlines(visits, 3).collect()
+    assert len(outline["items"]) < len(pages) / 2
+    assert set(combinations(outline["items"], 3)) == set(combinations(pages, 3))
+
+
 def test_follow_ups_match_a_range_join(spark):
     events, followers = skewed_rows(5), skewed_rows(6)[::3]
     expected = [
