@@ -1,5 +1,6 @@
 """Comparing results, and building small input tables."""
 
+import json
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -108,6 +109,31 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def shuffled_rows(spark: SparkSession, folder: Path, run: Callable[[], object]) -> int:
+    """The rows that ``run`` shuffles if nothing is broadcast, by an event log in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    logs = folder / "events"
+    logs.mkdir()
+    options = context.getConf()
+    for setting in ("compress", "rolling.enabled"):
+        options.set(f"spark.eventLog.{setting}", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(logs.as_uri()), options
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            run()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (logs / "log").open() as lines:
+        tasks = filter(None, (json.loads(line).get("Task Metrics") for line in lines))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of literal rows."""
     fields = StructType.fromDDL(schema)
