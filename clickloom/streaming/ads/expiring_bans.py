@@ -10,12 +10,12 @@ user's clicks in one task, a batch makes passes that each find the next ban of a
 live batch is shorter than a ban and needs one pass; a backlog needs at most one per ban length.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.defaults import BAN_THRESHOLD
-from clickloom.functions.times import HOUR, MINUTE, slot
+from clickloom.functions.times import HOUR, slot
 from clickloom.operators.ad_clicks import COUNTER_KEYS, count_clicks
 from clickloom.operators.joins import salted_join
 from clickloom.operators.ranking import top_per_group
@@ -27,21 +27,32 @@ from clickloom.workspace import cached, materialize_measured
 _BAN = ("record_id", "user_id", "ad_id", "banned_at", "expires_at")
 _ARRIVAL = ("received_at", "record_id")
 _MICROS = 1_000_000
-_SLOT_SECONDS = 5 * MINUTE
-
-
-def _with_blocking_ban(clicks: DataFrame, bans: DataFrame) -> DataFrame:
-    """Add the ``ban`` that blocks each click, if any. They meet on user and slot of arrival."""
-    ends = (slot(F.unix_seconds(time), _SLOT_SECONDS) for time in ("banned_at", "expires_at"))
-    slots = bans.select(F.struct(*_BAN).alias("ban"), F.explode(F.sequence(*ends)).alias("slot"))
-    start = F.struct(F.col("ban.banned_at").alias("received_at"), "ban.record_id")
-    blocks = (
-        (F.col("user_id") == F.col("ban.user_id"))
-        & (slot(F.unix_seconds("received_at"), _SLOT_SECONDS) == F.col("slot"))
-        & (F.struct(*_ARRIVAL) > start)
-        & (F.col("received_at") < F.col("ban.expires_at"))
+
+
+def _with_blocking_ban(clicks: DataFrame, bans: DataFrame, ban_hours: int) -> DataFrame:
+    """Add the ``ban`` that blocks each click, if any. They meet on user and slot of arrival.
+
+    Spark picks a broadcast by the size of the bans before they are copied into their slots. Slots
+    are as long as a ban, which keeps that to two copies, and a slot with many clicks is salted.
+    """
+
+    def slot_of(time: str) -> Column:
+        return slot(F.unix_seconds(time), ban_hours * HOUR)
+
+    spanned = F.explode(F.sequence(slot_of("banned_at"), slot_of("expires_at")))
+    slots = (
+        bans.select("user_id", spanned.alias("slot"), F.struct(*_BAN).alias("ban"))
+        .groupBy("user_id", "slot")
+        .agg(F.collect_list("ban").alias("bans"))
     )
-    return clicks.join(slots, blocks, "left").drop("slot")
+
+    def blocks(ban: Column) -> Column:
+        start = F.struct(ban["banned_at"].alias("received_at"), ban["record_id"].alias("record_id"))
+        return (F.struct(*_ARRIVAL) > start) & (F.col("received_at") < ban["expires_at"])
+
+    slotted = clicks.withColumn("slot", slot_of("received_at"))
+    met = salted_join(slotted, slots, ["user_id", "slot"], "left")
+    return met.select(*clicks.columns, F.explode_outer(F.filter("bans", blocks)).alias("ban"))
 
 
 class ExpiringBans(OrderedClickJob):
@@ -89,11 +100,12 @@ class ExpiringBans(OrderedClickJob):
         batch_start = F.timestamp_micros(F.lit(first).cast("long"))
         standing = self.bans.read(before=version).where(F.col("expires_at") > batch_start)
         bans = standing.select(*_BAN, F.lit(0).alias("issued"))
-        unblocked = _with_blocking_ban(clicks, bans).where(F.col("ban").isNull()).drop("ban")
+        screened = _with_blocking_ban(clicks, bans, self.ban_hours)
+        unblocked = screened.where(F.col("ban").isNull()).drop("ban")
         for found in self._new_bans(version, unblocked):
             bans = bans.unionByName(found.withColumn("issued", F.lit(1)))
 
-        judged = _with_blocking_ban(clicks, bans)
+        judged = _with_blocking_ban(clicks, bans, self.ban_hours)
         blocked = judged.where(F.col("ban").isNotNull()).select("ban.*")
         entries = bans.withColumn("blocked_count", F.lit(0)).unionByName(
             blocked.withColumns({"issued": F.lit(0), "blocked_count": F.lit(1)})
