@@ -3,72 +3,100 @@
 from functools import reduce
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.blocks import Arrays, Block, BlockedGraph, in_blocks
 from clickloom.operators.joins import hot_keys, salted_join
 from clickloom.workspace import materialize, materialize_measured
 
-# Steps that share one plan, and so one shuffle of the edges, before their result is written out.
+# Steps that share one plan before their result is written out.
 _STEPS_PER_PASS = 6
 
 # Tables of finished levels that a search reads before it merges them into one.
 _LEVELS_PER_TABLE = 16
 
 
+def _inflows(block: Block) -> Arrays:
+    """What flows to each node along the block's arcs, and the ``rate`` at which it gave."""
+    arcs, ends = block
+    nodes = np.flatnonzero(np.bincount(arcs["node"]))
+    return {
+        "node": ends["node"][nodes],
+        "inflow": np.bincount(arcs["node"], arcs["weight"] * ends["rate"][arcs["other"]])[nodes],
+        "outflow": np.bincount(arcs["node"], arcs["outflow"])[nodes],
+        "rate": ends["rate"][nodes],
+    }
+
+
+def _step(
+    graph: BlockedGraph, scores: DataFrame, has_hubs: bool, jump: float, damping: float
+) -> DataFrame:
+    """Each node's ``score`` after one more step of the walker, and its ``previous`` one."""
+    exits = F.when(F.col("outflow") == 0, 1).otherwise(F.col("outflow"))
+    rates = scores.select("node", (F.col("score") / exits).alias("rate"))
+    schema = f"node {dict(rates.dtypes)['node']}, inflow double, outflow double, rate double"
+    flows = graph.gather(rates, _inflows, schema)
+    if has_hubs:
+        sums = (F.sum(name).alias(name) for name in ("inflow", "outflow"))
+        flows = flows.groupBy("node").agg(*sums, F.max("rate").alias("rate"))
+    return flows.select(
+        "node",
+        "outflow",
+        (jump + damping * F.col("inflow")).alias("score"),
+        (F.col("rate") * exits).alias("previous"),
+    )
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node``'s PageRank ``score``, within the relative ``tolerance`` of its limit.
 
     The walker follows an edge, by weight, with the chance ``damping``. Otherwise, and always at a
     dead end, it jumps to any node. If a step changes no score by more than a fraction e of what a
     node gets from jumps, then every score is within e of its limit; that is the test for stopping.
+
+    The edges are shuffled into blocks once. A step moves only the scores.
     """
     if not 0 <= damping < 1:
         raise ValueError("The scores have a limit only for a damping from 0 to below 1.")
-    edges = materialize(edges)
-    hot = hot_keys(edges, ["source"])
+    edges, counted = materialize_measured(
+        edges.dropna(subset=["source", "target"]), edges=F.count("*")
+    )
     ends = F.array(
-        F.struct("source", "weight"),
-        F.struct(F.col("target").alias("source"), F.lit(0).alias("weight")),
+        F.struct(F.col("source").alias("node"), "weight"),
+        F.struct(F.col("target").alias("node"), F.lit(0).alias("weight")),
     )
     dead_end = F.col("outflow") == 0
     nodes, measured = materialize_measured(
-        edges.select(F.inline(ends)).groupBy("source").agg(F.sum("weight").alias("outflow")),
+        edges.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("outflow")),
         total=F.count("*"),
         stuck=F.count_if(dead_end),
     )
     size = measured["total"]
-    # A loop of no weight keeps nodes without incoming edges, and hands each its previous score.
-    loops = nodes.select("source", F.col("source").alias("target"), dead_end.alias("dead_end"))
-    shares = salted_join(edges, nodes, ["source"], hot=hot).select(
-        "source", "target", (F.col("weight") / F.col("outflow")).alias("share")
-    )
-    links = materialize(shares.unionByName(loops, allowMissingColumns=True).fillna(0.0, ["share"]))
-
-    scores = nodes.select("source", F.lit(1.0).alias("score"))
-    while size:
-        jump = ((1 - damping) * measured["total"] + damping * measured["stuck"]) / size
-        for _ in range(_STEPS_PER_PASS):
-            scores = (
-                salted_join(links, scores.select("source", "score"), ["source"], hot=hot)
-                .groupBy(F.col("target").alias("source"))
-                .agg(
-                    (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-                    F.max(F.when(F.col("share") == 0, F.col("score"))).alias("previous"),
-                    F.max("dead_end").alias("dead_end"),
-                )
+    # A loop of no weight keeps nodes without incoming edges, and tells each its outflow.
+    loops = nodes.withColumn("other", F.col("node"))
+    incoming = edges.select("target", "source", "weight").toDF("node", "other", "weight")
+    arcs = incoming.unionByName(loops, allowMissingColumns=True).fillna(0, ["weight", "outflow"])
+    hubs = hot_keys(incoming, ["node"])
+
+    scores = nodes.withColumn("score", F.lit(1.0))
+    with in_blocks(arcs, counted["edges"] + size, hubs) as graph:
+        while size:
+            jump = ((1 - damping) * measured["total"] + damping * measured["stuck"]) / size
+            for _ in range(_STEPS_PER_PASS):
+                scores = _step(graph, scores, bool(hubs), jump, damping)
+            scores, measured = materialize_measured(
+                scores,
+                total=F.sum("score"),
+                stuck=F.sum(F.when(dead_end, F.col("score")).otherwise(0.0)),
+                change=F.max(F.abs(F.col("score") - F.col("previous"))),
             )
-        scores, measured = materialize_measured(
-            scores,
-            total=F.sum("score"),
-            stuck=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
-            change=F.max(F.abs(F.col("score") - F.col("previous"))),
-        )
-        # Scaling the scores to a sum of 1 may double their error.
-        if measured["change"] <= jump * tolerance / (2 + tolerance):
-            break
+            # Scaling the scores to a sum of 1 may double their error.
+            if measured["change"] <= jump * tolerance / (2 + tolerance):
+                break
     total = scores.agg(F.sum("score")).scalar()
-    return scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
+    return scores.select("node", (F.col("score") / total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
