Order each step of page_flow_stream once

Symptom: page_flow_stream wrote and read 760 MB of shuffle for 0.06 GB of actions.
Evidence: All steps went through the window shuffle twice, 173 MB each time, for the middle and for the ends of each hour; the ends, which the job stores anyway, then took 64 MB more.
Fix: Count the hops within an hour in one window over narrower rows, and link the hours from their stored ends, one row per hour. Copies are still folded first and large sessions still spread by hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1412 -> 964 s, shuffle 8.01 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.64 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5313 -> 3843 s, shuffle 54.69 -> 34.86 GB, spill 0.00 -> 0.00 GB, read 17.77 -> 13.66 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1209 -> 814 s, shuffle 8.01 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.64 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -26,17 +26,27 @@ def session_steps(actions: DataFrame) -> DataFrame:
     return actions.groupBy(*STEP_KEYS).agg(F.count("*").alias("copies"))
 
 
-def departures(steps: DataFrame, *keys: str) -> DataFrame:
+def departures(steps: DataFrame, *keys: str, within_hours: bool = False) -> DataFrame:
     """Where each row's session went next: ``(from_page, from_time, to_page, to_time, hop_count)``.
 
     Every row departs exactly once, so the departures from a page add up to its visits. A session's
     last row departs to a null page. ``keys`` name further columns that tell sessions apart.
+    With ``within_hours`` the last row of every hour departs to a null page, for a caller who knows
+    the ends of the hours and links them itself.
     """
+    groups, chunks = [*keys, "session_id"], [hour_of_text()]
+    if within_hours:
+        # The hour is part of the time, so it need not go through the shuffle as a column. Such rows
+        # compress well, and merging partitions by their bytes would give one task too many to sort.
+        partitions = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_hour = steps.repartition(partitions, *groups, hour_of_text())
+        steps = by_hour.withColumn("_hour", hour_of_text())
+        groups, chunks = [*groups, "_hour"], []
     linked = with_neighbours(
         steps,
-        [*keys, "session_id"],
+        groups,
         ["action_time", "page_id", "copies"],
-        [hour_of_text()],
+        chunks,
         next_page=("page_id", 1),
         next_time=("action_time", 1),
     )

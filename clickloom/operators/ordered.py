@@ -27,8 +27,8 @@ def with_neighbours(
     """``lead`` and ``lag``: ``next_page=("page_id", 1)`` adds the page of the following row.
 
     Rows that tie in ``order`` must be equal. They share a chunk, so fold copies into a count first.
-    ``chunks`` lists one or more ways to cut a group, from fine to coarse. At each level the rows in
-    the middle of a chunk are done, and only those near its two ends move on.
+    ``chunks`` lists the ways, if any, to cut a group, from fine to coarse. At each level the rows
+    in the middle of a chunk are done, and only those near its two ends move on.
     """
     reach = max(abs(offset) for _, offset in wanted.values())
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,6 +26,34 @@ _SESSION_HOUR = ["session_id", "hour"]
 _STEP = [*STEP_KEYS, "copies"]
 
 
+def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
+    return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+
+
+def _changes_within_hours(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What the ``fresh`` steps change in the hops of their hours, each hour taken on its own."""
+    both = _signed(known, known.unionByName(fresh)).select("sign", *_STEP)
+    change = (F.col("hop_count") * F.col("sign")).alias("hop_count")
+    return departures(both, "sign", within_hours=True).select("from_page", "to_page", change)
+
+
+def _changes_between_hours(known: DataFrame, touched: DataFrame) -> DataFrame:
+    """What the new ends of the ``touched`` hours change in the hops from one hour to the next."""
+    untouched = known.join(touched, _SESSION_HOUR, "left_anti")
+    hours = _signed(known, untouched.unionByName(touched)).select(
+        "sign",
+        *_SESSION_HOUR,
+        F.element_at("ends.page_id", 1).alias("first_page"),
+        F.element_at("ends.page_id", -1).alias("from_page"),
+    )
+    in_order = Window.partitionBy("sign", "session_id").orderBy("hour")
+    links = hours.withColumn("to_page", F.lead("first_page").over(in_order))
+    # A link takes the place of the hop to a null page with which its hour ended.
+    return links.where(F.col("to_page").isNotNull()).selectExpr(
+        "from_page", "stack(2, to_page, sign, NULL, -sign) AS (to_page, hop_count)"
+    )
+
+
 class LivePageFlow(StreamJob):
     """Keeps the count of every hop on the site; a late row splits the hop that it falls into.
 
@@ -78,23 +106,18 @@ class LivePageFlow(StreamJob):
         steps = session_steps(actions).withColumns({"hour": hour_of_text(), "day": day})
         fresh = self._steps.write(version, steps)
         known = self._steps.lookup(fresh.select("day", *_SESSION_HOUR), before=version)
-        borders = (
-            self._hours.lookup(fresh.select("session_id"), before=version)
-            .join(fresh.select(*_SESSION_HOUR).distinct(), _SESSION_HOUR, "left_anti")
-            .select("session_id", F.inline("ends"), F.lit(1).alias("copies"))
-        )
-
-        before = known.select(*_STEP).unionByName(borders)
-        after = before.unionByName(fresh.select(*_STEP))
-        both = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        change = F.col("hop_count") * F.col("sign")
-        signed = departures(both, "sign").withColumn("hop_count", change)
-        self.hops.write(version, count_departures(signed).where(F.col("hop_count") != 0))
-        self.rates.write(version, along_funnel(conversion_rates(self.hops.read()), self.funnel))
+        known_hours = self._hours.lookup(fresh.select("session_id"), before=version)
 
         step = F.struct("action_time", "page_id")
         ends = F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends")
-        self._hours.write(version, known.unionByName(fresh).groupBy(*_SESSION_HOUR).agg(ends))
+        hours = known.unionByName(fresh).groupBy(*_SESSION_HOUR).agg(ends)
+        touched_hours = self._hours.write(version, hours)
+
+        changes = _changes_within_hours(known, fresh).unionByName(
+            _changes_between_hours(known_hours, touched_hours)
+        )
+        self.hops.write(version, count_departures(changes).where(F.col("hop_count") != 0))
+        self.rates.write(version, along_funnel(conversion_rates(self.hops.read()), self.funnel))
 
 
 def page_flow_stream(
