@@ -72,9 +72,17 @@ class ClickDeduplication(OrderedClickJob):
         deadline = F.timestamp_millis(F.col("millis") + self.horizon_hours * HOUR_MS)
         in_time = F.col("received_at") <= deadline
         firsts = self.with_expiring_state(
-            clicks, in_time, deadline, self.disorder_minutes, _first_copies, self._pass_on
+            clicks,
+            in_time,
+            deadline,
+            self.disorder_minutes,
+            _first_copies,
+            self._pass_on,
+            others=self.set_aside,
         )
-        return {"clicks": firsts, "set_aside": self.set_aside.writer(clicks.where(~in_time))}
+        if self.set_aside.has_own_query():
+            return {"clicks": firsts, "set_aside": self.set_aside.writer(clicks.where(~in_time))}
+        return {"clicks": firsts}
 
     def result(self) -> DataFrame:
         return self.clicks.read().drop("day")

@@ -5,6 +5,7 @@ out of turn. Such a record is never lost: it goes to the job's table of ``stragg
 """
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -17,7 +18,7 @@ from clickloom.sources.schemas import CLICK_LOG
 from clickloom.sources.stores import Transform
 from clickloom.sources.tables import stored_part
 from clickloom.streaming.ads.base import CLICK_SCHEMA, ClickJob
-from clickloom.streaming.job import CATCH_UP, Pace, each_batch
+from clickloom.streaming.job import CATCH_UP, AppendTable, Pace, each_batch
 from clickloom.workspace import cached
 
 
@@ -73,37 +74,49 @@ class OrderedClickJob(ClickJob):
         disorder_minutes: int,
         aggregate: Transform,
         handle: Callable[[int, DataFrame], object],
+        others: AppendTable | None = None,
     ) -> DataStreamWriter:
         """Give ``handle`` what each batch changes in an ``aggregate`` of the clicks to ``keep``.
 
         The aggregate groups by ``expires_at``, and a group's state goes once arrivals are
-        ``disorder_minutes`` past that. Clicks that come for it even later are stragglers.
+        ``disorder_minutes`` past that. Clicks that come for it even later are stragglers. Those
+        not to keep go to ``others``, unless that table has a query of its own.
 
         Click times can't drive a watermark, because a single one stamped in the future would expire
         everything. Of several watermarks Spark follows the lowest, so a second one on the arrival
-        time, on a branch that lets no rows through, holds the first back.
+        time holds the first back. Its branch also brings the stragglers and the other clicks.
         """
-        expiry = F.col("expires_at")
-        arrivals = (
-            clicks.select(F.col("received_at").alias("expires_at"))
-            .withWatermark("expires_at", f"{disorder_minutes} minutes")
-            .where(expiry.isNull())
+        timed = clicks.withColumn("expires_at", expires_at)
+        # Clicks without an arrival time can't be judged, and form one group of nulls.
+        arrived = F.col("received_at").isNotNull()
+        kept = timed.where(keep | ~arrived).select(
+            *(F.when(arrived, F.col(name)).alias(name) for name in timed.columns)
         )
-        kept = clicks.where(keep).withColumn("expires_at", expires_at)
-        watermarked = kept.withWatermark("expires_at", "0 seconds")
-        changes = aggregate(watermarked.unionByName(arrivals, allowMissingColumns=True))
-        both = changes.select(F.struct("*").alias("change")).unionByName(
-            kept.select(F.struct("*").alias("click")), allowMissingColumns=True
+        changes = aggregate(kept.withWatermark("expires_at", "0 seconds"))
+        arrivals = timed.withWatermark("received_at", f"{disorder_minutes} minutes")
+        both = changes.withColumn("role", F.lit("change")).unionByName(
+            arrivals.withColumn("role", F.when(keep, "kept").when(~keep, "other")),
+            allowMissingColumns=True,
         )
+        diverts = others is not None and not others.has_own_query()
+        if not diverts:
+            # Such a store's checkpoint lists three reads of the stream, and resumes with no fewer.
+            nothing = clicks.where(F.lit(False)).select("record_id")
+            both = both.unionByName(nothing, allowMissingColumns=True)
+        role, expiry = F.col("role"), F.unix_micros("expires_at")
 
         def account_for(version: int, rows: DataFrame) -> None:
+            if version == 1:
+                # Watermarks start at the epoch, so a backlog's later clicks can't be stragglers.
+                rows = rows.where((role != "kept") | (expiry <= 0))
             rows = cached(rows)
-            changed, offered = (rows.select(f"{part}.*").dropna(how="all") for part in rows.columns)
+            oldest = dict(rows.groupBy(role).agg(F.min(expiry)).dropna().collect())
             # Each click that Spark takes in changes its group, so any older one was turned away.
-            taken = expiry >= changed.agg(F.min(expiry)).scalar()
-            turned_away = offered.where(~F.coalesce(taken, F.lit(False)))
-            if not turned_away.isEmpty():
-                self.stragglers.write(version, turned_away)
-            handle(version, changed.hint("rebalance"))
+            taken_from = oldest.get("change", math.inf)
+            if oldest.get("kept", math.inf) < taken_from:
+                self.stragglers.write(version, rows.where((role == "kept") & (expiry < taken_from)))
+            if diverts and "other" in oldest:
+                others.append(version, rows.where(role == "other"))
+            handle(version, rows.where(role == "change").select(changes.columns).hint("rebalance"))
 
         return each_batch(both, account_for)

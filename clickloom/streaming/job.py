@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from clickloom.defaults import BATCH_SECONDS
 from clickloom.sources.files import exists
@@ -95,13 +94,22 @@ def await_together(queries: Sequence[StreamingQuery]) -> None:
 
 
 class AppendTable:
-    """A plain Parquet table to which Spark's file sink appends each row exactly once."""
+    """A Parquet table to which each row is appended exactly once.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
-        self.path = path
-        self._spark = spark
-        self._schema = StructType.fromDDL(schema)
+    Either a query of its own fills it, with the plain files of Spark's file sink, or a query that
+    reads the rows anyway adds them as versions of ``batches``. A table stays with the way in which
+    it began, because two queries may have stopped at different points of the stream.
+    """
+
+    def __init__(self, batches: VersionedTable, partition_by: Sequence[str]):
+        self.path = batches.path
+        self._spark = batches.spark
+        self._schema = batches.schema
         self._partition_by = partition_by
+        self._batches = batches
+
+    def has_own_query(self) -> bool:
+        return exists(self._spark, f"{self.path}/_spark_metadata")
 
     def writer(self, stream: DataFrame, spread: Column | None = None) -> DataStreamWriter:
         """With ``spread``, a batch writes at most a file per partition and value of that column."""
@@ -110,7 +118,13 @@ class AppendTable:
         writer = stream.select(*self._schema.names).writeStream.format("parquet")
         return writer.partitionBy(*self._partition_by).option("path", self.path)
 
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Add the ``rows`` of another query's batch. A replayed ``version`` adds nothing."""
+        self._batches.write(version, rows)
+
     def read(self) -> DataFrame:
+        if not self.has_own_query():
+            return self._batches.read()
         return self._spark.read.schema(self._schema).parquet(self.path).select(*self._schema.names)
 
 
@@ -143,7 +157,7 @@ class StreamJob(ABC):
         return self._tables[name]
 
     def append_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> AppendTable:
-        return AppendTable(self.spark, f"{self.store}/{name}", schema, partition_by)
+        return AppendTable(self.table(name, schema, partition_by=partition_by), partition_by)
 
     def ready_writers(self, stream: DataFrame, pace: Pace) -> list[DataStreamWriter]:
         """The job's writers with their triggers and checkpoints."""
