Store late clicks of ad_totals_closed_days_stream without another scan

Symptom: ad_totals_closed_days_stream read 10,441,851 rows for a log of 2,022,170.
Evidence: It scanned the whole log five times; one of these was a query of its own that parsed every line to find 11,185 late clicks.
Fix: Write the late clicks from the branch that already reads every click for the arrival watermark. A store whose late_clicks table began with a query of its own keeps that query.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 432 -> 363 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 1.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1495 -> 788 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 44.70 -> 6.58 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 462 -> 300 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 1.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -64,7 +64,10 @@ class ClosedDayTotals(OrderedClickJob):
             self.disorder_minutes,
             lambda rows: count_clicks(rows, "expires_at", *CITY_KEYS),
             self.totals.write,
+            others=self.late_clicks,
         )
+        if not self.late_clicks.has_own_query():
+            return {"totals": totals}
         return {"totals": totals, "late_clicks": self.late_clicks.writer(clicks.where(~on_time))}
 
     def result(self) -> DataFrame:

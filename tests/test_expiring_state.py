@@ -7,6 +7,7 @@ from clickloom.operators.ad_clicks import parse_clicks
 from clickloom.sources.schemas import CLICK_LOG
 from clickloom.sources.tables import stream_table
 from clickloom.streaming.ads.ingest import ClickDeduplication
+from clickloom.streaming.ads.totals import ClosedDayTotals
 from clickloom.streaming.job import CATCH_UP, await_together
 from tests.awkward_shop import instant
 from tests.support import add_file, assert_as_specified, rows_of, write_source
@@ -85,7 +86,26 @@ def test_a_replayed_batch_sets_its_clicks_aside_once(spark, tmp_path):
     assert rows_of(job.set_aside.read(), "record_id") == [(2,)]
 
 
-@pytest.mark.parametrize(("kind", "name"), [(ClickDeduplication, "set_aside")])
+def test_late_clicks_of_closed_days_take_no_scan_of_their_own(spark, tmp_path):
+    log = [record(1, 0, 0), record(2, 25, 0), record(3, 26, 0)]
+    source, job = write_source(tmp_path, ad_click_log=log), ClosedDayTotals(spark)
+    assert len(log) <= rows_scanned(spark, job, source) <= 3 * len(log)
+    assert_as_specified(job.result(), source, "ad_totals_closed_days_stream")
+    assert rows_of(job.late_clicks.read(), "record_id") == [(3,)]
+
+
+def test_closed_days_account_for_null_broken_and_repeated_records(spark, tmp_path):
+    source, job = write_source(tmp_path), ClosedDayTotals(spark)
+    assert job.run_on(source).isEmpty()
+    add_file(tmp_path, CLICK_LOG, odd_log())
+    counts = rows_of(job.run_on(source), "ad_id", "click_count", "late_count")
+    assert counts == [(None, 2, 0), ("7", 2, 2)]
+    assert job.rejects.read().count() == 3 and job.stragglers.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("kind", "name"), [(ClickDeduplication, "set_aside"), (ClosedDayTotals, "late_clicks")]
+)
 def test_a_table_that_began_with_its_own_query_keeps_it(spark, tmp_path, kind, name):
     source, job = write_source(tmp_path, ad_click_log=[record(1, 73, 0)]), kind(spark)
     fill_with_own_query(spark, job, name, source)
